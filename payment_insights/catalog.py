@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from payment_insights.models import jobs as models
 from payment_insights.plans import reports
 from payment_insights.plans.corridors import jobs as corridors
 from payment_insights.plans.credit import jobs as credit
@@ -26,6 +27,7 @@ _MODULES = (
     customers,
     engagement,
     corridors,
+    models,
     streaming,
 )
 

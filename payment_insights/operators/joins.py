@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payment_insights.sources.tables import input_bytes
+
 
 def join_by_group(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -21,6 +23,16 @@ def join_by_group(
     return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Broadcast a many-to-one join of tables if together they are within the session's limit.
+
+    Spark takes a join to be as large as the product of its sides, and would start to shuffle the
+    big table before finding out otherwise. Beyond the limit the choice of join is left to Spark.
+    """
+    limit = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return F.broadcast(lookup) if input_bytes(lookup) <= limit else lookup
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that one of them lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

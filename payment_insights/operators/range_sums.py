@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from payment_insights.functions.bands import first_match
 from payment_insights.operators.joins import union_all
 from payment_insights.operators.scan import RunningSum, Total, scan_slices
-from payment_insights.operators.slices import TIE_BREAKER, Slices, fits_one_task, freeze
+from payment_insights.operators.slices import TIE_BREAKER, Slices, freeze, may_have_busy_keys
 
 _AT = "_at"
 _DELAY = "_delay"
@@ -35,12 +35,11 @@ class RangeSum:
     start: int | None
     end: int | None
 
-    @property
-    def changes(self) -> list[tuple[int, int]]:
-        """When, counted from its own time, a value enters (1) and leaves (-1) other rows' sums."""
-        enters = [] if self.end is None else [(-self.end, 1)]
-        leaves = [] if self.start is None else [(1 - self.start, -1)]
-        return enters + leaves
+    def changes(self) -> dict[int, Column]:
+        """When, counted from its own time, a value enters and leaves the sums of other rows."""
+        enters = {} if self.end is None else {-self.end: self.value}
+        leaves = {} if self.start is None else {1 - self.start: -self.value}
+        return enters | leaves
 
 
 def range_count(start: int | None, end: int | None, of: str | None = None) -> RangeSum:
@@ -53,7 +52,7 @@ def range_sums(
 ) -> DataFrame:
     """Add a column for each of `sums`. `at` is the row's time as a whole number, never null."""
     rows = rows.withColumn(_AT, at.cast("long"))
-    if fits_one_task(rows):
+    if not may_have_busy_keys(rows, keys):
         return _from_running_totals(rows, keys, sums).drop(_AT)
 
     rows, row_count = freeze(rows)
@@ -101,7 +100,7 @@ def _from_running_totals(
 
 
 def _delays(sums: Mapping[str, RangeSum]) -> list[int]:
-    return sorted({delay for span in sums.values() for delay, _ in span.changes})
+    return sorted({delay for span in sums.values() for delay in span.changes()})
 
 
 def _events(rows: DataFrame, keys: Sequence[str], sums: Mapping[str, RangeSum]) -> DataFrame:
@@ -111,7 +110,7 @@ def _events(rows: DataFrame, keys: Sequence[str], sums: Mapping[str, RangeSum])
     carried = [name for name in rows.columns if name not in (_AT, TIE_BREAKER)]
 
     def weight(span: RangeSum) -> Column:
-        cases = [(F.col(_DELAY) == delay, span.value * sign) for delay, sign in span.changes]
+        cases = [(F.col(_DELAY) == delay, change) for delay, change in span.changes().items()]
         return first_match([(is_reading, span.value), *cases])
 
     return rows.withColumn(_DELAY, F.explode(delays)).select(
@@ -132,7 +131,7 @@ def _from_events(events: DataFrame, slices: Slices, sums: Mapping[str, RangeSum]
         parts = {}
         if span.end is None:
             parts[f"_initial_{name}"] = Total(F.when(is_reading, weight))
-        if span.changes:
+        if span.changes():
             parts[f"_changed_{name}"] = RunningSum(F.when(~is_reading, weight))
         measures.update(parts)
         results.append(sum(F.zeroifnull(part) for part in parts).alias(name))

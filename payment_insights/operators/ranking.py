@@ -6,8 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payment_insights.functions.bands import holds
-from payment_insights.operators.scan import LastKnown, Previous, RowNumber, RunningSum, Total, scan
-from payment_insights.operators.slices import count_cuts_up_to
+from payment_insights.operators.scan import LastKnown, Previous, RowNumber, Total, scan
+from payment_insights.operators.slices import count_cuts_up_to, fits_one_task
+
+
+def sort_report(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort the outcome of a costly step.
+
+    A global sort reads its input twice, first to choose ranges. The shuffle before it makes both
+    passes read the finished rows, instead of running a window over all payments again.
+    """
+    finished = rows.repartition(1) if fits_one_task(rows) else rows.hint("rebalance")
+    return finished.orderBy(*order)
 
 
 def mark_runs(
@@ -48,15 +58,18 @@ def quantile_buckets(rows: DataFrame, value: Column, buckets: int, name: str) ->
     return count_cuts_up_to(rows, number, F.lit(cuts), len(cuts), name)
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group: its `group_size`, and as `median` the value at place ceil(size / 2).
+def with_median(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add the `group_size`, and the group's exact median: its value at place ceil(size / 2).
 
-    Null values are skipped. Equal values are counted up before they are put in order.
+    `value` is a number and never null.
     """
-    counts = rows.dropna(subset=[value]).groupBy(*keys, F.col(value).alias("median")).count()
-    placed = scan(
-        counts, keys, ["median"], {"last_place": RunningSum("count"), "group_size": Total("count")}
+    is_middle = F.col("_place") == F.shiftright(F.col("group_size") + 1, 1)
+    value_type = rows.select(value).schema[0].dataType
+    scanned = scan(
+        rows,
+        keys,
+        [value],
+        {"_place": RowNumber(), "group_size": Total(F.lit(1))},
+        {name: Total(F.when(is_middle, value))},
     )
-    last_place, size = F.col("last_place"), F.col("group_size")
-    holds_middle = (2 * last_place >= size) & (2 * (last_place - F.col("count")) < size)
-    return placed.where(holds_middle).select(*keys, "median", "group_size")
+    return scanned.withColumn(name, F.col(name).cast(value_type)).drop("_place")

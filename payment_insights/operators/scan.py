@@ -17,8 +17,8 @@ from payment_insights.operators.slices import (
     SLICE,
     TIE_BREAKER,
     Slices,
-    fits_one_task,
     freeze,
+    may_have_busy_keys,
 )
 
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
@@ -150,18 +150,18 @@ class Next(Measure):
         return F.lead(summary).over(slices)
 
 
+Step = Mapping[str, Measure]
+
+
 def scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    *steps: Mapping[str, Measure],
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *steps: Step
 ) -> DataFrame:
     """Add measures that look along the rows of each key, in ascending `order` with nulls first.
 
     Each step maps new column names to measures, and may use the columns of the steps before it.
     Without keys the whole table is one sequence.
     """
-    if fits_one_task(rows):
+    if not may_have_busy_keys(rows, keys):
         return _scan_whole_keys(rows, keys, order, steps)
 
     names = [term if isinstance(term, str) else f"_order_{i}" for i, term in enumerate(order)]
@@ -178,10 +178,7 @@ def scan(
 
 
 def _scan_whole_keys(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    steps: Sequence[Mapping[str, Measure]],
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], steps: Sequence[Step]
 ) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
     for step in steps:
@@ -189,34 +186,38 @@ def _scan_whole_keys(
     return rows
 
 
-def scan_slices(
-    rows: DataFrame, slices: Slices, steps: Sequence[Mapping[str, Measure]]
-) -> DataFrame:
+def scan_slices(rows: DataFrame, slices: Slices, steps: Sequence[Step]) -> DataFrame:
     """`scan` for frozen rows whose cut points are already chosen."""
-    slice_keys = [*slices.keys, SLICE]
-    window = Window.partitionBy(*slice_keys).orderBy(*slices.order)
     rows = slices.assign(rows)
+    busy_rows = rows.where(IS_BUSY)
     for step in steps:
-        carried = {name: f"_carried_{name}" for name in step}
-        # One row per slice of a busy key, so it is as bounded as the cut points are.
-        carries = F.broadcast(_carries(rows, slices, step).withColumnsRenamed(carried))
-        rows = rows.withColumns({name: measure.within(window) for name, measure in step.items()})
-        merged = {
-            name: measure.merge(F.col(name), F.col(carried[name])).cast(rows.schema[name].dataType)
-            for name, measure in step.items()
-        }
-        rows = join_by_group(rows, carries, slice_keys, "left")
-        rows = rows.withColumns(merged).drop(*carried.values())
+        carries = _carries(busy_rows, slices, step)
+        rows = _apply_step(rows, slices, step, carries)
+        if step is not steps[-1]:
+            busy_rows = _apply_step(busy_rows, slices, step, carries)
     return rows.drop(SLICE, IS_BUSY)
 
 
-def _carries(rows: DataFrame, slices: Slices, step: Mapping[str, Measure]) -> DataFrame:
-    summaries = (
-        rows.where(IS_BUSY)
-        .groupBy(*slices.keys, SLICE)
-        .agg(*(measure.summarize(slices.position).alias(name) for name, measure in step.items()))
+def _carries(busy_rows: DataFrame, slices: Slices, step: Step) -> DataFrame:
+    """What each slice takes over from the others. There are no more of them than cut points."""
+    summaries = busy_rows.groupBy(*slices.keys, SLICE).agg(
+        *(measure.summarize(slices.position).alias(name) for name, measure in step.items())
     )
     across = Window.partitionBy(*slices.keys).orderBy(SLICE)
-    return summaries.withColumns(
-        {name: measure.carry(F.col(name), across) for name, measure in step.items()}
+    return summaries.select(
+        *slices.keys,
+        SLICE,
+        *(step[name].carry(F.col(name), across).alias(f"_carried_{name}") for name in step),
     )
+
+
+def _apply_step(rows: DataFrame, slices: Slices, step: Step, carries: DataFrame) -> DataFrame:
+    slice_keys = [*slices.keys, SLICE]
+    rows = _scan_whole_keys(rows, slice_keys, slices.order, [step])
+
+    def merged(name: str) -> Column:
+        value = step[name].merge(F.col(name), F.col(f"_carried_{name}"))
+        return value.cast(rows.schema[name].dataType).alias(name)
+
+    with_carries = join_by_group(rows, F.broadcast(carries), slice_keys, "left")
+    return with_carries.select([merged(name) if name in step else name for name in rows.columns])

@@ -6,7 +6,8 @@ cut points are taken from the data itself, the way a distributed sort picks its
 decide how work is shared out: every row is processed, and any cut points give the same result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,13 +33,22 @@ TIE_BREAKER = "_tie_breaker"
 _CUTS = "_cuts"
 _POSITION = "_position"
 
+# Set while `per_key` plans the steps for rows from which the busy keys have been taken out.
+_quiet_keys: ContextVar[frozenset[str] | None] = ContextVar("quiet_keys", default=None)
+
 
 def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the input is so small that no key in it can be too big for a task."""
+    """Whether all that the rows are computed from is small enough for a single task."""
     limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES)))
     return input_bytes(rows) <= limit
 
 
+def may_have_busy_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether an operator has to look for keys to slice."""
+    quiet = _quiet_keys.get()
+    return not (quiet and quiet.issubset(keys)) and not fits_one_task(rows)
+
+
 def min_slice_rows(spark: SparkSession) -> int:
     """The number of rows up to which a key is never worth cutting."""
     return int(spark.conf.get(MIN_SLICE_SETTING, str(_MIN_SLICE_ROWS)))
@@ -109,6 +119,28 @@ class Slices:
         return numbered.drop(_CUTS, _POSITION)
 
 
+def per_key(
+    rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`steps(rows)`, for a chain of scans and range sums that each stay within one key.
+
+    On its own, each of them would stage and shuffle all rows. Here the quiet keys are shuffled
+    once for the whole chain, and only the busy keys are sliced anew for every step.
+    """
+    if fits_one_task(rows):
+        return steps(rows.repartition(*keys))
+
+    rows, row_count = freeze(rows)
+    slices = Slices.find(rows, row_count, keys, [TIE_BREAKER])
+    rows = rows.drop(TIE_BREAKER)
+    token = _quiet_keys.set(frozenset(keys))
+    try:
+        quiet = steps((slices.quiet(rows) if slices else rows).repartition(*keys))
+    finally:
+        _quiet_keys.reset(token)
+    return quiet.unionByName(steps(slices.busy(rows))) if slices else quiet
+
+
 def count_cuts_up_to(
     rows: DataFrame, value: Column, cuts: Column, most_cuts: int, name: str
 ) -> DataFrame:

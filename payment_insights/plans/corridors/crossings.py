@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payment_insights.functions.money import to_cents
+from payment_insights.operators.joins import broadcast_if_small
 from payment_insights.plans.payments.senders import completed
 from payment_insights.rules import Pricing
 
@@ -20,6 +21,7 @@ def with_parties(
 ) -> DataFrame:
     """Add the user and home country of sender and receiver, dropping rows where one is no user."""
     homes = wallets.join(users, "user_id").select("wallet_id", "user_id", "country")
+    homes = broadcast_if_small(homes)
 
     def party(role: str) -> DataFrame:
         return homes.toDF(*(f"{role}_{name}" for name in homes.columns))

@@ -32,7 +32,8 @@ def income_over_term() -> Column:
     return F.col("monthly_income") * F.col("loan_term_months")
 
 
-def _monthly_payment() -> Column:
+def monthly_payment() -> Column:
+    """The unrounded instalment; null for a term of 0."""
     return ratio(scaled_total_due(), "loan_term_months") / PERCENT_MONTHS_PER_YEAR
 
 
@@ -60,8 +61,8 @@ def loan_affordability(loans: DataFrame) -> DataFrame:
     return scorable(loans).withColumns(
         {
             "dti_ratio": ratio("loan_amount", income_over_term()),
-            "monthly_payment": _monthly_payment(),
-            "payment_to_income_ratio": ratio(_monthly_payment(), "monthly_income"),
+            "monthly_payment": monthly_payment(),
+            "payment_to_income_ratio": ratio(monthly_payment(), "monthly_income"),
         }
     )
 
@@ -75,7 +76,7 @@ def borrower_debt_burden(loans: DataFrame) -> DataFrame:
     term = F.col("loan_term_months")
     end = F.add_months("approval_date", F.least(term, F.lit(_ENDLESS_TERM_MONTHS)))
     was_funded = F.col("loan_status").isin(*FUNDED_LOAN_STATUSES) & (term >= 1)
-    payment = F.when(term >= 1, _monthly_payment())
+    payment = F.when(term >= 1, monthly_payment())
     timed = loans.where(F.col("user_id").isNotNull()).select(
         "loan_id",
         "user_id",

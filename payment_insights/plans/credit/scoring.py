@@ -17,6 +17,7 @@ from payment_insights.functions.bands import (
 from payment_insights.functions.money import PERCENT_MONTHS_PER_YEAR, rounded_quotient
 from payment_insights.functions.times import day_of
 from payment_insights.operators.range_sums import RangeSum, look_up_range_sums
+from payment_insights.operators.ranking import sort_report
 from payment_insights.plans.credit.affordability import income_over_term, scaled_total_due, scorable
 from payment_insights.plans.payments.senders import dated, with_sender
 from payment_insights.rules import SHORT_SCORECARD, Scorecard
@@ -139,7 +140,7 @@ def loan_default_risk(
             "recommendation",
             "loan_status",
         )
-        .orderBy(F.desc("default_risk_score"), "loan_id")
+        .transform(sort_report, F.desc("default_risk_score"), "loan_id")
     )
 
 

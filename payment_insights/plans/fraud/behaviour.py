@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 from payment_insights.functions.bands import holds
 from payment_insights.functions.money import to_cents
 from payment_insights.functions.times import MICROS_PER_HOUR, micros
-from payment_insights.operators.joins import join_by_group
 from payment_insights.operators.range_sums import RangeSum, range_count, range_sums
-from payment_insights.operators.ranking import exact_medians
+from payment_insights.operators.ranking import with_median
 from payment_insights.operators.scan import RowNumber, scan
+from payment_insights.operators.slices import per_key
 from payment_insights.plans.fraud.travel import with_previous_payment
 from payment_insights.plans.fraud.velocity import known_total, payment_instant
 from payment_insights.plans.payments.senders import PAYMENT_ORDER, dated
 from payment_insights.rules import TravelRules
-from payment_insights.sources.scratch import stage
 
 
 def mark_first_use(payments: DataFrame, column: str, name: str) -> DataFrame:
@@ -35,23 +34,23 @@ def device_change_alerts(payments: DataFrame) -> DataFrame:
         .where(F.col("device_type").isNotNull())
         .select(*PAYMENT_ORDER, "user_id", "device_type")
     )
+    return per_key(known, ["user_id"], _device_changes).select(
+        "transaction_id",
+        "user_id",
+        "transaction_date",
+        F.col("previous.device_type").alias("previous_device"),
+        "device_type",
+        (F.col("gap_micros") / MICROS_PER_HOUR).alias("hours_since_previous"),
+        "first_use",
+    )
+
+
+def _device_changes(payments: DataFrame) -> DataFrame:
     # A device is first used on a change or on the user's first payment, so only those are numbered.
-    switches = with_previous_payment(known, "device_type").where(
+    switches = with_previous_payment(payments, "device_type").where(
         ~F.col("device_type").eqNullSafe(F.col("previous.device_type"))
     )
-    return (
-        mark_first_use(switches, "device_type", "first_use")
-        .where(F.col("previous.device_type").isNotNull())
-        .select(
-            "transaction_id",
-            "user_id",
-            "transaction_date",
-            F.col("previous.device_type").alias("previous_device"),
-            "device_type",
-            (F.col("gap_micros") / MICROS_PER_HOUR).alias("hours_since_previous"),
-            "first_use",
-        )
-    )
+    return mark_first_use(switches, "device_type", "first_use").where(F.col("previous").isNotNull())
 
 
 def account_takeover_alerts(
@@ -60,27 +59,30 @@ def account_takeover_alerts(
     aftermath: timedelta = timedelta(hours=1),
 ) -> DataFrame:
     """Quick country changes that come with another device or a new payee, and what left next."""
-    narrow = dated(payments).select(
-        *PAYMENT_ORDER, "user_id", "receiver_wallet_id", "country_code", "device_type", "amount"
-    )
     moved = F.col("country_code") != F.col("previous.country_code")
-    signals = with_previous_payment(
-        mark_first_use(narrow, "receiver_wallet_id", "new_receiver"), "country_code", "device_type"
-    ).select(
-        *PAYMENT_ORDER,
-        "user_id",
-        "amount",
-        "new_receiver",
-        holds(F.col("device_type") != F.col("previous.device_type")).alias("device_changed"),
-        (moved & (F.col("gap_micros") < micros(jump_under))).alias("jumped"),
-    )
     following = {
         "payments_next_hour": range_count(0, micros(aftermath)),
         "amount_next_hour": RangeSum(F.col("amount"), 0, micros(aftermath)),
         "known_amounts": range_count(0, micros(aftermath), of="amount"),
     }
+
+    def with_signals(rows: DataFrame) -> DataFrame:
+        with_payees = mark_first_use(rows, "receiver_wallet_id", "new_receiver")
+        signals = with_previous_payment(with_payees, "country_code", "device_type").select(
+            *PAYMENT_ORDER,
+            "user_id",
+            "amount",
+            "new_receiver",
+            holds(F.col("device_type") != F.col("previous.device_type")).alias("device_changed"),
+            (moved & (F.col("gap_micros") < micros(jump_under))).alias("jumped"),
+        )
+        return range_sums(signals, ["user_id"], payment_instant(), following)
+
+    narrow = dated(payments).select(
+        *PAYMENT_ORDER, "user_id", "receiver_wallet_id", "country_code", "device_type", "amount"
+    )
     return (
-        range_sums(signals, ["user_id"], payment_instant(), following)
+        per_key(narrow, ["user_id"], with_signals)
         .where(F.col("jumped") & (F.col("device_changed") | F.col("new_receiver")))
         .select(
             "transaction_id",
@@ -100,23 +102,21 @@ def amount_anomalies(payments: DataFrame, min_payments: int = 5, deviations: int
     Unlike a mean, neither median is pulled up by the very outliers that it should reveal.
     """
     group = ["user_id", "currency"]
-    excess = F.col("amount") - F.col("median_amount")
-    amounts = stage(
-        payments.where(F.col("amount").isNotNull()).select("transaction_id", *group, "amount")
-    )
-    medians = (
-        exact_medians(amounts, group, "amount")
-        .toDF(*group, "median_amount", "group_payments")
-        .where(F.col("group_payments") >= min_payments)
-    )
-    centred = join_by_group(amounts, stage(medians), group)
-    spreads = (
-        exact_medians(centred.withColumn("deviation", F.abs(excess)), group, "deviation")
-        .where(F.col("median") > 0)
-        .select(*group, to_cents("median").alias("median_deviation"))
-    )
+    excess, spread = F.col("amount") - F.col("median_amount"), F.col("median_deviation")
+
+    def with_baseline(rows: DataFrame) -> DataFrame:
+        centred = with_median(rows, group, F.col("amount"), "median_amount")
+        sizeable = centred.where(F.col("group_size") >= min_payments)
+        return with_median(sizeable, group, F.abs(excess), "median_deviation")
+
+    amounts = payments.dropna(subset=["amount"]).select("transaction_id", *group, "amount")
     return (
-        join_by_group(centred.where(excess > 0), spreads, group)
-        .where(excess > deviations * F.col("median_deviation"))
-        .select(*amounts.columns, "median_amount", "median_deviation", "group_payments")
+        per_key(amounts, group, with_baseline)
+        .where((spread > 0) & (excess > deviations * spread))
+        .select(
+            *amounts.columns,
+            "median_amount",
+            to_cents(spread).alias("median_deviation"),
+            F.col("group_size").alias("group_payments"),
+        )
     )

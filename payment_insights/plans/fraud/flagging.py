@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payment_insights.functions.bands import first_match
 from payment_insights.functions.times import micros
 from payment_insights.operators.scan import RowNumber, scan
+from payment_insights.operators.slices import per_key
 from payment_insights.plans.fraud.travel import with_previous_payment
-from payment_insights.plans.fraud.velocity import scored_payments
+from payment_insights.plans.fraud.velocity import PAYMENT_COLUMNS, scored_payments
 from payment_insights.plans.payments.senders import PAYMENT_ORDER, dated
 from payment_insights.rules import TravelRules, VelocityRules
 from payment_insights.sources.schemas import FLAGS, OPEN
@@ -31,26 +31,30 @@ def rule_findings(
     A finding bears its payment's time, so that a rerun gives the very same flags.
     """
     habits = ("country_code", "device_type")
-    scored = scored_payments(dated(payments), "user_id", *habits, rules=velocity_rules).select(
-        *PAYMENT_ORDER,
-        "user_id",
-        *habits,
-        "size_points",
-        (F.col("count_points") + F.col("volume_points")).alias("pace_points"),
-    )
-    very_soon = F.col("gap_micros") < micros(travel_rules.impossible_under)
+
+    def with_signals(rows: DataFrame) -> DataFrame:
+        scored = scored_payments(rows, "user_id", *habits, rules=velocity_rules).select(
+            *PAYMENT_ORDER,
+            "user_id",
+            *habits,
+            "size_points",
+            (F.col("count_points") + F.col("volume_points")).alias("pace_points"),
+        )
+        return with_previous_payment(scored, *habits)
+
     soon = F.col("gap_micros") < micros(travel_rules.suspicious_under)
+    very_soon = F.col("gap_micros") < micros(travel_rules.impossible_under)
+    travel_score = F.when(very_soon, _IMPOSSIBLE_TRAVEL_SCORE).otherwise(_SUSPICIOUS_TRAVEL_SCORE)
     moved, switched = (F.col(name) != F.col(f"previous.{name}") for name in habits)
     scores = {
         "Velocity": F.col("pace_points"),
         "Amount_Anomaly": F.col("size_points"),
-        "Geographic": first_match(
-            [(moved & very_soon, _IMPOSSIBLE_TRAVEL_SCORE), (moved & soon, _SUSPICIOUS_TRAVEL_SCORE)]
-        ),
+        "Geographic": F.when(moved & soon, travel_score),
         "Device_Change": F.when(switched & soon, _DEVICE_CHANGE_SCORE),
     }
+    narrow = dated(payments).select(*PAYMENT_COLUMNS, "user_id", *habits)
     return (
-        with_previous_payment(scored, *habits)
+        per_key(narrow, ["user_id"], with_signals)
         .withColumns(scores)
         .unpivot(list(PAYMENT_ORDER), list(scores), "flag_type", "score")
         .where(F.col("score") > 0)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from payment_insights.functions.bands import first_match
 from payment_insights.functions.money import money_sum, rounded_quotient
 from payment_insights.functions.times import MICROS_PER_HOUR, micros, micros_between
+from payment_insights.operators.ranking import sort_report
 from payment_insights.operators.scan import LastKnown, Next, Previous, scan
 from payment_insights.plans.payments.senders import PAYMENT_ORDER, dated
 from payment_insights.rules import TravelRules
@@ -65,7 +66,7 @@ def impossible_travel(payments: DataFrame, rules: TravelRules = TravelRules()) -
     """The travel alerts as a report, the quickest country change first."""
     return (
         travel_alerts(payments, "username", "amount", rules=rules)
-        .orderBy("gap_micros", "transaction_id")
+        .transform(sort_report, "gap_micros", "transaction_id")
         .select(
             "username",
             "transaction_id",

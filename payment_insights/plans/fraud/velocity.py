@@ -13,8 +13,9 @@ from payment_insights.functions.bands import holds, label_for, points_above, poi
 from payment_insights.functions.money import money_sum, ratio, rounded_quotient, to_cents
 from payment_insights.functions.times import epoch_micros, micros
 from payment_insights.operators.range_sums import RangeSum, range_count, range_sums
-from payment_insights.operators.ranking import mark_runs
+from payment_insights.operators.ranking import mark_runs, sort_report
 from payment_insights.operators.scan import Next, Previous, scan
+from payment_insights.operators.slices import per_key
 from payment_insights.plans.payments.senders import PAYMENT_ORDER, dated
 from payment_insights.rules import VelocityRules
 
@@ -69,8 +70,10 @@ def _with_trailing_activity(
         "amount_last_hour": RangeSum(F.col("amount"), start, 0),
         "known_amounts": range_count(start, 0, of="amount"),
     }
+    # A wallet has one owner. Naming them too changes nothing, but can reuse a shuffle by user.
+    wallet = [name for name in ("user_id", "sender_wallet_id") if name in payments.columns]
     return (
-        range_sums(payments, ["sender_wallet_id"], payment_instant(), sums | other_sums)
+        range_sums(payments, wallet, payment_instant(), sums | other_sums)
         .withColumn("amount_last_hour", known_total("amount_last_hour", "known_amounts"))
         .drop("known_amounts")
     )
@@ -122,6 +125,7 @@ def velocity_scores(payments: DataFrame, rules: VelocityRules = VelocityRules())
 
 def velocity_risk(payments: DataFrame, rules: VelocityRules = VelocityRules()) -> DataFrame:
     """The payments that score at all, the riskiest and then the newest first."""
+    newest_first = F.desc_nulls_first("transaction_date")
     return (
         scored_payments(payments, "username", rules=rules)
         .where(F.col("risk_score") > 0)
@@ -136,7 +140,7 @@ def velocity_risk(payments: DataFrame, rules: VelocityRules = VelocityRules()) -
             "risk_score",
             "risk_category",
         )
-        .orderBy(F.desc("risk_score"), F.desc_nulls_first("transaction_date"), "transaction_id")
+        .transform(sort_report, F.desc("risk_score"), newest_first, "transaction_id")
     )
 
 
@@ -159,13 +163,17 @@ def velocity_risk_prior(payments: DataFrame, rules: VelocityRules = VelocityRule
 
 def velocity_bursts(payments: DataFrame, rules: VelocityRules = VelocityRules()) -> DataFrame:
     """One case per run of a wallet's count or volume alerts, each within a window of the last."""
-    activity = _with_trailing_activity(dated(payments).select(*PAYMENT_COLUMNS), rules.window, {})
     count_points = points_above(F.col("transactions_last_hour"), rules.count_above)
     volume_points = points_above(F.col("amount_last_hour"), rules.volume_above)
-    alerts = activity.where(count_points + volume_points > 0).drop("amount_last_hour")
     gap = F.col("transaction_date") - F.col("previous.transaction_date")
+
+    def alerts_in_runs(rows: DataFrame) -> DataFrame:
+        activity = _with_trailing_activity(rows, rules.window, {})
+        alerts = activity.where(count_points + volume_points > 0).drop("amount_last_hour")
+        return mark_runs(alerts, ["sender_wallet_id"], PAYMENT_ORDER, gap <= F.lit(rules.window))
+
     return (
-        mark_runs(alerts, ["sender_wallet_id"], PAYMENT_ORDER, gap <= F.lit(rules.window))
+        per_key(dated(payments).select(*PAYMENT_COLUMNS), ["sender_wallet_id"], alerts_in_runs)
         .groupBy("sender_wallet_id", F.col("run_start.transaction_date").alias("burst_start"))
         .agg(
             F.max("transaction_date").alias("burst_end"),
@@ -192,8 +200,12 @@ def user_velocity_windows(payments: DataFrame) -> DataFrame:
         sums[f"payments_{name}"] = range_count(-micros(window), 0)
         sums[f"amount_{name}"] = RangeSum(F.col("amount"), -micros(window), 0)
         sums[f"known_{name}"] = range_count(-micros(window), 0, of="amount")
-    spells = _mark_receiver_spells(dated(payments), day)
-    return range_sums(spells, ["user_id"], payment_instant(), sums).select(
+
+    def with_sums(rows: DataFrame) -> DataFrame:
+        return range_sums(_mark_receiver_spells(rows, day), ["user_id"], payment_instant(), sums)
+
+    narrow = dated(payments).select(*PAYMENT_ORDER, "user_id", "amount", "receiver_wallet_id")
+    return per_key(narrow, ["user_id"], with_sums).select(
         "transaction_id",
         "user_id",
         *(f"payments_{name}" for name in _USER_WINDOWS),
@@ -206,9 +218,8 @@ def user_velocity_windows(payments: DataFrame) -> DataFrame:
 
 
 def _mark_receiver_spells(payments: DataFrame, max_gap: timedelta) -> DataFrame:
-    kept = [*PAYMENT_ORDER, "user_id", "amount"]
     neighbours = scan(
-        payments.select(*kept, "receiver_wallet_id"),
+        payments,
         ["user_id", "receiver_wallet_id"],
         PAYMENT_ORDER,
         {"previous": Previous("transaction_date"), "next": Next("transaction_date")},
@@ -219,7 +230,9 @@ def _mark_receiver_spells(payments: DataFrame, max_gap: timedelta) -> DataFrame:
         return (F.col("receiver_wallet_id").isNotNull() & ~is_close).cast("int")
 
     return neighbours.select(
-        *kept,
+        *PAYMENT_ORDER,
+        "user_id",
+        "amount",
         is_break("previous.transaction_date", "transaction_date").alias("begins_spell"),
         is_break("transaction_date", "next.transaction_date").alias("ends_spell"),
     )

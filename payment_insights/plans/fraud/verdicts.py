@@ -10,8 +10,9 @@ from payment_insights.functions.money import money_sum_or_zero, ratio, to_cents
 from payment_insights.functions.times import micros, month_of
 from payment_insights.operators.joins import join_by_group, union_all
 from payment_insights.operators.scan import RowNumber, scan
+from payment_insights.operators.slices import per_key
 from payment_insights.plans.fraud.travel import location_transitions
-from payment_insights.plans.fraud.velocity import scored_payments
+from payment_insights.plans.fraud.velocity import PAYMENT_COLUMNS, scored_payments
 from payment_insights.plans.payments.senders import with_sender
 from payment_insights.rules import TravelRules, VelocityRules
 from payment_insights.sources.schemas import CLEARED, CONFIRMED_FRAUD, OPEN
@@ -114,8 +115,13 @@ def fraud_rule_backtest(
 
     A travel threshold is given in whole hours.
     """
-    scored = scored_payments(payments, "user_id", "country_code", rules=velocity_rules)
-    judged = mark_confirmed_fraud(location_transitions(scored, "amount", "risk_score"), flags)
+
+    def apply_rules(rows: DataFrame) -> DataFrame:
+        scored = scored_payments(rows, "user_id", "country_code", rules=velocity_rules)
+        return location_transitions(scored, "amount", "risk_score")
+
+    narrow = payments.select(*PAYMENT_COLUMNS, "user_id", "country_code")
+    judged = mark_confirmed_fraud(per_key(narrow, ["user_id"], apply_rules), flags)
     moved = F.col("country_code") != F.col("previous_country")
     limits = {
         limit // timedelta(hours=1): holds(moved & (F.col("gap_micros") < micros(limit)))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payment_insights.operators.joins import broadcast_if_small
 from payment_insights.sources.schemas import COMPLETED
 
 # The id settles the order of payments made at the same instant.
@@ -32,12 +33,10 @@ def with_sender(
     joined only once. Spark broadcasts the owners if they are small enough, and otherwise splits
     the partition of a busy wallet.
     """
-    owners = wallets.select(F.col("wallet_id").alias("sender_wallet_id"), "user_id")
-    added = ["user_id"]
+    owners = wallets.select("wallet_id", "user_id")
     if users is not None:
-        added += USER_DETAILS
-        owners = owners.join(users.select(added), "user_id")
-    return rows.join(owners, "sender_wallet_id", how).select(*rows.columns, *added)
+        owners = broadcast_if_small(owners.join(users.select("user_id", *USER_DETAILS), "user_id"))
+    return rows.join(owners, F.col("sender_wallet_id") == F.col("wallet_id"), how).drop("wallet_id")
 
 
 def completed_payments(

@@ -10,6 +10,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Windows over exact decimals take long per byte, so even small partitions deserve a core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Streams and iterative jobs repeat more plans than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression costs more than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -12,7 +12,7 @@ from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payment_insights.sources.locations import Location
@@ -69,12 +69,11 @@ def stage(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
 
 
 def stage_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Stage the rows, and evaluate one aggregate over them in the same pass."""
-    observation = Observation()
-    staged = stage(rows.observe(observation, measure.alias("value")))
-    return staged, observation.get["value"]
+    """Stage the rows, and evaluate one aggregate over what was written."""
+    staged = stage(rows)
+    return staged, staged.agg(measure).first()[0]
 
 
 def stage_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Stage the rows, and count them in the same pass."""
+    """Stage the rows and count them, which reads no column."""
     return stage_and_measure(rows, F.count("*"))

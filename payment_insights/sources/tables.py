@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payment_insights.sources import schemas
@@ -27,18 +27,21 @@ class Tables:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table under its declared schema, which spares Spark a look at the files."""
-        return self._read(spec, self.spark.read.schema(spec.schema)).select(spec.columns)
+        if written := self._output_table(spec):
+            return written.read().select(spec.columns)
+        return self.spark.read.schema(spec.schema).parquet(self.path(spec))
 
     def read_as_stored(self, spec: TableSpec) -> DataFrame:
         """A table with the columns and types that its files happen to have."""
-        return self._read(spec, self.spark.read)
-
-    def _read(self, spec: TableSpec, reader: DataFrameReader) -> DataFrame:
-        if not Location(self.spark, self.path(spec)).exists():
-            written = OutputTable(Location(self.spark, f"{self._data_dir}/{spec.name}"))
-            if written.exists():
-                return written.read()
-        return reader.parquet(self.path(spec))
+        if written := self._output_table(spec):
+            return written.read()
+        return self.spark.read.parquet(self.path(spec))
+
+    def _output_table(self, spec: TableSpec) -> OutputTable | None:
+        if Location(self.spark, self.path(spec)).exists():
+            return None
+        table = OutputTable(Location(self.spark, f"{self._data_dir}/{spec.name}"))
+        return table if table.exists() else None
 
     @cached_property
     def users(self) -> DataFrame:

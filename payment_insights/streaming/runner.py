@@ -13,8 +13,19 @@ from payment_insights.sources.scratch import scratch_scope, stage
 from payment_insights.sources.tables import Tables
 from payment_insights.streaming.intake import Intake, Source
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+
+# Queries start with these unless the session says otherwise. Their state outgrows the heap, so it
+# lives in RocksDB, in one store per join, and a batch uploads only what it changed.
+_QUERY_DEFAULTS = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 _SECONDS_BETWEEN_CHECKS = 1
 
 
@@ -87,18 +98,18 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{micros(self.intake.poll)} microseconds")
-        with _state_on_disk(self.spark):
+        with _query_defaults(self.spark):
             return writer.start(checkpointLocation=str(self.folder / f"checkpoints/{name}"))
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries on RocksDB, unless the session chose a store: their state outgrows the heap."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+def _query_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the settings when it starts, so the session can be left as it was."""
+    unset = [name for name in _QUERY_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _QUERY_DEFAULTS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
