@@ -40,7 +40,7 @@ def velocity_alerts(
     job: StreamJob, rules: VelocityRules = VelocityRules(), promptly: timedelta = PROMPTLY
 ) -> DataFrame:
     """Append every payment that scores against its wallet's earlier ones to `alerts`."""
-    alerts, history = job.table("alerts"), _WalletHistory(job.table("state/history"))
+    alerts, history = job.table("alerts"), WalletHistory(job.table("state/history"))
 
     def judge(span: Span, payments: DataFrame) -> None:
         narrow = payments.select(*velocity.PAYMENT_COLUMNS, AT)
@@ -113,14 +113,14 @@ def _judge_payments(
     )
 
 
-class _WalletHistory:
+class WalletHistory:
     """Per wallet, the sum and number of the amounts that have dropped out of the recent context.
 
     Each span appends only its own share; now and then the shares are added up.
     """
 
     _COLUMNS = "sender_wallet_id bigint, total decimal(38,2), amounts bigint"
-    _VERSIONS_PER_COMPACTION = 32
+    VERSIONS_PER_COMPACTION = 32
 
     def __init__(self, table: OutputTable):
         self._table = table
@@ -139,7 +139,7 @@ class _WalletHistory:
         shares = payments.groupBy("sender_wallet_id").agg(
             money_sum_or_zero("amount").alias("total"), F.count("amount").alias("amounts")
         )
-        if version % self._VERSIONS_PER_COMPACTION:
+        if version % self.VERSIONS_PER_COMPACTION:
             self._table.append(shares, version)
         else:
             earlier = self._table.read(before=version, empty=self._COLUMNS)
