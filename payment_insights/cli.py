@@ -31,6 +31,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--cut-off", type=date.fromisoformat, help="where a model's past ends")
     run.add_argument("--name", help="the table, for jobs that take any one table")
     run.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    run.add_argument(
+        "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
 
     streams = run.add_argument_group("streams")
     streams.add_argument("--live", action="store_true", help="take files as they land")
@@ -66,7 +69,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
 
     options = _job_options(parser, args)
-    spark = build_session(args.master)
+    spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
     with scratch_scope():
         result = JOBS[args.job](spark, args.data, **options)
         if args.output:

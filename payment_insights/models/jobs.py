@@ -64,7 +64,9 @@ def fee_revenue_forecast(
     return outlook.forecast_fees(completed_payments(spark, data_dir), cut_off)
 
 
-def customer_clusters(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def customer_clusters(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
     """Five groups of customers that pay about as often, as much and as recently."""
     return clusters.customer_clusters(completed_payments(spark, data_dir), as_of)
 

@@ -33,8 +33,8 @@ def personalized_page_rank(
     routes = _routes(edges, nodes).repartition("node", "lane").persist()
     try:
         for _ in range(iterations if source_count else 0):
-            passed, total_passed = stage_and_measure(_pass_on(scores, routes, damping), F.sum("score"))
-            scores = passed.unionByName(on_sources(1.0 - (total_passed or 0.0)))
+            passed, total = stage_and_measure(_pass_on(scores, routes, damping), F.sum("score"))
+            scores = passed.unionByName(on_sources(1.0 - (total or 0.0)))
     finally:
         routes.unpersist()
 

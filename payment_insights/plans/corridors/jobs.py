@@ -19,7 +19,8 @@ def corridor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country-to-country routes ranked by volume, with the exchange revenue they bring."""
-    return volumes.payment_corridors(classify_cross_border(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return volumes.payment_corridors(tables.transactions, tables.wallets, tables.users)
 
 
 def corridor_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,9 @@ from payment_insights.functions.money import (
 )
 from payment_insights.functions.times import day_of, month_of
 from payment_insights.operators.ranking import rank_descending
-from payment_insights.plans.corridors.crossings import CORRIDOR, CROSS_BORDER
+from payment_insights.plans.corridors.crossings import CORRIDOR, CROSS_BORDER, classify_cross_border
 from payment_insights.plans.payments.senders import dated
+from payment_insights.rules import Pricing
 from payment_insights.sources.scratch import stage
 
 _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -47,8 +48,11 @@ def corridor_totals(classified: DataFrame) -> DataFrame:
     )
 
 
-def payment_corridors(classified: DataFrame) -> DataFrame:
+def payment_corridors(
+    transactions: DataFrame, wallets: DataFrame, users: DataFrame, pricing: Pricing = Pricing()
+) -> DataFrame:
     """The corridors ranked by volume. One without any known amount comes first."""
+    classified = classify_cross_border(transactions, wallets, users, pricing)
     revenue_rate = rounded_quotient(100 * F.col("total_fx_revenue"), "total_volume")
     report = corridor_totals(classified).select(
         F.concat("sender_country", F.lit(" → "), "receiver_country").alias("corridor"),

@@ -3,7 +3,7 @@
 WITH points AS (
     SELECT loan_id, user_id,
            10 * len([n FOR n IN [550, 600, 650, 700] IF credit_score < n])::INT AS credit_points,
-           10 * len([n FOR n IN [30, 40, 50] IF 100 * due > n * earned])::INT AS payment_points,
+           10 * len([n FOR n IN [50, 40, 30] IF 100 * due > n * earned])::INT AS payment_points,
            coalesce(MAP {'Unemployed': 20, 'Self-Employed': 10}[employment_status], 0)
                AS employment_points,
            if(transaction_count_last_90_days < 5, 10, 0) AS activity_points,

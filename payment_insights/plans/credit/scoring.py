@@ -19,7 +19,7 @@ from payment_insights.functions.times import day_of
 from payment_insights.operators.range_sums import RangeSum, look_up_range_sums
 from payment_insights.operators.ranking import sort_report
 from payment_insights.plans.credit.affordability import income_over_term, scaled_total_due, scorable
-from payment_insights.plans.payments.senders import dated, with_sender
+from payment_insights.plans.payments.senders import dated, owned, with_sender
 from payment_insights.rules import SHORT_SCORECARD, Scorecard
 
 FACTORS = ("credit", "payment", "employment", "activity")
@@ -42,8 +42,9 @@ def daily_attempts(transactions: DataFrame, wallets: DataFrame) -> DataFrame:
     """Transactions of any status per wallet and numbered `day`, under the wallet's `user_id`."""
     day = F.unix_date(day_of("transaction_date")).alias("day")
     per_wallet = dated(transactions).groupBy("sender_wallet_id", day).count()
-    owned = with_sender(per_wallet, wallets.where(F.col("user_id").isNotNull()))
-    return owned.select("user_id", "day", F.col("count").alias("attempts"))
+    return with_sender(per_wallet, owned(wallets)).select(
+        "user_id", "day", F.col("count").alias("attempts")
+    )
 
 
 def with_activity(loans: DataFrame, attempts: DataFrame, days: int) -> DataFrame:

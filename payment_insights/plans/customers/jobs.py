@@ -4,10 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payment_insights.plans.credit.scoring import scored_applications
 from payment_insights.plans.customers import profiles
-from payment_insights.plans.payments.jobs import completed_payments
-from payment_insights.plans.revenue.jobs import combine_revenue
 from payment_insights.rules import REPORTING_DATE
 from payment_insights.sources.tables import Tables
 
@@ -24,8 +21,5 @@ def customer_risk_profile(
     """Each customer's value, fraud alerts and latest loan decision side by side."""
     tables = Tables(spark, data_dir)
     return profiles.customer_risk_profile(
-        tables.users,
-        completed_payments(spark, data_dir),
-        combine_revenue(spark, data_dir, as_of),
-        scored_applications(tables.loans, tables.users, tables.wallets, tables.transactions),
+        tables.users, tables.wallets, tables.transactions, tables.loans, as_of
     )

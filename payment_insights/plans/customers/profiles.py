@@ -1,14 +1,18 @@
 """Customers by identity check and by risk. Each source is reduced to a row per user first."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payment_insights.functions.money import money_sum_or_zero
 from payment_insights.operators.joins import latest_per_key
+from payment_insights.plans.credit.scoring import scored_applications
 from payment_insights.plans.fraud.travel import travel_alerts
-from payment_insights.plans.fraud.velocity import scored_payments
+from payment_insights.plans.fraud.velocity import velocity_alerts
+from payment_insights.plans.payments.senders import completed_payments, owned
 from payment_insights.plans.revenue.earnings import sent_totals
-from payment_insights.plans.revenue.lifetime_value import with_value_rank
+from payment_insights.plans.revenue.lifetime_value import customer_values, with_value_rank
 from payment_insights.sources.schemas import DISBURSED
 
 
@@ -38,21 +42,19 @@ def kyc_exposure(
 
 
 def customer_risk_profile(
-    users: DataFrame, payments: DataFrame, values: DataFrame, scored_loans: DataFrame
+    users: DataFrame, wallets: DataFrame, transactions: DataFrame, loans: DataFrame, as_of: date
 ) -> DataFrame:
-    """One row per user: value and rank, fraud alerts, and the decision on the latest application.
-
-    The inputs are `completed_payments`, `customer_values` and `scored_applications`.
-    """
+    """One row per user: value and rank, fraud alerts, and the latest application's decision."""
+    values = customer_values(transactions, wallets, users, loans, as_of)
     ranks = with_value_rank(values.select("user_id", "total_customer_ltv"))
     velocity = (
-        scored_payments(payments, "user_id")
-        .where(F.col("risk_score") > 0)
+        velocity_alerts(transactions, wallets, users)
         .groupBy("user_id")
         .agg(F.count("*").alias("velocity_alerts"), F.max("risk_score").alias("top_velocity_score"))
     )
+    payments = completed_payments(transactions, owned(wallets))
     travel = travel_alerts(payments).groupBy("user_id").agg(F.count("*").alias("travel_alerts"))
-    decisions = scored_loans.select(
+    decisions = scored_applications(loans, users, wallets, transactions).select(
         "user_id",
         "application_date",
         F.col("loan_id").alias("latest_loan_id"),

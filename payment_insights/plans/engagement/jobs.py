@@ -16,7 +16,8 @@ def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and monthly active users, with stickiness, volume per user and weekly growth."""
-    return active_users.engagement_metrics(_payments(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return active_users.engagement_metrics(tables.transactions, tables.wallets)
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

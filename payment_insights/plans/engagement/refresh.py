@@ -49,7 +49,8 @@ class DailyActivity:
         """Every day on which some version of a changed transaction counts; one value per day."""
         replaced = self._stored.join(changed, "transaction_id", "left_semi")
         versions = dated(completed(replaced.unionByName(feed.select(_NEEDED))))
-        return sorted(day for (day,) in versions.select(day_of("transaction_date")).distinct().collect())
+        days = versions.select(day_of("transaction_date")).distinct()
+        return sorted(day for (day,) in days.collect())
 
     def _figures(self, transactions: DataFrame) -> DataFrame:
         daily = daily_active_users(completed_payments(dated(transactions), self._wallets))

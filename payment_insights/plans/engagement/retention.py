@@ -39,7 +39,7 @@ def retention_cohorts(payments: DataFrame) -> DataFrame:
 
 
 def monthly_growth_accounting(payments: DataFrame) -> DataFrame:
-    """Each month's active users as new, retained and returned, and the users lost since the last."""
+    """Each month's active users as new, retained and returned, and those lost since the last."""
     month = F.col("activity_month")
     last_seen = F.lag(month).over(Window.partitionBy("user_id").orderBy(month))
     absence = F.col("months_since_last_seen")

@@ -31,13 +31,17 @@ def rule_findings(
     A finding bears its payment's time, so that a rerun gives the very same flags.
     """
     habits = ("country_code", "device_type")
+    # Against a negative mean the highest multiple is the easiest to pass, so points aren't proof.
+    least_multiple = min(multiple for multiple, _ in velocity_rules.times_mean_above)
+    scaled_amount = F.col("amount") * F.col("baseline_amounts")
+    is_outsized = scaled_amount > F.col("baseline_total") * least_multiple
 
     def with_signals(rows: DataFrame) -> DataFrame:
         scored = scored_payments(rows, "user_id", *habits, rules=velocity_rules).select(
             *PAYMENT_ORDER,
             "user_id",
             *habits,
-            "size_points",
+            F.when(is_outsized, F.col("size_points")).alias("size_points"),
             (F.col("count_points") + F.col("volume_points")).alias("pace_points"),
         )
         return with_previous_payment(scored, *habits)

@@ -19,7 +19,8 @@ from payment_insights.sources.tables import Tables
 
 def velocity_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments that come too fast, add up to too much, or dwarf their wallet's mean."""
-    return velocity.velocity_risk(completed_payments(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return velocity.velocity_risk(tables.transactions, tables.wallets, tables.users)
 
 
 def velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +36,14 @@ def velocity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def velocity_risk_prior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Velocity alerts without hindsight: amounts are held against earlier payments only."""
-    return velocity.velocity_risk_prior(completed_payments(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return velocity.velocity_risk_prior(tables.transactions, tables.wallets, tables.users)
 
 
 def velocity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successive velocity alerts of a wallet, bundled into one case each."""
-    return velocity.velocity_bursts(completed_payments(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return velocity.velocity_bursts(tables.transactions, tables.wallets, tables.users)
 
 
 def user_velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +53,8 @@ def user_velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments from another country too soon after the user's last one."""
-    return travel.impossible_travel(completed_payments(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return travel.impossible_travel(tables.transactions, tables.wallets, tables.users)
 
 
 def location_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

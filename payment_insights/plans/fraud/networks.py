@@ -9,7 +9,7 @@ from payment_insights.operators.components import connected_components
 from payment_insights.operators.joins import join_by_group
 from payment_insights.operators.propagation import personalized_page_rank
 from payment_insights.plans.fraud.verdicts import mark_confirmed_fraud
-from payment_insights.plans.payments.senders import completed, dated, with_sender
+from payment_insights.plans.payments.senders import completed, dated, owned, with_sender
 from payment_insights.sources.scratch import stage
 
 _SENDER, _RECEIVER = "sender_wallet_id", "receiver_wallet_id"
@@ -19,10 +19,7 @@ def shared_ip_accounts(
     transactions: DataFrame, wallets: DataFrame, flags: DataFrame, min_users: int = 3
 ) -> DataFrame:
     """Addresses from which several users tried to pay on one day, and the fraud confirmed there."""
-    attempts = with_sender(
-        dated(transactions).where(F.col("ip_address").isNotNull()),
-        wallets.where(F.col("user_id").isNotNull()),
-    )
+    attempts = with_sender(dated(transactions).dropna(subset=["ip_address"]), owned(wallets))
     return (
         mark_confirmed_fraud(attempts, flags)
         .groupBy("ip_address", day_of("transaction_date").alias("activity_date"))

@@ -13,7 +13,8 @@ WITH facts AS (
     SELECT transaction_id, transaction_date,
            unnest(['Velocity', 'Amount_Anomaly', 'Geographic', 'Device_Change']) AS flag_type,
            unnest([pace,
-                   10 * len([n FOR n IN [2, 3, 5] IF amount * amounts > n * total]),
+                   if(amount * amounts > 2 * total, 10, 0)
+                       * len([n FOR n IN [5, 3, 2] IF amount * amounts > n * total]),
                    if(moved AND gap < 12 * 3.6e9, if(gap < 4 * 3.6e9, 60, 30), 0),
                    if(switched AND gap < 12 * 3.6e9, 15, 0)]) AS score
     FROM facts

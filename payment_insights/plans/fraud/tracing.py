@@ -46,7 +46,8 @@ def trace_fraud_funds(
         found.append(frontier.withColumn("hops", F.lit(hops)))
         if len(found) > _HOPS_PER_MERGE:
             found = [stage(union_all(found))]
-        unseen = _in_reach(candidates, frontier).join(union_all(found), "transaction_id", "left_anti")
+        nearby = _in_reach(candidates, frontier)
+        unseen = nearby.join(union_all(found), "transaction_id", "left_anti")
         frontier, size = stage_and_count(_followers(unseen, frontier))
         if not size:
             break
@@ -86,8 +87,9 @@ def _followers(payments: DataFrame, arrivals: DataFrame) -> DataFrame:
     )
     events = union_all([payments.select("*", both_ways), inflows])
     is_payment = F.col("transaction_id").isNotNull()
+    directed_offset = F.when(looks_back, -F.col("offset")).otherwise(F.col("offset"))
     # On equal offsets a payment comes before the arrivals of its own block, but after earlier ones.
-    order = [F.when(looks_back, -F.col("offset")).otherwise(F.col("offset")), is_payment == looks_back]
+    order = [directed_offset, is_payment == looks_back]
     return (
         scan(events, [*_SENDER_BLOCK, "looks_back"], order, {"least": RunningMin(_ORIGIN)})
         .where(is_payment & F.col("least").isNotNull())

@@ -13,7 +13,7 @@ from payment_insights.functions.money import money_sum, rounded_quotient
 from payment_insights.functions.times import MICROS_PER_HOUR, micros, micros_between
 from payment_insights.operators.ranking import sort_report
 from payment_insights.operators.scan import LastKnown, Next, Previous, scan
-from payment_insights.plans.payments.senders import PAYMENT_ORDER, dated
+from payment_insights.plans.payments.senders import PAYMENT_ORDER, completed_payments, dated, owned
 from payment_insights.rules import TravelRules
 
 IMPOSSIBLE, SUSPICIOUS, NORMAL = "Impossible Travel", "Suspicious Travel", "Normal"
@@ -62,10 +62,20 @@ def travel_alerts(
     return classified.where(F.col("anomaly_type") != NORMAL)
 
 
-def impossible_travel(payments: DataFrame, rules: TravelRules = TravelRules()) -> DataFrame:
-    """The travel alerts as a report, the quickest country change first."""
+def impossible_travel(
+    transactions: DataFrame,
+    wallets: DataFrame,
+    users: DataFrame,
+    rules: TravelRules = TravelRules(),
+) -> DataFrame:
+    """The travel alerts as a report, the quickest country change first.
+
+    Users are looked up for the few alerts only, which keeps their names out of the big shuffle.
+    """
+    payments = completed_payments(transactions, owned(wallets))
     return (
-        travel_alerts(payments, "username", "amount", rules=rules)
+        travel_alerts(payments, "amount", rules=rules)
+        .join(users, "user_id")
         .transform(sort_report, "gap_micros", "transaction_id")
         .select(
             "username",

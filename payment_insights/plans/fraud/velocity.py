@@ -16,7 +16,7 @@ from payment_insights.operators.range_sums import RangeSum, range_count, range_s
 from payment_insights.operators.ranking import mark_runs, sort_report
 from payment_insights.operators.scan import Next, Previous, scan
 from payment_insights.operators.slices import per_key
-from payment_insights.plans.payments.senders import PAYMENT_ORDER, dated
+from payment_insights.plans.payments.senders import PAYMENT_ORDER, completed, dated, with_sender
 from payment_insights.rules import VelocityRules
 
 Baseline = Literal["all", "prior"]
@@ -123,12 +123,37 @@ def velocity_scores(payments: DataFrame, rules: VelocityRules = VelocityRules())
     )
 
 
-def velocity_risk(payments: DataFrame, rules: VelocityRules = VelocityRules()) -> DataFrame:
-    """The payments that score at all, the riskiest and then the newest first."""
+def _sent_from_wallets(transactions: DataFrame) -> DataFrame:
+    """Completed transactions with a sender, who isn't looked up yet.
+
+    Wallets are judged apart, so the ownerless ones can just as well be dropped afterwards. Then
+    only the alerts are joined, not every payment.
+    """
+    return completed(transactions).where(F.col("sender_wallet_id").isNotNull())
+
+
+def velocity_alerts(
+    transactions: DataFrame,
+    wallets: DataFrame,
+    users: DataFrame,
+    rules: VelocityRules = VelocityRules(),
+    baseline: Baseline = "all",
+) -> DataFrame:
+    """The completed payments that score at all, with their features, points and sender."""
+    scored = scored_payments(_sent_from_wallets(transactions), rules=rules, baseline=baseline)
+    return with_sender(scored.where(F.col("risk_score") > 0), wallets, users)
+
+
+def velocity_risk(
+    transactions: DataFrame,
+    wallets: DataFrame,
+    users: DataFrame,
+    rules: VelocityRules = VelocityRules(),
+) -> DataFrame:
+    """The velocity alerts as a report, the riskiest and then the newest first."""
     newest_first = F.desc_nulls_first("transaction_date")
     return (
-        scored_payments(payments, "username", rules=rules)
-        .where(F.col("risk_score") > 0)
+        velocity_alerts(transactions, wallets, users, rules)
         .select(
             "transaction_id",
             "username",
@@ -144,24 +169,30 @@ def velocity_risk(payments: DataFrame, rules: VelocityRules = VelocityRules()) -
     )
 
 
-def velocity_risk_prior(payments: DataFrame, rules: VelocityRules = VelocityRules()) -> DataFrame:
+def velocity_risk_prior(
+    transactions: DataFrame,
+    wallets: DataFrame,
+    users: DataFrame,
+    rules: VelocityRules = VelocityRules(),
+) -> DataFrame:
     """The dated payments that score on what was known when they were made."""
-    return (
-        scored_payments(dated(payments), rules=rules, baseline="prior")
-        .where(F.col("risk_score") > 0)
-        .select(
-            "transaction_id",
-            "sender_wallet_id",
-            "transactions_last_hour",
-            "amount_last_hour",
-            F.col("user_avg_transaction").alias("prior_average"),
-            "risk_score",
-            "risk_category",
-        )
+    return velocity_alerts(dated(transactions), wallets, users, rules, baseline="prior").select(
+        "transaction_id",
+        "sender_wallet_id",
+        "transactions_last_hour",
+        "amount_last_hour",
+        F.col("user_avg_transaction").alias("prior_average"),
+        "risk_score",
+        "risk_category",
     )
 
 
-def velocity_bursts(payments: DataFrame, rules: VelocityRules = VelocityRules()) -> DataFrame:
+def velocity_bursts(
+    transactions: DataFrame,
+    wallets: DataFrame,
+    users: DataFrame,
+    rules: VelocityRules = VelocityRules(),
+) -> DataFrame:
     """One case per run of a wallet's count or volume alerts, each within a window of the last."""
     count_points = points_above(F.col("transactions_last_hour"), rules.count_above)
     volume_points = points_above(F.col("amount_last_hour"), rules.volume_above)
@@ -172,8 +203,9 @@ def velocity_bursts(payments: DataFrame, rules: VelocityRules = VelocityRules())
         alerts = activity.where(count_points + volume_points > 0).drop("amount_last_hour")
         return mark_runs(alerts, ["sender_wallet_id"], PAYMENT_ORDER, gap <= F.lit(rules.window))
 
-    return (
-        per_key(dated(payments).select(*PAYMENT_COLUMNS), ["sender_wallet_id"], alerts_in_runs)
+    payments = dated(_sent_from_wallets(transactions)).select(*PAYMENT_COLUMNS)
+    bursts = (
+        per_key(payments, ["sender_wallet_id"], alerts_in_runs)
         .groupBy("sender_wallet_id", F.col("run_start.transaction_date").alias("burst_start"))
         .agg(
             F.max("transaction_date").alias("burst_end"),
@@ -182,6 +214,7 @@ def velocity_bursts(payments: DataFrame, rules: VelocityRules = VelocityRules())
             F.max("transactions_last_hour").alias("peak_hourly_count"),
         )
     )
+    return with_sender(bursts, wallets, users).select(bursts.columns)
 
 
 def user_velocity_windows(payments: DataFrame) -> DataFrame:

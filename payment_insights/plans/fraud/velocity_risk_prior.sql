@@ -10,7 +10,9 @@ WITH earlier AS (
     SELECT transaction_id, sender_wallet_id, transactions_last_hour, amount_last_hour,
            total / amounts AS prior_average,
            count_points + volume_points
-               + 10 * len([n FOR n IN [2, 3, 5] IF amount * amounts > n * total])::INT AS risk_score
+               + [30, 20, 10, 0][list_position(
+                   [amount * amounts > n * total FOR n IN [5, 3, 2]] || [true], true
+               )] AS risk_score
     FROM earlier JOIN velocity_scores USING (transaction_id)
 )
 SELECT * FROM rescored ASOF JOIN velocity_categories USING (risk_score)

@@ -1,10 +1,11 @@
--- The velocity points of every payment. Each threshold that is passed adds its step.
+-- The velocity points of every payment.
 -- uses: velocity_features
 SELECT transaction_id, sender_wallet_id, transactions_last_hour, amount_last_hour,
        user_avg_transaction,
-       10 * len([n FOR n IN [3, 5, 10] IF transactions_last_hour > n])::INT AS count_points,
-       10 * len([n FOR n IN [2, 3, 5] IF amount * baseline_amounts > n * baseline_total])::INT
-           AS size_points,
+       10 * len([n FOR n IN [10, 5, 3] IF transactions_last_hour > n])::INT AS count_points,
+       [30, 20, 10, 0][list_position(
+           [amount * baseline_amounts > n * baseline_total FOR n IN [5, 3, 2]] || [true], true
+       )] AS size_points,
        if(amount_last_hour > 10000, 25, if(amount_last_hour > 5000, 15, 0)) AS volume_points,
        count_points + size_points + volume_points AS risk_score
 FROM velocity_features

@@ -98,6 +98,7 @@ def is_merged() -> Column:
 
 def merge_lines(stored: DataFrame, judged: DataFrame, spec: TableSpec) -> DataFrame:
     """The table after the import, with each row's `origin`: kept, updated or inserted."""
-    winners = judged.where(is_merged()).select(*typed_columns(spec), F.col("verdict").alias("origin"))
+    origin = F.col("verdict").alias("origin")
+    winners = judged.where(is_merged()).select(*typed_columns(spec), origin)
     kept = stored.join(winners, spec.key, "left_anti").withColumn("origin", F.lit(KEPT))
     return kept.unionByName(winners)

@@ -24,6 +24,10 @@ def dated(transactions: DataFrame) -> DataFrame:
     return transactions.where(F.col("transaction_date").isNotNull())
 
 
+def owned(wallets: DataFrame) -> DataFrame:
+    return wallets.where(F.col("user_id").isNotNull())
+
+
 def with_sender(
     rows: DataFrame, wallets: DataFrame, users: DataFrame | None = None, how: str = "inner"
 ) -> DataFrame:

@@ -42,7 +42,7 @@ def customer_lifetime_value(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Paying customers ranked by their fees, interest and subscriptions together."""
-    return lifetime_value.customer_lifetime_value(combine_revenue(spark, data_dir, as_of))
+    return lifetime_value.customer_lifetime_value(*_revenue_inputs(spark, data_dir), as_of)
 
 
 def customer_value_full_tenure(

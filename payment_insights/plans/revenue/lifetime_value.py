@@ -89,8 +89,16 @@ def with_value_rank(values: DataFrame) -> DataFrame:
     return rank_descending(values, "total_customer_ltv", "customer_value_rank")
 
 
-def customer_lifetime_value(values: DataFrame) -> DataFrame:
+def customer_lifetime_value(
+    transactions: DataFrame,
+    wallets: DataFrame,
+    users: DataFrame,
+    loans: DataFrame,
+    as_of: date,
+    pricing: Pricing = Pricing(),
+) -> DataFrame:
     """`customer_values` as a ranked report, the most valuable customer first."""
+    values = customer_values(transactions, wallets, users, loans, as_of, pricing)
     ranked = with_value_rank(values.drop("total_loans"))
     return ranked.orderBy(F.desc("total_customer_ltv"), "user_id")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payment_insights.operators.joins import join_by_group
 from payment_insights.plans.credit.affordability import scorable, unscorable
 from payment_insights.plans.credit.scoring import daily_attempts, loan_scores, with_activity
 from payment_insights.rules import Scorecard
@@ -30,8 +31,10 @@ def loan_decisions(job: StreamJob, card: Scorecard = Scorecard()) -> DataFrame:
         quarantined.append(unscorable(applications).unionByName(refused), number)
 
         accepted = scorable(applications).join(users, "user_id", "left_semi")
-        history = attempts.join(applications.select("user_id").distinct(), "user_id", "left_semi")
-        scored = loan_scores(with_activity(accepted, history, card.activity_days), card, bounded=True)
+        applicants = applications.select("user_id").distinct()
+        history = join_by_group(attempts, applicants, ["user_id"], "left_semi")
+        active = with_activity(accepted, history, card.activity_days)
+        scored = loan_scores(active, card, bounded=True)
         decisions.append(
             scored.select("loan_id", "user_id", "default_risk_score", "recommendation"), number
         )

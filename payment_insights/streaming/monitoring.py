@@ -41,8 +41,13 @@ def success_rates(
                 F.count_if(has_status(FAILED)).alias("failed"),
             )
             .where(epoch_micros(F.col("window.end")).between(span.start + 1, span.end))
-            .select(F.col("window.start").alias("window_start"), "device_type", "completed", "failed")
-            .withColumn("success_rate", ratio("completed", F.col("completed") + F.col("failed")))
+            .select(
+                F.col("window.start").alias("window_start"),
+                "device_type",
+                "completed",
+                "failed",
+                ratio("completed", F.col("completed") + F.col("failed")).alias("success_rate"),
+            )
         )
         windows.append(closed, span.version)
 

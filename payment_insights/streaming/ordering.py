@@ -107,9 +107,8 @@ class OrderedRelease:
         start, clock = notes.get("end", _BEFORE_ALL_TIME), notes.get("clock", _BEFORE_ALL_TIME)
         batch = batch.withColumn(AT, epoch_micros(self._timing.at))
         is_overdue = F.col("is_new") & (F.col(AT) < start)
-        clock, any_overdue = batch.agg(
-            F.greatest(epoch_micros(F.max("last_published_at")), F.lit(clock)), F.bool_or(is_overdue)
-        ).first()
+        new_clock = F.greatest(epoch_micros(F.max("last_published_at")), F.lit(clock))
+        clock, any_overdue = batch.agg(new_clock, F.bool_or(is_overdue)).first()
 
         bookkeeping = ("last_published_at", "is_new")
         if any_overdue:

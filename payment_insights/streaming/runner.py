@@ -2,30 +2,30 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from payment_insights.functions.times import micros
-from payment_insights.sources.outputs import OutputTable, output_folder
+from payment_insights.sources.outputs import OutputTable, VersionLog, output_folder
 from payment_insights.sources.schemas import TableSpec
 from payment_insights.sources.scratch import scratch_scope, stage
 from payment_insights.sources.tables import Tables
 from payment_insights.streaming.intake import Intake, Source
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
-# Queries start with these unless the session says otherwise. Their state outgrows the heap, so it
-# lives in RocksDB, in one store per join, and a batch uploads only what it changed.
-_QUERY_DEFAULTS = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+# Queries start with these unless the session chose a state store. Their state outgrows the heap,
+# so it lives in RocksDB, in one store per join, and a batch uploads only what it changed.
+_STATE_DEFAULTS = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_settings_lock = Lock()
 _SECONDS_BETWEEN_CHECKS = 1
 
 
@@ -40,6 +40,15 @@ class StreamJob:
         self.folder = output_folder(spark, output_dir) / name
         self._data_dir = data_dir
         self._sources: list[Source] = []
+        self._refuse_another_intake()
+
+    def _refuse_another_intake(self) -> None:
+        """The checkpoints list files of one intake; another would deliver every row again."""
+        log, kind = VersionLog(self.folder / "intake"), type(self.intake).__name__
+        if not log.versions:
+            log.add(0, {"kind": kind})
+        elif (started_with := log.latest()["kind"]) != kind:
+            raise ValueError(f"{self.folder} was started with {started_with} intake, not {kind}")
 
     def tables(self) -> Tables:
         """The stored tables as they are now, so that each batch sees new wallets and users."""
@@ -98,18 +107,17 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{micros(self.intake.poll)} microseconds")
-        with _query_defaults(self.spark):
+        with _state_defaults(self.spark):
             return writer.start(checkpointLocation=str(self.folder / f"checkpoints/{name}"))
 
 
 @contextmanager
-def _query_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the settings when it starts, so the session can be left as it was."""
-    unset = [name for name in _QUERY_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _QUERY_DEFAULTS[name])
-    try:
+    with _settings_lock, ExitStack() as on_exit:
+        unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+        if _STATE_STORE in unset:
+            for name in unset:
+                spark.conf.set(name, _STATE_DEFAULTS[name])
+                on_exit.callback(spark.conf.unset, name)
         yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -11,8 +11,10 @@ WITH features AS (
 ), scored AS (
     SELECT transaction_id, sender_wallet_id, transaction_date, transactions_last_hour,
            amount_last_hour,
-           10 * len([n FOR n IN [3, 5, 10] IF transactions_last_hour > n])::INT
-               + 10 * len([n FOR n IN [2, 3, 5] IF amount * amounts > n * total])::INT
+           10 * len([n FOR n IN [10, 5, 3] IF transactions_last_hour > n])::INT
+               + [30, 20, 10, 0][list_position(
+                   [amount * amounts > n * total FOR n IN [5, 3, 2]] || [true], true
+               )]
                + if(amount_last_hour > 10000, 25, if(amount_last_hour > 5000, 15, 0)) AS risk_score
     FROM features
 )

@@ -16,7 +16,7 @@ from payment_insights.streaming.runner import StreamJob
 _KEY = "transaction_id"
 _SHARD = "shard"
 
-# A shard takes ids in ranges of 2^22, which is about one shard's worth of bytes when they are dense.
+# A shard takes ids in ranges of 2^22. Without gaps, one such range about fills it.
 _ID_RANGE_BITS = 22
 _SHARD_BYTES = 128 * 1024**2
 _MIN_SHARDS = 64

@@ -151,7 +151,8 @@ def _fill_imports(business, pick):
         if field.type == ID:
             return pick([*range(1, 7), *range(5000, 5008), None])
         if field.type == TEXT:
-            return pick(["é" * field.max_length, " x ", "", None] * 9 + ["x" * (field.max_length + 1)])
+            longest = "é" * field.max_length
+            return pick([longest, " x ", "", None] * 9 + [f"{longest} "])
         forms = RAW_TEXT.get(field.type, RAW_AMOUNTS)
         return pick([*forms[:3] * 5, *forms, "", "  ", None])
 

@@ -1,7 +1,7 @@
 """Hand-worked cases for active users, and the upkeep of the stored daily table."""
 
 from payment_insights.plans.engagement import active_users, jobs
-from payment_insights.plans.payments.jobs import completed_payments
+from payment_insights.sources.tables import Tables
 from tests.support.comparing import listed
 
 
@@ -19,8 +19,9 @@ def test_an_idle_day_shifts_the_week_unless_the_calendar_is_asked_for(business):
         ("2024-01-09", 2, "100.00", "100.00"),
         ("2024-01-08", 2, "50.00", None),
     ]
-    by_date = active_users.engagement_metrics(business.run(completed_payments), calendar_lag=True)
-    assert listed(by_date, "wow_growth_pct")[:4] == [None, "100.00", "0.00", None]
+    tables = business.run(Tables)
+    report = active_users.engagement_metrics(tables.transactions, tables.wallets, calendar_lag=True)
+    assert listed(report, "wow_growth_pct")[:4] == [None, "100.00", "0.00", None]
 
 
 def test_users_count_once_and_half_cents_round_up(business):

@@ -40,7 +40,8 @@ def test_active_users_come_from_the_stored_sketches_alone(spark, data_dir, outpu
 
 def test_user_sketches_stay_small_and_close_beyond_their_exact_range(spark):
     payments = spark.range(300_000).selectExpr(
-        "id % 200000 AS user_id", "make_timestamp_ntz(2024, 1, 1 + id % 3, 0, 0, 0) transaction_date"
+        "id % 200000 AS user_id",
+        "make_timestamp_ntz(2024, 1, 1 + id % 3, 0, 0, 0) AS transaction_date",
     )
     sketches = active_users.daily_user_sketches(payments)
     assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 17_000

@@ -68,7 +68,9 @@ def exposures_by_brute_force(tables):
     return [(wallet, wallet in sources, score) for wallet, score in scores.items()]
 
 
-@pytest.mark.parametrize("session, data", [("spark", "sample_dir"), ("slicing_spark", "awkward_dir")])
+@pytest.mark.parametrize(
+    "session, data", [("spark", "sample_dir"), ("slicing_spark", "awkward_dir")]
+)
 def test_exposure_matches_brute_force(request, session, data):
     spark, data_dir = request.getfixturevalue(session), request.getfixturevalue(data)
     exposures = jobs.wallet_risk_propagation(spark, data_dir).collect()

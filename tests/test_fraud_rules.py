@@ -6,10 +6,10 @@ from datetime import timedelta
 import pytest
 
 from payment_insights.plans.fraud import jobs, velocity
-from payment_insights.plans.payments.jobs import completed_payments
 from payment_insights.rules import VelocityRules
 from payment_insights.sources.outputs import read_output
 from payment_insights.sources.schemas import FLAGS
+from payment_insights.sources.tables import Tables
 from tests.support.comparing import assert_same_rows, listed
 
 
@@ -83,7 +83,8 @@ def test_velocity_rules_can_be_replaced(business):
     for time in ("10:00", "10:04", "10:30"):
         business.pay(1, at(time))
     strict = replace(VelocityRules(), window=timedelta(minutes=5), count_above=((1, 50),))
-    report = velocity.velocity_risk(business.run(completed_payments), strict)
+    tables = business.run(Tables)
+    report = velocity.velocity_risk(tables.transactions, tables.wallets, tables.users, strict)
     assert listed(report, "transaction_id", "risk_category") == [(2, "High Risk - Block")]
 
 
@@ -126,6 +127,13 @@ def test_outliers_do_not_distort_their_own_baseline(business):
     ]
 
 
+def test_against_a_negative_mean_an_amount_flag_still_needs_twice_the_mean(business):
+    for day, amount in enumerate(("-300.00", "0.00", "0.00"), start=1):
+        business.pay(1, f"2024-01-0{day}", amount)
+    assert listed(business.run(jobs.velocity_scores), "size_points") == [30, 30, 30]
+    assert sorted(listed(business.run(jobs.raise_fraud_flags), "transaction_id")) == [2, 3]
+
+
 def test_raising_flags_keeps_verdicts_and_never_repeats_a_flag(business, output_dir):
     business.pay(1, at("10:00"), "6000.00", country_code="US", device_type="Web")
     business.pay(1, at("10:30"), "6000.00", country_code="GB", device_type="API")

@@ -42,7 +42,8 @@ def test_every_line_is_either_typed_or_quarantined(spark, data_dir, rows, output
     checked = {line.line_id: plain_loader.check(spec, line) for line in lines}
     typed = job(spark, data_dir, output_dir)
     assert typed.drop("line_id").schema == spec.schema
-    assert_same_rows(typed.collect(), [(n, *values) for n, (_, values) in checked.items() if values])
+    sound = [(line_id, *values) for line_id, (_, values) in checked.items() if values]
+    assert_same_rows(typed.collect(), sound)
     verdicts = {line_id: verdict for line_id, (verdict, _) in checked.items()}
     assert_quarantined(spark, output_dir, spec, lines, verdicts)
 
@@ -142,17 +143,23 @@ def test_foreign_key_audit(spark, data_dir, rows):
     assert_same_rows(jobs.audit_foreign_keys(spark, data_dir).collect(), expected)
 
 
+def broken_rules(table_name, field, value):
+    if field.max_length and len(value or "") > field.max_length:
+        yield "too_long"
+    if field.known_values and value not in (None, *field.known_values):
+        yield "unknown_value"
+    is_divisor = table_name == LOANS.name and field.name in ("monthly_income", "loan_term_months")
+    if is_divisor and value == 0:
+        yield "zero_divisor"
+
+
 def test_value_audit(spark, data_dir, rows):
-    violations = Counter()
-    for name, spec, table in audited(rows):
-        for field in spec.fields:
-            is_divisor = name == LOANS.name and field.name in ("monthly_income", "loan_term_months")
-            for value, count in Counter(row[field.name] for row in table).items():
-                broken = {
-                    "too_long": field.max_length and len(value or "") > field.max_length,
-                    "unknown_value": field.known_values and value not in (None, *field.known_values),
-                    "zero_divisor": is_divisor and value == 0,
-                }
-                violations.update({(name, field.name, rule): count for rule in broken if broken[rule]})
+    violations = Counter(
+        (name, field.name, rule)
+        for name, spec, table in audited(rows)
+        for row in table
+        for field in spec.fields
+        for rule in broken_rules(name, field, row[field.name])
+    )
     expected = [(*finding, count) for finding, count in violations.items()]
     assert_same_rows(jobs.audit_values(spark, data_dir).collect(), expected)

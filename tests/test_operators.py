@@ -29,11 +29,8 @@ few_examples = settings(
 both_ways = pytest.mark.parametrize("sliced", [False, True])
 
 # Rows of key, time and value, with few enough keys and times that they collide.
-keyed_rows = st.lists(
-    st.tuples(st.sampled_from([1, 1, 1, 2, None]), st.integers(-6, 6), st.none() | st.integers(-9, 9)),
-    min_size=40,
-    max_size=80,
-)
+keys, times, values = st.sampled_from([1, 1, 1, 2, None]), st.integers(-6, 6), st.integers(-9, 9)
+keyed_rows = st.lists(st.tuples(keys, times, st.none() | values), min_size=40, max_size=80)
 
 
 def frame(spark, rows, ddl):
@@ -95,10 +92,11 @@ def test_range_sums(spark, slicing_spark, sliced, rows):
 
 @both_ways
 def test_ranks_and_medians(spark, slicing_spark, sliced):
-    values = [None, None, *[0] * 20, *range(-9, 10), 7, 7]
-    table = numbered(slicing_spark if sliced else spark, [(n % 2, 0, v) for n, v in enumerate(values)])
+    totals = [None, None, *[0] * 20, *range(-9, 10), 7, 7]
+    rows = [(number % 2, 0, total) for number, total in enumerate(totals)]
+    table = numbered(slicing_spark if sliced else spark, rows)
     for row in rank_descending(table, "v", "rank").collect():
-        ahead = [] if row.v is None else [v for v in values if v is None or v > row.v]
+        ahead = [] if row.v is None else [v for v in totals if v is None or v > row.v]
         assert row.rank == len(ahead) + 1
     medians = with_median(table.where("v != 0"), ["k"], F.col("v"), "median").collect()
     for row in medians:
@@ -139,8 +137,8 @@ def test_quotients_round_once_and_half_away_from_zero(spark, pairs):
 
 def test_the_hour_skipped_for_daylight_saving_is_an_hour_like_any_other(spark):
     start = datetime(2024, 3, 10, 1, 30)
-    times = [(start, start + timedelta(hours=hours, microseconds=1)) for hours in (1, 2)]
-    table = frame(spark, times, "a timestamp_ntz, b timestamp_ntz")
+    pairs = [(start, start + timedelta(hours=hours, microseconds=1)) for hours in (1, 2)]
+    table = frame(spark, pairs, "a timestamp_ntz, b timestamp_ntz")
     gaps = table.select(micros_between(F.col("a"), F.col("b"))).collect()
     assert gaps == [(3_600_000_001,), (7_200_000_001,)]
 
