@@ -29,6 +29,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="write here instead of showing the first rows")
     run.add_argument("--as-of", type=date.fromisoformat, help="the reporting date")
     run.add_argument("--cut-off", type=date.fromisoformat, help="where a model's past ends")
+    run.add_argument("--reuse-model", action="store_true", help="score with the saved model")
+    run.add_argument("--rebuild", action="store_true", help="build a refreshed table anew")
     run.add_argument("--name", help="the table, for jobs that take any one table")
     run.add_argument("--master", help="the Spark master, unless spark-submit names it")
     run.add_argument(
@@ -46,11 +48,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _job_options(parser: argparse.ArgumentParser, args: argparse.Namespace) -> dict[str, Any]:
-    options = {"as_of": args.as_of, "cut_off": args.cut_off, "name": args.name}
+    plain = ("as_of", "cut_off", "reuse_model", "rebuild", "name")
+    options = {name: getattr(args, name) for name in plain if getattr(args, name)}
     if args.live or args.poll or args.disorder or args.final:
         disorder = args.disorder or timedelta(0)
         options["intake"] = Live(poll=args.poll, disorder=disorder, is_final=args.final)
-    options = {name: value for name, value in options.items() if value is not None}
 
     accepted = inspect.signature(JOBS[args.job]).parameters
     if unknown := [name for name in options if name not in accepted]:

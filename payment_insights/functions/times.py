@@ -14,10 +14,6 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-
-
 def micros_between(earlier: Column, later: Column) -> Column:
     """Microseconds from one zone-free time to another.
 
@@ -30,12 +26,7 @@ def micros_between(earlier: Column, later: Column) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """A zone-free time as microseconds since 1970."""
-    return micros_between(_epoch(), time)
-
-
-def from_epoch_micros(count: Column) -> Column:
-    """The zone-free time that lies `count` microseconds after the start of 1970."""
-    return _epoch() + count * F.expr("INTERVAL '0.000001' SECOND")
+    return micros_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), time)
 
 
 def day_of(name: str) -> Column:

@@ -1,6 +1,7 @@
 """Entry points for the models. Each learns from the time before a cut-off and scores the rest.
 
-Results carry the true outcome where it is known, so every run is also a held-out test.
+Results carry the true outcome where it is known, so every run is also a held-out test. Jobs with an
+`output_dir` save their model there, and with `reuse_model` score with the saved one instead.
 """
 
 from datetime import date
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from payment_insights.functions.times import day_of
 from payment_insights.models import anomalies, clusters, fraud_confirmation, loan_default, outlook
+from payment_insights.models.predictors import Predictor
 from payment_insights.plans.credit.scoring import applicant_activity
 from payment_insights.plans.payments.jobs import completed_payments
 from payment_insights.rules import REPORTING_DATE
@@ -23,13 +25,18 @@ def loan_default_model(
     data_dir: str,
     output_dir: str | None = None,
     cut_off: date = date(2024, 1, 1),
+    reuse_model: bool = False,
 ) -> DataFrame:
-    """The default probability of each application from the cut-off on. Saves the model."""
+    """The default probability of each application from the cut-off on."""
     tables = Tables(spark, data_dir)
     applications = stage(applicant_activity(tables.loans, tables.wallets, tables.transactions))
     is_earlier = F.col("application_date") < cut_off
-    predictor = loan_default.fit_default_model(applications.where(is_earlier))
-    predictor.save(output_folder(spark, output_dir) / "models/loan_default")
+    saved = output_folder(spark, output_dir) / "models/loan_default"
+    if reuse_model:
+        predictor = Predictor.load(saved)
+    else:
+        predictor = loan_default.fit_default_model(applications.where(is_earlier))
+        predictor.save(saved)
     return loan_default.predict_defaults(applications.where(~is_earlier), predictor)
 
 
@@ -38,17 +45,22 @@ def fraud_confirmation_model(
     data_dir: str,
     output_dir: str | None = None,
     cut_off: date = date(2024, 4, 1),
+    reuse_model: bool = False,
 ) -> DataFrame:
-    """The fraud probability of each transaction from the cut-off on. Saves the model."""
+    """The fraud probability of each transaction from the cut-off on."""
     tables = Tables(spark, data_dir)
-    described = stage(
-        fraud_confirmation.describe_transactions(
-            tables.transactions, tables.wallets, tables.users, tables.flags
-        )
+    described = fraud_confirmation.describe_transactions(
+        tables.transactions, tables.wallets, tables.users, tables.flags
     )
     is_earlier = day_of("transaction_date") < cut_off
-    predictor = fraud_confirmation.fit_fraud_model(described.where(is_earlier))
-    predictor.save(output_folder(spark, output_dir) / "models/fraud_confirmation")
+    # Earlier transactions without a verdict have served as history, and are needed no further.
+    described = stage(described.where(~is_earlier | F.col("is_fraud").isNotNull()))
+    saved = output_folder(spark, output_dir) / "models/fraud_confirmation"
+    if reuse_model:
+        predictor = Predictor.load(saved)
+    else:
+        predictor = fraud_confirmation.fit_fraud_model(described.where(is_earlier))
+        predictor.save(saved)
     return fraud_confirmation.predict_fraud(described.where(~is_earlier), predictor)
 
 

@@ -12,6 +12,7 @@ from payment_insights.functions.money import ratio
 from payment_insights.operators.joins import union_all
 from payment_insights.operators.slices import min_slice_rows
 from payment_insights.sources.scratch import stage_and_measure
+from payment_insights.sources.tables import input_bytes, partitions_for
 
 
 def personalized_page_rank(
@@ -30,7 +31,8 @@ def personalized_page_rank(
         return starts.withColumn("score", F.lit(total / max(source_count, 1)))
 
     scores = on_sources(1.0)
-    routes = _routes(edges, nodes).repartition("node", "lane").persist()
+    partitions = partitions_for(edges.sparkSession, input_bytes(edges))
+    routes = _routes(edges, nodes).repartition(partitions, "node", "lane").persist()
     try:
         for _ in range(iterations if source_count else 0):
             passed, total = stage_and_measure(_pass_on(scores, routes, damping), F.sum("score"))

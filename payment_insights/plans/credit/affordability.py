@@ -1,5 +1,7 @@
 """What a loan costs its borrower under simple interest, and whether the income can bear it."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -137,23 +139,40 @@ def unschedulable(loans: DataFrame) -> DataFrame:
     return with_reason.dropna(subset=["reason"])
 
 
-def loan_repayment_schedule(loans: DataFrame) -> DataFrame:
-    """The equal monthly instalments of each disbursed loan. The last absorbs the rounding."""
-    term, number = F.col("loan_term_months"), F.col("instalment")
-    total, regular = F.col("total_due"), F.col("regular_payment")
-    owed_before = total - regular * (number - 1)
-    payment = F.when(number < term, regular).otherwise(owed_before)
+def _with_instalment_plan(loans: DataFrame) -> DataFrame:
     return (
         _disbursed(loans)
         .where(_reason_not_to_schedule().isNull())
         .withColumn("total_due", rounded_quotient(scaled_total_due(), PERCENT_MONTHS_PER_YEAR))
-        .withColumn("regular_payment", rounded_quotient(total, term))
-        .withColumn("instalment", F.explode(F.sequence(F.lit(1), term)))
+        .withColumn("regular_payment", rounded_quotient("total_due", "loan_term_months"))
+    )
+
+
+def _owed_after(instalments: Column) -> Column:
+    remaining = F.col("total_due") - F.col("regular_payment") * instalments
+    return to_cents(F.when(instalments < F.col("loan_term_months"), remaining).otherwise(0))
+
+
+def loan_repayment_schedule(loans: DataFrame) -> DataFrame:
+    """The equal monthly instalments of each disbursed loan. The last absorbs the rounding."""
+    number = F.col("instalment")
+    return (
+        _with_instalment_plan(loans)
+        .withColumn("instalment", F.explode(F.sequence(F.lit(1), "loan_term_months")))
         .select(
             "loan_id",
             "instalment",
             F.add_months("approval_date", number).alias("due_date"),
-            to_cents(payment).alias("payment"),
-            to_cents(owed_before - payment).alias("remaining"),
+            to_cents(_owed_after(number - 1) - _owed_after(number)).alias("payment"),
+            _owed_after(number).alias("remaining"),
         )
     )
+
+
+def with_amount_owed(loans: DataFrame, as_of: date) -> DataFrame:
+    """The disbursed loans approved by `as_of`, with what their schedule leaves `owed` that day."""
+    day = F.lit(as_of)
+    months = calendar_months_between(F.col("approval_date"), day)
+    fallen_due = months - (F.add_months("approval_date", months) > day).cast("int")
+    approved = _with_instalment_plan(loans).where(F.col("approval_date") <= day)
+    return approved.withColumn("owed", _owed_after(fallen_due))

@@ -3,10 +3,14 @@
 Jobs with an `output_dir` write the applications that they must leave out to its `quarantine`.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from payment_insights.plans.credit import affordability, performance, scoring
+from payment_insights.rules import REPORTING_DATE
 from payment_insights.sources.outputs import output_folder, quarantine
+from payment_insights.sources.scratch import stage
 from payment_insights.sources.tables import Tables
 
 
@@ -99,3 +103,11 @@ def scorecard_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The defaults that each rejection cut-off would have caught, and the good loans lost."""
     scored = scoring.scored_applications(*_scoring_inputs(Tables(spark, data_dir)))
     return performance.scorecard_backtest(scored)
+
+
+def loan_book_exposure(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """What running loans still owe in each risk class, and how much of it is likely to default."""
+    scored = scoring.scored_applications(*_scoring_inputs(Tables(spark, data_dir)), bounded=True)
+    return performance.loan_book_exposure(stage(scored), as_of)

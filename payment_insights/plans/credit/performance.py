@@ -1,11 +1,15 @@
 """How loans turned out: by the month they were applied for, and by the score they were given."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payment_insights.functions.bands import label_for
 from payment_insights.functions.money import money_sum_or_zero, ratio
 from payment_insights.functions.times import month_of
+from payment_insights.operators.joins import union_all
+from payment_insights.plans.credit.affordability import with_amount_owed
 from payment_insights.sources.schemas import DEFAULTED, FUNDED_LOAN_STATUSES, REJECTED, REPAID
 
 # The lowest credit score of each reporting band.
@@ -66,3 +70,25 @@ def scorecard_backtest(scored: DataFrame) -> DataFrame:
         share_rejected("defaulted_loans").alias("defaults_caught_share"),
         share_rejected("repaid_loans").alias("repaid_lost_share"),
     )
+
+
+def loan_book_exposure(scored: DataFrame, as_of: date) -> DataFrame:
+    """Per recommendation: what its running loans still owe, and how much of that is at risk.
+
+    The tables record no repayments, so instalments are taken as paid when due. `amount_at_risk`
+    applies the default rate of the finished loans with the same recommendation, before recoveries.
+    """
+    running = with_amount_owed(scored, as_of).where(F.col("owed") != 0)
+    finished = scored.where(_has_status(REPAID, DEFAULTED))
+    default_rate = F.avg(F.when(F.col("owed").isNull(), _has_status(DEFAULTED).cast("int")))
+    return (
+        union_all([running, finished])
+        .groupBy("recommendation")
+        .agg(
+            F.count("owed").alias("running_loans"),
+            money_sum_or_zero("owed").alias("outstanding"),
+            F.count_if(F.col("owed").isNull()).alias("finished_loans"),
+            default_rate.alias("default_rate"),
+        )
+        .withColumn("amount_at_risk", F.col("outstanding") * F.col("default_rate"))
+    )

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from payment_insights.functions.times import day_of
 from payment_insights.operators.joins import latest_per_key

@@ -127,6 +127,11 @@ def shared_ip_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.shared_ip_accounts(tables.transactions, tables.wallets, tables.flags)
 
 
+def pass_through_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wallets that send on nearly all of a payment within a day of receiving it."""
+    return networks.pass_through_wallets(Tables(spark, data_dir).transactions)
+
+
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of wallets that confirmed fraud ties together."""
     tables = Tables(spark, data_dir)

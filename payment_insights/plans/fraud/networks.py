@@ -1,15 +1,26 @@
-"""Fraud that spans accounts: shared addresses, rings of wallets, and spreading suspicion."""
+"""Fraud that spans accounts: shared addresses, mules, rings of wallets, and spreading suspicion."""
+
+from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payment_insights.functions.money import money_sum_or_zero
-from payment_insights.functions.times import day_of
+from payment_insights.functions.money import money_sum_or_zero, ratio
+from payment_insights.functions.times import MICROS_PER_SECOND, day_of, micros, micros_between
 from payment_insights.operators.components import connected_components
 from payment_insights.operators.joins import join_by_group
 from payment_insights.operators.propagation import personalized_page_rank
+from payment_insights.operators.scan import Previous, scan
 from payment_insights.plans.fraud.verdicts import mark_confirmed_fraud
-from payment_insights.plans.payments.senders import completed, dated, owned, with_sender
+from payment_insights.plans.payments.ledger import ledger_entries
+from payment_insights.plans.payments.senders import (
+    PAYMENT_ORDER,
+    completed,
+    dated,
+    owned,
+    with_sender,
+)
 from payment_insights.sources.scratch import stage
 
 _SENDER, _RECEIVER = "sender_wallet_id", "receiver_wallet_id"
@@ -32,6 +43,40 @@ def shared_ip_accounts(
     )
 
 
+def pass_through_wallets(
+    transactions: DataFrame,
+    within: timedelta = timedelta(hours=24),
+    min_share: Decimal = Decimal("0.8"),
+) -> DataFrame:
+    """Wallets that pass money straight on, as a mule's does. This needs no flag to start from.
+
+    A relay is a debit that directly follows a credit, strictly later but `within` the limit, and
+    takes at least `min_share` and at most all of the credited amount.
+    """
+    entries = ledger_entries(dated(transactions).where(F.col("amount") > 0))
+    before = {"previous": Previous("is_credit", "transaction_date", "amount")}
+    is_credit, credited = F.col("is_credit"), F.col("previous.amount")
+    wait = micros_between(F.col("previous.transaction_date"), F.col("transaction_date"))
+    is_relay = (
+        ~is_credit
+        & F.col("previous.is_credit")
+        & F.col("amount").between(credited * min_share, credited)
+        & wait.between(1, micros(within))
+    )
+    return (
+        scan(entries, ["wallet_id"], [*PAYMENT_ORDER, "is_credit"], before)
+        .groupBy("wallet_id")
+        .agg(
+            F.count_if(is_credit).alias("credits"),
+            F.count_if(is_relay).alias("relays"),
+            money_sum_or_zero(F.when(is_relay, F.col("amount"))).alias("relayed_amount"),
+            (F.min(F.when(is_relay, wait)) / MICROS_PER_SECOND).alias("quickest_relay_seconds"),
+        )
+        .where(F.col("relays") > 0)
+        .withColumn("relay_share", ratio("relays", "credits"))
+    )
+
+
 def fraud_rings(transactions: DataFrame, flags: DataFrame) -> DataFrame:
     """Wallets that confirmed fraud connects over any number of steps, with each ring's totals."""
     links = stage(

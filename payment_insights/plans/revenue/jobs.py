@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payment_insights.plans.payments.jobs import completed_payments
 from payment_insights.plans.revenue import earnings, lifetime_value, monthly
 from payment_insights.rules import REPORTING_DATE
 from payment_insights.sources.tables import Tables
@@ -84,3 +85,8 @@ def monthly_revenue_by_stream(
 ) -> DataFrame:
     """Fee, exchange, interest and subscription revenue for each month."""
     return monthly.monthly_revenue_by_stream(*_revenue_inputs(spark, data_dir), as_of)
+
+
+def merchant_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What customers spend on each month, and the fees that each kind of merchant brings in."""
+    return monthly.merchant_category_revenue(completed_payments(spark, data_dir))

@@ -2,14 +2,20 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payment_insights.functions.money import PERCENT_MONTHS_PER_YEAR, rounded_quotient, to_cents
+from payment_insights.functions.money import (
+    PERCENT_MONTHS_PER_YEAR,
+    money_sum,
+    ratio,
+    rounded_quotient,
+    to_cents,
+)
 from payment_insights.functions.times import calendar_months_between, month_of
 from payment_insights.operators.joins import union_all
 from payment_insights.plans.corridors.crossings import crosses_border, with_parties
-from payment_insights.plans.payments.senders import completed
+from payment_insights.plans.payments.senders import completed, dated
 from payment_insights.plans.revenue.earnings import earning_loans, monthly_price
 from payment_insights.rules import Pricing
 
@@ -46,6 +52,27 @@ def monthly_revenue_by_stream(
     return _payment_revenue(transactions, wallets, users, as_of, pricing).unionByName(recurring)
 
 
+def merchant_category_revenue(payments: DataFrame, pricing: Pricing = Pricing()) -> DataFrame:
+    """Per month, merchant category and currency: payers, volume, fees and share of the spending.
+
+    `payments` is the result of `completed_payments`. Those without a category are left out.
+    """
+    month = month_of("transaction_date").alias("revenue_month")
+    all_categories = F.sum("volume").over(Window.partitionBy("revenue_month", "currency"))
+    return (
+        dated(payments)
+        .dropna(subset=["merchant_category", "amount"])
+        .groupBy(month, "merchant_category", "currency")
+        .agg(
+            F.count_distinct("user_id").alias("payers"),
+            F.count("*").alias("payments"),
+            money_sum("amount").alias("volume"),
+            money_sum(F.col("amount") * pricing.fee_rate).alias("fee_revenue"),
+        )
+        .withColumn("spending_share", ratio("volume", all_categories))
+    )
+
+
 def _payment_revenue(
     transactions: DataFrame, wallets: DataFrame, users: DataFrame, as_of: date, pricing: Pricing
 ) -> DataFrame:

@@ -133,6 +133,17 @@ class OutputTable:
         kept = [folder for folder in self._folders() if folder.split("/")[-1] not in replaced]
         return self._commit(rows, kept, version, notes)
 
+    def outdated_folders(self) -> list[str]:
+        """The writes of which the current version uses nothing: old, or left by a stopped job.
+
+        They may be removed while no job is using the table. A stream may repeat its last batch, so
+        what the version before the current one uses isn't listed either.
+        """
+        records = filter(None, (self._log.latest(), self._log.latest(self.latest_version)))
+        in_use = {folder.split("/")[0] for record in records for folder in record["folders"]}
+        writes = (name for name in self.location.names() if name.startswith(f"{_WRITE_ID}="))
+        return [f"{self.location}/{name}" for name in writes if name not in in_use]
+
     def _folders(self) -> list[str]:
         record = self._log.latest()
         return record["folders"] if record else []

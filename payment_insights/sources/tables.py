@@ -10,6 +10,8 @@ from payment_insights.sources.locations import Location
 from payment_insights.sources.outputs import OutputTable
 from payment_insights.sources.schemas import Field, TableSpec
 
+_MIN_PARTITION_BYTES = 8 * 1024**2
+
 
 class Tables:
     """The tables in one folder.
@@ -92,3 +94,12 @@ def input_bytes(rows: DataFrame) -> int:
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
     return sum(int(str(size)) for size in sizes)
+
+
+def partitions_for(spark: SparkSession, stored_bytes: int) -> int:
+    """The session's number of shuffle partitions, or fewer if so little data cannot fill them.
+
+    This is for cached data and stream state, whose partitions Spark never merges by itself.
+    """
+    wanted = max(spark.sparkContext.defaultParallelism, stored_bytes // _MIN_PARTITION_BYTES)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))

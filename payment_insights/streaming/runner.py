@@ -11,7 +11,7 @@ from payment_insights.functions.times import micros
 from payment_insights.sources.outputs import OutputTable, VersionLog, output_folder
 from payment_insights.sources.schemas import TableSpec
 from payment_insights.sources.scratch import scratch_scope, stage
-from payment_insights.sources.tables import Tables
+from payment_insights.sources.tables import Tables, partitions_for
 from payment_insights.streaming.intake import Intake, Source
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -107,17 +107,31 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{micros(self.intake.poll)} microseconds")
-        with _state_defaults(self.spark):
+        with _settings_lock, _temporarily(self.spark, self._query_settings()):
             return writer.start(checkpointLocation=str(self.folder / f"checkpoints/{name}"))
 
+    def _query_settings(self) -> dict[str, str]:
+        conf = self.spark.conf
+        settings = {}
+        if conf.get(_STATE_STORE, None) is None:
+            settings = {name: conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+        sizes = [source.total_bytes for source in self._sources]
+        if None not in sizes:
+            settings["spark.sql.shuffle.partitions"] = str(partitions_for(self.spark, sum(sizes)))
+        return settings
+
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _temporarily(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A query copies the settings when it starts, so the session can be left as it was."""
-    with _settings_lock, ExitStack() as on_exit:
-        unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-        if _STATE_STORE in unset:
-            for name in unset:
-                spark.conf.set(name, _STATE_DEFAULTS[name])
-                on_exit.callback(spark.conf.unset, name)
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
         yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -6,12 +6,10 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from payment_insights.models import fraud_confirmation, jobs, loan_default
+from payment_insights.models import jobs
 from payment_insights.models.predictors import Predictor
-from payment_insights.plans.credit.scoring import applicant_activity
 from payment_insights.sources.locations import Location
 from payment_insights.sources.schemas import FLAGS, LOANS, TRANSACTIONS
-from payment_insights.sources.tables import Tables
 from tests.support.comparing import assert_same_rows, listed, sql_records
 
 
@@ -32,13 +30,19 @@ def test_loan_defaults_are_predicted_and_the_saved_model_agrees(spark, sample_di
     assert area_under_curve(finished.defaulted, finished.default_probability) >= 0.75
     assert finished.default_probability.mean() == pytest.approx(finished.defaulted.mean(), abs=0.05)
 
-    tables = Tables(spark, sample_dir)
-    later = tables.loans.where("application_date >= '2024-01-01'")
-    applications = applicant_activity(later, tables.wallets, tables.transactions)
+    again = jobs.loan_default_model(spark, sample_dir, output_dir, reuse_model=True)
+    assert_same_rows(again.collect(), result.collect())
     saved = Predictor.load(Location(spark, f"{output_dir}/models/loan_default"))
-    assert_same_rows(loan_default.predict_defaults(applications, saved).collect(), result.collect())
     with pytest.raises(ValueError, match="other features"):
-        saved.predict(applications, {}, "probability")
+        saved.predict(result, {}, "probability")
+
+
+def test_with_one_outcome_only_the_model_is_that_outcome(business, output_dir):
+    business.loan(1, "100.00", "5.00", 3, "Defaulted", application_date="2023-12-31")
+    business.loan(None, None, None, 0, None, application_date="2024-01-01")
+    for reuse in (False, True):
+        result = business.run(jobs.loan_default_model, output_dir=output_dir, reuse_model=reuse)
+        assert result.collect() == [(2, None, 1.0)]
 
 
 def test_fraud_is_predicted_and_the_saved_model_agrees(spark, sample_dir, output_dir):
@@ -46,12 +50,8 @@ def test_fraud_is_predicted_and_the_saved_model_agrees(spark, sample_dir, output
     scores = result.toPandas()
     assert area_under_curve(scores.is_fraud, scores.fraud_probability) >= 0.85
 
-    tables = Tables(spark, sample_dir)
-    later = fraud_confirmation.describe_transactions(
-        tables.transactions, tables.wallets, tables.users, tables.flags
-    ).where("transaction_date >= TIMESTAMP_NTZ '2024-04-01'")
-    saved = Predictor.load(Location(spark, f"{output_dir}/models/fraud_confirmation"))
-    assert_same_rows(fraud_confirmation.predict_fraud(later, saved).collect(), result.collect())
+    again = jobs.fraud_confirmation_model(spark, sample_dir, output_dir, reuse_model=True)
+    assert_same_rows(again.collect(), result.collect())
 
 
 def test_churn_is_predicted(spark, sample_dir):

@@ -63,6 +63,13 @@ def test_without_history_a_writer_removes_only_its_own_outdated_data(spark, loca
     assert [table.read(before).count() for before in (1, 4, None)] == [1, 4, 5]
 
 
+def test_outdated_folders_are_those_that_the_last_two_versions_do_without(spark, location):
+    table = OutputTable(location)
+    for size in (1, 2, 3):
+        table.replace(spark.range(size))
+    assert [spark.read.parquet(folder).count() for folder in table.outdated_folders()] == [1]
+
+
 def test_reading_a_table_that_was_never_written_is_an_error(spark, output_dir):
     with pytest.raises(FileNotFoundError):
         read_output(spark, output_dir)
