@@ -3,10 +3,24 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def distinct_dates(rows: DataFrame, date: Column) -> list[str]:
+    """The dates that occur, as sorted ISO text. Python dates would mangle the very early ones."""
+    dates = rows.select(date.alias("date")).dropna().distinct().select(F.col("date").cast("string"))
+    return sorted(text for (text,) in dates.collect())
+
+
+def is_among(date: Column, dates: Sequence[str]) -> Column:
+    """Whether the date is one of `distinct_dates`. The added range lets a reader skip files."""
+    if not dates:
+        return F.lit(False)
+    values = [F.expr(f"DATE '{text}'") for text in dates]
+    return date.between(values[0], values[-1]) & date.isin(values)
+
+
 def fill_idle_periods(
     series: DataFrame, period: str, unit: Literal["day", "month"], keys: Sequence[str] = ()
 ) -> DataFrame:

@@ -154,4 +154,6 @@ def count_cuts_up_to(
         further = F.col(name) + 2**power
         reached = F.get(cuts, further - 1) <= value
         rows = rows.withColumn(name, F.when(reached, further).otherwise(F.col(name)))
-    return rows
+    # For a filter or join on the count, the optimizer would substitute the steps into each other,
+    # which triples the expression with every step. It doesn't look through a generator.
+    return rows.withColumn(name, F.explode(F.array(name)))

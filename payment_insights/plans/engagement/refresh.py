@@ -1,11 +1,10 @@
 """A stored table of daily activity that takes in the change feed one touched day at a time."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from payment_insights.functions.times import day_of
 from payment_insights.operators.joins import latest_per_key
+from payment_insights.operators.periods import distinct_dates, is_among
 from payment_insights.plans.engagement.active_users import daily_active_users
 from payment_insights.plans.payments.senders import completed, completed_payments, dated
 from payment_insights.sources.locations import Location
@@ -28,36 +27,27 @@ class DailyActivity:
         """Write the whole table from the stored transactions."""
         self.table.replace(self._figures(self._stored))
 
-    def apply_feed(self, feed: DataFrame) -> list[date]:
-        """Recompute the days that the feed touches, and return them. No other day is rewritten.
+    @scratch_scope()
+    def apply_feed(self, feed: DataFrame) -> None:
+        """Recompute the days that the feed touches. No other day is rewritten.
 
         `feed` holds all messages since the transactions were stored. Distinct users cannot be
         subtracted, so a touched day is counted anew; that also makes a second run harmless.
         """
-        with scratch_scope():
-            messages = feed.select(*MESSAGE_ORDER, *_NEEDED)
-            changed = stage(latest_per_key(messages, "transaction_id", MESSAGE_ORDER))
-            days = self._touched_days(feed, changed)
-            if days:
-                unchanged = self._stored.join(changed, "transaction_id", "left_anti")
-                current = unchanged.unionByName(changed.select(_NEEDED))
-                self.table.replace_partitions(self._figures(_on_days(current, days)), days)
-        return days
-
-    def _touched_days(self, feed: DataFrame, changed: DataFrame) -> list[date]:
+        messages = feed.select(*MESSAGE_ORDER, *_NEEDED)
+        changed = stage(latest_per_key(messages, "transaction_id", MESSAGE_ORDER).select(_NEEDED))
+        days = self._touched_days(feed, changed)
+        current = self._stored.join(changed, "transaction_id", "left_anti").unionByName(changed)
+        touched = current.where(is_among(day_of("transaction_date"), days))
+        self.table.replace_partitions(self._figures(touched), days)
+
+    def _touched_days(self, feed: DataFrame, changed: DataFrame) -> list[str]:
         """Every day on which some version of a changed transaction counts; one value per day."""
         replaced = self._stored.join(changed, "transaction_id", "left_semi")
         versions = dated(completed(replaced.unionByName(feed.select(_NEEDED))))
-        days = versions.select(day_of("transaction_date")).distinct()
-        return sorted(day for (day,) in days.collect())
+        return distinct_dates(versions, day_of("transaction_date"))
 
     def _figures(self, transactions: DataFrame) -> DataFrame:
         daily = daily_active_users(completed_payments(dated(transactions), self._wallets))
         writers = daily.sparkSession.sparkContext.defaultParallelism
         return daily.repartition(writers, "activity_date")
-
-
-def _on_days(transactions: DataFrame, days: list[date]) -> DataFrame:
-    """The transactions of these sorted days. The plain range lets the reader skip files."""
-    day = day_of("transaction_date")
-    return transactions.where(day.between(days[0], days[-1]) & day.isin(days))

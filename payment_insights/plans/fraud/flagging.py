@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payment_insights.functions.times import micros
-from payment_insights.operators.scan import RowNumber, scan
+from payment_insights.operators.scan import Next, RowNumber, scan
 from payment_insights.operators.slices import per_key
 from payment_insights.plans.fraud.travel import with_previous_payment
 from payment_insights.plans.fraud.velocity import PAYMENT_COLUMNS, scored_payments
@@ -71,10 +71,20 @@ def rule_findings(
 
 
 def new_flags(findings: DataFrame, flags: DataFrame) -> DataFrame:
-    """The findings that have no flag in any status yet, numbered on from the highest stored id."""
-    highest_id = flags.agg(F.max("flag_id")).first()[0] or 0
+    """The findings that have no flag in any status yet, as open flags with unused ids."""
     unflagged = findings.join(flags.select(_FINDING).distinct(), _FINDING, "left_anti")
     numbered = scan(unflagged, [], _FINDING, {"number": RowNumber()}).withColumns(
-        {"flag_id": F.col("number") + highest_id, "investigation_status": F.lit(OPEN)}
+        {"flag_id": F.col("number") + _last_id(flags), "investigation_status": F.lit(OPEN)}
     )
     return conform_table(numbered, FLAGS)
+
+
+def _last_id(flags: DataFrame) -> int:
+    """The id to count on from: the highest, or if that is near the limit, the widest gap's."""
+    highest = flags.agg(F.max("flag_id")).first()[0] or 0
+    if highest < 2**62:
+        return highest
+    neighbours = scan(flags.select("flag_id"), [], ["flag_id"], {"next": Next("flag_id")})
+    gap = F.coalesce("next.flag_id", F.lit(2**63 - 1)).cast("decimal(20,0)") - F.col("flag_id")
+    lowest, before_gap = neighbours.agg(F.min("flag_id"), F.max_by("flag_id", gap)).first()
+    return 0 if lowest >= 2**62 else before_gap

@@ -110,6 +110,7 @@ def _payment(pick):
         "transaction_status": pick(
             [*["Completed"] * 12, "Failed", "Failed", "Pending", "Reversed", "Completed ", "", None]
         ),
+        "merchant_category": pick(["Water", "Fuel", None]),
         "device_type": pick(["Mobile", "Mobile", "Mobile", "Web", "API", "", None]),
         "ip_address": pick(["192.0.2.1", "192.0.2.1", "2001:db8::1", "2001:DB8::1", None]),
         "country_code": pick(["XA", "XA", "XA", "XB", "xa", "", None]),

@@ -1,7 +1,10 @@
 """Hand-worked cases for active users, and the upkeep of the stored daily table."""
 
+import pytest
+
 from payment_insights.plans.engagement import active_users, jobs
 from payment_insights.sources.tables import Tables
+from payment_insights.streaming.jobs import stream_active_users
 from tests.support.comparing import listed
 
 
@@ -34,6 +37,15 @@ def test_users_count_once_and_half_cents_round_up(business):
     assert listed(business.run(jobs.engagement_metrics), *figures) == [(2, "1.50", "1.01")]
 
 
+@pytest.mark.parametrize("job", [jobs.refresh_daily_activity, stream_active_users])
+def test_placeholder_dates_are_days_like_any_other(business, job):
+    business.user(1)
+    days = ["0001-01-01", "1582-10-10", "9999-12-31"]
+    for transaction_id, day in enumerate(days):
+        business.message(transaction_id, "2024-07-01", day)
+    assert sorted(listed(business.run(job), "activity_date")) == days
+
+
 def test_a_refresh_rewrites_only_the_days_that_the_feed_touches(business, output_dir):
     def refresh():
         table = business.run(jobs.refresh_daily_activity, output_dir=output_dir)

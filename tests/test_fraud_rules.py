@@ -134,6 +134,14 @@ def test_against_a_negative_mean_an_amount_flag_still_needs_twice_the_mean(busin
     assert sorted(listed(business.run(jobs.raise_fraud_flags), "transaction_id")) == [2, 3]
 
 
+@pytest.mark.parametrize("stored_ids, new_id", [((1, 2, 7, 2**63 - 1), 8), ((2**63 - 1,), 1)])
+def test_new_flags_find_ids_when_the_highest_one_is_taken(business, stored_ids, new_id):
+    business.pay(1, amount="6000.00")
+    for flag_id in stored_ids:
+        business.flag(None, flag_id=flag_id)
+    assert listed(business.run(jobs.raise_fraud_flags), "flag_id") == [new_id]
+
+
 def test_raising_flags_keeps_verdicts_and_never_repeats_a_flag(business, output_dir):
     business.pay(1, at("10:00"), "6000.00", country_code="US", device_type="Web")
     business.pay(1, at("10:30"), "6000.00", country_code="GB", device_type="API")

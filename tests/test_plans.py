@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from payment_insights.catalog import JOBS
+from payment_insights.operators.slices import count_cuts_up_to
+from tests.support.comparing import listed
 
 REPORTS = [
     "velocity_risk",
@@ -66,6 +69,14 @@ def test_large_tables_are_ranked_without_a_single_partition(name, slicing_spark,
     assert "SinglePartition" not in plan_of(JOBS[name](slicing_spark, sample_dir))
 
 
+def test_the_search_among_many_cuts_is_not_multiplied_out_by_the_optimizer(spark):
+    cuts = F.sequence(F.lit(10), F.lit(5000), F.lit(10))
+    located = count_cuts_up_to(spark.range(6000), F.col("id"), cuts, 500, "slice")
+    in_one_slice = located.where("slice = 321")
+    assert plan_of(in_one_slice).count("CASE") < 20
+    assert sorted(listed(in_one_slice, "id")) == list(range(3210, 3220))
+
+
 def test_top_senders_are_narrowed_down_before_the_shuffle(spark, sample_dir):
     plan = plan_of(JOBS["corridor_top_senders"](spark, sample_dir))
     assert re.search(r"row_number\(\), 5, Partial", plan)
