@@ -84,6 +84,7 @@ class Slices:
             return None
 
         stride = min(_CANDIDATES_PER_CUT, slice_rows)
+        # About `stride` candidates per slice. The limit makes their expected number a firm bound.
         candidates = (
             rows.select(*keys, F.struct(*order).alias(_POSITION))
             .sample(stride / slice_rows, seed=0)

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payment_insights.functions.bands import value_for
+from payment_insights.functions.bands import holds, value_for
 from payment_insights.functions.money import ratio
 from payment_insights.functions.times import day_of
 from payment_insights.plans.payments.senders import dated, has_status
@@ -83,51 +83,68 @@ def success_rate_drops(
     )
 
 
-def payment_routing(transactions: DataFrame) -> DataFrame:
-    """Recommend a channel for each payment type and currency.
+def payment_routing(transactions: DataFrame, prior_attempts: int = 200) -> DataFrame:
+    """Recommend the channel with the best chance of success for each payment type and currency.
 
-    The channel (Mobile, Web or API) is the only route that the data records, and only completed
-    and failed payments say anything about it. The winner has the highest lower confidence bound
-    on its success rate, so three lucky payments don't beat a long good record. `is_clear_winner`
-    says that this bound also tops the upper bound of all other channels together, and
-    `expected_extra_successes` how many more payments would have completed on the winner.
+    The channel (Mobile, Web or API) is the only route that the data records. So that a few lucky
+    payments decide nothing, a channel's rate is pulled towards its rate over all currencies, and
+    that towards the rate of all channels, each with the weight of `prior_attempts`.
+    `expected_extra_successes` says how many more payments would have completed on the winner, and
+    `is_clear_winner` whether its own record beats the other channels' with 95% confidence.
     """
     kind = ["transaction_type", "currency"]
     attempts, successes = F.col("route_attempts"), F.col("route_successes")
-    routes = (
-        transactions.where(F.col("transaction_status").isin(COMPLETED, FAILED))
-        .where(F.col("device_type").isin(*DEVICE_TYPES))
-        .groupBy(*kind, F.col("device_type").alias("route"))
-        .agg(
-            F.count("*").alias("route_attempts"),
-            F.count_if(has_status(COMPLETED)).alias("route_successes"),
-        )
-        .withColumn("lower_bound", _wilson_bound(successes, attempts, -_Z_95))
-    )
-    merit = F.struct("lower_bound", "route_attempts", "route", "route_successes")
+    merit = F.struct("success_chance", "route_attempts", "route", "route_successes")
     chosen = (
-        routes.groupBy(*kind)
+        _route_chances(transactions, prior_attempts)
+        .groupBy(*kind)
         .agg(
             F.max(merit).alias("best"),
             F.count("*").alias("routes_compared"),
             F.sum(attempts).alias("attempts"),
             F.sum(successes).alias("successes"),
+            F.sum(attempts * F.col("success_chance")).alias("expected_as_routed"),
         )
         .select("*", "best.*")
     )
-    route_rate = ratio(successes, attempts)
+    gain = F.col("attempts") * F.col("success_chance") - F.col("expected_as_routed")
+    at_least = _wilson_bound(successes, attempts, -_Z_95)
     others = _wilson_bound(F.col("successes") - successes, F.col("attempts") - attempts, _Z_95)
     return chosen.select(
         *kind,
         F.col("route").alias("recommended_route"),
-        "routes_compared",
+        "success_chance",
         "route_attempts",
-        route_rate.alias("route_success_rate"),
-        F.col("lower_bound").alias("success_rate_lower_bound"),
+        ratio(successes, attempts).alias("route_success_rate"),
+        "routes_compared",
         "attempts",
         ratio("successes", "attempts").alias("current_success_rate"),
-        (route_rate * F.col("attempts") - F.col("successes")).alias("expected_extra_successes"),
-        F.coalesce(F.col("lower_bound") > others, F.lit(False)).alias("is_clear_winner"),
+        F.round(gain, 2).alias("expected_extra_successes"),
+        holds(at_least > others).alias("is_clear_winner"),
+    )
+
+
+def _route_chances(transactions: DataFrame, prior_attempts: int) -> DataFrame:
+    """Per type, currency and route. Only completed and failed payments say anything of a route."""
+    attempts, successes = F.col("route_attempts"), F.col("route_successes")
+
+    def totals_per(*keys: str) -> list[Column]:
+        return [F.sum(count).over(Window.partitionBy(*keys)) for count in (successes, attempts)]
+
+    def pulled_towards(prior: Column, good: Column, tried: Column) -> Column:
+        return (good + prior_attempts * prior) / (tried + prior_attempts)
+
+    type_rate = ratio(*totals_per("transaction_type"))
+    route_rate = pulled_towards(type_rate, *totals_per("transaction_type", "route"))
+    return (
+        transactions.where(F.col("transaction_status").isin(COMPLETED, FAILED))
+        .where(F.col("device_type").isin(*DEVICE_TYPES))
+        .groupBy("transaction_type", "currency", F.col("device_type").alias("route"))
+        .agg(
+            F.count("*").alias("route_attempts"),
+            F.count_if(has_status(COMPLETED)).alias("route_successes"),
+        )
+        .withColumn("success_chance", pulled_towards(route_rate, successes, attempts))
     )
 
 

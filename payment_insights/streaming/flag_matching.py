@@ -6,21 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payment_insights.functions.times import MICROS_PER_SECOND, micros, micros_between
+from payment_insights.operators.slices import fits_one_task, min_slice_rows
 from payment_insights.sources.schemas import FLAGS, TRANSACTIONS
 from payment_insights.streaming.runner import StreamJob
 
 # Spark drops rows exactly on the watermark, which would lose ties that straddle two batches.
 _WATERMARK_MARGIN = timedelta(seconds=1)
 
+# The flags of so many flooded payments are spread over so many lanes each. No other payment can
+# then have more than a thousandth of the flags.
+_MOST_FLOODED = 1000
+_LANES = 256
 
-def flag_matching(
-    job: StreamJob, within: timedelta = timedelta(hours=24), lanes: int = 1
-) -> DataFrame:
+
+def flag_matching(job: StreamJob, within: timedelta = timedelta(hours=24)) -> DataFrame:
     """Append to `matches` each flag raised at most so long after its payment.
 
     Spark holds both sides only until the slower stream has passed them, so either may run ahead.
-    If single payments draw floods of flags, `lanes` spreads each payment's flags over that many
-    tasks, at the price of holding every payment that many times. It is fixed with the first run.
+    Payments with floods of flags are salted. A join's state cannot be partitioned anew, so they
+    are those that stand out among the flags present at the first run.
     """
     delay = job.intake.disorder + _WATERMARK_MARGIN
     flags = _in_event_time(job.read(FLAGS), "flagged_date", "flag_time", delay)
@@ -29,8 +33,10 @@ def flag_matching(
     )
     payments = _in_event_time(payments, "transaction_date", "payment_time", delay)
 
+    flooded = job.decided_once("flooded", lambda: _flooded_payments(job.tables().flags))
+    lanes = F.when(F.col("transaction_id").isin(flooded), _LANES).otherwise(1)
     flags = flags.withColumn("lane", F.pmod(F.hash("flag_id"), lanes))
-    payments = payments.withColumn("lane", F.explode(F.lit(list(range(lanes)))))
+    payments = payments.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     latest = F.col("payment_time") + F.expr(f"INTERVAL {micros(within)} MICROSECONDS")
     same_payment = [flags[name] == payments[name] for name in ("transaction_id", "lane")]
     in_time = F.col("flag_time").between(F.col("payment_time"), latest)
@@ -49,6 +55,14 @@ def flag_matching(
     return job.spark.read.schema(matches.schema).parquet(str(job.folder / "matches"))
 
 
+def _flooded_payments(flags: DataFrame) -> list[int]:
+    if fits_one_task(flags):
+        return []
+    counts = flags.dropna(subset=["transaction_id"]).groupBy("transaction_id").count()
+    flooded = counts.where(F.col("count") > min_slice_rows(flags.sparkSession))
+    return [row.transaction_id for row in flooded.orderBy(F.desc("count")).take(_MOST_FLOODED)]
+
+
 def _in_event_time(stream: DataFrame, time: str, name: str, delay: timedelta) -> DataFrame:
     """The dated rows, with their zone-free time as a watermarked event time `name`.
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from threading import Lock
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -40,16 +41,19 @@ class StreamJob:
         self.folder = output_folder(spark, output_dir) / name
         self._data_dir = data_dir
         self._sources: list[Source] = []
-        self._refuse_another_intake()
 
-    def _refuse_another_intake(self) -> None:
-        """The checkpoints list files of one intake; another would deliver every row again."""
-        log, kind = VersionLog(self.folder / "intake"), type(self.intake).__name__
-        if not log.versions:
-            log.add(0, {"kind": kind})
-        elif (started_with := log.latest()["kind"]) != kind:
+        # The checkpoints list the files of one intake; another would deliver every row again.
+        kind = type(intake).__name__
+        if (started_with := self.decided_once("intake", lambda: kind)) != kind:
             raise ValueError(f"{self.folder} was started with {started_with} intake, not {kind}")
 
+    def decided_once(self, name: str, decide: Callable[[], Any]) -> Any:
+        """A small value that the job's first run decides and every later run must keep to."""
+        log = VersionLog(self.folder / f"state/decided/{name}")
+        if not log.versions:
+            log.add(0, {name: decide()})
+        return log.latest()[name]
+
     def tables(self) -> Tables:
         """The stored tables as they are now, so that each batch sees new wallets and users."""
         return Tables(self.spark, self._data_dir)

@@ -31,18 +31,18 @@ class CurrentVersions:
     """One row per transaction: the latest by `MESSAGE_ORDER`, where no message is oldest.
 
     Ids are roughly in booking order, so a batch falls into a few ranges of ids, and only the
-    shards with those ranges are rewritten. Ranges wrap around a number of shards that is fixed on
-    the first write, which keeps sparse ids from making a shard each.
+    shards with those ranges are rewritten. Ranges wrap around a number of shards that is fixed in
+    the first run, which keeps sparse ids from making a shard each.
     """
 
     def __init__(self, job: StreamJob, name: str, expected_bytes: int):
         self.table = job.table(name, _SHARD)
         wanted = max(_MIN_SHARDS, expected_bytes // _SHARD_BYTES)
-        self._shards = self.table.notes().get("shards", wanted)
+        self._shards = job.decided_once("shards", lambda: wanted)
 
     def start_from(self, rows: DataFrame) -> None:
         """Write version 0, unless it exists."""
-        self.table.replace(self._in_shards(rows).hint("rebalance", _SHARD), 0, shards=self._shards)
+        self.table.replace(self._in_shards(rows).hint("rebalance", _SHARD), version=0)
 
     def upsert(self, messages: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
         """Merge messages in. Returns the rows of their transactions before and after."""
@@ -54,9 +54,7 @@ class CurrentVersions:
         before = stored.join(newest, _KEY, "left_semi")
         after = latest_per_key(before.unionByName(newest), _KEY, MESSAGE_ORDER)
         merged = stored.join(newest, _KEY, "left_anti").unionByName(after)
-        self.table.replace_partitions(
-            merged.hint("rebalance", _SHARD), touched, version, shards=self._shards
-        )
+        self.table.replace_partitions(merged.hint("rebalance", _SHARD), touched, version)
         return before, after
 
     def _in_shards(self, rows: DataFrame) -> DataFrame:

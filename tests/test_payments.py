@@ -61,6 +61,18 @@ def test_routing_prefers_a_long_good_record_to_a_lucky_short_one(business):
     attempt(business, 8, 2, device_type="Web", transaction_type="Merchant")
     merchant, p2p = business.run(jobs.payment_routing).orderBy("transaction_type").collect()
     assert (p2p.recommended_route, p2p.is_clear_winner) == ("Web", True)
-    assert p2p.success_rate_lower_bound == pytest.approx(0.8256, abs=1e-4)
-    assert p2p.expected_extra_successes == pytest.approx(0.9 * 200 - 140)
+    web, mobile, api = (
+        (good + 200 * (good + 200 * 0.7) / (tried + 200)) / (tried + 200)
+        for good, tried in ((90, 100), (47, 97), (3, 3))
+    )
+    assert p2p.success_chance == pytest.approx(web)
+    assert p2p.expected_extra_successes == round(97 * (web - mobile) + 3 * (web - api), 2)
     assert (merchant.recommended_route, merchant.is_clear_winner) == ("API", False)
+
+
+def test_routing_of_a_rare_currency_leans_on_the_other_currencies(business):
+    attempt(business, 95, 5, device_type="API", currency="ALV")
+    attempt(business, 60, 40, device_type="Web", currency="ALV")
+    attempt(business, 1, 1, device_type="API", currency=None)
+    attempt(business, 2, 0, device_type="Web", currency=None)
+    assert listed(business.run(jobs.payment_routing), "recommended_route") == ["API", "API"]
