@@ -10,7 +10,7 @@ from payment_insights.operators.scan import LastKnown, Previous, RowNumber, Tota
 from payment_insights.operators.slices import count_cuts_up_to, fits_one_task
 
 
-def sort_report(rows: DataFrame, *order: Column | str) -> DataFrame:
+def sort_result(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Sort the outcome of a costly step.
 
     A global sort reads its input twice, first to choose ranges. The shuffle before it makes both

@@ -17,7 +17,7 @@ from payment_insights.functions.bands import (
 from payment_insights.functions.money import PERCENT_MONTHS_PER_YEAR, rounded_quotient
 from payment_insights.functions.times import day_of
 from payment_insights.operators.range_sums import RangeSum, look_up_range_sums
-from payment_insights.operators.ranking import sort_report
+from payment_insights.operators.ranking import sort_result
 from payment_insights.plans.credit.affordability import income_over_term, scaled_total_due, scorable
 from payment_insights.plans.payments.senders import dated, owned, with_sender
 from payment_insights.rules import SHORT_SCORECARD, Scorecard
@@ -141,7 +141,7 @@ def loan_default_risk(
             "recommendation",
             "loan_status",
         )
-        .transform(sort_report, F.desc("default_risk_score"), "loan_id")
+        .transform(sort_result, F.desc("default_risk_score"), "loan_id")
     )
 
 

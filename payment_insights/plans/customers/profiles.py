@@ -10,7 +10,7 @@ from payment_insights.operators.joins import latest_per_key
 from payment_insights.plans.credit.scoring import scored_applications
 from payment_insights.plans.fraud.travel import travel_alerts
 from payment_insights.plans.fraud.velocity import velocity_alerts
-from payment_insights.plans.payments.senders import completed_payments, owned
+from payment_insights.plans.payments.senders import completed_payments, owned, with_sender
 from payment_insights.plans.revenue.earnings import sent_totals
 from payment_insights.plans.revenue.lifetime_value import customer_values, with_value_rank
 from payment_insights.sources.schemas import DISBURSED
@@ -47,10 +47,15 @@ def customer_risk_profile(
     """One row per user: value and rank, fraud alerts, and the latest application's decision."""
     values = customer_values(transactions, wallets, users, loans, as_of)
     ranks = with_value_rank(values.select("user_id", "total_customer_ltv"))
+    per_wallet = (
+        velocity_alerts(transactions)
+        .groupBy("sender_wallet_id")
+        .agg(F.count("*").alias("alerts"), F.max("risk_score").alias("score"))
+    )
     velocity = (
-        velocity_alerts(transactions, wallets, users)
+        with_sender(per_wallet, wallets)
         .groupBy("user_id")
-        .agg(F.count("*").alias("velocity_alerts"), F.max("risk_score").alias("top_velocity_score"))
+        .agg(F.sum("alerts").alias("velocity_alerts"), F.max("score").alias("top_velocity_score"))
     )
     payments = completed_payments(transactions, owned(wallets))
     travel = travel_alerts(payments).groupBy("user_id").agg(F.count("*").alias("travel_alerts"))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from payment_insights.functions.times import epoch_micros, micros
 from payment_insights.operators.joins import join_by_group, union_all
+from payment_insights.operators.ranking import sort_result
 from payment_insights.operators.scan import RunningMin, scan
 from payment_insights.plans.fraud.verdicts import mark_confirmed_fraud
 from payment_insights.plans.payments.senders import completed, dated
-from payment_insights.sources.scratch import stage, stage_and_count
+from payment_insights.sources.scratch import stage, stage_and_measure
 
 _ORIGIN = "origin_transaction_id"
 _PAYMENT = ["transaction_id", "sender_wallet_id", "receiver_wallet_id", "amount", "block", "offset"]
@@ -37,20 +38,24 @@ def trace_fraud_funds(
         .withColumns({"block": F.call_function("div", at - offset, block_length), "offset": offset})
         .select(*_PAYMENT, "is_fraud")
     )
-    frontier = payments.where("is_fraud").select(*_PAYMENT, F.col("transaction_id").alias(_ORIGIN))
     # Most wallets don't pay just after being paid, which rules their payments out for all hops.
-    candidates = stage(_in_reach(payments.where(~F.col("is_fraud")).select(_PAYMENT), payments))
+    # The rest are stored in time order, so that a hop reads only the blocks that it can reach.
+    candidates = _in_reach(payments.where(~F.col("is_fraud")).select(_PAYMENT), payments)
+    candidates = stage(sort_result(candidates, "block"))
 
-    found = []
+    reached = payments.where("is_fraud").select(*_PAYMENT, F.col("transaction_id").alias(_ORIGIN))
+    found, block = [], F.col("block")
     for hops in count():
+        frontier, (first, last) = stage_and_measure(reached, F.array(F.min(block), F.max(block)))
         found.append(frontier.withColumn("hops", F.lit(hops)))
+        if first is None:
+            break
         if len(found) > _HOPS_PER_MERGE:
             found = [stage(union_all(found))]
-        nearby = _in_reach(candidates, frontier)
-        unseen = nearby.join(union_all(found), "transaction_id", "left_anti")
-        frontier, size = stage_and_count(_followers(unseen, frontier))
-        if not size:
-            break
+        is_near = block.between(first, last + 1)
+        seen = union_all(found).where(is_near)
+        nearby = _in_reach(candidates.where(is_near), frontier)
+        reached = _followers(nearby.join(seen, "transaction_id", "left_anti"), frontier)
     return union_all(found).select(
         "transaction_id", "hops", _ORIGIN, "sender_wallet_id", "receiver_wallet_id", "amount"
     )

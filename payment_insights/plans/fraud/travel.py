@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from payment_insights.functions.bands import first_match
 from payment_insights.functions.money import money_sum, rounded_quotient
 from payment_insights.functions.times import MICROS_PER_HOUR, micros, micros_between
-from payment_insights.operators.ranking import sort_report
+from payment_insights.operators.ranking import sort_result
 from payment_insights.operators.scan import LastKnown, Next, Previous, scan
 from payment_insights.plans.payments.senders import PAYMENT_ORDER, completed_payments, dated, owned
 from payment_insights.rules import TravelRules
@@ -76,7 +76,7 @@ def impossible_travel(
     return (
         travel_alerts(payments, "amount", rules=rules)
         .join(users, "user_id")
-        .transform(sort_report, "gap_micros", "transaction_id")
+        .transform(sort_result, "gap_micros", "transaction_id")
         .select(
             "username",
             "transaction_id",

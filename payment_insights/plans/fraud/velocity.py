@@ -13,7 +13,7 @@ from payment_insights.functions.bands import holds, label_for, points_above, poi
 from payment_insights.functions.money import money_sum, ratio, rounded_quotient, to_cents
 from payment_insights.functions.times import epoch_micros, micros
 from payment_insights.operators.range_sums import RangeSum, range_count, range_sums
-from payment_insights.operators.ranking import mark_runs, sort_report
+from payment_insights.operators.ranking import mark_runs, sort_result
 from payment_insights.operators.scan import Next, Previous, scan
 from payment_insights.operators.slices import per_key
 from payment_insights.plans.payments.senders import PAYMENT_ORDER, completed, dated, with_sender
@@ -133,15 +133,11 @@ def _sent_from_wallets(transactions: DataFrame) -> DataFrame:
 
 
 def velocity_alerts(
-    transactions: DataFrame,
-    wallets: DataFrame,
-    users: DataFrame,
-    rules: VelocityRules = VelocityRules(),
-    baseline: Baseline = "all",
+    transactions: DataFrame, rules: VelocityRules = VelocityRules(), baseline: Baseline = "all"
 ) -> DataFrame:
-    """The completed payments that score at all, with their features, points and sender."""
+    """The completed payments that score at all, whether or not their wallet has an owner."""
     scored = scored_payments(_sent_from_wallets(transactions), rules=rules, baseline=baseline)
-    return with_sender(scored.where(F.col("risk_score") > 0), wallets, users)
+    return scored.where(F.col("risk_score") > 0)
 
 
 def velocity_risk(
@@ -153,7 +149,7 @@ def velocity_risk(
     """The velocity alerts as a report, the riskiest and then the newest first."""
     newest_first = F.desc_nulls_first("transaction_date")
     return (
-        velocity_alerts(transactions, wallets, users, rules)
+        with_sender(velocity_alerts(transactions, rules), wallets, users)
         .select(
             "transaction_id",
             "username",
@@ -165,7 +161,7 @@ def velocity_risk(
             "risk_score",
             "risk_category",
         )
-        .transform(sort_report, F.desc("risk_score"), newest_first, "transaction_id")
+        .transform(sort_result, F.desc("risk_score"), newest_first, "transaction_id")
     )
 
 
@@ -176,7 +172,8 @@ def velocity_risk_prior(
     rules: VelocityRules = VelocityRules(),
 ) -> DataFrame:
     """The dated payments that score on what was known when they were made."""
-    return velocity_alerts(dated(transactions), wallets, users, rules, baseline="prior").select(
+    alerts = velocity_alerts(dated(transactions), rules, baseline="prior")
+    return with_sender(alerts, wallets, users).select(
         "transaction_id",
         "sender_wallet_id",
         "transactions_last_hour",
