@@ -37,8 +37,9 @@ def feature_vector(features: Features) -> Column:
 
 
 def in_fixed_order(examples: DataFrame, key: Sequence[str], count: int) -> DataFrame:
-    """The examples in partitions and an order that depend on nothing but the examples."""
-    partitions = math.ceil(count / _EXAMPLES_PER_TASK)
+    """The examples in partitions and an order that don't depend on how they were stored."""
+    most_partitions = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(math.ceil(count / _EXAMPLES_PER_TASK), most_partitions)
     return examples.repartition(partitions, *key).sortWithinPartitions(*key)
 
 

@@ -92,9 +92,12 @@ class OutputTable:
         return record["notes"] if record else {}
 
     def read(
-        self, before: int | None = None, empty: T.StructType | str | None = None
+        self,
+        before: int | None = None,
+        empty: T.StructType | str | None = None,
+        partitions: Iterable[Any] | None = None,
     ) -> DataFrame:
-        """The current rows, or those just before a version.
+        """The current rows, or those just before a version; optionally of some partitions only.
 
         A table that was never written is an error, unless `empty` gives the columns to return.
         """
@@ -104,13 +107,15 @@ class OutputTable:
             if empty is None:
                 raise FileNotFoundError(f"no table has been written to {self.location}")
             return empty_table(spark, empty)
-        schema = T.StructType.fromJson(record["schema"])
-        if not record["folders"]:
+        schema, folders = T.StructType.fromJson(record["schema"]), record["folders"]
+        if partitions is not None:
+            folders = self._of_partitions(folders, partitions)
+        if not folders:
             return empty_table(spark, schema)
         return (
             spark.read.schema(T.StructType([*schema, T.StructField(_WRITE_ID, T.StringType())]))
             .option("basePath", str(self.location))
-            .parquet(*(f"{self.location}/{folder}" for folder in record["folders"]))
+            .parquet(*(f"{self.location}/{folder}" for folder in folders))
             .select(schema.names)
         )
 
@@ -129,8 +134,8 @@ class OutputTable:
 
         `values` are those of the first partition column. One without rows disappears.
         """
-        replaced = {f"{self._partition_by[0]}={value}" for value in values}
-        kept = [folder for folder in self._folders() if folder.split("/")[-1] not in replaced]
+        folders = self._folders()
+        kept = sorted(set(folders).difference(self._of_partitions(folders, values)))
         return self._commit(rows, kept, version, notes)
 
     def outdated_folders(self) -> list[str]:
@@ -148,6 +153,10 @@ class OutputTable:
         record = self._log.latest()
         return record["folders"] if record else []
 
+    def _of_partitions(self, folders: list[str], values: Iterable[Any]) -> list[str]:
+        names = {f"{self._partition_by[0]}={value}" for value in values}
+        return [folder for folder in folders if folder.split("/")[-1] in names]
+
     def _commit(
         self, rows: DataFrame, kept: list[str], version: int | None, notes: dict[str, Any]
     ) -> "OutputTable":

@@ -16,10 +16,11 @@ from payment_insights.streaming.runner import StreamJob
 _KEY = "transaction_id"
 _SHARD = "shard"
 
-# A shard takes ids in ranges of 2^22. Without gaps, one such range about fills it.
+# A shard takes ids in ranges of 2^22, and one range without gaps about fills it. A table that would
+# need too many shards gets wider ranges instead.
 _ID_RANGE_BITS = 22
 _SHARD_BYTES = 128 * 1024**2
-_MIN_SHARDS = 64
+_MIN_SHARDS, _MAX_SHARDS = 64, 16_384
 
 _CORRIDOR_TOTAL = """
     sender_country string, receiver_country string, transaction_count bigint,
@@ -37,8 +38,9 @@ class CurrentVersions:
 
     def __init__(self, job: StreamJob, name: str, expected_bytes: int):
         self.table = job.table(name, _SHARD)
-        wanted = max(_MIN_SHARDS, expected_bytes // _SHARD_BYTES)
-        self._shards = job.decided_once("shards", lambda: wanted)
+        needed = job.decided_once("shards", lambda: expected_bytes // _SHARD_BYTES)
+        self._shards = min(max(needed, _MIN_SHARDS), _MAX_SHARDS)
+        self._range_bits = _ID_RANGE_BITS + (needed // _MAX_SHARDS).bit_length()
 
     def start_from(self, rows: DataFrame) -> None:
         """Write version 0, unless it exists."""
@@ -49,8 +51,7 @@ class CurrentVersions:
         newest, touched = stage_and_measure(
             self._in_shards(latest_per_key(messages, _KEY, MESSAGE_ORDER)), F.collect_set(_SHARD)
         )
-        touched = list(touched)
-        stored = self.table.read(version, empty=newest.schema).where(F.col(_SHARD).isin(touched))
+        stored = self.table.read(before=version, empty=newest.schema, partitions=touched)
         before = stored.join(newest, _KEY, "left_semi")
         after = latest_per_key(before.unionByName(newest), _KEY, MESSAGE_ORDER)
         merged = stored.join(newest, _KEY, "left_anti").unionByName(after)
@@ -58,7 +59,7 @@ class CurrentVersions:
         return before, after
 
     def _in_shards(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_SHARD, F.pmod(F.shiftright(_KEY, _ID_RANGE_BITS), self._shards))
+        return rows.withColumn(_SHARD, F.pmod(F.shiftright(_KEY, self._range_bits), self._shards))
 
 
 def merge_transactions(job: StreamJob) -> DataFrame:

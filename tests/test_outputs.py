@@ -50,6 +50,7 @@ def test_only_the_named_partitions_are_replaced(spark, location):
         return spark.range(start, end).withColumn("part", F.col("id") % 3)
 
     table = OutputTable(location, ["part"]).replace(parted(0, 6))
+    assert ids(table.read(partitions=[2, 7])) == [2, 5]
     assert ids(table.replace_partitions(parted(10, 11), [1, 2]).read()) == [0, 3, 10]
     assert ids(table.replace_partitions(parted(0, 0), [0, 1]).read()) == []
 
