@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from payment_insights.operators.joins import join_by_group
 from payment_insights.sources.scratch import stage_and_count, stage_and_measure
-from payment_insights.sources.tables import input_bytes
+from payment_insights.sources.tables import input_bytes, source_sizes
 
 SMALL_INPUT_SETTING = "spark.paymentInsights.smallInputBytes"
 MIN_SLICE_SETTING = "spark.paymentInsights.minSliceRows"
@@ -44,9 +44,20 @@ def fits_one_task(rows: DataFrame) -> bool:
 
 
 def may_have_busy_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether an operator has to look for keys to slice."""
+    """Whether an operator has to freeze the rows and look for keys to slice.
+
+    Rows straight from one table are cheap to read twice, so a look at their keys alone comes
+    first, and may save writing them out. Joined rows would cost a whole shuffle more that way.
+    """
     quiet = _quiet_keys.get()
-    return not (quiet and quiet.issubset(keys)) and not fits_one_task(rows)
+    if (quiet and quiet.issubset(keys)) or fits_one_task(rows):
+        return False
+    if not keys or len(source_sizes(rows)) > 1:
+        return True
+    share = min(1.0, _CANDIDATES_PER_CUT / min_slice_rows(rows.sparkSession))
+    seen = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+    largest, total = seen.agg(F.max("count"), F.sum("count")).fillna(0).first()
+    return largest / share > _slice_rows(rows.sparkSession, int(total / share))
 
 
 def min_slice_rows(spark: SparkSession) -> int:
@@ -54,6 +65,12 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_SETTING, str(_MIN_SLICE_ROWS)))
 
 
+def _slice_rows(spark: SparkSession, row_count: int) -> int:
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_slices = min(_MAX_SLICES, _SLICES_PER_PARTITION * partitions)
+    return max(min_slice_rows(spark), row_count // most_slices + 1)
+
+
 def freeze(rows: DataFrame) -> tuple[DataFrame, int]:
     """Stage and count rows that are about to be sliced, which reads them several times.
 
@@ -76,10 +93,7 @@ class Slices:
         cls, rows: DataFrame, row_count: int, keys: Sequence[str], order: Sequence[str]
     ) -> "Slices | None":
         """Choose cut points for the keys that outgrow a slice; None if there are no such keys."""
-        spark = rows.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        most_slices = min(_MAX_SLICES, _SLICES_PER_PARTITION * partitions)
-        slice_rows = max(min_slice_rows(spark), row_count // most_slices + 1)
+        slice_rows = _slice_rows(rows.sparkSession, row_count)
         if row_count <= slice_rows:
             return None
 
@@ -88,7 +102,7 @@ class Slices:
         candidates = (
             rows.select(*keys, F.struct(*order).alias(_POSITION))
             .sample(stride / slice_rows, seed=0)
-            .limit(2 * stride * most_slices)
+            .limit(2 * stride * _MAX_SLICES)
         )
         in_order = F.sort_array(F.collect_list(_POSITION))
         evenly_spaced = F.filter(in_order, lambda _, index: (index > 0) & (index % stride == 0))
@@ -128,18 +142,22 @@ def per_key(
     On its own, each of them would stage and shuffle all rows. Here the quiet keys are shuffled
     once for the whole chain, and only the busy keys are sliced anew for every step.
     """
-    if fits_one_task(rows):
-        return steps(rows.repartition(*keys))
 
+    def in_one_shuffle(quiet_rows: DataFrame) -> DataFrame:
+        token = _quiet_keys.set(frozenset(keys))
+        try:
+            return steps(quiet_rows.repartition(*keys))
+        finally:
+            _quiet_keys.reset(token)
+
+    if not may_have_busy_keys(rows, keys):
+        return in_one_shuffle(rows)
     rows, row_count = freeze(rows)
     slices = Slices.find(rows, row_count, keys, [TIE_BREAKER])
     rows = rows.drop(TIE_BREAKER)
-    token = _quiet_keys.set(frozenset(keys))
-    try:
-        quiet = steps((slices.quiet(rows) if slices else rows).repartition(*keys))
-    finally:
-        _quiet_keys.reset(token)
-    return quiet.unionByName(steps(slices.busy(rows))) if slices else quiet
+    if slices is None:
+        return in_one_shuffle(rows)
+    return in_one_shuffle(slices.quiet(rows)).unionByName(steps(slices.busy(rows)))
 
 
 def count_cuts_up_to(

@@ -86,14 +86,17 @@ def conform_table(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.select([value(field).cast(field.type).alias(field.name) for field in spec.fields])
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of everything that the rows are computed from, without running a job.
+def source_sizes(rows: DataFrame) -> list[int]:
+    """The stored bytes of each source that the rows are computed from, without running a job.
 
     A source of unknown size counts as enormous.
     """
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-    return sum(int(str(size)) for size in sizes)
+    return [int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size())]
+
+
+def input_bytes(rows: DataFrame) -> int:
+    return sum(source_sizes(rows))
 
 
 def partitions_for(spark: SparkSession, stored_bytes: int) -> int:

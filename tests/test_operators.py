@@ -18,6 +18,7 @@ from payment_insights.operators import scan as scans
 from payment_insights.operators.range_sums import RangeSum, range_sums
 from payment_insights.operators.ranking import rank_descending, with_median
 from payment_insights.operators.slices import SLICE, TIE_BREAKER, Slices, freeze
+from payment_insights.sources.tables import Tables
 
 few_examples = settings(
     max_examples=3,
@@ -117,6 +118,17 @@ def test_evenly_spread_keys_are_not_cut(spark):
     assert Slices.find(rows, count, ["k"], [TIE_BREAKER]) is None
 
 
+def test_a_large_table_is_staged_only_if_it_has_a_busy_key(slicing_spark, sample_dir):
+    transactions = Tables(slicing_spark, sample_dir).transactions
+
+    def is_staged(key):
+        numbers = scans.scan(transactions, [key], ["amount"], {"number": scans.RowNumber()})
+        return numbers.inputFiles() != transactions.inputFiles()
+
+    assert is_staged("sender_wallet_id")
+    assert not is_staged("transaction_id")
+
+
 def decimals(digits, places):
     return st.integers(1 - 10**digits, 10**digits - 1).map(lambda n: Decimal(f"{n}E-{places}"))
 
