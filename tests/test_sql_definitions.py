@@ -60,6 +60,16 @@ def test_with_busy_keys_cut_into_slices(name, slicing_spark, awkward_dir, side_b
     assert_matches_sql(name, awkward_dir, *side_by_side(running(slicing_spark, awkward_dir)))
 
 
+@pytest.mark.parametrize("name", ["wallet_statements", "velocity_risk"])
+def test_lost_shuffle_data_is_recomputed_to_the_same_result(name, slicing_spark, awkward_dir):
+    result = JOBS[name](slicing_spark, awkward_dir)
+    result.collect()
+    # This is what Spark does when it loses an executor, here the only one.
+    environment = slicing_spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_matches_sql(name, awkward_dir, result.dtypes, result.collect())
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(name, spark, empty_dir, side_by_side):
     dtypes, rows = side_by_side(running(spark, empty_dir))
