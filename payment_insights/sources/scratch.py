@@ -1,8 +1,8 @@
 """Intermediate results, written to the shared folder that `spark.checkpoint.dir` names.
 
 A staged result cuts the lineage, survives the loss of any executor, and gives the optimizer a
-true size to choose joins by. It is removed when the application ends, or earlier with
-`scratch_scope`.
+true size to choose joins by. It is removed when the application ends, or earlier with `release`
+or `scratch_scope`.
 """
 
 import tempfile
@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 from payment_insights.sources.locations import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_folders: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 _made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -55,17 +58,38 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files as the query ends, not at some later time."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def stage(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Compute the rows once and return them as read back, in `session` if one is given."""
     spark = session or rows.sparkSession
     folder = unused_folder(spark, "scratch")
-    rows.write.parquet(str(folder))
+    with discarding_shuffles(rows.sparkSession):
+        rows.write.parquet(str(folder))
     made = _made_in_scope.get()
     if made is None:
         folder.remove_on_exit()
     else:
         made.append(folder)
-    return spark.read.schema(rows.schema).parquet(str(folder))
+    staged = spark.read.schema(rows.schema).parquet(str(folder))
+    _folders[staged] = folder
+    return staged
+
+
+def release(*staged: DataFrame) -> None:
+    """Remove results of `stage` that nothing will read again."""
+    for rows in staged:
+        _folders.pop(rows).remove()
 
 
 def stage_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
