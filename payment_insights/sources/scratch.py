@@ -6,7 +6,7 @@ or `scratch_scope`.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -72,18 +72,19 @@ def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def stage(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Compute the rows once and return them as read back, in `session` if one is given."""
-    spark = session or rows.sparkSession
-    folder = unused_folder(spark, "scratch")
-    with discarding_shuffles(rows.sparkSession):
-        rows.write.parquet(str(folder))
-    made = _made_in_scope.get()
-    if made is None:
-        folder.remove_on_exit()
-    else:
-        made.append(folder)
-    staged = spark.read.schema(rows.schema).parquet(str(folder))
-    _folders[staged] = folder
-    return staged
+    return _read_back(_write(rows), rows, session or rows.sparkSession)
+
+
+def stage_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the steps one after the other. Once a result is staged, all before it is removed."""
+    for index, step in enumerate(steps):
+        with scratch_scope():
+            result = step(rows)
+            folder = _write(result)
+        if index:
+            release(rows)
+        rows = _read_back(folder, result, result.sparkSession)
+    return rows
 
 
 def release(*staged: DataFrame) -> None:
@@ -101,3 +102,21 @@ def stage_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]
 def stage_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """Stage the rows and count them, which reads no column."""
     return stage_and_measure(rows, F.count("*"))
+
+
+def _write(rows: DataFrame) -> Location:
+    folder = unused_folder(rows.sparkSession, "scratch")
+    with discarding_shuffles(rows.sparkSession):
+        rows.write.parquet(str(folder))
+    return folder
+
+
+def _read_back(folder: Location, rows: DataFrame, spark: SparkSession) -> DataFrame:
+    made = _made_in_scope.get()
+    if made is None:
+        folder.remove_on_exit()
+    else:
+        made.append(folder)
+    staged = spark.read.schema(rows.schema).parquet(str(folder))
+    _folders[staged] = folder
+    return staged
