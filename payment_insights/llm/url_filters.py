@@ -69,12 +69,12 @@ def filter_urls(
     long one is read in full, and repeated rows get the same result. Other columns pass through
     unless a result has their name, and an empty table gives an empty one.
     """
-    rows = set_aside(pages, "url")
-    urls = rows.select("url", url_tokens("url").alias("tokens"))
+    rows = set_aside(pages, "url").withColumn("key", _url_key())
+    postings = rows.select("key", F.explode(url_tokens("url")).alias("token"))
     best = F.min(F.struct((-F.col("confidence")).alias("doubt"), "antecedent"))
-    fitting = _fitting(urls, mined).groupBy("url").agg(best.alias("mined"))
+    fitting = _fitting(postings, mined).groupBy("key").agg(best.alias("mined"))
     rows = (
-        join_by_group(rows, fitting, ["url"], "left")
+        join_by_group(rows, fitting, ["key"], "left")
         .withColumns({"host": lower_ascii(_url_part("url", 1)), "path": _url_part("url", 2)})
         .withColumn("listed", _longest_listed(F.col("host"), F.col("path"), listed))
     )
@@ -100,18 +100,20 @@ def mine_url_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """
     labelled = examples.select("url", "unwanted").dropna()
     labelled = labelled.groupBy("url").agg(F.max("unwanted").alias("unwanted"))
-    labelled, total = stage_and_count(labelled.withColumn("tokens", url_tokens("url")))
+    labelled, total = stage_and_count(
+        labelled.select(_url_key().alias("key"), "unwanted", url_tokens("url").alias("tokens"))
+    )
     least = max(mining.min_count, math.ceil(mining.min_support * total), 1)
     tallies = [F.count("*").alias("n_urls"), F.count_if("unwanted").alias("n_unwanted")]
     confidence = F.col("n_unwanted") / F.col("n_urls")
 
-    postings = labelled.select("url", "unwanted", F.explode("tokens").alias("token"))
+    postings = labelled.select("key", "unwanted", F.explode("tokens").alias("token"))
     frequent = stage(postings.groupBy("token").agg(*tallies).where(F.col("n_unwanted") >= least))
     telling = F.sort_array(F.collect_list(F.struct(confidence, "token")), asc=False)["token"]
     baskets, basket_count = stage_and_count(
         postings.where("unwanted")
         .join(frequent, "token")
-        .groupBy("url")
+        .groupBy("key")
         .agg(F.slice(telling, 1, mining.basket_tokens).alias("items"))
     )
     growth = FPGrowth(minSupport=min((least - 0.5) / max(basket_count, 1), 1.0))
@@ -124,17 +126,18 @@ def mine_url_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
         .agg(F.min(F.struct("n_urls", "token"))["token"].alias("index_token"))
     )
     confident = stage(
-        _fitting(labelled, candidates)
+        _fitting(postings, candidates)
         .groupBy("antecedent", "index_token")
         .agg(*tallies)
         .withColumns({"support": F.col("n_unwanted") / max(total, 1), "confidence": confidence})
         .where(F.col("confidence") >= mining.min_confidence)
         .drop("n_urls", "n_unwanted")
     )
+    own_tokens = confident.select("antecedent", F.explode("antecedent")).toDF("whole", "token")
     redundant = (
-        _fitting(confident.select(F.col("antecedent").alias("tokens")), confident)
-        .where(F.size("antecedent") < F.size("tokens"))
-        .select(F.col("tokens").alias("antecedent"))
+        _fitting(own_tokens, confident)
+        .where(F.size("antecedent") < F.size("whole"))
+        .select(F.col("whole").alias("antecedent"))
     )
     rules = stage(confident.join(redundant, "antecedent", "anti"))
     release(labelled, frequent, baskets, candidates, confident)
@@ -155,11 +158,25 @@ def _url_part(url: Column | str, group: int) -> Column:
     return F.regexp_extract(or_empty(url), _URL_PARTS, group)
 
 
-def _fitting(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Join rows to the rules that their `tokens` contain, through the inverted index."""
-    postings = rows.withColumn("index_token", F.explode("tokens"))
-    fits = F.forall("antecedent", lambda token: F.array_contains("tokens", token))
-    return postings.join(rules, "index_token").where(fits)
+def _url_key() -> Column:
+    """A short stand-in for a URL, so that a long one isn't repeated beside each of its tokens."""
+    return F.unhex(F.sha2(or_empty("url"), 256))
+
+
+def _fitting(postings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Join the owners of postings to the rules for which they have every `token`.
+
+    All other columns of `postings` describe the owner. Tokens that are in no rule go first.
+    """
+    used = rules.select(F.explode("antecedent").alias("token")).distinct()
+    return (
+        join_by_group(postings, used, ["token"], "left_semi")
+        .groupBy([name for name in postings.columns if name != "token"])
+        .agg(F.collect_set("token").alias("tokens"))
+        .withColumn("index_token", F.explode("tokens"))
+        .join(rules, "index_token")
+        .where(F.size(F.array_except("antecedent", "tokens")) == 0)
+    )
 
 
 def _longest_listed(host: Column, path: Column, listed: Sequence[ListedRule]) -> Column:
