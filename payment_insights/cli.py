@@ -7,11 +7,12 @@ from datetime import date, timedelta
 from typing import Any
 
 from payment_insights.catalog import JOBS
+from payment_insights.functions.times import reporting_date
 from payment_insights.session import build_session
 from payment_insights.sources.locations import Location
 from payment_insights.sources.outputs import publish
 from payment_insights.sources.scratch import scratch_scope
-from payment_insights.streaming.intake import Live
+from payment_insights.streaming.intake import Intake
 
 
 def _seconds(text: str) -> timedelta:
@@ -25,34 +26,36 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--data", required=True, help="the folder with the input tables")
+    run.add_argument("--data", required=True, help="the input tables' folder, or catalog:DATABASE")
     run.add_argument("--output", help="write here instead of showing the first rows")
-    run.add_argument("--as-of", type=date.fromisoformat, help="the reporting date")
+    run.add_argument("--as-of", type=reporting_date, help="the reporting date, or today")
     run.add_argument("--cut-off", type=date.fromisoformat, help="where a model's past ends")
     run.add_argument("--reuse-model", action="store_true", help="score with the saved model")
     run.add_argument("--rebuild", action="store_true", help="build a refreshed table anew")
     run.add_argument("--name", help="the table, for jobs that take any one table")
+    run.add_argument("--database", help="the catalog database to publish in")
     run.add_argument("--master", help="the Spark master, unless spark-submit names it")
     run.add_argument(
         "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
     )
 
     streams = run.add_argument_group("streams")
-    streams.add_argument("--live", action="store_true", help="take files as they land")
     streams.add_argument("--poll", type=_seconds, help="keep running, with so many seconds a batch")
     streams.add_argument(
         "--disorder", type=_seconds, help="by how many seconds a row may trail the newest one"
     )
-    streams.add_argument("--final", action="store_true", help="no more files will come")
+    streams.add_argument("--files-per-batch", type=int, help="the most files that a batch takes")
+    streams.add_argument("--shards", type=int, help="the folders of each remembered table")
+    streams.add_argument("--state-partitions", type=int, help="the partitions of Spark's state")
     return parser
 
 
 def _job_options(parser: argparse.ArgumentParser, args: argparse.Namespace) -> dict[str, Any]:
-    plain = ("as_of", "cut_off", "reuse_model", "rebuild", "name")
+    plain = ("as_of", "cut_off", "reuse_model", "rebuild", "name", "database")
     options = {name: getattr(args, name) for name in plain if getattr(args, name)}
-    if args.live or args.poll or args.disorder or args.final:
-        disorder = args.disorder or timedelta(0)
-        options["intake"] = Live(poll=args.poll, disorder=disorder, is_final=args.final)
+    streaming = ("poll", "disorder", "files_per_batch", "shards", "state_partitions")
+    if intake := {name: getattr(args, name) for name in streaming if getattr(args, name)}:
+        options["intake"] = Intake(**intake)
 
     accepted = inspect.signature(JOBS[args.job]).parameters
     if unknown := [name for name in options if name not in accepted]:

@@ -1,6 +1,6 @@
 """Arithmetic on zone-free times that gives the same answer in every session time zone."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,13 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 
 
+def reporting_date(day: date | str) -> date:
+    """A date, given as one, as ISO text, or as the word "today"."""
+    if isinstance(day, date):
+        return day
+    return date.today() if day == "today" else date.fromisoformat(day)
+
+
 def micros(span: timedelta) -> int:
     """The length of a span in microseconds."""
     return span // timedelta(microseconds=1)

@@ -1,5 +1,6 @@
 """Fit, apply, save and load the supervised models."""
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -13,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payment_insights.sources.locations import Location
-from payment_insights.sources.outputs import VersionLog
 from payment_insights.sources.scratch import scratch_scope, stage_and_measure
 
 # Named numeric or boolean expressions. A null counts as 0.
 Features = Mapping[str, Column]
 
 _EXAMPLES_PER_TASK = 100_000
+_NEWEST = "newest.json"
 _MODEL_TYPES = {
     kind.__name__: kind
     for kind in (LogisticRegressionModel, RandomForestClassificationModel, LinearRegressionModel)
@@ -91,16 +92,14 @@ class Predictor:
         if self.model is not None:
             record |= {"type": type(self.model).__name__, "folder": f"model-{uuid4().hex}"}
             self.model.save(str(location / record["folder"]))
-        log = VersionLog(location)
-        log.add(log.next_version, record)
+        (location / _NEWEST).write_text(json.dumps(record))
 
     @classmethod
     def load(cls, location: Location) -> "Predictor":
         """The newest version at `location`."""
-        record = VersionLog(location).latest()
-        if record is None:
+        if not (location / _NEWEST).exists():
             raise FileNotFoundError(f"no model has been saved to {location}")
-        model = None
+        record, model = json.loads((location / _NEWEST).read_text()), None
         if "type" in record:
             model = _MODEL_TYPES[record["type"]].load(str(location / record["folder"]))
         return cls(tuple(record["features"]), record["mean_label"], model)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payment_insights.operators.joins import join_by_group
-from payment_insights.sources.scratch import stage, stage_and_count
+from payment_insights.sources.scratch import release, stage, stage_and_count
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -23,16 +23,19 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
         merge = stage(_choose_leaders(links, seed))
         merges.append(merge)
         relabelled = links.join(merge.toDF("low", "a"), "low").join(merge.toDF("high", "b"), "high")
-        links, remaining = _distinct_links(relabelled, "a", "b")
+        contracted, remaining = _distinct_links(relabelled, "a", "b")
+        release(links)
+        links = contracted
         if not remaining:
             break
 
-    leaders = merges.pop()
-    for merge in reversed(merges):
+    leaders = merges[-1]
+    for merge in reversed(merges[:-1]):
         leaders = merge.join(leaders.toDF("leader", "final"), "leader", "left").select(
             "node", F.coalesce("final", "leader").alias("leader")
         )
     leaders = stage(leaders)
+    release(links, *merges)
     smallest = leaders.groupBy("leader").agg(F.min("node").alias("component"))
     return join_by_group(leaders, smallest, ["leader"]).drop("leader")
 

@@ -1,12 +1,15 @@
 """Joins and unions that several jobs share."""
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payment_insights.sources.tables import input_bytes
+from payment_insights.sources.locations import Location
 
 
 def join_by_group(
@@ -23,14 +26,21 @@ def join_by_group(
     return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Broadcast a many-to-one join of tables if together they are within the session's limit.
+def broadcast_if_small(lookup: DataFrame, *tables: DataFrame) -> DataFrame:
+    """Broadcast a many-to-one join of `tables` if their files are within the session's limit.
 
     Spark takes a join to be as large as the product of its sides, and would start to shuffle the
-    big table before finding out otherwise. Beyond the limit the choice of join is left to Spark.
+    big table before finding out otherwise. Beyond the limit, or for a table that isn't read from
+    files, the choice of join is left to Spark.
     """
-    limit = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return F.broadcast(lookup) if input_bytes(lookup) <= limit else lookup
+    spark = lookup.sparkSession
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    limit = int(number) * 1024 ** " kmgtp".index(unit)
+    files = [table.inputFiles() for table in tables]
+    sizes = (Location(spark, unquote(file)).size() for own in files for file in own)
+    is_small = all(files) and all(total <= limit for total in accumulate(sizes))
+    return F.broadcast(lookup) if is_small else lookup
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

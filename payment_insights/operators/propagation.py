@@ -11,8 +11,7 @@ from payment_insights.functions.bands import holds
 from payment_insights.functions.money import ratio
 from payment_insights.operators.joins import union_all
 from payment_insights.operators.slices import min_slice_rows
-from payment_insights.sources.scratch import stage_and_measure
-from payment_insights.sources.tables import input_bytes, partitions_for
+from payment_insights.sources.scratch import release, stage_and_measure
 
 
 def personalized_page_rank(
@@ -24,19 +23,23 @@ def personalized_page_rank(
     Scores start evenly on the sources. Whatever is not passed on, through damping or for lack of
     edges, returns to them evenly. Without sources all scores are 0.
     """
-    nodes, source_count = stage_and_measure(_nodes(edges, sources), F.count_if("is_source"))
+    counts = F.array(F.count_if("is_source"), F.zeroifnull(F.sum("edges")))
+    nodes, (source_count, edge_count) = stage_and_measure(_nodes(edges, sources), counts)
     starts = nodes.where("is_source").select("node", "lanes")
 
     def on_sources(total: float) -> DataFrame:
         return starts.withColumn("score", F.lit(total / max(source_count, 1)))
 
-    scores = on_sources(1.0)
-    partitions = partitions_for(edges.sparkSession, input_bytes(edges))
+    # Spark never merges the partitions of cached rows, so there are no more than the edges fill.
+    most_partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(edge_count // min_slice_rows(edges.sparkSession) + 1, most_partitions)
+    scores, outdated = on_sources(1.0), []
     routes = _routes(edges, nodes).repartition(partitions, "node", "lane").persist()
     try:
         for _ in range(iterations if source_count else 0):
             passed, total = stage_and_measure(_pass_on(scores, routes, damping), F.sum("score"))
-            scores = passed.unionByName(on_sources(1.0 - (total or 0.0)))
+            release(*outdated)
+            scores, outdated = passed.unionByName(on_sources(1.0 - (total or 0.0))), [passed]
     finally:
         routes.unpersist()
 
@@ -60,6 +63,7 @@ def _nodes(edges: DataFrame, sources: DataFrame) -> DataFrame:
         .agg(
             holds(F.bool_or("is_source")).alias("is_source"),
             F.sum("weight").alias("total_weight"),
+            F.count("weight").alias("edges"),
             lanes.cast("int").alias("lanes"),
         )
     )

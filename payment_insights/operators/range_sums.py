@@ -6,21 +6,22 @@ and leaves one running total at the right moments, and that total is scanned in
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payment_insights.functions.bands import first_match
-from payment_insights.operators.joins import union_all
+from payment_insights.operators.joins import join_by_group, union_all
 from payment_insights.operators.scan import RunningSum, Total, scan_slices
-from payment_insights.operators.slices import TIE_BREAKER, Slices, freeze, may_have_busy_keys
+from payment_insights.operators.slices import Slices
 
 _AT = "_at"
 _DELAY = "_delay"
 _IS_READING = "_is_reading"
 _IS_PROBE = "_is_probe"
 _ROW = "_row"
+_ROW_ID = "_row_id"
 
 
 @dataclass(frozen=True)
@@ -48,39 +49,50 @@ def range_count(start: int | None, end: int | None, of: str | None = None) -> Ra
 
 
 def range_sums(
-    rows: DataFrame, keys: Sequence[str], at: Column, sums: Mapping[str, RangeSum]
+    rows: DataFrame,
+    keys: Sequence[str],
+    at: Column,
+    sums: Mapping[str, RangeSum],
+    row_id: str = "transaction_id",
 ) -> DataFrame:
-    """Add a column for each of `sums`. `at` is the row's time as a whole number, never null."""
-    rows = rows.withColumn(_AT, at.cast("long"))
-    if not may_have_busy_keys(rows, keys):
-        return _from_running_totals(rows, keys, sums).drop(_AT)
+    """Add a column for each of `sums`. `at` is the row's time as a whole number, never null.
 
-    rows, row_count = freeze(rows)
-    event_count = row_count * (len(_delays(sums)) + 1)
-    order = [_AT, _IS_READING, TIE_BREAKER]
-    slices = Slices.find(_events(rows, keys, sums), event_count, keys, order)
+    `row_id` tells rows apart, so that a busy key can be cut within one instant.
+    """
+    rows = rows.withColumn(_AT, at.cast("long"))
+    slices = Slices.find(_events(rows, keys, sums, row_id), keys, [_AT, _IS_READING, _ROW_ID])
     if slices is None:
-        return _from_running_totals(rows, keys, sums).drop(_AT, TIE_BREAKER)
-    quiet = _from_running_totals(slices.quiet(rows), keys, sums).drop(_AT, TIE_BREAKER)
-    busy = _from_events(_events(slices.busy(rows), keys, sums), slices, sums)
+        return _from_running_totals(rows, keys, sums).drop(_AT)
+    quiet = _from_running_totals(slices.quiet(rows), keys, sums).drop(_AT)
+    busy = _from_events(_events(slices.busy(rows), keys, sums, row_id), slices, sums)
     same_types = {name: F.col(name).cast(quiet.schema[name].dataType) for name in sums}
     return quiet.unionByName(busy.withColumns(same_types))
 
 
-def look_up_range_sums(
+def look_up_daily_sums(
     probes: DataFrame,
     values: DataFrame,
     keys: Sequence[str],
-    at: str,
+    day: str,
     sums: Mapping[str, RangeSum],
 ) -> DataFrame:
     """Add to each probe sums over the rows of `values`, without pairing the two tables.
 
-    They share the columns `keys` and `at`, and no column that is summed.
+    They share the columns `keys` and the numbered `day`. Both are first reduced to one row per key
+    and day, so the calendar bounds every key's window and nothing needs slicing.
     """
-    together = union_all([probes.withColumn(_IS_PROBE, F.lit(True)), values])
-    summed = range_sums(together, keys, F.col(at), sums)
-    return summed.where(_IS_PROBE).select(*probes.columns, *sums)
+    asked = probes.select(*keys, day, F.lit(True).alias(_IS_PROBE))
+    daily = (
+        union_all([asked, values])
+        .groupBy(*keys, F.col(day).cast("long").alias(_AT))
+        .agg(
+            F.bool_or(_IS_PROBE).alias(_IS_PROBE),
+            *(F.sum(span.value).alias(name) for name, span in sums.items()),
+        )
+    )
+    of_days = {name: replace(span, value=F.col(name)) for name, span in sums.items()}
+    answers = _from_running_totals(daily, keys, of_days).where(_IS_PROBE)
+    return join_by_group(probes, answers.select(*keys, F.col(_AT).alias(day), *sums), [*keys, day])
 
 
 def _from_running_totals(
@@ -103,11 +115,13 @@ def _delays(sums: Mapping[str, RangeSum]) -> list[int]:
     return sorted({delay for span in sums.values() for delay in span.changes()})
 
 
-def _events(rows: DataFrame, keys: Sequence[str], sums: Mapping[str, RangeSum]) -> DataFrame:
+def _events(
+    rows: DataFrame, keys: Sequence[str], sums: Mapping[str, RangeSum], row_id: str
+) -> DataFrame:
     """For each row, a reading that carries the row, and a narrow event per change it causes."""
     delays = F.array(*(F.lit(delay).cast("long") for delay in [None, *_delays(sums)]))
     is_reading = F.col(_DELAY).isNull()
-    carried = [name for name in rows.columns if name not in (_AT, TIE_BREAKER)]
+    carried = [name for name in rows.columns if name != _AT]
 
     def weight(span: RangeSum) -> Column:
         cases = [(F.col(_DELAY) == delay, change) for delay, change in span.changes().items()]
@@ -117,7 +131,7 @@ def _events(rows: DataFrame, keys: Sequence[str], sums: Mapping[str, RangeSum])
         *keys,
         (F.col(_AT) + F.zeroifnull(_DELAY)).alias(_AT),
         is_reading.alias(_IS_READING),
-        TIE_BREAKER,
+        F.col(row_id).alias(_ROW_ID),
         F.when(is_reading, F.struct(*carried)).alias(_ROW),
         *(weight(span).alias(f"_weight_{name}") for name, span in sums.items()),
     )

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payment_insights.functions.bands import holds
-from payment_insights.operators.scan import LastKnown, Previous, RowNumber, Total, scan
-from payment_insights.operators.slices import count_cuts_up_to, fits_one_task
+from payment_insights.operators.joins import join_by_group
+from payment_insights.operators.scan import LastKnown, Previous, RowNumber, RunningSum, Total, scan
+from payment_insights.operators.slices import count_cuts_up_to
 
 
 def sort_result(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -16,8 +17,7 @@ def sort_result(rows: DataFrame, *order: Column | str) -> DataFrame:
     A global sort reads its input twice, first to choose ranges. The shuffle before it makes both
     passes read the finished rows, instead of running a window over all payments again.
     """
-    finished = rows.repartition(1) if fits_one_task(rows) else rows.hint("rebalance")
-    return finished.orderBy(*order)
+    return rows.hint("rebalance").orderBy(*order)
 
 
 def mark_runs(
@@ -39,11 +39,15 @@ def mark_runs(
     ).drop("previous")
 
 
-def rank_descending(rows: DataFrame, value: str, name: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Add a rank from 1 by falling `value`, nulls first. Ties share a rank and leave a gap."""
-    tied = F.col("_negated").eqNullSafe(F.col("previous._negated"))
-    runs = mark_runs(rows.withColumn("_negated", -F.col(value)), keys, ["_negated"], tied)
-    return runs.select(*rows.columns, F.col("run_start.row_number").alias(name))
+def rank_descending(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """Add a rank from 1 by falling `value`, nulls first. Ties share a rank and leave a gap.
+
+    Only the distinct values are ordered, each with its count. The rows are read several times.
+    """
+    ties = rows.groupBy(value).agg(F.count("*").alias("_ties"))
+    counted = scan(ties, [], [-F.col(value)], {"_so_far": RunningSum("_ties")})
+    ranks = counted.select(value, (F.col("_so_far") - F.col("_ties") + 1).alias(name))
+    return join_by_group(rows, ranks, [value])
 
 
 def quantile_buckets(rows: DataFrame, value: Column, buckets: int, name: str) -> DataFrame:
@@ -58,17 +62,19 @@ def quantile_buckets(rows: DataFrame, value: Column, buckets: int, name: str) ->
     return count_cuts_up_to(rows, number, F.lit(cuts), len(cuts), name)
 
 
-def with_median(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
+def with_median(
+    rows: DataFrame, keys: Sequence[str], value: Column, name: str, row_id: str = "transaction_id"
+) -> DataFrame:
     """Add the `group_size`, and the group's exact median: its value at place ceil(size / 2).
 
-    `value` is a number and never null.
+    `value` is a number and never null. `row_id` tells rows with the same value apart.
     """
     is_middle = F.col("_place") == F.shiftright(F.col("group_size") + 1, 1)
     value_type = rows.select(value).schema[0].dataType
     scanned = scan(
         rows,
         keys,
-        [value],
+        [value, row_id],
         {"_place": RowNumber(), "group_size": Total(F.lit(1))},
         {name: Total(F.when(is_middle, value))},
     )

@@ -1,8 +1,8 @@
 """Running totals and neighbouring rows per key, however many rows one key holds.
 
-A scan gives what a window function gives. For a large input it cuts the busy keys into slices,
-sums each slice up in one small row, and hands every slice what it needs to know of the others.
-The rows themselves are shuffled once, by key and slice.
+A scan gives what a window function gives. It cuts the busy keys into slices, sums each slice up in
+one small row, and hands every slice what it needs to know of the others. The rows themselves are
+shuffled once, by key and slice.
 """
 
 from abc import ABC, abstractmethod
@@ -11,15 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from payment_insights.operators.joins import join_by_group
-from payment_insights.operators.slices import (
-    IS_BUSY,
-    SLICE,
-    TIE_BREAKER,
-    Slices,
-    freeze,
-    may_have_busy_keys,
-)
+from payment_insights.operators.slices import IS_BUSY, SLICE, Slices
 
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE_HERE = (Window.unboundedPreceding, -1)
@@ -159,22 +151,18 @@ def scan(
     """Add measures that look along the rows of each key, in ascending `order` with nulls first.
 
     Each step maps new column names to measures, and may use the columns of the steps before it.
-    Without keys the whole table is one sequence.
+    The last term of `order` must tell a key's rows apart. Without keys the whole table is one
+    sequence. The rows are computed more than once, so a costly aggregate is best staged first.
     """
-    if not may_have_busy_keys(rows, keys):
-        return _scan_whole_keys(rows, keys, order, steps)
-
     names = [term if isinstance(term, str) else f"_order_{i}" for i, term in enumerate(order)]
     helpers = {name: term for name, term in zip(names, order) if not isinstance(term, str)}
     if not keys:
         keys, helpers[_WHOLE_TABLE] = [_WHOLE_TABLE], F.lit(0)
-    rows, row_count = freeze(rows.withColumns(helpers))
-    slices = Slices.find(rows, row_count, keys, [*names, TIE_BREAKER])
+    rows = rows.withColumns(helpers)
+    slices = Slices.find(rows, keys, names)
     if slices is None:
-        scanned = _scan_whole_keys(rows, keys, names, steps)
-    else:
-        scanned = scan_slices(rows, slices, steps)
-    return scanned.drop(TIE_BREAKER, *helpers)
+        return _scan_whole_keys(rows, keys, names, steps).drop(*helpers)
+    return scan_slices(rows, slices, steps).drop(*helpers)
 
 
 def _scan_whole_keys(
@@ -187,7 +175,7 @@ def _scan_whole_keys(
 
 
 def scan_slices(rows: DataFrame, slices: Slices, steps: Sequence[Step]) -> DataFrame:
-    """`scan` for frozen rows whose cut points are already chosen."""
+    """`scan` for rows whose cut points are already chosen."""
     rows = slices.assign(rows)
     busy_rows = rows.where(IS_BUSY)
     for step in steps:
@@ -212,12 +200,11 @@ def _carries(busy_rows: DataFrame, slices: Slices, step: Step) -> DataFrame:
 
 
 def _apply_step(rows: DataFrame, slices: Slices, step: Step, carries: DataFrame) -> DataFrame:
-    slice_keys = [*slices.keys, SLICE]
-    rows = _scan_whole_keys(rows, slice_keys, slices.order, [step])
+    rows = _scan_whole_keys(rows, [*slices.keys, SLICE], slices.order, [step])
 
     def merged(name: str) -> Column:
         value = step[name].merge(F.col(name), F.col(f"_carried_{name}"))
         return value.cast(rows.schema[name].dataType).alias(name)
 
-    with_carries = join_by_group(rows, F.broadcast(carries), slice_keys, "left")
+    with_carries = slices.attach(rows, carries)
     return with_carries.select([merged(name) if name in step else name for name in rows.columns])

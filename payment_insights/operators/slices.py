@@ -4,60 +4,47 @@ A window function handles each key in one task, and adaptive execution cannot sp
 by calendar day would not help a payout wallet that sends a million payments at one instant, so
 cut points are taken from the data itself, the way a distributed sort picks its ranges. They only
 decide how work is shared out: every row is processed, and any cut points give the same result.
+
+A row's slice follows from its own values, so rows needn't be stored to be sliced, and a task that
+is repeated slices them alike.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payment_insights.operators.joins import join_by_group
-from payment_insights.sources.scratch import stage_and_count, stage_and_measure
-from payment_insights.sources.tables import input_bytes, source_sizes
+from payment_insights.sources.scratch import stage_and_count
 
-SMALL_INPUT_SETTING = "spark.paymentInsights.smallInputBytes"
 MIN_SLICE_SETTING = "spark.paymentInsights.minSliceRows"
 
-# What Spark would copy to every executor by default can be left to one task.
-_SMALL_INPUT_BYTES = 10 * 1024 * 1024
-_MIN_SLICE_ROWS = 20_000
+_MIN_SLICE_ROWS = 5_000
 _SLICES_PER_PARTITION = 16
 _MAX_SLICES = 65_536
 _CANDIDATES_PER_CUT = 12
 
 SLICE = "_slice"
 IS_BUSY = "_is_busy"
-TIE_BREAKER = "_tie_breaker"
 _CUTS = "_cuts"
+_DRAW = "_draw"
 _POSITION = "_position"
 
-# Set while `per_key` plans the steps for rows from which the busy keys have been taken out.
-_quiet_keys: ContextVar[frozenset[str] | None] = ContextVar("quiet_keys", default=None)
 
+@dataclass(frozen=True)
+class _Chain:
+    """What `per_key` knows of the rows for which it is planning steps."""
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether all that the rows are computed from is small enough for a single task."""
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES)))
-    return input_bytes(rows) <= limit
+    quiet_keys: frozenset[str] | None = None
+    busy_rows: int | None = None
 
 
-def may_have_busy_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether an operator has to freeze the rows and look for keys to slice.
-
-    Rows straight from one table are cheap to read twice, so a look at their keys alone comes
-    first, and may save writing them out. Joined rows would cost a whole shuffle more that way.
-    """
-    quiet = _quiet_keys.get()
-    if (quiet and quiet.issubset(keys)) or fits_one_task(rows):
-        return False
-    if not keys or len(source_sizes(rows)) > 1:
-        return True
-    share = min(1.0, _CANDIDATES_PER_CUT / min_slice_rows(rows.sparkSession))
-    seen = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
-    largest, total = seen.agg(F.max("count"), F.sum("count")).fillna(0).first()
-    return largest / share > _slice_rows(rows.sparkSession, int(total / share))
+_chain: ContextVar[_Chain] = ContextVar("chain", default=_Chain())
 
 
 def min_slice_rows(spark: SparkSession) -> int:
@@ -65,20 +52,6 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_SETTING, str(_MIN_SLICE_ROWS)))
 
 
-def _slice_rows(spark: SparkSession, row_count: int) -> int:
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    most_slices = min(_MAX_SLICES, _SLICES_PER_PARTITION * partitions)
-    return max(min_slice_rows(spark), row_count // most_slices + 1)
-
-
-def freeze(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Stage and count rows that are about to be sliced, which reads them several times.
-
-    Each gets a `TIE_BREAKER`, so that even identical rows can be cut apart.
-    """
-    return stage_and_count(rows.withColumn(TIE_BREAKER, F.monotonically_increasing_id()))
-
-
 @dataclass(frozen=True)
 class Slices:
     """The cut points of each busy key. They number at most twice `_MAX_SLICES` in all."""
@@ -89,28 +62,44 @@ class Slices:
     most_cuts: int
 
     @classmethod
-    def find(
-        cls, rows: DataFrame, row_count: int, keys: Sequence[str], order: Sequence[str]
-    ) -> "Slices | None":
-        """Choose cut points for the keys that outgrow a slice; None if there are no such keys."""
-        slice_rows = _slice_rows(rows.sparkSession, row_count)
-        if row_count <= slice_rows:
+    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Slices | None":
+        """Choose cut points for the keys that outgrow a slice; None if there are no such keys.
+
+        The last column of `order` must tell a key's rows apart. Rows are sampled by its hash, which
+        Spark works out at the source, so that a join on the way has only the sample to deal with.
+        """
+        spark, chain = rows.sparkSession, _chain.get()
+        if chain.quiet_keys is not None and chain.quiet_keys.issubset(keys):
             return None
+        draw = (F.shiftrightunsigned(F.xxhash64(order[-1]), 1) / float(2**63)).alias(_DRAW)
+        drawn = rows.select(*keys, F.struct(*order).alias(_POSITION), draw)
+        if chain.busy_rows is not None:
+            return cls._from_sample(drawn, chain.busy_rows, keys, order)
+
+        share = min(1.0, _CANDIDATES_PER_CUT / min_slice_rows(spark))
+        sample = drawn.where(F.col(_DRAW) <= share)
+        return cls._from_sample(sample, sample.count() / share, keys, order)
+
+    @classmethod
+    def _from_sample(
+        cls, sample: DataFrame, row_count: float, keys: Sequence[str], order: Sequence[str]
+    ) -> "Slices | None":
+        spark = sample.sparkSession
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        most_slices = min(_MAX_SLICES, _SLICES_PER_PARTITION * partitions)
+        slice_rows = max(min_slice_rows(spark), math.ceil(row_count / most_slices))
 
         stride = min(_CANDIDATES_PER_CUT, slice_rows)
         # About `stride` candidates per slice. The limit makes their expected number a firm bound.
-        candidates = (
-            rows.select(*keys, F.struct(*order).alias(_POSITION))
-            .sample(stride / slice_rows, seed=0)
-            .limit(2 * stride * _MAX_SLICES)
-        )
+        candidates = sample.where(F.col(_DRAW) <= stride / slice_rows).limit(2 * stride * _MAX_SLICES)
         in_order = F.sort_array(F.collect_list(_POSITION))
         evenly_spaced = F.filter(in_order, lambda _, index: (index > 0) & (index % stride == 0))
-        cuts, most_cuts = stage_and_measure(
-            candidates.groupBy(*keys).agg(evenly_spaced.alias(_CUTS)).where(F.size(_CUTS) > 0),
-            F.max(F.size(_CUTS)),
-        )
-        return cls(keys, order, cuts, most_cuts) if most_cuts else None
+        cuts = candidates.groupBy(*keys).agg(evenly_spaced.alias(_CUTS)).where(F.size(_CUTS) > 0)
+        found = cuts.toArrow()
+        if not len(found):
+            return None
+        most_cuts = pc.max(pc.list_value_length(found[_CUTS])).as_py()
+        return cls(keys, order, spark.createDataFrame(found, cuts.schema), most_cuts)
 
     @property
     def position(self) -> Column:
@@ -133,31 +122,42 @@ class Slices:
         numbered = count_cuts_up_to(located, F.col(_POSITION), F.col(_CUTS), self.most_cuts, SLICE)
         return numbered.drop(_CUTS, _POSITION)
 
+    def attach(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
+        """Join assigned rows to a table with one row per slice, which the cuts bound in size."""
+        if _chain.get().busy_rows is not None:
+            # Otherwise the plan would hold all earlier steps of a chain twice for each later one.
+            per_slice = rows.sparkSession.createDataFrame(per_slice.toArrow(), per_slice.schema)
+        return join_by_group(rows, F.broadcast(per_slice), [*self.keys, SLICE], "left")
+
 
 def per_key(
-    rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    steps: Callable[[DataFrame], DataFrame],
+    row_id: str = "transaction_id",
 ) -> DataFrame:
     """`steps(rows)`, for a chain of scans and range sums that each stay within one key.
 
-    On its own, each of them would stage and shuffle all rows. Here the quiet keys are shuffled
-    once for the whole chain, and only the busy keys are sliced anew for every step.
+    On its own, each of them would sample and shuffle all rows. Here the quiet keys are shuffled
+    once for the whole chain. Only the rows of busy keys are staged, also once, and then sliced.
     """
-
-    def in_one_shuffle(quiet_rows: DataFrame) -> DataFrame:
-        token = _quiet_keys.set(frozenset(keys))
-        try:
-            return steps(quiet_rows.repartition(*keys))
-        finally:
-            _quiet_keys.reset(token)
-
-    if not may_have_busy_keys(rows, keys):
-        return in_one_shuffle(rows)
-    rows, row_count = freeze(rows)
-    slices = Slices.find(rows, row_count, keys, [TIE_BREAKER])
-    rows = rows.drop(TIE_BREAKER)
+    slices = Slices.find(rows, keys, [row_id])
+    with _planning(_Chain(quiet_keys=frozenset(keys))):
+        quiet = steps((slices.quiet(rows) if slices else rows).repartition(*keys))
     if slices is None:
-        return in_one_shuffle(rows)
-    return in_one_shuffle(slices.quiet(rows)).unionByName(steps(slices.busy(rows)))
+        return quiet
+    busy, row_count = stage_and_count(slices.busy(rows))
+    with _planning(_Chain(busy_rows=row_count)):
+        return quiet.unionByName(steps(busy))
+
+
+@contextmanager
+def _planning(chain: _Chain) -> Iterator[None]:
+    token = _chain.set(chain)
+    try:
+        yield
+    finally:
+        _chain.reset(token)
 
 
 def count_cuts_up_to(

@@ -21,7 +21,7 @@ def with_parties(
 ) -> DataFrame:
     """Add the user and home country of sender and receiver, dropping rows where one is no user."""
     homes = wallets.join(users, "user_id").select("wallet_id", "user_id", "country")
-    homes = broadcast_if_small(homes)
+    homes = broadcast_if_small(homes, wallets, users)
 
     def party(role: str) -> DataFrame:
         return homes.toDF(*(f"{role}_{name}" for name in homes.columns))

@@ -15,7 +15,6 @@ from payment_insights.functions.money import (
     to_cents,
 )
 from payment_insights.functions.times import day_of, month_of
-from payment_insights.operators.ranking import rank_descending
 from payment_insights.plans.corridors.crossings import CORRIDOR, CROSS_BORDER, classify_cross_border
 from payment_insights.plans.payments.senders import dated
 from payment_insights.rules import Pricing
@@ -51,7 +50,10 @@ def corridor_totals(classified: DataFrame) -> DataFrame:
 def payment_corridors(
     transactions: DataFrame, wallets: DataFrame, users: DataFrame, pricing: Pricing = Pricing()
 ) -> DataFrame:
-    """The corridors ranked by volume. One without any known amount comes first."""
+    """The corridors ranked by volume. One without any known amount comes first.
+
+    There is one row per pair of countries, so a plain window ranks them.
+    """
     classified = classify_cross_border(transactions, wallets, users, pricing)
     revenue_rate = rounded_quotient(100 * F.col("total_fx_revenue"), "total_volume")
     report = corridor_totals(classified).select(
@@ -64,8 +66,9 @@ def payment_corridors(
         "first_transaction",
         "last_transaction",
     )
-    ranked = rank_descending(report, "total_volume", "corridor_rank")
-    return ranked.orderBy(F.desc_nulls_first("total_volume"), "corridor")
+    by_volume = F.desc_nulls_first("total_volume")
+    rank = F.rank().over(Window.orderBy(by_volume)).cast("long")
+    return report.withColumn("corridor_rank", rank).orderBy(by_volume, "corridor")
 
 
 def corridor_monthly_trends(classified: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """What a loan costs its borrower under simple interest, and whether the income can bear it."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from payment_insights.functions.money import (
     to_cents,
 )
 from payment_insights.functions.times import calendar_months_between
-from payment_insights.operators.range_sums import RangeSum, look_up_range_sums
+from payment_insights.operators.range_sums import RangeSum, look_up_daily_sums
 from payment_insights.sources.schemas import DISBURSED, FUNDED_LOAN_STATUSES
 
 # A term longer than this outlasts any calendar date, so its exact end doesn't matter.
@@ -101,7 +102,7 @@ def borrower_debt_burden(loans: DataFrame) -> DataFrame:
             (sign.cast("decimal(1,0)") * F.col("load")).alias("load_change"),
         )
     )
-    loaded = look_up_range_sums(
+    loaded = look_up_daily_sums(
         timed.where(F.col("day").isNotNull()),
         changes,
         ["user_id"],
@@ -129,26 +130,24 @@ def _reason_not_to_schedule() -> Column:
     )
 
 
-def _disbursed(loans: DataFrame) -> DataFrame:
-    return loans.where(F.col("loan_status") == DISBURSED)
+def unschedulable(loans: DataFrame, statuses: Sequence[str] = (DISBURSED,)) -> DataFrame:
+    """The loans of these statuses that no schedule can be made for, each with the `reason`."""
+    chosen = loans.where(F.col("loan_status").isin(*statuses))
+    return chosen.withColumn("reason", _reason_not_to_schedule()).dropna(subset=["reason"])
 
 
-def unschedulable(loans: DataFrame) -> DataFrame:
-    """The disbursed loans that no schedule can be made for, each with the `reason`."""
-    with_reason = _disbursed(loans).withColumn("reason", _reason_not_to_schedule())
-    return with_reason.dropna(subset=["reason"])
-
-
-def _with_instalment_plan(loans: DataFrame) -> DataFrame:
+def with_instalment_plan(loans: DataFrame, statuses: Sequence[str] = (DISBURSED,)) -> DataFrame:
+    """The schedulable loans of these statuses, with their `total_due` and `regular_payment`."""
     return (
-        _disbursed(loans)
+        loans.where(F.col("loan_status").isin(*statuses))
         .where(_reason_not_to_schedule().isNull())
         .withColumn("total_due", rounded_quotient(scaled_total_due(), PERCENT_MONTHS_PER_YEAR))
         .withColumn("regular_payment", rounded_quotient("total_due", "loan_term_months"))
     )
 
 
-def _owed_after(instalments: Column) -> Column:
+def owed_after(instalments: Column) -> Column:
+    """What a loan's plan leaves to pay after so many instalments."""
     remaining = F.col("total_due") - F.col("regular_payment") * instalments
     return to_cents(F.when(instalments < F.col("loan_term_months"), remaining).otherwise(0))
 
@@ -157,14 +156,14 @@ def loan_repayment_schedule(loans: DataFrame) -> DataFrame:
     """The equal monthly instalments of each disbursed loan. The last absorbs the rounding."""
     number = F.col("instalment")
     return (
-        _with_instalment_plan(loans)
+        with_instalment_plan(loans)
         .withColumn("instalment", F.explode(F.sequence(F.lit(1), "loan_term_months")))
         .select(
             "loan_id",
             "instalment",
             F.add_months("approval_date", number).alias("due_date"),
-            to_cents(_owed_after(number - 1) - _owed_after(number)).alias("payment"),
-            _owed_after(number).alias("remaining"),
+            to_cents(owed_after(number - 1) - owed_after(number)).alias("payment"),
+            owed_after(number).alias("remaining"),
         )
     )
 
@@ -174,5 +173,5 @@ def with_amount_owed(loans: DataFrame, as_of: date) -> DataFrame:
     day = F.lit(as_of)
     months = calendar_months_between(F.col("approval_date"), day)
     fallen_due = months - (F.add_months("approval_date", months) > day).cast("int")
-    approved = _with_instalment_plan(loans).where(F.col("approval_date") <= day)
-    return approved.withColumn("owed", _owed_after(fallen_due))
+    approved = with_instalment_plan(loans).where(F.col("approval_date") <= day)
+    return approved.withColumn("owed", owed_after(fallen_due))

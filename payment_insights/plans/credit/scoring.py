@@ -16,7 +16,7 @@ from payment_insights.functions.bands import (
 )
 from payment_insights.functions.money import PERCENT_MONTHS_PER_YEAR, rounded_quotient
 from payment_insights.functions.times import day_of
-from payment_insights.operators.range_sums import RangeSum, look_up_range_sums
+from payment_insights.operators.range_sums import RangeSum, look_up_daily_sums
 from payment_insights.operators.ranking import sort_result
 from payment_insights.plans.credit.affordability import income_over_term, scaled_total_due, scorable
 from payment_insights.plans.payments.senders import dated, owned, with_sender
@@ -55,7 +55,7 @@ def with_activity(loans: DataFrame, attempts: DataFrame, days: int) -> DataFrame
         "transactions_before_application": RangeSum(F.col("attempts"), -days, -1),
     }
     applications = loans.withColumn("day", day)
-    return look_up_range_sums(applications, attempts, ["user_id"], "day", counts).drop("day")
+    return look_up_daily_sums(applications, attempts, ["user_id"], "day", counts).drop("day")
 
 
 def applicant_activity(

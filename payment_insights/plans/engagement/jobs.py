@@ -64,7 +64,7 @@ def refresh_daily_activity(
     tables = Tables(spark, data_dir)
     location = output_folder(spark, output_dir) / "daily_activity"
     activity = DailyActivity(location, tables.transactions, tables.wallets)
-    if rebuild or not activity.table.exists():
+    if rebuild or not activity.exists():
         activity.build()
     activity.apply_feed(tables.feed)
-    return activity.table.read()
+    return activity.read()

@@ -1,6 +1,7 @@
 """A stored table of daily activity that takes in the change feed one touched day at a time."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from payment_insights.functions.times import day_of
 from payment_insights.operators.joins import latest_per_key
@@ -8,10 +9,11 @@ from payment_insights.operators.periods import distinct_dates, is_among
 from payment_insights.plans.engagement.active_users import daily_active_users
 from payment_insights.plans.payments.senders import completed, completed_payments, dated
 from payment_insights.sources.locations import Location
-from payment_insights.sources.outputs import OutputTable
+from payment_insights.sources.outputs import claim, empty_table
 from payment_insights.sources.schemas import MESSAGE_ORDER
 from payment_insights.sources.scratch import scratch_scope, stage
 
+_DAY = "activity_date"
 _NEEDED = ["transaction_id", "sender_wallet_id", "amount", "transaction_date", "transaction_status"]
 
 
@@ -19,13 +21,23 @@ class DailyActivity:
     """Users, transactions and volume per day, with one partition for each day."""
 
     def __init__(self, location: Location, transactions: DataFrame, wallets: DataFrame):
-        self.table = OutputTable(location, partition_by=["activity_date"])
+        self._location = claim(location)
+        self._built = location / "_built"
         self._stored = transactions.select(_NEEDED)
         self._wallets = wallets
 
+    def exists(self) -> bool:
+        return self._built.exists()
+
+    def read(self) -> DataFrame:
+        schema = self._figures(self._stored).schema
+        reader = self._location.spark.read.schema(schema)
+        return reader.parquet(str(self._location)).select(schema.names)
+
     def build(self) -> None:
         """Write the whole table from the stored transactions."""
-        self.table.replace(self._figures(self._stored))
+        self._write(self._figures(self._stored), "static")
+        self._built.write_text("")
 
     @scratch_scope()
     def apply_feed(self, feed: DataFrame) -> None:
@@ -39,7 +51,18 @@ class DailyActivity:
         days = self._touched_days(feed, changed)
         current = self._stored.join(changed, "transaction_id", "left_anti").unionByName(changed)
         touched = current.where(is_among(day_of("transaction_date"), days))
-        self.table.replace_partitions(self._figures(touched), days)
+        figures = stage(self._figures(touched))
+        self._write(figures, "dynamic")
+
+        nothing = empty_table(figures.sparkSession, figures.drop(_DAY).schema)
+        for day in set(days).difference(distinct_dates(figures, F.col(_DAY))):
+            if (emptied := self._location / f"{_DAY}={day}").exists():
+                nothing.write.parquet(str(emptied), "overwrite")
+
+    def _write(self, figures: DataFrame, overwrite: str) -> None:
+        writers = figures.sparkSession.sparkContext.defaultParallelism
+        writer = figures.repartition(writers, _DAY).write.option("partitionOverwriteMode", overwrite)
+        writer.parquet(str(self._location), "overwrite", _DAY)
 
     def _touched_days(self, feed: DataFrame, changed: DataFrame) -> list[str]:
         """Every day on which some version of a changed transaction counts; one value per day."""
@@ -48,6 +71,4 @@ class DailyActivity:
         return distinct_dates(versions, day_of("transaction_date"))
 
     def _figures(self, transactions: DataFrame) -> DataFrame:
-        daily = daily_active_users(completed_payments(dated(transactions), self._wallets))
-        writers = daily.sparkSession.sparkContext.defaultParallelism
-        return daily.repartition(writers, "activity_date")
+        return daily_active_users(completed_payments(dated(transactions), self._wallets))

@@ -11,6 +11,7 @@ from payment_insights.plans.fraud.velocity import PAYMENT_COLUMNS, scored_paymen
 from payment_insights.plans.payments.senders import PAYMENT_ORDER, dated
 from payment_insights.rules import TravelRules, VelocityRules
 from payment_insights.sources.schemas import FLAGS, OPEN
+from payment_insights.sources.scratch import stage
 from payment_insights.sources.tables import conform_table
 
 # Risk scores for the rules that award no points of their own.
@@ -72,7 +73,7 @@ def rule_findings(
 
 def new_flags(findings: DataFrame, flags: DataFrame) -> DataFrame:
     """The findings that have no flag in any status yet, as open flags with unused ids."""
-    unflagged = findings.join(flags.select(_FINDING).distinct(), _FINDING, "left_anti")
+    unflagged = stage(findings.join(flags.select(_FINDING).distinct(), _FINDING, "left_anti"))
     numbered = scan(unflagged, [], _FINDING, {"number": RowNumber()}).withColumns(
         {"flag_id": F.col("number") + _last_id(flags), "investigation_status": F.lit(OPEN)}
     )

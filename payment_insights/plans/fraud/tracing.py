@@ -12,7 +12,7 @@ from payment_insights.operators.ranking import sort_result
 from payment_insights.operators.scan import RunningMin, scan
 from payment_insights.plans.fraud.verdicts import mark_confirmed_fraud
 from payment_insights.plans.payments.senders import completed, dated
-from payment_insights.sources.scratch import stage, stage_and_measure
+from payment_insights.sources.scratch import release, stage, stage_and_measure
 
 _ORIGIN = "origin_transaction_id"
 _PAYMENT = ["transaction_id", "sender_wallet_id", "receiver_wallet_id", "amount", "block", "offset"]
@@ -44,18 +44,25 @@ def trace_fraud_funds(
     candidates = stage(sort_result(candidates, "block"))
 
     reached = payments.where("is_fraud").select(*_PAYMENT, F.col("transaction_id").alias(_ORIGIN))
-    found, block = [], F.col("block")
+    found, block, spent = [], F.col("block"), payments
     for hops in count():
-        frontier, (first, last) = stage_and_measure(reached, F.array(F.min(block), F.max(block)))
-        found.append(frontier.withColumn("hops", F.lit(hops)))
+        frontier, (first, last) = stage_and_measure(
+            reached.withColumn("hops", F.lit(hops)), F.array(F.min(block), F.max(block))
+        )
+        release(spent)
+        if len(found) >= _HOPS_PER_MERGE:
+            merged = stage(union_all(found))
+            release(*found)
+            found = [merged]
+        found.append(frontier)
         if first is None:
             break
-        if len(found) > _HOPS_PER_MERGE:
-            found = [stage(union_all(found))]
         is_near = block.between(first, last + 1)
         seen = union_all(found).where(is_near)
         nearby = _in_reach(candidates.where(is_near), frontier)
-        reached = _followers(nearby.join(seen, "transaction_id", "left_anti"), frontier)
+        spent = stage(nearby.join(seen, "transaction_id", "left_anti"))
+        reached = _followers(spent, frontier)
+    release(candidates)
     return union_all(found).select(
         "transaction_id", "hops", _ORIGIN, "sender_wallet_id", "receiver_wallet_id", "amount"
     )
@@ -88,13 +95,14 @@ def _followers(payments: DataFrame, arrivals: DataFrame) -> DataFrame:
             "looks_back",
             "offset",
             _ORIGIN,
+            F.col("transaction_id").alias("arrival_id"),
         )
     )
     events = union_all([payments.select("*", both_ways), inflows])
     is_payment = F.col("transaction_id").isNotNull()
     directed_offset = F.when(looks_back, -F.col("offset")).otherwise(F.col("offset"))
     # On equal offsets a payment comes before the arrivals of its own block, but after earlier ones.
-    order = [directed_offset, is_payment == looks_back]
+    order = [directed_offset, is_payment == looks_back, F.coalesce("transaction_id", "arrival_id")]
     return (
         scan(events, [*_SENDER_BLOCK, "looks_back"], order, {"least": RunningMin(_ORIGIN)})
         .where(is_payment & F.col("least").isNotNull())

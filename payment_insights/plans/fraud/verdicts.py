@@ -101,7 +101,7 @@ def fraud_review_queue(flags: DataFrame, transactions: DataFrame, wallets: DataF
     )
     score, since = F.col("top_risk_score"), F.col("waiting_since")
     working_order = [score.isNull(), -score, since.isNull(), "waiting_since", "transaction_id"]
-    queue = scan(waiting, [], working_order, {"queue_position": RowNumber()})
+    queue = scan(stage(waiting), [], working_order, {"queue_position": RowNumber()})
     return queue.select("queue_position", *waiting.columns)
 
 

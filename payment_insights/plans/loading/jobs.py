@@ -62,14 +62,18 @@ def _load_import(
     return judged, imports.merge_lines(stored, judged, spec)
 
 
-@scratch_scope()
 def upsert_loan_applications(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write and return the loan book with each loan's newest good import line merged in."""
+    """Write and return the loan book with each loan's newest good import line merged in.
+
+    The table is stored in its declared schema. Only the returned rows tell their `origin`.
+    """
     tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
     _, merged = _load_import(tables, LOANS, {USERS.name: tables.users}, output)
-    return publish(merged, output / LOANS.name)
+    changes = stage(merged.where(F.col("origin") != "kept").select(LOANS.key, "origin"))
+    stored = publish(merged.select(LOANS.columns), output / LOANS.name)
+    return stored.join(changes, LOANS.key, "left").fillna({"origin": "kept"})
 
 
 @scratch_scope()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from payment_insights.functions.times import month_of
 from payment_insights.sources.locations import Location
-from payment_insights.sources.outputs import OutputTable
+from payment_insights.sources.outputs import write_table
 from payment_insights.sources.schemas import (
     LOANS,
     TRANSACTION_STATUSES,
@@ -48,7 +48,7 @@ def write_clustered(rows: DataFrame, spec: TableSpec, output: Location) -> DataF
     folders = _folders(spec)
     order = [*folders, *_LOOKUP_COLUMNS.get(spec.name, ()), spec.key]
     clustered = rows.withColumns(folders).repartitionByRange(*order).sortWithinPartitions(*order)
-    return OutputTable(output / spec.name, partition_by=list(folders)).replace(clustered).read()
+    return write_table(clustered, output / spec.name, list(folders))
 
 
 def sent_by_wallet(

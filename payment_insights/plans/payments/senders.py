@@ -39,7 +39,8 @@ def with_sender(
     """
     owners = wallets.select("wallet_id", "user_id")
     if users is not None:
-        owners = broadcast_if_small(owners.join(users.select("user_id", *USER_DETAILS), "user_id"))
+        owners = owners.join(users.select("user_id", *USER_DETAILS), "user_id")
+        owners = broadcast_if_small(owners, wallets, users)
     return rows.join(owners, F.col("sender_wallet_id") == F.col("wallet_id"), how).drop("wallet_id")
 
 

@@ -86,7 +86,7 @@ def customer_values(
 
 def with_value_rank(values: DataFrame) -> DataFrame:
     """Add `customer_value_rank`: 1 for the most valuable, shared on equal totals."""
-    return rank_descending(values, "total_customer_ltv", "customer_value_rank")
+    return rank_descending(stage(values), "total_customer_ltv", "customer_value_rank")
 
 
 def customer_lifetime_value(
@@ -115,7 +115,7 @@ def customer_value_segments(values: DataFrame) -> DataFrame:
     ahead = F.col("customer_value_rank") - 1
     decile = F.call_function("div", 10 * ahead, F.lit(max(customers, 1))) + 1
     deciles = (
-        with_value_rank(values)
+        rank_descending(values, "total_customer_ltv", "customer_value_rank")
         .groupBy(decile.cast("int").alias("decile"))
         .agg(
             F.count("*").alias("customers"),

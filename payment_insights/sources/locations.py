@@ -26,9 +26,28 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self._text}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def parent(self) -> "Location":
+        return Location(self.spark, self._files.makeQualified(self._path).getParent().toString())
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._path).isFile()
+
+    def is_empty(self) -> bool:
+        """Whether nothing is here, not even a hidden file."""
+        return not self.exists() or not len(self._files.listStatus(self._path))
+
+    def size(self) -> int:
+        """A file's length in bytes."""
+        return self._files.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's visible entries; none if it doesn't exist."""
         if not self.exists():
@@ -37,6 +56,9 @@ class Location:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self) -> str:
+        """A small file's text; empty if it doesn't exist."""
+        if not self.exists():
+            return ""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -44,17 +66,13 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create a file. An existing one is an error, never overwritten."""
-        stream = self._files.create(self._path, False)
+        """Create a small file, or change its text."""
+        stream = self._files.create(self._path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
 
-    def make_folder(self) -> "Location":
-        self._files.mkdirs(self._path)
-        return self
-
     def move_to(self, target: "Location") -> None:
         """Rename to a path that doesn't exist yet."""
         if target.exists() or not self._files.rename(self._path, target._path):

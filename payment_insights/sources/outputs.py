@@ -1,28 +1,29 @@
-"""Parquet output that is safe to rerun.
+"""Output tables: plain Parquet folders that any tool can read, and that a rerun replaces.
 
-Every write goes to a new folder, and takes effect when a small numbered file lists the folders
-that now make up the table. A job that stops halfway therefore changes nothing, a job may read a
-table while it writes the next version, and nothing is ever overwritten in place.
+Replacing is left to Spark's overwrite mode, and only ever applied to a table that this library
+wrote. A marker beside the table records that, so a folder with anyone else's files is refused.
 """
 
-import json
-from collections.abc import Iterable, Sequence
-from typing import Any
-from uuid import uuid4
+import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payment_insights.sources.locations import Location
-from payment_insights.sources.scratch import unused_folder
+from payment_insights.sources.scratch import scratch_scope, stage, unused_folder
 
-_WRITE_ID = "write_id"
+_log = logging.getLogger(__name__)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
     """Where a job writes: `output_dir`, or else a new folder under `spark.checkpoint.dir`."""
-    return Location(spark, output_dir) if output_dir else unused_folder(spark, "output")
+    if output_dir:
+        return Location(spark, output_dir)
+    folder = unused_folder(spark, "output")
+    _log.warning("No output folder was given, so the job writes to %s", folder)
+    return folder
 
 
 def empty_table(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
@@ -32,168 +33,44 @@ def empty_table(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     return spark.range(0).select(nulls).limit(0)
 
 
-class VersionLog:
-    """Numbered JSON records in a folder, each of which appears whole or not at all."""
+def claim(table: Location) -> Location:
+    """Mark a folder as this library's, unless it already holds something else."""
+    if not _marker(table).exists():
+        if not table.is_empty():
+            raise FileExistsError(f"{table} holds files that no job of this library wrote")
+        _marker(table).write_text("")
+    return table
 
-    def __init__(self, location: Location):
-        self.location = location
-        self._folder = location / "_versions"
-        self.versions = [int(name.removesuffix(".json")) for name in self._folder.names()]
 
-    @property
-    def next_version(self) -> int:
-        return max(self.versions, default=-1) + 1
+def is_unfinished(table: Location) -> bool:
+    """Whether a job began to write this table, and is still at it or was stopped."""
+    return _marker(table).exists() and not (table / "_SUCCESS").exists()
 
-    def latest(self, before: int | None = None) -> dict[str, Any] | None:
-        """The newest record, optionally among those numbered below `before`."""
-        candidates = [version for version in self.versions if before is None or version < before]
-        return json.loads(self._file(max(candidates)).read_text()) if candidates else None
 
-    def add(self, version: int, record: dict[str, Any]) -> None:
-        draft = self._folder / f"_draft-{uuid4().hex}"
-        draft.write_text(json.dumps(record))
-        draft.move_to(self._file(version))
-        self.versions.append(version)
+def write_table(rows: DataFrame, table: Location, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make these rows the table, in the files that their partitions give, and read it back."""
+    path = str(claim(table))
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, "overwrite", list(partition_by))
+    if not table.names():
+        # Without rows there are no partitions. An empty file still tells readers the columns.
+        empty_table(table.spark, rows.schema).write.parquet(path, "append")
+    return table.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
-    def _file(self, version: int) -> Location:
-        return self._folder / f"{version:012d}.json"
 
+@scratch_scope()
+def publish(rows: DataFrame, table: Location) -> DataFrame:
+    """Like `write_table`, but an earlier version stays until all new rows have been computed.
 
-class OutputTable:
-    """A table with one writer at a time, whose every change is atomic.
-
-    A write may name its `version`, and is skipped if that version exists. Streams derive it from
-    the batch number, so that a batch repeated after a stop counts once. `notes` are small values
-    that are stored with a version. Without `keep_history`, data that this object wrote is removed
-    again once two newer versions do without it.
+    The rows may therefore derive from the very table that they replace.
     """
-
-    def __init__(
-        self, location: Location, partition_by: Sequence[str] = (), keep_history: bool = True
-    ):
-        self.location = location
-        self._partition_by = list(partition_by)
-        self._keep_history = keep_history
-        self._log = VersionLog(location)
-        self._written: set[str] = set()
-
-    @property
-    def latest_version(self) -> int | None:
-        return max(self._log.versions, default=None)
-
-    def exists(self) -> bool:
-        return bool(self._log.versions)
-
-    def has_version(self, version: int) -> bool:
-        return version in self._log.versions
-
-    def notes(self, before: int | None = None) -> dict[str, Any]:
-        record = self._log.latest(before)
-        return record["notes"] if record else {}
-
-    def read(
-        self,
-        before: int | None = None,
-        empty: T.StructType | str | None = None,
-        partitions: Iterable[Any] | None = None,
-    ) -> DataFrame:
-        """The current rows, or those just before a version; optionally of some partitions only.
-
-        A table that was never written is an error, unless `empty` gives the columns to return.
-        """
-        spark = self.location.spark
-        record = self._log.latest(before)
-        if record is None:
-            if empty is None:
-                raise FileNotFoundError(f"no table has been written to {self.location}")
-            return empty_table(spark, empty)
-        schema, folders = T.StructType.fromJson(record["schema"]), record["folders"]
-        if partitions is not None:
-            folders = self._of_partitions(folders, partitions)
-        if not folders:
-            return empty_table(spark, schema)
-        return (
-            spark.read.schema(T.StructType([*schema, T.StructField(_WRITE_ID, T.StringType())]))
-            .option("basePath", str(self.location))
-            .parquet(*(f"{self.location}/{folder}" for folder in folders))
-            .select(schema.names)
-        )
-
-    def replace(self, rows: DataFrame, version: int | None = None, **notes: Any) -> "OutputTable":
-        """Make these rows the whole table."""
-        return self._commit(rows, [], version, notes)
-
-    def append(self, rows: DataFrame, version: int | None = None, **notes: Any) -> "OutputTable":
-        """Add these rows to the table."""
-        return self._commit(rows, self._folders(), version, notes)
-
-    def replace_partitions(
-        self, rows: DataFrame, values: Iterable[Any], version: int | None = None, **notes: Any
-    ) -> "OutputTable":
-        """Make these rows the content of the partitions with these numbers or dates.
-
-        `values` are those of the first partition column. One without rows disappears.
-        """
-        folders = self._folders()
-        kept = sorted(set(folders).difference(self._of_partitions(folders, values)))
-        return self._commit(rows, kept, version, notes)
-
-    def outdated_folders(self) -> list[str]:
-        """The writes of which the current version uses nothing: old, or left by a stopped job.
-
-        They may be removed while no job is using the table. A stream may repeat its last batch, so
-        what the version before the current one uses isn't listed either.
-        """
-        records = filter(None, (self._log.latest(), self._log.latest(self.latest_version)))
-        in_use = {folder.split("/")[0] for record in records for folder in record["folders"]}
-        writes = (name for name in self.location.names() if name.startswith(f"{_WRITE_ID}="))
-        return [f"{self.location}/{name}" for name in writes if name not in in_use]
-
-    def _folders(self) -> list[str]:
-        record = self._log.latest()
-        return record["folders"] if record else []
-
-    def _of_partitions(self, folders: list[str], values: Iterable[Any]) -> list[str]:
-        names = {f"{self._partition_by[0]}={value}" for value in values}
-        return [folder for folder in folders if folder.split("/")[-1] in names]
-
-    def _commit(
-        self, rows: DataFrame, kept: list[str], version: int | None, notes: dict[str, Any]
-    ) -> "OutputTable":
-        version = self._log.next_version if version is None else version
-        if self.has_version(version):
-            return self
-        previous = self._folders()
-        added = self._write(rows)
-        record = {"schema": rows.schema.jsonValue(), "folders": kept + added, "notes": notes}
-        self._log.add(version, record)
-        if not self._keep_history:
-            for folder in self._written.difference(previous):
-                (self.location / folder).remove()
-            self._written = self._written.intersection(previous).union(added)
-        return self
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        name = f"{_WRITE_ID}={uuid4().hex}"
-        target = self.location / name
-        rows.write.partitionBy(self._partition_by).parquet(str(target))
-        if not self._partition_by:
-            return [name]
-        return [f"{name}/{partition}" for partition in target.names()]
-
-
-def publish(rows: DataFrame, location: Location) -> DataFrame:
-    """Replace the table at `location` with these rows, and return it as read back."""
-    return OutputTable(location).replace(rows).read()
+    return write_table(stage(rows) if claim(table).exists() else rows, table)
 
 
 def quarantine(rows: DataFrame, output: Location, name: str) -> None:
     """Store rows that a job cannot use, so that they can be inspected and corrected."""
-    OutputTable(output / f"quarantine/{name}").replace(rows)
+    write_table(rows, output / f"quarantine/{name}")
 
 
-def read_output(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a table that a job wrote, itself or through Spark's file sink."""
-    table = OutputTable(Location(spark, path))
-    is_file_sink = (table.location / "_spark_metadata").exists()
-    return spark.read.parquet(str(path)) if is_file_sink else table.read()
+def _marker(table: Location) -> Location:
+    return table.parent / f"_{table.name}.owner"

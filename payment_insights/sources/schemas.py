@@ -162,6 +162,19 @@ FEED = TableSpec(
     (Field("message_id", ID), Field("published_at", TIME), *TRANSACTIONS.fields),
 )
 
+# Logs of other systems. No import feeds them.
+ROUTES = TableSpec("transaction_routes", (Field("transaction_id", ID), Field("route", TEXT)))
+REPAYMENTS = TableSpec(
+    "loan_repayments",
+    (
+        Field("repayment_id", ID),
+        Field("loan_id", ID, parent=LOANS.name),
+        Field("paid_at", TIME),
+        Field("amount", AMOUNT),
+    ),
+)
+DEFAULTS = TableSpec("loan_defaults", (Field("loan_id", ID), Field("default_date", DATE)))
+
 # The order in which the messages about one transaction take effect.
 MESSAGE_ORDER = ("published_at", "message_id")
 

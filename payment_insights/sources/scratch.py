@@ -61,12 +61,14 @@ def scratch_scope() -> Iterator[None]:
 @contextmanager
 def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each query's shuffle files as the query ends, not at some later time."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None)
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        if before != "true":
+        if before is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+        elif before != "true":
             spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 

@@ -7,43 +7,60 @@ from pyspark.sql import functions as F
 
 from payment_insights.sources import schemas
 from payment_insights.sources.locations import Location
-from payment_insights.sources.outputs import OutputTable
+from payment_insights.sources.outputs import is_unfinished
 from payment_insights.sources.schemas import Field, TableSpec
 
-_MIN_PARTITION_BYTES = 8 * 1024**2
+CATALOG_PREFIX = "catalog:"
 
 
 class Tables:
-    """The tables in one folder.
+    """The tables in a folder, or in the database that `catalog:<database>` names.
 
-    A table is either `<name>.parquet`, as a file or a folder, or an output table `<name>`. The
-    output of a loading job can thus be the input of every other job.
+    In a folder, a table is `<name>.parquet`, as a file or a folder, or a folder `<name>`. The
+    output of a loading job can thus be the input of every other job. A missing table is an error.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self._data_dir = str(data_dir).rstrip("/")
-
-    def path(self, spec: TableSpec) -> str:
-        return f"{self._data_dir}/{spec.name}.parquet"
+        self._source = str(data_dir)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table under its declared schema, which spares Spark a look at the files."""
-        if written := self._output_table(spec):
-            return written.read().select(spec.columns)
-        return self.spark.read.schema(spec.schema).parquet(self.path(spec))
+        if name := self._name_in_catalog(spec):
+            return conform_table(self.spark.table(name), spec)
+        return self.spark.read.schema(spec.schema).parquet(str(self.locate(spec))).select(spec.columns)
 
     def read_as_stored(self, spec: TableSpec) -> DataFrame:
-        """A table with the columns and types that its files happen to have."""
-        if written := self._output_table(spec):
-            return written.read()
-        return self.spark.read.parquet(self.path(spec))
-
-    def _output_table(self, spec: TableSpec) -> OutputTable | None:
-        if Location(self.spark, self.path(spec)).exists():
+        """A table with the columns and types that it happens to have."""
+        if name := self._name_in_catalog(spec):
+            return self.spark.table(name)
+        return self.spark.read.parquet(str(self.locate(spec)))
+
+    def stream(self, spec: TableSpec, **options: int) -> DataFrame:
+        """A table as a stream: all that it holds, and then whatever is added to it."""
+        reader = self.spark.readStream.options(**options)
+        if name := self._name_in_catalog(spec):
+            return conform_table(reader.table(name), spec)
+        # A stream accepts a single file only when its path is written as a pattern.
+        found = self.locate(spec)
+        path = f"{found.parent}/{{{found.name}}}" if found.is_file() else str(found)
+        return reader.schema(spec.schema).parquet(path).select(spec.columns)
+
+    def _name_in_catalog(self, spec: TableSpec) -> str | None:
+        if not self._source.startswith(CATALOG_PREFIX):
             return None
-        table = OutputTable(Location(self.spark, f"{self._data_dir}/{spec.name}"))
-        return table if table.exists() else None
+        return f"{self._source.removeprefix(CATALOG_PREFIX)}.{spec.name}"
+
+    def locate(self, spec: TableSpec) -> Location:
+        """The file or folder that holds a table of a data folder."""
+        folder = Location(self.spark, self._source)
+        if (given := folder / f"{spec.name}.parquet").exists():
+            return given
+        if is_unfinished(written := folder / spec.name):
+            raise FileNotFoundError(f"the job that writes {written} hasn't finished")
+        if not written.exists():
+            raise FileNotFoundError(f"there is no table {spec.name} in {folder}")
+        return written
 
     @cached_property
     def users(self) -> DataFrame:
@@ -69,6 +86,18 @@ class Tables:
     def feed(self) -> DataFrame:
         return self.read(schemas.FEED)
 
+    @cached_property
+    def routes(self) -> DataFrame:
+        return self.read(schemas.ROUTES)
+
+    @cached_property
+    def repayments(self) -> DataFrame:
+        return self.read(schemas.REPAYMENTS)
+
+    @cached_property
+    def defaults(self) -> DataFrame:
+        return self.read(schemas.DEFAULTS)
+
 
 def conform_table(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Give rows from any source the declared columns, order and types.
@@ -84,25 +113,3 @@ def conform_table(rows: DataFrame, spec: TableSpec) -> DataFrame:
         return F.col(field.name) if field.name in present else F.lit(field.default)
 
     return rows.select([value(field).cast(field.type).alias(field.name) for field in spec.fields])
-
-
-def source_sizes(rows: DataFrame) -> list[int]:
-    """The stored bytes of each source that the rows are computed from, without running a job.
-
-    A source of unknown size counts as enormous.
-    """
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return [int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size())]
-
-
-def input_bytes(rows: DataFrame) -> int:
-    return sum(source_sizes(rows))
-
-
-def partitions_for(spark: SparkSession, stored_bytes: int) -> int:
-    """The session's number of shuffle partitions, or fewer if so little data cannot fill them.
-
-    This is for cached data and stream state, whose partitions Spark never merges by itself.
-    """
-    wanted = max(spark.sparkContext.defaultParallelism, stored_bytes // _MIN_PARTITION_BYTES)
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))

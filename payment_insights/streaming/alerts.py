@@ -18,9 +18,9 @@ from payment_insights.operators.joins import join_by_group
 from payment_insights.plans.fraud import travel, velocity
 from payment_insights.plans.payments.senders import completed, with_sender
 from payment_insights.rules import TravelRules, VelocityRules
-from payment_insights.sources.outputs import OutputTable
 from payment_insights.sources.schemas import FEED
-from payment_insights.streaming.ordering import AT, OrderedRelease, Span, Timing, first_messages
+from payment_insights.sources.scratch import stage
+from payment_insights.streaming.ordering import AT, OrderedRelease, Span, Timing
 from payment_insights.streaming.runner import StreamJob
 
 PROMPTLY = timedelta(hours=2)
@@ -30,6 +30,7 @@ _VELOCITY_ALERT = """
     transactions_last_hour bigint, amount_last_hour decimal(38,2), risk_score int,
     risk_category string
 """
+_WALLET_TOTAL = "sender_wallet_id bigint, total decimal(38,2), amounts bigint"
 _TRAVEL_ALERT = """
     transaction_id bigint, user_id bigint, transaction_date timestamp_ntz, previous_country string,
     current_country string, hours_between_transactions double, anomaly_type string
@@ -39,13 +40,18 @@ _TRAVEL_ALERT = """
 def velocity_alerts(
     job: StreamJob, rules: VelocityRules = VelocityRules(), promptly: timedelta = PROMPTLY
 ) -> DataFrame:
-    """Append every payment that scores against its wallet's earlier ones to `alerts`."""
-    alerts, history = job.table("alerts"), WalletHistory(job.table("state/history"))
+    """Append every payment that scores against its wallet's earlier ones to `alerts`.
+
+    Payments that drop out of the recent context live on as a sum and a count per wallet.
+    """
+    alerts = job.journal("alerts", _VELOCITY_ALERT)
+    history = job.history("state/wallet_totals", _WALLET_TOTAL, "sender_wallet_id", _added_up)
 
     def judge(span: Span, payments: DataFrame) -> None:
         narrow = payments.select(*velocity.PAYMENT_COLUMNS, AT)
         features = span.due(velocity.velocity_features(narrow, rules.window, baseline="prior"))
-        scored = velocity.score_velocity(history.add_to(features, span.version), rules)
+        earlier = history.look_up(span.due(narrow), span.batch)
+        scored = velocity.score_velocity(_with_full_baseline(features, earlier), rules)
         raised = scored.where(F.col("risk_score") > 0).select(
             "transaction_id",
             "sender_wallet_id",
@@ -55,18 +61,21 @@ def velocity_alerts(
             "risk_score",
             "risk_category",
         )
-        alerts.append(raised, span.version)
-        history.absorb(narrow.where(F.col(AT) < span.end - micros(rules.window)), span.version)
+        alerts.append(raised, span.batch)
+        if not span.is_provisional:
+            leaving = narrow.where(F.col(AT) < span.end - micros(rules.window))
+            totals = money_sum_or_zero("amount").alias("total"), F.count("amount").alias("amounts")
+            history.append(leaving.groupBy("sender_wallet_id").agg(*totals), span.batch)
 
     _judge_payments(job, "amount", promptly, rules.window, judge)
-    return alerts.read(empty=_VELOCITY_ALERT)
+    return alerts.read()
 
 
 def travel_alerts(
     job: StreamJob, rules: TravelRules = TravelRules(), promptly: timedelta = PROMPTLY
 ) -> DataFrame:
     """Append every too quick change of country to `alerts`."""
-    alerts = job.table("alerts")
+    alerts = job.journal("alerts", _TRAVEL_ALERT)
 
     def judge(span: Span, payments: DataFrame) -> None:
         raised = span.due(travel.travel_alerts(payments, AT, rules=rules)).select(
@@ -78,10 +87,10 @@ def travel_alerts(
             F.col("hours_since_last_transaction").alias("hours_between_transactions"),
             "anomaly_type",
         )
-        alerts.append(raised, span.version)
+        alerts.append(raised, span.batch)
 
     _judge_payments(job, "country_code", promptly, rules.suspicious_under, judge)
-    return alerts.read(empty=_TRAVEL_ALERT)
+    return alerts.read()
 
 
 def _judge_payments(
@@ -103,50 +112,27 @@ def _judge_payments(
 
     def rule(span: Span) -> None:
         tables = job.tables()
-        judge(span, with_sender(span.rows, tables.wallets, tables.users))
+        payments = with_sender(span.rows, tables.wallets, tables.users)
+        judge(span, stage(payments.select(*span.rows.columns, "user_id")))
 
     # No prompt payment is dated after the clock, so the least overrun releases them all.
     timing = Timing(F.col("transaction_date"), promptly, context, overrun=timedelta.resolution)
-    OrderedRelease(job, timing, rule).run(
-        first_messages(messages.where(is_prompt), "sender_wallet_id", "transaction_date", detail),
-        untimely=job.append_to(messages.where(~is_prompt), "untimely_messages"),
+    columns = ["sender_wallet_id", "transaction_date", detail]
+    job.set_aside(messages.where(~is_prompt), "untimely_messages")
+    OrderedRelease(job, messages.where(is_prompt), timing, columns).run(rule)
+
+
+def _with_full_baseline(features: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Extend the baseline of velocity features back to the start of the stream."""
+    return join_by_group(features, earlier, ["sender_wallet_id"], "left").withColumns(
+        {
+            "baseline_total": F.col("baseline_total") + F.zeroifnull("total"),
+            "baseline_amounts": F.col("baseline_amounts") + F.zeroifnull("amounts"),
+        }
     )
 
 
-class WalletHistory:
-    """Per wallet, the sum and number of the amounts that have dropped out of the recent context.
-
-    Each span appends only its own share; now and then the shares are added up.
-    """
-
-    _COLUMNS = "sender_wallet_id bigint, total decimal(38,2), amounts bigint"
-    VERSIONS_PER_COMPACTION = 32
-
-    def __init__(self, table: OutputTable):
-        self._table = table
-
-    def add_to(self, features: DataFrame, version: int) -> DataFrame:
-        """Extend the baseline of velocity features back to the start of the stream."""
-        earlier = self._added_up(self._table.read(before=version, empty=self._COLUMNS))
-        return join_by_group(features, earlier, ["sender_wallet_id"], "left").withColumns(
-            {
-                "baseline_total": F.col("baseline_total") + F.zeroifnull("total"),
-                "baseline_amounts": F.col("baseline_amounts") + F.zeroifnull("amounts"),
-            }
-        )
-
-    def absorb(self, payments: DataFrame, version: int) -> None:
-        shares = payments.groupBy("sender_wallet_id").agg(
-            money_sum_or_zero("amount").alias("total"), F.count("amount").alias("amounts")
-        )
-        if version % self.VERSIONS_PER_COMPACTION:
-            self._table.append(shares, version)
-        else:
-            earlier = self._table.read(before=version, empty=self._COLUMNS)
-            self._table.replace(self._added_up(earlier.unionByName(shares)), version)
-
-    @staticmethod
-    def _added_up(shares: DataFrame) -> DataFrame:
-        return shares.groupBy("sender_wallet_id").agg(
-            F.sum("total").alias("total"), F.sum("amounts").alias("amounts")
-        )
+def _added_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("sender_wallet_id").agg(
+        F.sum("total").alias("total"), F.sum("amounts").alias("amounts")
+    )

@@ -5,72 +5,68 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payment_insights.functions.bands import first_match
 from payment_insights.functions.times import MICROS_PER_SECOND, micros, micros_between
-from payment_insights.operators.slices import fits_one_task, min_slice_rows
+from payment_insights.operators.joins import union_all
 from payment_insights.sources.schemas import FLAGS, TRANSACTIONS
+from payment_insights.sources.scratch import stage
 from payment_insights.streaming.runner import StreamJob
 
-# Spark drops rows exactly on the watermark, which would lose ties that straddle two batches.
-_WATERMARK_MARGIN = timedelta(seconds=1)
-
-# The flags of so many flooded payments are spread over so many lanes each. No other payment can
-# then have more than a thousandth of the flags.
-_MOST_FLOODED = 1000
-_LANES = 256
+_KEY = "transaction_id"
+_FLAG = ["flag_id", _KEY, "flag_type", "risk_score"]
+_PAYMENT = ["sender_wallet_id", "receiver_wallet_id", "amount"]
+_MATCH = """
+    flag_id bigint, transaction_id bigint, flag_type string, risk_score decimal(5,2),
+    sender_wallet_id bigint, receiver_wallet_id bigint, amount decimal(15,2), seconds_to_flag double
+"""
 
 
 def flag_matching(job: StreamJob, within: timedelta = timedelta(hours=24)) -> DataFrame:
     """Append to `matches` each flag raised at most so long after its payment.
 
-    Spark holds both sides only until the slower stream has passed them, so either may run ahead.
-    Payments with floods of flags are salted. A join's state cannot be partitioned anew, so they
-    are those that stand out among the flags present at the first run.
+    A flag waits until its payment has arrived, and payments are remembered by id. So either stream
+    may run ahead by any time, and no row is dropped for arriving late. Flags that were raised too
+    late, too early or without a time or payment go to `untimely_flags`, with the reason.
+
+    Each batch is an ordinary join, not a join of streams with its fixed partitions. Adaptive
+    execution therefore splits a flood of flags on one payment, whenever that begins.
     """
-    delay = job.intake.disorder + _WATERMARK_MARGIN
-    flags = _in_event_time(job.read(FLAGS), "flagged_date", "flag_time", delay)
-    payments = job.read(TRANSACTIONS).select(
-        "transaction_id", "sender_wallet_id", "receiver_wallet_id", "amount", "transaction_date"
-    )
-    payments = _in_event_time(payments, "transaction_date", "payment_time", delay)
+    # A table that is written anew delivers all its rows again. Known payments change nothing then.
+    flags = job.read(FLAGS).select(*_FLAG, "flagged_date").dropDuplicates(["flag_id"])
+    payments = job.read(TRANSACTIONS).select(_KEY, *_PAYMENT, "transaction_date")
+    seen = job.history("state/payments", payments.schema, _KEY, _once_per_payment)
+    waiting = job.snapshot("state/waiting_flags", flags.schema)
+    matches = job.journal("matches", _MATCH)
+    untimely = job.journal("untimely_flags", flags.withColumn("reason", F.lit("")).schema)
 
-    flooded = job.decided_once("flooded", lambda: _flooded_payments(job.tables().flags))
-    lanes = F.when(F.col("transaction_id").isin(flooded), _LANES).otherwise(1)
-    flags = flags.withColumn("lane", F.pmod(F.hash("flag_id"), lanes))
-    payments = payments.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    latest = F.col("payment_time") + F.expr(f"INTERVAL {micros(within)} MICROSECONDS")
-    same_payment = [flags[name] == payments[name] for name in ("transaction_id", "lane")]
-    in_time = F.col("flag_time").between(F.col("payment_time"), latest)
     wait = micros_between(F.col("transaction_date"), F.col("flagged_date"))
-    matches = flags.join(payments, [*same_payment, in_time]).select(
-        "flag_id",
-        flags["transaction_id"],
-        "flag_type",
-        "risk_score",
-        "sender_wallet_id",
-        "receiver_wallet_id",
-        "amount",
-        (wait / MICROS_PER_SECOND).alias("seconds_to_flag"),
-    )
-    job.run(matches=job.append_to(matches, "matches"))
-    return job.spark.read.schema(matches.schema).parquet(str(job.folder / "matches"))
+    reasons = [
+        (F.col(_KEY).isNull(), "no_payment"),
+        (wait.isNull(), "undated"),
+        (wait < 0, "early"),
+        (wait > micros(within), "late"),
+    ]
+    can_match = F.col(_KEY).isNotNull() & F.col("flagged_date").isNotNull()
+    must_wait = can_match & F.col("has_arrived").isNull()
 
+    def match(arrivals: DataFrame, number: int) -> None:
+        is_flag = F.col("flag_id").isNotNull()
+        new_payments = arrivals.where(~is_flag).select(payments.columns)
+        open_flags = waiting.before(number).union(arrivals.where(is_flag).select(flags.columns))
+        flagged = new_payments.join(open_flags.select(_KEY).distinct(), _KEY, "left_semi")
+        flagged = stage(_once_per_payment(seen.look_up(open_flags, number).union(flagged)))
+        paired = stage(open_flags.join(flagged.withColumn("has_arrived", F.lit(True)), _KEY, "left"))
 
-def _flooded_payments(flags: DataFrame) -> list[int]:
-    if fits_one_task(flags):
-        return []
-    counts = flags.dropna(subset=["transaction_id"]).groupBy("transaction_id").count()
-    flooded = counts.where(F.col("count") > min_slice_rows(flags.sparkSession))
-    return [row.transaction_id for row in flooded.orderBy(F.desc("count")).take(_MOST_FLOODED)]
+        judged = paired.where(~must_wait).withColumn("reason", first_match(reasons))
+        seconds = (wait / MICROS_PER_SECOND).alias("seconds_to_flag")
+        matches.append(judged.where("reason IS NULL").select(*_FLAG, *_PAYMENT, seconds), number)
+        untimely.append(judged.where("reason IS NOT NULL").select(*flags.columns, "reason"), number)
+        waiting.write(paired.where(must_wait).select(flags.columns), number)
+        seen.append(new_payments, number)
 
+    job.run(union_all([flags, payments]), match)
+    return matches.read()
 
-def _in_event_time(stream: DataFrame, time: str, name: str, delay: timedelta) -> DataFrame:
-    """The dated rows, with their zone-free time as a watermarked event time `name`.
 
-    Spark takes all before 1970 for late, so event time counts from before the year 1 instead.
-    """
-    elapsed = micros_between(F.expr("TIMESTAMP_NTZ '0000-01-01 00:00:00'"), F.col(time))
-    return (
-        stream.where(F.col(time).isNotNull())
-        .withColumn(name, F.timestamp_micros(elapsed))
-        .withWatermark(name, f"{micros(delay)} microseconds")
-    )
+def _once_per_payment(payments: DataFrame) -> DataFrame:
+    return payments.dropDuplicates([_KEY])

@@ -3,26 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payment_insights.operators.joins import join_by_group
 from payment_insights.plans.credit.affordability import scorable, unscorable
 from payment_insights.plans.credit.scoring import daily_attempts, loan_scores, with_activity
 from payment_insights.rules import Scorecard
 from payment_insights.sources.schemas import LOANS
-from payment_insights.sources.scratch import scratch_scope, stage
 from payment_insights.streaming.runner import StreamJob
 
 _DECISION = "loan_id bigint, user_id bigint, default_risk_score int, recommendation string"
 
 
-@scratch_scope()
 def loan_decisions(job: StreamJob, card: Scorecard = Scorecard()) -> DataFrame:
     """Append a decision to `decisions` for each application, or put it in `quarantine`.
 
-    The payment history is reduced to daily counts once per run, not once per batch.
+    The payment history is reduced to daily counts once per run, and laid out by user. A batch reads
+    only its applicants' shards. An application that is delivered again isn't decided again.
     """
+    arriving = job.read(LOANS).dropDuplicates(["loan_id"])
     tables = job.tables()
-    attempts = stage(daily_attempts(tables.transactions, tables.wallets))
-    decisions, quarantined = job.table("decisions"), job.table("quarantine")
+    daily = daily_attempts(tables.transactions, tables.wallets)
+    attempts = job.sharded("state/attempts", daily.schema, "user_id")
+    attempts.write(daily)
+    decisions = job.journal("decisions", _DECISION)
+    quarantined = job.journal("quarantine", unscorable(arriving).schema)
 
     def decide(applications: DataFrame, number: int) -> None:
         users = job.tables().users
@@ -32,12 +34,12 @@ def loan_decisions(job: StreamJob, card: Scorecard = Scorecard()) -> DataFrame:
 
         accepted = scorable(applications).join(users, "user_id", "left_semi")
         applicants = applications.select("user_id").distinct()
-        history = join_by_group(attempts, applicants, ["user_id"], "left_semi")
+        history = attempts.shards_of(applicants).join(applicants, "user_id", "left_semi")
         active = with_activity(accepted, history, card.activity_days)
         scored = loan_scores(active, card, bounded=True)
         decisions.append(
             scored.select("loan_id", "user_id", "default_risk_score", "recommendation"), number
         )
 
-    job.run(decisions=job.each_batch(job.read(LOANS), decide))
-    return decisions.read(empty=_DECISION)
+    job.run(arriving, decide)
+    return decisions.read()

@@ -10,7 +10,7 @@ from payment_insights.functions.money import ratio
 from payment_insights.functions.times import epoch_micros, micros
 from payment_insights.plans.payments.senders import has_status
 from payment_insights.sources.schemas import COMPLETED, FAILED, FEED, PENDING, REVERSED
-from payment_insights.streaming.ordering import OrderedRelease, Span, Timing, first_messages
+from payment_insights.streaming.ordering import OrderedRelease, Span, Timing
 from payment_insights.streaming.runner import StreamJob
 
 _SUCCESS_RATE = """
@@ -30,7 +30,7 @@ def success_rates(
 
     Only a transaction's first outcome counts. Unfinished windows follow when the input ends.
     """
-    windows = job.table("windows")
+    windows = job.journal("windows", _SUCCESS_RATE)
     window = F.window("published_at", *(f"{micros(span)} microseconds" for span in (length, step)))
 
     def close_windows(span: Span) -> None:
@@ -49,14 +49,12 @@ def success_rates(
                 ratio("completed", F.col("completed") + F.col("failed")).alias("success_rate"),
             )
         )
-        windows.append(closed, span.version)
+        windows.append(closed, span.batch)
 
     outcomes = job.read(FEED).where(F.col("transaction_status").isin(COMPLETED, FAILED))
     timing = Timing(F.col("published_at"), context=length, overrun=length)
-    OrderedRelease(job, timing, close_windows).run(
-        first_messages(outcomes, "transaction_status", "device_type")
-    )
-    return windows.read(empty=_SUCCESS_RATE)
+    OrderedRelease(job, outcomes, timing, ["transaction_status", "device_type"]).run(close_windows)
+    return windows.read()
 
 
 def stuck_payments(job: StreamJob, patience: timedelta = timedelta(hours=1)) -> DataFrame:
@@ -65,7 +63,7 @@ def stuck_payments(job: StreamJob, patience: timedelta = timedelta(hours=1)) ->
     Any message moves the clock, so an alert needs no further message about its own payment. A
     deadline that the feed never passes raises none.
     """
-    alerts = job.table("alerts")
+    alerts = job.journal("alerts", _STUCK_PAYMENT)
     deadline = F.col("published_at") + F.lit(patience)
 
     def raise_alerts(span: Span) -> None:
@@ -77,16 +75,10 @@ def stuck_payments(job: StreamJob, patience: timedelta = timedelta(hours=1)) ->
             "device_type",
             F.col("published_at").alias("pending_since"),
         )
-        alerts.append(stuck, span.version)
+        alerts.append(stuck, span.batch)
 
     settles = F.col("transaction_status").isin(COMPLETED, FAILED, REVERSED)
-    transactions = first_messages(
-        job.read(FEED),
-        "transaction_status",
-        "sender_wallet_id",
-        "amount",
-        "device_type",
-        settled_at=F.min(F.when(settles, F.col("published_at"))),
-    )
-    OrderedRelease(job, Timing(deadline), raise_alerts).run(transactions)
-    return alerts.read(empty=_STUCK_PAYMENT)
+    messages = job.read(FEED).withColumn("settled_at", F.when(settles, F.col("published_at")))
+    columns = ["transaction_status", "sender_wallet_id", "amount", "device_type"]
+    OrderedRelease(job, messages, Timing(deadline), columns, least=["settled_at"]).run(raise_alerts)
+    return alerts.read()

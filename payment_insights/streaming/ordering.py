@@ -1,22 +1,23 @@
 """Hand each transaction of the feed to a rule once, and only when nothing earlier can still come.
 
-Spark's state store remembers each transaction's first message. A table holds the transactions
-whose time hasn't come, and every batch releases the next span of event time from it. Rules are
-then ordinary DataFrame code over that span, so a busy wallet is split across tasks just as in
-the batch jobs, where a stateful function would get all of its payments in a single call.
+Spark's state store counts each transaction's deliveries, which tells a first message from a
+correction however late that comes. It holds nothing else. A table holds the transactions whose time
+hasn't come, and every batch releases the next span of event time from it. Rules are then ordinary
+DataFrame code over that span, so a busy wallet is split across tasks just as in the batch jobs,
+where a stateful function would get all of its payments in a single call.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from payment_insights.functions.times import epoch_micros, micros
+from payment_insights.operators.joins import union_all
 from payment_insights.sources.schemas import MESSAGE_ORDER
-from payment_insights.sources.scratch import scratch_scope
+from payment_insights.sources.scratch import scratch_scope, stage_and_measure
 from payment_insights.streaming.runner import StreamJob
 
 AT = "at"
@@ -24,27 +25,6 @@ AT = "at"
 _BEFORE_ALL_TIME = -(2**62)
 
 
-def first_messages(messages: DataFrame, *columns: str, **aggregates: Column) -> DataFrame:
-    """Per transaction, these columns of its first message, and any further `aggregates`.
-
-    Unlike `dropDuplicates`, an aggregate picks the true first also within a batch, and collapses
-    redeliveries before the shuffle. There is no watermark, since a correction may come at any
-    time and must still be recognised. `is_new` marks a transaction's first batch.
-    """
-    first = F.min_by(F.struct(*MESSAGE_ORDER, *columns), F.struct(*MESSAGE_ORDER))
-    return (
-        messages.withColumn("batch_time", F.current_timestamp())
-        .groupBy("transaction_id")
-        .agg(
-            first.alias("first"),
-            F.max("published_at").alias("last_published_at"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            *(aggregate.alias(name) for name, aggregate in aggregates.items()),
-        )
-        .select("transaction_id", "first.*", *aggregates, "last_published_at", "is_new")
-    )
-
-
 @dataclass(frozen=True)
 class Timing:
     """When a rule can judge a row. The clock is the latest `published_at` seen.
@@ -65,13 +45,15 @@ class Span:
     """Event time from `start` up to but excluding `end`, in microseconds.
 
     `rows` are those of the span and of the context before it, with their event time in `AT`.
-    Results must be written under `version`, because a span may be handed over again after a stop.
+    Results must be written under the number `batch`. A span that `is_provisional` will be handed
+    over again, with whatever has arrived by then, so a rule must not remember anything of it.
     """
 
     rows: DataFrame
     start: int
     end: int
-    version: int
+    batch: int
+    is_provisional: bool = False
 
     def due(self, rows: DataFrame) -> DataFrame:
         """The rows without those that are only context."""
@@ -79,62 +61,85 @@ class Span:
 
 
 class OrderedRelease:
-    """Runs `rule` over successive spans of a stream of `first_messages`.
+    """Runs a rule over successive spans of the transactions in a stream of `messages`.
 
-    A transaction that first shows up after its span was released goes to the table `overdue`.
+    A transaction has the `columns` of its first message, and of each column in `least` the lowest
+    value in any message. One that first shows up after its span goes to the table `overdue`.
     """
 
-    def __init__(self, job: StreamJob, timing: Timing, rule: Callable[[Span], None]):
-        self._job = job
-        self._timing = timing
-        self._rule = rule
-        self._waiting = job.table("state/waiting")
-        self._overdue = job.table("overdue")
-
-    def run(self, firsts: DataFrame, **other_queries: DataStreamWriter) -> None:
-        if self._waiting.exists():
-            self._hand_over()
-        self._job.run(ordered=self._job.each_batch(firsts, self._take_batch), **other_queries)
-        if self._job.intake.is_final:
-            self._release_the_rest()
-
-    def _take_batch(self, batch: DataFrame, number: int) -> None:
-        # Even versions belong to batches, which leaves room for a final release after any of them.
-        version = 2 * number
-        if self._waiting.has_version(version):
-            return
-        notes = self._waiting.notes()
-        start, clock = notes.get("end", _BEFORE_ALL_TIME), notes.get("clock", _BEFORE_ALL_TIME)
-        batch = batch.withColumn(AT, epoch_micros(self._timing.at))
+    def __init__(
+        self,
+        job: StreamJob,
+        messages: DataFrame,
+        timing: Timing,
+        columns: Sequence[str],
+        least: Sequence[str] = (),
+    ):
+        self._job, self._timing, self._least = job, timing, least
+        self._first = [*MESSAGE_ORDER, *columns, AT]
+        self._messages = messages.withColumn(AT, epoch_micros(timing.at)).select(
+            "transaction_id", *self._first, *least
+        )
+        self._waiting = job.snapshot("state/waiting", self._messages.schema)
+        self._times = job.snapshot("state/times", "clock bigint, released bigint")
+        self._overdue = job.journal("overdue", self._messages.drop(AT).schema)
+
+    def run(self, rule: Callable[[Span], None]) -> None:
+        deliveries = self._messages.groupBy("transaction_id").agg(F.count("*").alias("deliveries"))
+        stream = union_all([self._messages, deliveries])
+        self._job.run(stream, lambda batch, number: rule(self._take(batch, number)))
+        if self._job.intake.flush and self._job.batches:
+            with scratch_scope():
+                rule(self._the_rest(self._job.batches))
+
+    def _take(self, batch: DataFrame, number: int) -> Span:
+        clock, start = self._times_before(number)
+        oldest = start - micros(self._timing.context)
+        waiting = self._waiting.before(number).where(F.col(AT) >= oldest)
         is_overdue = F.col("is_new") & (F.col(AT) < start)
-        new_clock = F.greatest(epoch_micros(F.max("last_published_at")), F.lit(clock))
-        clock, any_overdue = batch.agg(new_clock, F.bool_or(is_overdue)).first()
-
-        bookkeeping = ("last_published_at", "is_new")
+        current, (newest, any_overdue) = stage_and_measure(
+            self._merged(waiting, batch, start),
+            F.struct(epoch_micros(F.max("last_published_at")), F.bool_or(is_overdue)),
+        )
         if any_overdue:
-            self._overdue.append(batch.where(is_overdue).drop(AT, *bookkeeping), version)
-        rows = batch.where(F.col(AT) >= start).drop(*bookkeeping)
-        if self._waiting.exists():
-            rows = rows.unionByName(self._still_needed().join(rows, "transaction_id", "left_anti"))
-        end = clock - micros(self._timing.wait + self._job.intake.disorder)
-        self._waiting.replace(rows, version, start=start, end=max(start, end), clock=clock)
-        self._hand_over()
-
-    def _release_the_rest(self) -> None:
-        if not self._waiting.exists():
-            return
-        notes = self._waiting.notes()
-        start, end = notes["end"], notes["clock"] + micros(self._timing.overrun)
-        if end > start:
-            self._waiting.replace(self._still_needed(), start=start, end=end, clock=notes["clock"])
-            self._hand_over()
-
-    def _still_needed(self) -> DataFrame:
-        oldest = self._waiting.notes()["end"] - micros(self._timing.context)
-        return self._waiting.read().where(F.col(AT) >= oldest)
-
-    @scratch_scope()
-    def _hand_over(self) -> None:
-        notes = self._waiting.notes()
-        rows = self._waiting.read().where(F.col(AT) < notes["end"])
-        self._rule(Span(rows, notes["start"], notes["end"], self._waiting.latest_version))
+            self._overdue.append(current.where(is_overdue).select(waiting.columns).drop(AT), number)
+
+        clock = clock if newest is None else max(clock, newest)
+        end = max(start, clock - micros(self._timing.wait + self._job.intake.disorder))
+        times = [F.lit(time).cast("long") for time in (clock, end)]
+        one_row = self._job.spark.range(1, numPartitions=1)
+        self._times.write(one_row.select(times).toDF("clock", "released"), number)
+        rows = self._waiting.write(current.where(~is_overdue).select(waiting.columns), number)
+        return Span(rows.where(F.col(AT) < end), start, end, number)
+
+    def _merged(self, waiting: DataFrame, batch: DataFrame, start: int) -> DataFrame:
+        """The waiting transactions, brought up to date, and those that are new in the batch."""
+        was_waiting, is_past = F.col("was_waiting"), F.col(AT) < start
+        # What has been released stays as it was judged, and nothing else moves into the past.
+        precedence = F.when(~is_past, 1).when(was_waiting, 0).otherwise(2)
+        is_message = F.col("message_id").isNotNull()
+        order = F.when(is_message, F.struct(precedence, *MESSAGE_ORDER))
+        is_new = F.count_if(is_message & was_waiting.isNull()).eqNullSafe(F.max("deliveries"))
+        return (
+            union_all([waiting.withColumn("was_waiting", F.lit(True)), batch])
+            .groupBy("transaction_id")
+            .agg(
+                F.min_by(F.struct(*self._first), order).alias("first"),
+                *(F.min(name).alias(name) for name in self._least),
+                F.max("published_at").alias("last_published_at"),
+                F.bool_or(was_waiting).alias("was_waiting"),
+                is_new.alias("is_new"),
+            )
+            .where(F.col("is_new") | was_waiting)
+            .select("transaction_id", "first.*", *self._least, "last_published_at", "is_new")
+        )
+
+    def _the_rest(self, number: int) -> Span:
+        clock, start = self._times_before(number)
+        end = max(start, clock + micros(self._timing.overrun))
+        rows = self._waiting.before(number).where(F.col(AT) < end)
+        needed = rows.where(F.col(AT) >= start - micros(self._timing.context))
+        return Span(needed, start, end, number, is_provisional=True)
+
+    def _times_before(self, number: int) -> tuple[int, int]:
+        return self._times.before(number).first() or (_BEFORE_ALL_TIME, _BEFORE_ALL_TIME)

@@ -1,33 +1,32 @@
-"""Start a job's streaming queries with their checkpoints, and see them through their input."""
+"""Start a job's streaming query with its checkpoint, and see it through its input."""
 
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from threading import Lock
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from payment_insights.functions.times import micros
-from payment_insights.sources.outputs import OutputTable, VersionLog, output_folder
+from payment_insights.operators.joins import union_all
+from payment_insights.sources.outputs import claim, output_folder
 from payment_insights.sources.schemas import TableSpec
 from payment_insights.sources.scratch import scratch_scope, stage
-from payment_insights.sources.tables import Tables, partitions_for
-from payment_insights.streaming.intake import Intake, Source
+from payment_insights.sources.tables import Tables
+from payment_insights.streaming.intake import Intake
+from payment_insights.streaming.storage import Journal, KeyedHistory, Schema, ShardedTable, Snapshot
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 # Queries start with these unless the session chose a state store. Their state outgrows the heap,
-# so it lives in RocksDB, in one store per join, and a batch uploads only what it changed.
+# so it lives in RocksDB, and a batch uploads only what it changed.
 _STATE_DEFAULTS = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 _settings_lock = Lock()
-_SECONDS_BETWEEN_CHECKS = 1
 
 
 class StreamJob:
@@ -38,40 +37,54 @@ class StreamJob:
     ):
         self.spark = spark
         self.intake = intake
-        self.folder = output_folder(spark, output_dir) / name
+        self.folder = claim(output_folder(spark, output_dir) / name)
         self._data_dir = data_dir
-        self._sources: list[Source] = []
+        self._progress = self.folder / "state/batches"
+        self._side_tables: dict[str, DataFrame] = {}
 
-        # The checkpoints list the files of one intake; another would deliver every row again.
-        kind = type(intake).__name__
-        if (started_with := self.decided_once("intake", lambda: kind)) != kind:
-            raise ValueError(f"{self.folder} was started with {started_with} intake, not {kind}")
+        layout = f"{intake.shards=}, {intake.ids_per_range=}, {intake.state_partitions=}"
+        recorded = self.folder / "state/layout"
+        if not recorded.read_text():
+            recorded.write_text(layout)
+        if recorded.read_text() != layout:
+            raise ValueError(f"{self.folder} was started with {recorded.read_text()}")
 
-    def decided_once(self, name: str, decide: Callable[[], Any]) -> Any:
-        """A small value that the job's first run decides and every later run must keep to."""
-        log = VersionLog(self.folder / f"state/decided/{name}")
-        if not log.versions:
-            log.add(0, {name: decide()})
-        return log.latest()[name]
+    @property
+    def batches(self) -> int:
+        """How many batches have been handled, in all runs together."""
+        return int(self._progress.read_text() or 0)
 
     def tables(self) -> Tables:
         """The stored tables as they are now, so that each batch sees new wallets and users."""
         return Tables(self.spark, self._data_dir)
 
-    def table(self, name: str, *partition_by: str) -> OutputTable:
-        """A table of this job. As it changes with every batch, outdated versions aren't kept."""
-        return OutputTable(self.folder / name, partition_by, keep_history=False)
-
     def read(self, spec: TableSpec) -> DataFrame:
         """A table as a stream, under its declared schema."""
-        source = self.intake.open(self.tables(), spec, self.folder / f"intake/{spec.name}")
-        self._sources.append(source)
-        return source.stream
+        limit = self.intake.files_per_batch
+        return self.tables().stream(spec, **({"maxFilesPerTrigger": limit} if limit else {}))
+
+    def journal(self, name: str, schema: Schema) -> Journal:
+        return Journal(self.folder / name, schema)
+
+    def snapshot(self, name: str, schema: Schema) -> Snapshot:
+        return Snapshot(self.folder / name, schema)
+
+    def sharded(self, name: str, schema: Schema, key: str) -> ShardedTable:
+        fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+        layout = self.intake.shards, self.intake.ids_per_range
+        return ShardedTable(self.folder / name, fields, key, *layout)
+
+    def history(
+        self, name: str, schema: Schema, key: str, merge: Callable[[DataFrame], DataFrame]
+    ) -> KeyedHistory:
+        return KeyedHistory(self.folder / name, self.sharded(f"{name}/shards", schema, key), merge)
+
+    def set_aside(self, stream: DataFrame, name: str) -> None:
+        """Have `run` also append the rows of another stream to the table `name`, as they are."""
+        self._side_tables[name] = stream
 
-    def each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None]
-    ) -> DataStreamWriter:
-        """A query that passes each batch's new and changed rows to `handle`, with its number.
+    def run(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+        """Pass each batch to `handle` with its number, until the input is used up or forever.
 
         The batch is staged first: it can then be read many times without touching Spark's state
         again, and its joins get the adaptive execution that a stateful query must do without.
@@ -79,49 +92,33 @@ class StreamJob:
 
         @scratch_scope()
         def process(batch: DataFrame, number: int) -> None:
-            handle(stage(batch, self.spark), number)
-
-        return stream.writeStream.outputMode("update").foreachBatch(process)
-
-    def append_to(self, stream: DataFrame, name: str) -> DataStreamWriter:
-        """A query that appends to a Parquet table, exactly once, through Spark's file sink."""
-        return stream.writeStream.format("parquet").option("path", str(self.folder / name))
-
-    def run(self, **queries: DataStreamWriter) -> None:
-        """Run the named queries until the input is used up; forever, if the intake polls."""
-        while True:
-            for source in self._sources:
-                source.deliver_next()
-            self._drain(queries)
-            if not any(source.deliveries for source in self._sources):
-                return
-
-    def _drain(self, queries: dict[str, DataStreamWriter]) -> None:
-        with ExitStack() as on_exit:
-            running = []
-            for name, writer in queries.items():
-                running.append(self._start(name, writer))
-                on_exit.callback(running[-1].stop)
-            # Waiting in turns lets the failure of any query surface and stop the others.
-            while running:
-                running = [q for q in running if not q.awaitTermination(_SECONDS_BETWEEN_CHECKS)]
-
-    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+            batch = stage(batch, self.spark)
+            for name, side in self._side_tables.items():
+                aside = batch.where(F.col(name).isNotNull()).select(f"{name}.*")
+                self.journal(name, side.schema).append(aside, number)
+                batch = batch.where(F.col(name).isNull()).drop(name)
+            handle(batch, number)
+            self._progress.write_text(str(number + 1))
+
+        sides = [side.select(F.struct("*").alias(name)) for name, side in self._side_tables.items()]
+        writer = union_all([stream, *sides]).writeStream.outputMode("update").foreachBatch(process)
         if self.intake.poll is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{micros(self.intake.poll)} microseconds")
         with _settings_lock, _temporarily(self.spark, self._query_settings()):
-            return writer.start(checkpointLocation=str(self.folder / f"checkpoints/{name}"))
+            query = writer.start(checkpointLocation=str(self.folder / "checkpoint"))
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
     def _query_settings(self) -> dict[str, str]:
         conf = self.spark.conf
-        settings = {}
+        partitions = self.intake.state_partitions or self.spark.sparkContext.defaultParallelism
+        settings = {"spark.sql.shuffle.partitions": str(partitions)}
         if conf.get(_STATE_STORE, None) is None:
-            settings = {name: conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
-        sizes = [source.total_bytes for source in self._sources]
-        if None not in sizes:
-            settings["spark.sql.shuffle.partitions"] = str(partitions_for(self.spark, sum(sizes)))
+            settings |= {name: conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
         return settings
 
 

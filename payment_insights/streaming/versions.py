@@ -8,73 +8,37 @@ from payment_insights.operators.joins import latest_per_key, union_all
 from payment_insights.plans.corridors.crossings import CORRIDOR, crosses_border, with_parties
 from payment_insights.plans.payments.senders import completed
 from payment_insights.rules import Pricing
+from payment_insights.sources.outputs import write_table
 from payment_insights.sources.schemas import FEED, ID, MESSAGE_ORDER, TIME, TRANSACTIONS
-from payment_insights.sources.scratch import stage, stage_and_measure
-from payment_insights.sources.tables import input_bytes
+from payment_insights.sources.scratch import stage
 from payment_insights.streaming.runner import StreamJob
+from payment_insights.streaming.storage import read_if_written
 
 _KEY = "transaction_id"
-_SHARD = "shard"
-
-# A shard takes ids in ranges of 2^22, and one range without gaps about fills it. A table that would
-# need too many shards gets wider ranges instead.
-_ID_RANGE_BITS = 22
-_SHARD_BYTES = 128 * 1024**2
-_MIN_SHARDS, _MAX_SHARDS = 64, 16_384
 
+_CONTRIBUTION = """
+    transaction_id bigint, published_at timestamp_ntz, message_id bigint, amount decimal(15,2),
+    sender_country string, receiver_country string
+"""
 _CORRIDOR_TOTAL = """
     sender_country string, receiver_country string, transaction_count bigint,
     known_amounts bigint, total_volume decimal(38,2), fx_revenue decimal(38,2)
 """
 
 
-class CurrentVersions:
-    """One row per transaction: the latest by `MESSAGE_ORDER`, where no message is oldest.
+def merge_transactions(job: StreamJob) -> DataFrame:
+    """Copy the stored transactions to a table of the job's own, and upsert the feed into that.
 
-    Ids are roughly in booking order, so a batch falls into a few ranges of ids, and only the
-    shards with those ranges are rewritten. Ranges wrap around a number of shards that is fixed in
-    the first run, which keeps sparse ids from making a shard each.
+    A batch appends its last message about each transaction. Which version is the latest is settled
+    on reading, and when shards are compacted.
     """
-
-    def __init__(self, job: StreamJob, name: str, expected_bytes: int):
-        self.table = job.table(name, _SHARD)
-        needed = job.decided_once("shards", lambda: expected_bytes // _SHARD_BYTES)
-        self._shards = min(max(needed, _MIN_SHARDS), _MAX_SHARDS)
-        self._range_bits = _ID_RANGE_BITS + (needed // _MAX_SHARDS).bit_length()
-
-    def start_from(self, rows: DataFrame) -> None:
-        """Write version 0, unless it exists."""
-        self.table.replace(self._in_shards(rows).hint("rebalance", _SHARD), version=0)
-
-    def upsert(self, messages: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
-        """Merge messages in. Returns the rows of their transactions before and after."""
-        newest, touched = stage_and_measure(
-            self._in_shards(latest_per_key(messages, _KEY, MESSAGE_ORDER)), F.collect_set(_SHARD)
-        )
-        stored = self.table.read(before=version, empty=newest.schema, partitions=touched)
-        before = stored.join(newest, _KEY, "left_semi")
-        after = latest_per_key(before.unionByName(newest), _KEY, MESSAGE_ORDER)
-        merged = stored.join(newest, _KEY, "left_anti").unionByName(after)
-        self.table.replace_partitions(merged.hint("rebalance", _SHARD), touched, version)
-        return before, after
-
-    def _in_shards(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_SHARD, F.pmod(F.shiftright(_KEY, self._range_bits), self._shards))
-
-
-def merge_transactions(job: StreamJob) -> DataFrame:
-    """Copy the stored transactions to a table of the job's own, and upsert the feed into that."""
-    stored = job.tables().transactions
-    current = CurrentVersions(job, TRANSACTIONS.name, input_bytes(stored))
+    feed = job.read(FEED)
+    current = job.history(TRANSACTIONS.name, FEED.schema, _KEY, _latest)
     no_message = {"message_id": F.lit(None).cast(ID), "published_at": F.lit(None).cast(TIME)}
-    current.start_from(stored.withColumns(no_message))
-
-    def upsert(messages: DataFrame, number: int) -> None:
-        current.upsert(messages, version=number + 1)
-
-    job.run(merge=job.each_batch(job.read(FEED), upsert))
+    current.start_from(job.tables().transactions.withColumns(no_message))
+    job.run(feed, lambda messages, number: current.append(_latest(messages), number))
     last_message = F.col("message_id").alias("last_message_id")
-    return current.table.read().select(*TRANSACTIONS.columns, last_message)
+    return current.read(job.batches).select(*TRANSACTIONS.columns, last_message)
 
 
 def corridor_totals(job: StreamJob, pricing: Pricing = Pricing()) -> DataFrame:
@@ -84,22 +48,30 @@ def corridor_totals(job: StreamJob, pricing: Pricing = Pricing()) -> DataFrame:
     Contributions are stored with their corridor, so they are taken out of the right one even if a
     user has moved since.
     """
-    contributions = CurrentVersions(job, "state/contributions", input_bytes(job.tables().feed))
-    totals = job.table("totals")
+    contributions = job.history("state/contributions", _CONTRIBUTION, _KEY, _latest)
+    running, totals = job.snapshot("state/totals", _CORRIDOR_TOTAL), job.folder / "totals"
 
     def apply(messages: DataFrame, number: int) -> None:
         tables = job.tables()
-        newest = stage(latest_per_key(messages, _KEY, MESSAGE_ORDER))
+        newest = stage(_latest(messages))
         corridors = with_parties(completed(newest), tables.wallets, tables.users)
         placed = newest.select(_KEY, *MESSAGE_ORDER, "amount").join(
             corridors.where(crosses_border()).select(_KEY, *CORRIDOR), _KEY, "left"
         )
-        before, after = contributions.upsert(placed, number)
-        parts = [totals.read(number, empty=_CORRIDOR_TOTAL), _signed(before, -1), _signed(after, 1)]
-        totals.replace(_add_up(union_all(parts), pricing), number)
+        before = stage(contributions.look_up(newest, number))
+        after = stage(_latest(before.unionByName(placed)))
+        contributions.append(after, number)
+        parts = [running.before(number), _signed(before, -1), _signed(after, 1)]
+        added_up = running.write(_add_up(union_all(parts), pricing), number)
+        write_table(added_up.drop("known_amounts"), totals)
+
+    job.run(job.read(FEED), apply)
+    return read_if_written(job.spark, _CORRIDOR_TOTAL, [totals]).drop("known_amounts")
+
 
-    job.run(totals=job.each_batch(job.read(FEED), apply))
-    return totals.read(empty=_CORRIDOR_TOTAL).drop("known_amounts")
+def _latest(versions: DataFrame) -> DataFrame:
+    """Each transaction's last version; one without a message is the oldest."""
+    return latest_per_key(versions, _KEY, MESSAGE_ORDER)
 
 
 def _signed(contributions: DataFrame, sign: int) -> DataFrame:

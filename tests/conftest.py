@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from payment_insights.operators.slices import MIN_SLICE_SETTING, SMALL_INPUT_SETTING
+from payment_insights.operators.slices import MIN_SLICE_SETTING
 from payment_insights.session import build_session
 from tests.support.awkward import fill_awkwardly
 from tests.support.business import Business
@@ -26,9 +26,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def slicing_spark(spark):
-    """A session that treats any input as large, and any key with a few rows as busy."""
+    """A session that treats any key with a few rows as busy."""
     session = spark.newSession()
-    session.conf.set(SMALL_INPUT_SETTING, "-1")
     session.conf.set(MIN_SLICE_SETTING, "3")
     session.conf.set("spark.sql.shuffle.partitions", "2")
     return session

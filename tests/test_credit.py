@@ -3,7 +3,6 @@
 import pytest
 
 from payment_insights.plans.credit import jobs
-from payment_insights.sources.outputs import read_output
 from payment_insights.sources.schemas import USERS
 from tests.support.comparing import listed
 
@@ -64,7 +63,7 @@ def test_zero_divisors_are_quarantined_unscored(business, output_dir, job):
     apply_for_loan(business, 1, monthly_income="0.00")
     business.loan(None, "100.00", "5.00", 0)
     assert listed(business.run(job, output_dir=output_dir), "loan_id") == [1]
-    refused = read_output(business.spark, f"{output_dir}/quarantine/unscorable_loans")
+    refused = business.spark.read.parquet(f"{output_dir}/quarantine/unscorable_loans")
     assert sorted(listed(refused, "loan_id", "reason")) == [(2, "zero_income"), (3, "zero_term")]
 
 
@@ -86,7 +85,7 @@ def test_the_last_instalment_takes_the_rounding_and_months_keep_their_day(busine
         ("2024-03-31", "33.33", "33.34"),
         ("2024-04-30", "33.34", "0.00"),
     ]
-    refused = read_output(business.spark, f"{output_dir}/quarantine/unschedulable_loans")
+    refused = business.spark.read.parquet(f"{output_dir}/quarantine/unschedulable_loans")
     assert sorted(listed(refused, "reason")) == ["missing_interest_rate", "term_beyond_calendar"]
 
 

@@ -7,7 +7,6 @@ import pytest
 
 from payment_insights.plans.fraud import jobs, velocity
 from payment_insights.rules import VelocityRules
-from payment_insights.sources.outputs import read_output
 from payment_insights.sources.schemas import FLAGS
 from payment_insights.sources.tables import Tables
 from tests.support.comparing import assert_same_rows, listed
@@ -148,7 +147,7 @@ def test_raising_flags_keeps_verdicts_and_never_repeats_a_flag(business, output_
     business.flag(1, "Cleared", flag_id=70, flag_type="Velocity")
     for _ in range(2):
         business.run(jobs.raise_fraud_flags, output_dir=output_dir)
-    merged = read_output(business.spark, f"{output_dir}/fraud_flags").orderBy("flag_id")
+    merged = business.spark.read.parquet(f"{output_dir}/fraud_flags").orderBy("flag_id")
     assert merged.schema == FLAGS.schema
     assert listed(merged, "flag_id", "transaction_id", "flag_type", "investigation_status") == [
         (70, 1, "Velocity", "Cleared"),
@@ -160,4 +159,4 @@ def test_raising_flags_keeps_verdicts_and_never_repeats_a_flag(business, output_
     before = merged.collect()
     business.rows[FLAGS.name] = [row.asDict() for row in before]
     assert business.run(jobs.raise_fraud_flags, output_dir=output_dir).isEmpty()
-    assert_same_rows(read_output(business.spark, f"{output_dir}/fraud_flags").collect(), before)
+    assert_same_rows(business.spark.read.parquet(f"{output_dir}/fraud_flags").collect(), before)

@@ -7,7 +7,6 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from payment_insights.plans.loading import jobs, layout
-from payment_insights.sources.outputs import read_output
 from payment_insights.sources.schemas import LOANS, TRANSACTIONS, WALLETS
 from payment_insights.sources.tables import Tables
 from tests.support.comparing import assert_same_rows
@@ -28,6 +27,7 @@ def test_transactions_survive_unchanged_and_once(spark, awkward_dir, output_dir)
     for _ in range(2):
         written = jobs.layout_transactions(spark, awkward_dir, output_dir)
     assert written.schema == TRANSACTIONS.schema
+    assert spark.read.parquet(f"{output_dir}/{TRANSACTIONS.name}").count() == written.count()
     assert_same_rows(written.collect(), Tables(spark, awkward_dir).transactions.collect())
     assert_sorted_across_files(output_dir, "sender_wallet_id", "transaction_date")
 
@@ -36,7 +36,7 @@ def test_lookups_do_not_open_other_months_or_statuses(spark, awkward_dir, output
     rows = jobs.layout_transactions(spark, awkward_dir, output_dir).collect()
     since, until = datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 11, 1, 30)
     during = [row for row in rows if since <= (row.transaction_date or until) < until]
-    table = read_output(spark, f"{output_dir}/{TRANSACTIONS.name}")
+    table = spark.read.parquet(f"{output_dir}/{TRANSACTIONS.name}")
 
     def spoil_files_outside(folder):
         # Corrupted on purpose: reading any of these files would now fail.

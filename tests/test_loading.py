@@ -7,7 +7,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from payment_insights.plans.loading import jobs
-from payment_insights.sources.outputs import read_output
 from payment_insights.sources.schemas import LOANS, STORED_TABLES, TRANSACTIONS, USERS, WALLETS
 from payment_insights.sources.tables import Tables
 from tests.support import plain_loader
@@ -28,7 +27,7 @@ def rows(spark, data_dir):
 
 
 def assert_quarantined(spark, output_dir, spec, lines, verdicts):
-    stored = read_output(spark, f"{output_dir}/quarantine/{spec.import_name}")
+    stored = spark.read.parquet(f"{output_dir}/quarantine/{spec.import_name}")
     judged = [(*line, verdicts[line.line_id]) for line in lines]
     refused = [line for line in judged if line[-1] not in (None, *MERGED)]
     assert_same_rows(stored.drop("faulty_column").collect(), refused)
@@ -92,7 +91,7 @@ def test_a_refused_user_takes_new_children_along_but_a_stored_one_stands(busines
         ("wallets", 11, "inserted"),
         ("wallets", 12, "missing_parent"),
     ]
-    refused = read_output(business.spark, f"{output_dir}/quarantine/import_transactions")
+    refused = business.spark.read.parquet(f"{output_dir}/quarantine/import_transactions")
     assert listed(refused, "faulty_column") == ["receiver_wallet_id"]
 
 

@@ -17,7 +17,7 @@ from payment_insights.functions.times import micros_between, whole_months_betwee
 from payment_insights.operators import scan as scans
 from payment_insights.operators.range_sums import RangeSum, range_sums
 from payment_insights.operators.ranking import rank_descending, with_median
-from payment_insights.operators.slices import SLICE, TIE_BREAKER, Slices, freeze
+from payment_insights.operators.slices import SLICE, Slices
 from payment_insights.sources.tables import Tables
 
 few_examples = settings(
@@ -82,7 +82,7 @@ def test_range_sums(spark, slicing_spark, sliced, rows):
     spans = [(-3, 0), (0, 2), (-4, -1), (0, 0), (None, -1), (-2, None), (None, None)]
     sums = {f"sum_{n}": RangeSum(F.col("v"), *span) for n, span in enumerate(spans)}
     table = numbered(slicing_spark if sliced else spark, rows)
-    result = range_sums(table, ["k"], F.col("t"), sums).collect()
+    result = range_sums(table, ["k"], F.col("t"), sums, row_id="id").collect()
     assert sorted(row.id for row in result) == list(range(len(rows)))
     for row in result:
         for name, (start, end) in zip(sums, spans):
@@ -99,34 +99,29 @@ def test_ranks_and_medians(spark, slicing_spark, sliced):
     for row in rank_descending(table, "v", "rank").collect():
         ahead = [] if row.v is None else [v for v in totals if v is None or v > row.v]
         assert row.rank == len(ahead) + 1
-    medians = with_median(table.where("v != 0"), ["k"], F.col("v"), "median").collect()
+    medians = with_median(table.where("v != 0"), ["k"], F.col("v"), "median", "id").collect()
     for row in medians:
         group = sorted(other.v for other in medians if other.k == row.k)
         assert (row.median, row.group_size) == (group[(len(group) - 1) // 2], len(group))
 
 
 def test_a_third_of_all_rows_at_one_instant_is_cut_into_small_slices(spark):
-    rows, count = freeze(spark.range(900_000).selectExpr("if(id % 3 = 0, -1, id) AS k", "0 AS t"))
-    slices = Slices.find(rows, count, ["k"], ["t", TIE_BREAKER])
+    rows = spark.range(900_000).selectExpr("if(id % 3 = 0, -1, id) AS k", "0 AS t", "id")
+    slices = Slices.find(rows, ["k"], ["t", "id"])
     sizes = slices.assign(rows).groupBy("k", SLICE).count()
-    assert sizes.agg(F.max("count") < 50_000, F.sum("count")).first() == (True, count)
+    assert sizes.agg(F.max("count") < 20_000, F.sum("count")).first() == (True, 900_000)
     assert slices.cuts.count() == 1
 
 
 def test_evenly_spread_keys_are_not_cut(spark):
-    rows, count = freeze(spark.range(200_000).selectExpr("id % 1000 AS k"))
-    assert Slices.find(rows, count, ["k"], [TIE_BREAKER]) is None
+    assert Slices.find(spark.range(200_000).selectExpr("id % 1000 AS k", "id"), ["k"], ["id"]) is None
 
 
-def test_a_large_table_is_staged_only_if_it_has_a_busy_key(slicing_spark, sample_dir):
+def test_a_scan_reads_the_table_itself_even_with_a_busy_key(slicing_spark, sample_dir):
     transactions = Tables(slicing_spark, sample_dir).transactions
-
-    def is_staged(key):
-        numbers = scans.scan(transactions, [key], ["amount"], {"number": scans.RowNumber()})
-        return numbers.inputFiles() != transactions.inputFiles()
-
-    assert is_staged("sender_wallet_id")
-    assert not is_staged("transaction_id")
+    order, number = ["amount", "transaction_id"], {"number": scans.RowNumber()}
+    numbers = scans.scan(transactions, ["sender_wallet_id"], order, number)
+    assert numbers.inputFiles() == transactions.inputFiles()
 
 
 def decimals(digits, places):

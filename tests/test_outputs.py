@@ -1,4 +1,4 @@
-"""Output tables change atomically, and scratch space lives in the shared folder."""
+"""Output tables are plain Parquet that a rerun replaces, and scratch space lives in the shared folder."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from payment_insights.sources.locations import Location
-from payment_insights.sources.outputs import OutputTable, read_output
-from payment_insights.sources.scratch import scratch_scope, shared_folder, stage
+from payment_insights.sources.outputs import output_folder, publish, write_table
+from payment_insights.sources.schemas import USERS
+from payment_insights.sources.scratch import scratch_scope, shared_folder, stage, stage_in_turn
+from payment_insights.sources.tables import Tables
 from tests.support.comparing import listed
 
 
@@ -21,59 +23,62 @@ def ids(rows):
     return sorted(listed(rows, "id"))
 
 
+def failing(spark):
+    return spark.range(0, 100, 1, 4).where(F.assert_true(F.col("id") < 99, "stopped").isNull())
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, location):
-    OutputTable(location).replace(spark.range(2))
-    failing = spark.range(0, 100, 1, 4).where(F.assert_true(F.col("id") < 99, "stopped").isNull())
+    publish(spark.range(2), location)
     with pytest.raises(Exception, match="stopped"):
-        OutputTable(location).replace(failing)
-    assert ids(read_output(spark, str(location))) == [0, 1]
+        publish(failing(spark), location)
+    assert ids(spark.read.parquet(str(location))) == [0, 1]
 
 
-def test_a_repeated_version_counts_once_and_earlier_ones_stay_readable(spark, location):
-    for version in (0, 1, 1):
-        OutputTable(location).append(spark.range(version, version + 1), version, step=version)
-    table = OutputTable(location)
-    assert (ids(table.read()), table.notes()) == ([0, 1], {"step": 1})
-    assert ids(table.read(before=1)) == [0]
+def test_reruns_leave_each_row_once_and_no_earlier_copy(spark, location, tmp_path):
+    table = publish(spark.range(3, numPartitions=1), location)
+    files = len(list(tmp_path.rglob("*")))
+    for _ in range(2):
+        table = publish(table.withColumn("id", F.col("id") + 1), location)
+    assert ids(spark.read.parquet(str(location))) == [2, 3, 4]
+    assert len(list(tmp_path.rglob("*"))) == files
 
 
-def test_a_second_writer_cannot_overwrite_a_version(spark, location):
-    first, second = OutputTable(location), OutputTable(location)
-    first.replace(spark.range(1))
-    with pytest.raises(OSError, match="cannot move"):
-        second.replace(spark.range(5))
-    assert ids(OutputTable(location).read()) == [0]
+def test_a_stopped_write_is_no_input_until_it_is_retried(spark, location):
+    with pytest.raises(Exception, match="stopped"):
+        write_table(failing(spark), location / USERS.name)
+    with pytest.raises(FileNotFoundError, match="hasn't finished"):
+        Tables(spark, str(location)).read(USERS)
+    write_table(spark.range(2).toDF("user_id"), location / USERS.name)
+    assert spark.read.parquet(f"{location}/users").count() == 2
+    assert Tables(spark, str(location)).users.count() == 2
+
 
+def test_an_empty_partitioned_table_still_tells_its_columns(spark, location):
+    write_table(spark.range(0).withColumn("part", F.col("id")), location, ["part"])
+    assert spark.read.parquet(str(location)).columns == ["id", "part"]
 
-def test_only_the_named_partitions_are_replaced(spark, location):
-    def parted(start, end):
-        return spark.range(start, end).withColumn("part", F.col("id") % 3)
 
-    table = OutputTable(location, ["part"]).replace(parted(0, 6))
-    assert ids(table.read(partitions=[2, 7])) == [2, 5]
-    assert ids(table.replace_partitions(parted(10, 11), [1, 2]).read()) == [0, 3, 10]
-    assert ids(table.replace_partitions(parted(0, 0), [0, 1]).read()) == []
+def test_files_that_someone_else_wrote_are_never_replaced(spark, location):
+    spark.range(2).write.parquet(str(location))
+    with pytest.raises(FileExistsError):
+        publish(spark.range(5), location)
+    assert ids(spark.read.parquet(str(location))) == [0, 1]
 
 
-def test_without_history_a_writer_removes_only_its_own_outdated_data(spark, location, output_dir):
-    OutputTable(location).replace(spark.range(1))
-    table = OutputTable(location, keep_history=False)
-    for size in (2, 3, 4, 5):
-        table.replace(spark.range(size))
-    assert len(list(Path(output_dir).glob("write_id=*"))) == 3
-    assert [table.read(before).count() for before in (1, 4, None)] == [1, 4, 5]
+def test_a_folder_that_the_job_chose_is_reported(spark, caplog):
+    assert str(output_folder(spark, None)) in caplog.text
 
 
-def test_outdated_folders_are_those_that_the_last_two_versions_do_without(spark, location):
-    table = OutputTable(location)
-    for size in (1, 2, 3):
-        table.replace(spark.range(size))
-    assert [spark.read.parquet(folder).count() for folder in table.outdated_folders()] == [1]
+def test_a_chain_of_steps_keeps_only_its_last_result(spark):
+    inputs = []
 
+    def step(rows):
+        helper = stage(rows)
+        inputs.extend(rows.inputFiles() + helper.inputFiles())
+        return helper.withColumn("id", F.col("id") + 1)
 
-def test_reading_a_table_that_was_never_written_is_an_error(spark, output_dir):
-    with pytest.raises(FileNotFoundError):
-        read_output(spark, output_dir)
+    assert ids(stage_in_turn(spark.range(2), [step] * 3)) == [3, 4]
+    assert inputs and not any(Path(name.removeprefix("file:")).exists() for name in inputs)
 
 
 def test_staged_rows_lie_in_the_shared_folder_until_their_scope_ends(spark):

@@ -1,13 +1,16 @@
 """The plans keep the shape that large data needs."""
 
 import re
+from datetime import datetime
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from payment_insights.catalog import JOBS
-from payment_insights.operators.slices import count_cuts_up_to
-from tests.support.comparing import listed
+from payment_insights.operators.slices import MIN_SLICE_SETTING, count_cuts_up_to
+from payment_insights.sources.tables import Tables
+from tests.support.comparing import listed, sql_records
 
 REPORTS = [
     "velocity_risk",
@@ -65,8 +68,59 @@ def test_owners_beyond_the_size_limit_are_not_broadcast(name, spark, sample_dir)
 
 
 @pytest.mark.parametrize("name", ["customer_lifetime_value", "fraud_review_queue"])
-def test_large_tables_are_ranked_without_a_single_partition(name, slicing_spark, sample_dir):
-    assert "SinglePartition" not in plan_of(JOBS[name](slicing_spark, sample_dir))
+def test_ranking_sends_nothing_but_slice_totals_to_one_task(name, slicing_spark, sample_dir):
+    steps = plan_of(JOBS[name](slicing_spark, sample_dir)).split("\n\n")
+    (gathered,) = [before for before, step in pairwise(steps) if "SinglePartition" in step]
+    assert re.search(r"HashAggregate.*Keys \[1\]: \[_slice#", gathered, re.DOTALL)
+
+
+# The order of each report, as a key on the rows of its SQL definition.
+ORDERS = {
+    "velocity_risk": lambda row: (
+        -row["risk_score"],
+        datetime.min - (row["transaction_date"] or datetime.max),
+    ),
+    "impossible_travel": lambda row: row["hours_between_transactions"],
+    "customer_lifetime_value": lambda row: -row["total_customer_ltv"],
+    "loan_default_risk": lambda row: -row["default_risk_score"],
+    "loan_risk_short_card": lambda row: -row["default_risk_score"],
+    "payment_corridors": lambda row: row["corridor_rank"],
+}
+# How many tables a job stages when many keys are busy.
+STAGED_TABLES = {
+    **dict.fromkeys(REPORTS, 0),
+    "customer_lifetime_value": 1,
+    "account_takeover_alerts": 1,
+    "user_velocity_windows": 1,
+    "payment_anomaly_model": 1,
+    "fraud_confirmation_model": 2,
+}
+
+
+@pytest.mark.parametrize("name", ORDERS)
+def test_reports_keep_their_order_with_busy_keys(name, slicing_spark, awkward_dir, side_by_side):
+    rows = side_by_side(lambda name: JOBS[name](slicing_spark, awkward_dir).collect())
+    assert list(map(ORDERS[name], rows)) == sorted(map(ORDERS[name], sql_records(name, awkward_dir)))
+
+
+@pytest.mark.parametrize("name", STAGED_TABLES)
+def test_busy_keys_are_cut_with_little_staging(name, spark, sample_dir, tmp_path, side_by_side):
+    def staged_rows(name):
+        session = spark.newSession()
+        session.conf.set(MIN_SLICE_SETTING, "500")
+        session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+        session.conf.set("spark.checkpoint.dir", str(tmp_path / name))
+        JOBS[name](session, sample_dir)
+        return [spark.read.parquet(str(path)).count() for path in tmp_path.glob(f"{name}/scratch-*")]
+
+    sizes = side_by_side(staged_rows)
+    assert len(sizes) == STAGED_TABLES[name]
+    assert min(sizes, default=0) < Tables(spark, sample_dir).transactions.count() / 4
+
+
+def test_engagement_looks_up_owners_for_wallet_days_only(spark, sample_dir):
+    plan = plan_of(JOBS["engagement_metrics"](spark, sample_dir))
+    assert re.search(r"Keys \[2\]: \[sender_wallet_id.*\) BroadcastHashJoin", plan, re.DOTALL)
 
 
 def test_the_search_among_many_cuts_is_not_multiplied_out_by_the_optimizer(spark):
