@@ -3,21 +3,27 @@
 WITH facts AS (
     SELECT transaction_id, transaction_date, amount, count_points + volume_points AS pace,
            count(amount) OVER wallet AS amounts, sum(amount) OVER wallet AS total,
-           epoch_us(transaction_date) - epoch_us(lag(transaction_date) OVER timeline) AS gap,
+           transaction_date - lag(transaction_date) OVER timeline AS gap,
            country_code <> lag(country_code) OVER timeline AS moved,
            device_type <> lag(device_type) OVER timeline AS switched
     FROM dated_payments JOIN velocity_scores USING (transaction_id, sender_wallet_id)
     WINDOW wallet AS (PARTITION BY sender_wallet_id),
            timeline AS (PARTITION BY user_id ORDER BY nth)
 ), findings AS (
-    SELECT transaction_id, transaction_date,
-           unnest(['Velocity', 'Amount_Anomaly', 'Geographic', 'Device_Change']) AS flag_type,
-           unnest([pace,
-                   if(amount * amounts > 2 * total, 10, 0)
-                       * len([n FOR n IN [5, 3, 2] IF amount * amounts > n * total]),
-                   if(moved AND gap < 12 * 3.6e9, if(gap < 4 * 3.6e9, 60, 30), 0),
-                   if(switched AND gap < 12 * 3.6e9, 15, 0)]) AS score
-    FROM facts
+    SELECT transaction_id, transaction_date, 'Velocity' AS flag_type, pace AS score FROM facts
+    UNION ALL
+    SELECT transaction_id, transaction_date, 'Amount_Anomaly',
+           CASE WHEN amount * amounts > 5 * total THEN 30
+                WHEN amount * amounts > 3 * total THEN 20
+                ELSE 10 END
+    FROM facts WHERE amount * amounts > 2 * total
+    UNION ALL
+    SELECT transaction_id, transaction_date, 'Geographic',
+           CASE WHEN gap < INTERVAL 4 HOUR THEN 60 ELSE 30 END
+    FROM facts WHERE moved AND gap < INTERVAL 12 HOUR
+    UNION ALL
+    SELECT transaction_id, transaction_date, 'Device_Change', 15
+    FROM facts WHERE switched AND gap < INTERVAL 12 HOUR
 )
 SELECT (SELECT coalesce(max(flag_id), 0) FROM fraud_flags)
            + row_number() OVER (ORDER BY transaction_id, flag_type) AS flag_id,

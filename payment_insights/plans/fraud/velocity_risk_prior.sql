@@ -10,9 +10,10 @@ WITH earlier AS (
     SELECT transaction_id, sender_wallet_id, transactions_last_hour, amount_last_hour,
            total / amounts AS prior_average,
            count_points + volume_points
-               + [30, 20, 10, 0][list_position(
-                   [amount * amounts > n * total FOR n IN [5, 3, 2]] || [true], true
-               )] AS risk_score
+               + CASE WHEN amount * amounts > 5 * total THEN 30
+                      WHEN amount * amounts > 3 * total THEN 20
+                      WHEN amount * amounts > 2 * total THEN 10
+                      ELSE 0 END AS risk_score
     FROM earlier JOIN velocity_scores USING (transaction_id)
 )
 SELECT * FROM rescored ASOF JOIN velocity_categories USING (risk_score)

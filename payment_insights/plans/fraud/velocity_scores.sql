@@ -2,10 +2,16 @@
 -- uses: velocity_features
 SELECT transaction_id, sender_wallet_id, transactions_last_hour, amount_last_hour,
        user_avg_transaction,
-       10 * len([n FOR n IN [10, 5, 3] IF transactions_last_hour > n])::INT AS count_points,
-       [30, 20, 10, 0][list_position(
-           [amount * baseline_amounts > n * baseline_total FOR n IN [5, 3, 2]] || [true], true
-       )] AS size_points,
-       if(amount_last_hour > 10000, 25, if(amount_last_hour > 5000, 15, 0)) AS volume_points,
+       CASE WHEN transactions_last_hour > 10 THEN 30
+            WHEN transactions_last_hour > 5 THEN 20
+            WHEN transactions_last_hour > 3 THEN 10
+            ELSE 0 END AS count_points,
+       CASE WHEN amount * baseline_amounts > 5 * baseline_total THEN 30
+            WHEN amount * baseline_amounts > 3 * baseline_total THEN 20
+            WHEN amount * baseline_amounts > 2 * baseline_total THEN 10
+            ELSE 0 END AS size_points,
+       CASE WHEN amount_last_hour > 10000 THEN 25
+            WHEN amount_last_hour > 5000 THEN 15
+            ELSE 0 END AS volume_points,
        count_points + size_points + volume_points AS risk_score
 FROM velocity_features

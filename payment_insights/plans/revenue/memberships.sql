@@ -4,7 +4,8 @@ WITH spans AS (
            greatest(registration_date, as_of) AS later
     FROM users
 )
-SELECT user_id, account_tier, MAP {'Premium': 10, 'Business': 25}[account_tier] AS price,
+SELECT user_id, account_tier,
+       CASE account_tier WHEN 'Premium' THEN 10 WHEN 'Business' THEN 25 END AS price,
        (sign(as_of - registration_date)
            * (datediff('month', earlier, later) - (day(later) < day(earlier))::INT))::INT AS tenure
 FROM spans

@@ -11,11 +11,17 @@ WITH features AS (
 ), scored AS (
     SELECT transaction_id, sender_wallet_id, transaction_date, transactions_last_hour,
            amount_last_hour,
-           10 * len([n FOR n IN [10, 5, 3] IF transactions_last_hour > n])::INT
-               + [30, 20, 10, 0][list_position(
-                   [amount * amounts > n * total FOR n IN [5, 3, 2]] || [true], true
-               )]
-               + if(amount_last_hour > 10000, 25, if(amount_last_hour > 5000, 15, 0)) AS risk_score
+           CASE WHEN transactions_last_hour > 10 THEN 30
+                WHEN transactions_last_hour > 5 THEN 20
+                WHEN transactions_last_hour > 3 THEN 10
+                ELSE 0 END
+           + CASE WHEN amount * amounts > 5 * total THEN 30
+                  WHEN amount * amounts > 3 * total THEN 20
+                  WHEN amount * amounts > 2 * total THEN 10
+                  ELSE 0 END
+           + CASE WHEN amount_last_hour > 10000 THEN 25
+                  WHEN amount_last_hour > 5000 THEN 15
+                  ELSE 0 END AS risk_score
     FROM features
 )
 SELECT * FROM scored ASOF JOIN velocity_categories USING (risk_score)
