@@ -1,17 +1,16 @@
 """What customers will do next: stop paying, or bring in so much in fees.
 
 Both models learn from snapshots. A snapshot describes each user by the months before a cut-off,
-and labels them by the months from it on. Earlier cut-offs give the examples, and the last one the
-prediction, so no model sees the period that it predicts.
+and labels them by the months from it on. Every earlier cut-off whose outcome is complete gives
+examples, and the last one the prediction, so no model sees the period that it predicts.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payment_insights.functions.money import money_sum_or_zero, ratio, to_cents
@@ -23,7 +22,6 @@ from payment_insights.sources.scratch import stage
 
 # The number of months before a cut-off over which activity is summed up.
 _LOOKBACKS = (1, 3, 6)
-_TRAINING_SNAPSHOTS = 3
 
 
 def predict_churn(payments: DataFrame, month: date) -> DataFrame:
@@ -75,13 +73,14 @@ def _snapshots(payments: DataFrame, start: date, horizon: int) -> DataFrame:
             F.max(day).alias("last_day"),
         )
     )
-    cut_offs = [0, *(-horizon - earlier for earlier in range(_TRAINING_SNAPSHOTS))]
-    return _at_cut_offs(user_months, start.replace(day=1), cut_offs, horizon)
+    earliest = F.col("first_month") + 1
+    usable = F.when(earliest <= -horizon, F.sequence(earliest, F.lit(-horizon))).otherwise(F.array())
+    paired = user_months.withColumn("first_month", F.min("month").over(Window.partitionBy("user_id")))
+    paired = paired.withColumn("cut_off", F.explode(F.array_append(usable, 0)))
+    return _at_cut_offs(paired, start.replace(day=1), horizon)
 
 
-def _at_cut_offs(
-    user_months: DataFrame, start: date, cut_offs: Sequence[int], horizon: int
-) -> DataFrame:
+def _at_cut_offs(user_months: DataFrame, start: date, horizon: int) -> DataFrame:
     months_back = F.col("cut_off") - F.col("month")
     before, after = months_back >= 1, months_back.between(1 - horizon, 0)
 
@@ -95,8 +94,7 @@ def _at_cut_offs(
     ]
     idle_days = F.datediff(F.add_months(F.lit(start), F.col("cut_off")), "last_day")
     return (
-        user_months.withColumn("cut_off", F.explode(F.lit(list(cut_offs))))
-        .groupBy("user_id", "cut_off")
+        user_months.groupBy("user_id", "cut_off")
         .agg(
             *recent,
             total("payments", before).alias("all_payments"),
