@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from payment_insights.functions.times import day_of
 from payment_insights.models import anomalies, clusters, fraud_confirmation, loan_default, outlook
+from payment_insights.models.early_warning import predict_early_defaults
 from payment_insights.models.predictors import Predictor
 from payment_insights.plans.credit.scoring import applicant_activity
 from payment_insights.plans.payments.jobs import completed_payments
@@ -40,6 +41,14 @@ def loan_default_model(
     return loan_default.predict_defaults(applications.where(~is_earlier), predictor)
 
 
+def loan_early_warning_model(
+    spark: SparkSession, data_dir: str, cut_off: date = date(2024, 3, 31)
+) -> DataFrame:
+    """Which loans running at the cut-off will be declared in default within three months."""
+    tables = Tables(spark, data_dir)
+    return predict_early_defaults(tables.loans, tables.repayments, tables.defaults, cut_off)
+
+
 def fraud_confirmation_model(
     spark: SparkSession,
     data_dir: str,

@@ -7,9 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payment_insights.plans.credit import affordability, performance, scoring
+from payment_insights.plans.credit import affordability, arrears, performance, scoring
 from payment_insights.rules import REPORTING_DATE
 from payment_insights.sources.outputs import output_folder, quarantine
+from payment_insights.sources.schemas import FUNDED_LOAN_STATUSES
 from payment_insights.sources.scratch import stage
 from payment_insights.sources.tables import Tables
 
@@ -108,6 +109,27 @@ def scorecard_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_book_exposure(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
-    """What running loans still owe in each risk class, and how much of it is likely to default."""
+    """What running loans still owe in each risk class, and how much of it is likely to default.
+
+    It goes by today's statuses, so `as_of` must not lie before the day of the tables.
+    """
     scored = scoring.scored_applications(*_scoring_inputs(Tables(spark, data_dir)), bounded=True)
     return performance.loan_book_exposure(stage(scored), as_of)
+
+
+def loan_arrears(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """What every funded loan has paid, still owes and has overdue, and for how many days."""
+    tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
+    loans, repayments = tables.loans, tables.repayments
+    unschedulable = affordability.unschedulable(loans, FUNDED_LOAN_STATUSES)
+    quarantine(unschedulable, output, "unschedulable_funded_loans")
+    quarantine(arrears.unusable_repayments(repayments, loans), output, "unusable_repayments")
+    return arrears.loan_arrears(loans, repayments, tables.defaults, as_of)
+
+
+def loan_roll_rates(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """What share of each arrears band catches up, slips, defaults or is repaid each month."""
+    tables = Tables(spark, data_dir)
+    return arrears.loan_roll_rates(tables.loans, tables.repayments, tables.defaults, as_of)

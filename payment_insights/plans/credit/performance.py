@@ -75,8 +75,12 @@ def scorecard_backtest(scored: DataFrame) -> DataFrame:
 def loan_book_exposure(scored: DataFrame, as_of: date) -> DataFrame:
     """Per recommendation: what its running loans still owe, and how much of that is at risk.
 
-    The tables record no repayments, so instalments are taken as paid when due. `amount_at_risk`
-    applies the default rate of the finished loans with the same recommendation, before recoveries.
+    Instalments are taken as paid when due; `loan_arrears` goes by actual repayments.
+    `amount_at_risk` applies the default rate of the finished loans with the same recommendation,
+    before recoveries.
+
+    Statuses have no history, so `as_of` must be the day of the tables, or a later one to project
+    them to. An earlier day would miss the loans that have ended since; `loan_arrears` can look back.
     """
     running = with_amount_owed(scored, as_of).where(F.col("owed") != 0)
     finished = scored.where(_has_status(REPAID, DEFAULTED))

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payment_insights.plans.customers import profiles
+from payment_insights.plans.customers import contacts, profiles
 from payment_insights.rules import REPORTING_DATE
 from payment_insights.sources.tables import Tables
 
@@ -23,3 +23,9 @@ def customer_risk_profile(
     return profiles.customer_risk_profile(
         tables.users, tables.wallets, tables.transactions, tables.loans, as_of
     )
+
+
+def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of accounts that share contact details, with their rejections and defaults."""
+    tables = Tables(spark, data_dir)
+    return contacts.linked_accounts(tables.users, tables.loans)

@@ -27,6 +27,12 @@ def payment_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.payment_routing(Tables(spark, data_dir).transactions)
 
 
+def processor_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processor through which each payment type and currency most reliably completes."""
+    tables = Tables(spark, data_dir)
+    return outcomes.processor_routing(tables.transactions, tables.routes)
+
+
 def failed_payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed payments with the retry that went through, if one did."""
     return repeats.failed_payment_recovery(Tables(spark, data_dir).transactions)

@@ -84,13 +84,26 @@ def success_rate_drops(
 
 
 def payment_routing(transactions: DataFrame, prior_attempts: int = 200) -> DataFrame:
-    """Recommend the channel with the best chance of success for each payment type and currency.
+    """`best_routes` among the channels Mobile, Web and API."""
+    known = transactions.where(F.col("device_type").isin(*DEVICE_TYPES))
+    return best_routes(known.withColumn("route", F.col("device_type")), prior_attempts)
 
-    The channel (Mobile, Web or API) is the only route that the data records. So that a few lucky
-    payments decide nothing, a channel's rate is pulled towards its rate over all currencies, and
-    that towards the rate of all channels, each with the weight of `prior_attempts`.
+
+def processor_routing(
+    transactions: DataFrame, routes: DataFrame, prior_attempts: int = 200
+) -> DataFrame:
+    """`best_routes` among the processors that attempts were logged with, compared exactly."""
+    named = routes.where(F.trim("route") != "")
+    return best_routes(transactions.join(named, "transaction_id"), prior_attempts)
+
+
+def best_routes(transactions: DataFrame, prior_attempts: int) -> DataFrame:
+    """Recommend the `route` with the best chance of success for each payment type and currency.
+
+    So that a few lucky payments decide nothing, a route's rate is pulled towards its rate over all
+    currencies, and that towards the rate of all routes, each with the weight of `prior_attempts`.
     `expected_extra_successes` says how many more payments would have completed on the winner, and
-    `is_clear_winner` whether its own record beats the other channels' with 95% confidence.
+    `is_clear_winner` whether its own record beats the other routes' with 95% confidence.
     """
     kind = ["transaction_type", "currency"]
     attempts, successes = F.col("route_attempts"), F.col("route_successes")
@@ -138,8 +151,7 @@ def _route_chances(transactions: DataFrame, prior_attempts: int) -> DataFrame:
     route_rate = pulled_towards(type_rate, *totals_per("transaction_type", "route"))
     return (
         transactions.where(F.col("transaction_status").isin(COMPLETED, FAILED))
-        .where(F.col("device_type").isin(*DEVICE_TYPES))
-        .groupBy("transaction_type", "currency", F.col("device_type").alias("route"))
+        .groupBy("transaction_type", "currency", "route")
         .agg(
             F.count("*").alias("route_attempts"),
             F.count_if(has_status(COMPLETED)).alias("route_successes"),

@@ -1,61 +1,129 @@
-"""The nightly run: all six standard reports, then the tables laid out for lookups."""
+"""The nightly run: all six standard reports, written to a folder or published in the catalog."""
 
 from collections.abc import Callable
 from datetime import date
 from functools import partial
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payment_insights.concurrency import run_together
 from payment_insights.functions.money import money_sum_or_zero
+from payment_insights.functions.times import reporting_date
 from payment_insights.operators.joins import union_all
 from payment_insights.plans.corridors.jobs import payment_corridors
-from payment_insights.plans.credit.jobs import loan_default_risk
+from payment_insights.plans.credit.affordability import unscorable
+from payment_insights.plans.credit.scoring import loan_default_risk
 from payment_insights.plans.engagement.jobs import engagement_metrics
 from payment_insights.plans.fraud.jobs import impossible_travel, velocity_risk
 from payment_insights.plans.loading.jobs import layout_table
 from payment_insights.plans.revenue.jobs import customer_lifetime_value
 from payment_insights.rules import REPORTING_DATE
-from payment_insights.sources.outputs import output_folder, publish
+from payment_insights.sources import named_tables
+from payment_insights.sources.outputs import output_folder, publish, quarantine
 from payment_insights.sources.schemas import LOANS, STORED_TABLES, TRANSACTIONS, WALLETS
 from payment_insights.sources.scratch import scratch_scope
-from payment_insights.sources.tables import Tables
+from payment_insights.sources.tables import CATALOG_PREFIX, Tables
+
+# Each report, and the column whose sum serves as its control total.
+_CONTROLS = {
+    "velocity_risk": "risk_score",
+    "impossible_travel": "hours_between_transactions",
+    "customer_lifetime_value": "total_customer_ltv",
+    "loan_default_risk": "default_risk_score",
+    "engagement_metrics": "daily_volume",
+    "payment_corridors": "fx_revenue",
+}
+_UNSCORABLE = "unscorable_loans"
 
 
 @scratch_scope()
 def run_all_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORTING_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date | str = REPORTING_DATE,
 ) -> DataFrame:
     """Write the six reports to `reports` and the lookup tables to `tables`.
 
     Returns each written report's row count and the sum of one of its columns, as a control total
-    to hold against other runs. Every table is replaced atomically, so a rerun is always safe.
+    to hold against other runs. Every table is replaced as a whole, so a rerun is always safe.
     """
-    tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
-    # Opening every table first makes a missing one stop the run before anything is written.
-    for spec in STORED_TABLES.values():
-        tables.read(spec)
+    reports = _reports(spark, data_dir, reporting_date(as_of))
+    output = output_folder(spark, output_dir)
+    quarantine(unscorable(Tables(spark, data_dir).loans), output, _UNSCORABLE)
 
-    def write_report(name: str, job: Callable[..., DataFrame], control: str) -> DataFrame:
-        return publish(job(spark, data_dir), output / f"reports/{name}").agg(
+    def write_report(name: str) -> DataFrame:
+        return publish(reports[name](), output / f"reports/{name}").agg(
             F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
-            money_sum_or_zero(control).alias("control_total"),
+            money_sum_or_zero(_CONTROLS[name]).alias("control_total"),
         )
 
-    lifetime_value = partial(customer_lifetime_value, as_of=as_of)
-    loan_decisions = partial(loan_default_risk, output_dir=str(output))
-    reports = (
-        ("velocity_risk", velocity_risk, "risk_score"),
-        ("impossible_travel", impossible_travel, "hours_between_transactions"),
-        ("customer_lifetime_value", lifetime_value, "total_customer_ltv"),
-        ("loan_default_risk", loan_decisions, "default_risk_score"),
-        ("engagement_metrics", engagement_metrics, "daily_volume"),
-        ("payment_corridors", payment_corridors, "fx_revenue"),
-    )
-    controls = run_together(spark, (partial(write_report, *report) for report in reports))
-
+    controls = run_together(spark, (partial(write_report, name) for name in reports))
     lay_out = partial(layout_table, spark, data_dir, str(output / "tables"))
     run_together(spark, (partial(lay_out, spec.name) for spec in (TRANSACTIONS, WALLETS, LOANS)))
     return union_all(controls)
+
+
+@scratch_scope()
+def publish_catalog_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date | str = REPORTING_DATE,
+    database: str | None = None,
+) -> DataFrame:
+    """Publish the six reports as named tables of a database, reading the sources by name only.
+
+    The sources are the database in `catalog:<database>`. Those of a data folder are first declared
+    in `<database>_sources`. A database that doesn't exist is created under `output_dir`, by default
+    with a name derived from both folders. Returns what a query by name finds in each table.
+    """
+    day, output = reporting_date(as_of), output_folder(spark, output_dir)
+    database = database or f"reports_{crc32(f'{data_dir} {output}'.encode()):08x}"
+    sources = str(data_dir).removeprefix(CATALOG_PREFIX)
+    if not str(data_dir).startswith(CATALOG_PREFIX):
+        sources = f"{database}_sources"
+        named_tables.ensure_database(spark, sources, output / sources)
+        named_tables.declare_stored_tables(Tables(spark, data_dir), sources)
+    for name in STORED_TABLES:
+        spark.catalog.refreshTable(f"{sources}.{name}")
+
+    tables = _reports(spark, CATALOG_PREFIX + sources, day)
+    tables[_UNSCORABLE] = partial(unscorable, Tables(spark, CATALOG_PREFIX + sources).loans)
+    named_tables.ensure_database(spark, database, output / database)
+
+    def publish_table(name: str) -> None:
+        named_tables.publish_named(tables[name](), database, name, day)
+
+    run_together(spark, (partial(publish_table, name) for name in tables))
+    described = [_described(spark, sources, name, "source") for name in STORED_TABLES]
+    return union_all(described + [_described(spark, database, name, "report") for name in _CONTROLS])
+
+
+def _reports(spark: SparkSession, data_dir: str, as_of: date) -> dict[str, Callable[[], DataFrame]]:
+    tables = Tables(spark, data_dir)
+    # Opening every table first makes a missing one stop the run before anything is written.
+    for spec in STORED_TABLES.values():
+        tables.read(spec)
+    scoring_inputs = tables.loans, tables.users, tables.wallets, tables.transactions
+    return {
+        "velocity_risk": partial(velocity_risk, spark, data_dir),
+        "impossible_travel": partial(impossible_travel, spark, data_dir),
+        "customer_lifetime_value": partial(customer_lifetime_value, spark, data_dir, as_of=as_of),
+        "loan_default_risk": partial(loan_default_risk, *scoring_inputs),
+        "engagement_metrics": partial(engagement_metrics, spark, data_dir),
+        "payment_corridors": partial(payment_corridors, spark, data_dir),
+    }
+
+
+def _described(spark: SparkSession, database: str, name: str, role: str) -> DataFrame:
+    table = f"{database}.{name}"
+    figures = [F.count("*").alias("row_count")]
+    if name in _CONTROLS:
+        as_of = F.lit(named_tables.recorded_date(spark, table)).cast("date")
+        figures += [money_sum_or_zero(_CONTROLS[name]).alias("control_total"), as_of.alias("as_of")]
+    labels = F.lit(name).alias("table_name"), F.lit(role).alias("table_role")
+    return spark.table(table).agg(*labels, *figures)

@@ -11,12 +11,15 @@ from datetime import datetime, timedelta
 from payment_insights.sources.schemas import (
     BOOLEAN,
     DATE,
+    DEFAULTS,
     FEED,
     FLAGS,
     ID,
     INTEGER,
     LOANS,
     PERCENTAGE,
+    REPAYMENTS,
+    ROUTES,
     STORED_TABLES,
     TEXT,
     TIME,
@@ -93,6 +96,7 @@ def fill_awkwardly(business, seed):
         add(LOANS, **_loan(pick))
     _fill_feed(business, pick, ids[:40] + [10**9 + number for number in range(260)])
     _fill_imports(business, pick)
+    _fill_contacts_and_logs(business, pick)
     return business
 
 
@@ -160,3 +164,19 @@ def _fill_imports(business, pick):
     for spec in STORED_TABLES.values():
         for _ in range(20 if spec in (USERS, WALLETS) else 150):
             business.add(spec.imported, **{field.name: raw(field) for field in spec.fields})
+
+
+def _fill_contacts_and_logs(business, pick):
+    for user in business.rows[USERS.name]:
+        user["email"] = pick(["a@x.test", " A@x.test ", "é@x.test", "É@x.test", " ", None, None])
+        user["phone_number"] = pick(["+999123", "00999 1-23", "0000999123", "00", "n/a", None, None])
+    for payment in business.rows[TRANSACTIONS.name][5:]:
+        route = pick(["North", "North", "South", "south", "", None])
+        business.add(ROUTES, transaction_id=payment["transaction_id"], route=route)
+    for _ in range(400):
+        paid_at = pick([*DATES, "2024-06-30 23:59:59.999999", "2024-07-01"])
+        amount = pick(["1000.00", "1000.00", "1120.00", "599.99", pick(AMOUNTS)])
+        loan_id = pick([*range(1, 121), UNKNOWN_ID, None])
+        business.add(REPAYMENTS, loan_id=loan_id, paid_at=paid_at, amount=amount)
+    for loan_id in range(1, 130, 2):
+        business.add(DEFAULTS, loan_id=loan_id, default_date=pick(DATES))

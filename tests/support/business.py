@@ -11,16 +11,20 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from payment_insights.sources.schemas import (
+    DEFAULTS,
     FEED,
     FLAGS,
     LOANS,
+    REPAYMENTS,
+    ROUTES,
     STORED_TABLES,
     TRANSACTIONS,
     USERS,
     WALLETS,
 )
 
-ALL_TABLES = [*STORED_TABLES.values(), *(spec.imported for spec in STORED_TABLES.values()), FEED]
+IMPORTS = [spec.imported for spec in STORED_TABLES.values()]
+ALL_TABLES = [*STORED_TABLES.values(), *IMPORTS, FEED, ROUTES, REPAYMENTS, DEFAULTS]
 
 _FROM_TEXT = {
     T.DecimalType: Decimal,

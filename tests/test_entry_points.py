@@ -1,14 +1,16 @@
 """The nightly run and the command line."""
 
+from datetime import date
+from pathlib import Path
+
 import pytest
 
 from payment_insights.catalog import JOBS
 from payment_insights.cli import main
-from payment_insights.plans.reports import run_all_reports
-from payment_insights.sources.outputs import read_output
-from payment_insights.sources.schemas import FLAGS, LOANS, TRANSACTIONS, WALLETS
+from payment_insights.plans.reports import publish_catalog_reports, run_all_reports
+from payment_insights.sources.schemas import FLAGS, LOANS, STORED_TABLES, TRANSACTIONS, WALLETS
 from payment_insights.sources.tables import Tables
-from tests.support.comparing import assert_matches_sql, assert_same_rows, listed
+from tests.support.comparing import assert_matches_sql, assert_same_rows, listed, sql_records
 
 CONTROL_COLUMNS = {
     "velocity_risk": "risk_score",
@@ -26,13 +28,13 @@ def test_a_second_nightly_run_leaves_each_report_and_table_once(spark, awkward_d
 
     expected = []
     for name, column in CONTROL_COLUMNS.items():
-        report = read_output(spark, f"{output_dir}/reports/{name}")
+        report = spark.read.parquet(f"{output_dir}/reports/{name}")
         rows = report.collect()
         assert_matches_sql(name, awkward_dir, report.dtypes, rows)
         expected.append((name, len(rows), sum(row[column] or 0 for row in rows)))
     assert_same_rows(controls.collect(), expected)
 
-    assert not read_output(spark, f"{output_dir}/quarantine/unscorable_loans").isEmpty()
+    assert not spark.read.parquet(f"{output_dir}/quarantine/unscorable_loans").isEmpty()
     stored, laid_out = Tables(spark, awkward_dir), Tables(spark, f"{output_dir}/tables")
     for spec in (TRANSACTIONS, WALLETS, LOANS):
         assert_same_rows(laid_out.read(spec).collect(), stored.read(spec).collect())
@@ -44,6 +46,49 @@ def test_a_missing_table_stops_the_nightly_run_before_it_writes(business, tmp_pa
     assert not (tmp_path / "output").exists()
 
 
+def test_catalog_tables_give_the_totals_that_files_give(spark, awkward_dir, tmp_path):
+    spark.sql(f"CREATE DATABASE theirs LOCATION '{tmp_path}/theirs'")
+    for spec in STORED_TABLES.values():
+        rows = Tables(spark, awkward_dir).read(spec)
+        rows.select(*reversed(rows.columns)).write.saveAsTable(f"theirs.{spec.name}")
+    expected = []
+    for name, column in CONTROL_COLUMNS.items():
+        rows = sql_records(name, awkward_dir)
+        expected.append((name, len(rows), sum(row[column] or 0 for row in rows)))
+    assert_same_rows(run_all_reports(spark, "catalog:theirs").collect(), expected)
+
+    published = publish_catalog_reports(spark, "catalog:theirs").where("table_role = 'report'")
+    assert_same_rows(published.select("table_name", "row_count", "control_total").collect(), expected)
+    with pytest.raises(Exception, match="users"):
+        publish_catalog_reports(spark, "catalog:default")
+
+
+def test_published_reports_are_replaced_and_record_their_date(business, output_dir):
+    business.user(1, account_tier="Premium", registration_date="2024-01-01")
+    business.pay(1)
+    business.loan(1, "1.00", "0.00", 0)
+    options = {"output_dir": output_dir, "database": "nightly"}
+    first = business.run(publish_catalog_reports, as_of="today", **options)
+    assert {row.as_of for row in first.collect()} == {None, date.today()}
+    files = len(list(Path(output_dir).rglob("*.parquet")))
+
+    second = business.run(publish_catalog_reports, as_of="2024-03-01", **options)
+    rows = {row[0]: row[1:] for row in listed(second, *second.columns)}
+    assert rows["users"] == ("source", 1, None, None)
+    assert rows["customer_lifetime_value"] == ("report", 1, "21.50", "2024-03-01")
+    assert business.spark.table("nightly.unscorable_loans").count() == 1
+    assert len(list(Path(output_dir).rglob("*.parquet"))) == files
+
+
+def test_the_command_line_knows_today(business, output_dir):
+    registered = date.today().replace(year=2020, day=1)
+    business.user(1, account_tier="Premium", registration_date=registered)
+    job = ["run", "customer_value_full_tenure", "--data", business.write()]
+    main([*job, "--as-of", "today", "--output", output_dir])
+    stored = business.spark.read.parquet(f"{output_dir}/results/customer_value_full_tenure")
+    assert listed(stored, "tenure_months") == [12 * (date.today().year - 2020)]
+
+
 def test_the_list_describes_every_job(capsys):
     main(["list"])
     described = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
@@ -56,7 +101,7 @@ def test_a_job_is_shown_or_stored_with_its_options(business, output_dir, capsys)
     main(command)
     assert "|20.00" in capsys.readouterr().out
     main([*command, "--output", output_dir])
-    stored = read_output(business.spark, f"{output_dir}/results/subscription_revenue")
+    stored = business.spark.read.parquet(f"{output_dir}/results/subscription_revenue")
     assert listed(stored, "subscription_revenue") == ["20.00"]
 
 

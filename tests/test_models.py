@@ -1,7 +1,7 @@
 """The models predict held-out outcomes, never see them, and can be saved and loaded."""
 
 import copy
-from datetime import datetime
+from datetime import date, datetime
 
 import numpy as np
 import pytest
@@ -9,7 +9,7 @@ import pytest
 from payment_insights.models import jobs
 from payment_insights.models.predictors import Predictor
 from payment_insights.sources.locations import Location
-from payment_insights.sources.schemas import FLAGS, LOANS, TRANSACTIONS
+from payment_insights.sources.schemas import DEFAULTS, FLAGS, LOANS, REPAYMENTS, TRANSACTIONS
 from tests.support.comparing import assert_same_rows, listed, sql_records
 
 
@@ -154,10 +154,41 @@ def reverse_payments_since(month):
     return rewrite
 
 
+def rewrite_loans_since_april(rows):
+    for spec, day in ((REPAYMENTS, "paid_at"), (DEFAULTS, "default_date")):
+        rows[spec.name] = [row for row in rows[spec.name] if row[day] and row[day] < "2024-04-01"]
+    for loan in rows[LOANS.name]:
+        if loan["loan_status"] in ("Repaid", "Defaulted"):
+            loan["loan_status"] = "Disbursed"
+
+
+def test_early_warnings_foresee_defaults(spark, sample_dir):
+    result = jobs.loan_early_warning_model(spark, sample_dir).toPandas()
+    assert area_under_curve(result.defaults_soon, result.default_probability) >= 0.85
+
+
+@pytest.mark.parametrize("job, examples", [(jobs.churn_model, 23), (jobs.fee_revenue_forecast, 21)])
+def test_the_earliest_outcome_reaches_the_training_set(business, monkeypatch, job, examples):
+    business.user(1)
+    for month in range(24):
+        business.pay(1, f"{2022 + month // 12}-{month % 12 + 1:02}-15", f"{month}.00")
+    seen, fit = [], Predictor.fit
+
+    def spy(learner, rows, *others):
+        seen.extend(listed(rows.orderBy("cut_off"), "cut_off", "later_volume"))
+        return fit(learner, rows, *others)
+
+    monkeypatch.setattr(Predictor, "fit", spy)
+    business.run(job, cut_off=date(2024, 1, 1))
+    assert len(seen) == examples
+    assert seen[0] == (-23, "1.00" if job is jobs.churn_model else "6.00")
+
+
 @pytest.mark.parametrize(
     "job, rewrite_outcomes",
     [
         (jobs.loan_default_model, rewrite_loan_outcomes),
+        (jobs.loan_early_warning_model, rewrite_loans_since_april),
         (jobs.fraud_confirmation_model, reverse_payments_since(4)),
         (jobs.churn_model, reverse_payments_since(6)),
         (jobs.fee_revenue_forecast, reverse_payments_since(4)),

@@ -1,5 +1,7 @@
 """Every job with an exact result gives just the rows, columns and types of its SQL definition."""
 
+from numbers import Number
+
 import pytest
 
 from payment_insights.catalog import JOBS
@@ -8,7 +10,7 @@ from tests.support.comparing import assert_matches_sql
 
 DEFINED = [name for name in JOBS if has_sql_definition(name)]
 
-# One job for each use of the operators that take another way on large inputs.
+# One job for each use of the operators that slice busy keys.
 SLICED = [
     "velocity_scores",
     "velocity_risk_prior",
@@ -32,6 +34,13 @@ SLICED = [
     "payment_corridors",
 ]
 
+ALWAYS_REPORTED = {
+    "run_all_reports": 6,
+    "publish_catalog_reports": 11,
+    "audit_primary_keys": 10,
+    "audit_foreign_keys": 10,
+}
+
 
 def running(spark, data_dir):
     def run(name):
@@ -76,6 +85,6 @@ def test_on_empty_tables(name, spark, empty_dir, side_by_side):
     if name in DEFINED:
         assert_matches_sql(name, empty_dir, dtypes, rows)
     else:
-        always_reported = {"run_all_reports": 6, "audit_primary_keys": 10, "audit_foreign_keys": 10}
-        assert len(rows) == always_reported.get(name, 0)
-        assert all(value == 0 or isinstance(value, str) for row in rows for value in row)
+        assert len(rows) == ALWAYS_REPORTED.get(name, 0)
+        assert all(value == 0 for row in rows for value in row if isinstance(value, Number))
+        assert all(None not in row or "source" in row for row in rows)
