@@ -1,29 +1,89 @@
 """From hash buckets to groups of alike texts, without listing all pairs of a bucket.
 
 Each member of a bucket is first compared with a few proposed partners. That settles small buckets,
-and joins up any tight crowd of near copies in linear time. A bucket that still holds several
-components, and pairs that nobody compared, is then finished exactly: whatever lies outside its
-largest component is compared with all the rest, in tiles of bounded size. A tile returns one link
-per member at most. So the groups are those that comparing all pairs of every bucket would give.
+and joins up any tight crowd of near copies in linear time. A bucket may then still hold several
+components, and pairs that nobody compared. Its strays, all outside its largest component, are
+compared with all the rest, in tiles of bounded size that return one link per member at most.
+
+Boilerplate can put so many unrelated texts into a bucket that tiles would cost more than hashing
+them again. Such a crowd goes through the same steps with longer bands, and as many more of them as
+keep the miss rate, until it has fallen apart.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from dataclasses import dataclass, replace
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from payment_insights.llm.common.arrays import as_lists, byte_lengths, chunks, offsets_of, ranges
-from payment_insights.llm.common.shingles import Similarity
+from pyspark.sql import types as T
+
+from payment_insights.llm.common.arrays import (
+    as_lists,
+    byte_lengths,
+    chunks,
+    differs_from_previous,
+    offsets_of,
+    ranges,
+)
+from payment_insights.llm.common.shingles import Similarity, bucket_keys
 from payment_insights.llm.common.union_find import find_roots, local_roots
-from payment_insights.operators.joins import join_by_group
-from payment_insights.sources.scratch import release, stage
+from payment_insights.operators.joins import join_by_group, union_all
+from payment_insights.sources.scratch import release, stage, stage_and_measure
 
 _LINKS = "one long, other long"
 _BLOCK_BYTES = 1024**2
 
+# Sending a text to one more tile is taken to cost as much as so many MinHash values of it.
+_VALUES_PER_TILE = 100
+# So few blocks of strays are never worth another round.
+_FEW_BLOCKS = 8
+
+
+@dataclass(frozen=True)
+class Banding:
+    """How texts are dealt into buckets.
+
+    A band holds `rows` MinHash values. There are enough bands to miss a pair at the threshold with
+    probability `miss_rate` each time it is hashed, and a closer pair far more rarely. A tile pairs
+    two blocks of about `block_texts` texts, or fewer if they are long.
+    """
+
+    rows: int = 4
+    miss_rate: float = 1e-3
+    block_texts: int = 512
+
+    def bands(self, similarity: Similarity) -> int:
+        return similarity.trials(self.rows, self.miss_rate)
+
+
+def with_buckets(texts: DataFrame, similarity: Similarity, banding: Banding) -> DataFrame:
+    """Add the `buckets` of each `text`, one for each band."""
+    bands, rows = banding.bands(similarity), banding.rows
+
+    def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(byte_lengths(batch["text"]) + bands * rows // 4):
+                signatures = similarity.signatures(batch["text"][chunk], bands * rows)
+                keys = bucket_keys(signatures.reshape(-1, bands, rows))
+                buckets = as_lists(bands * np.arange(len(keys) + 1), keys.ravel())
+                yield batch[chunk].append_column("buckets", buckets)
+
+    added = T.StructField("buckets", T.ArrayType(T.LongType()))
+    return texts.mapInArrow(hash_texts, T.StructType([*texts.schema, added]))
+
+
+def band_neighbours(texts: DataFrame) -> DataFrame:
+    """`sorted_neighbours` for each `node` in its `buckets`, with one partner in each."""
+
+    def previous_in_bucket(entries: pa.RecordBatch) -> np.ndarray:
+        return np.where(differs_from_previous(entries["bucket"].to_numpy()), 0, 1)
+
+    entries = texts.select(F.explode("buckets").alias("bucket"), "node")
+    return sorted_neighbours(entries, previous_in_bucket)
+
 
 def sorted_neighbours(
     entries: DataFrame, reach: Callable[[pa.RecordBatch], np.ndarray]
@@ -55,20 +115,40 @@ def group_alike(
     members: DataFrame,
     texts_of: Callable[[DataFrame], DataFrame],
     similarity: Similarity,
-    block_texts: int,
+    banding: Banding,
 ) -> DataFrame:
     """The `root` of every `node` that is like another one in any of its buckets.
 
-    `members` comes from `sorted_neighbours`. `texts_of` adds the `text` to a table of distinct
-    nodes. A tile pairs two blocks of about `block_texts` texts, or fewer if they are long.
+    `members` comes from `sorted_neighbours`, on buckets as `banding` describes them. `texts_of`
+    adds the `text` to a table of distinct nodes.
     """
     members = stage(members)
     texts = stage(texts_of(members.select("node").distinct()).select("node", "text"))
-    first_roots = find_roots(_alike_partners(members, texts, similarity))
-    crowds = stage(_unsettled_crowds(members, first_roots).join(texts, "node"))
-    late_links = _alike_within_tiles(_tiles(crowds, block_texts), similarity)
-    roots = find_roots(late_links.union(first_roots))
-    release(members, texts, first_roots, crowds)
+    links, spent = [], []
+    for depth in count(2):
+        roots = find_roots(union_all([_alike_partners(members, texts, similarity), *links]))
+        release(*spent)
+        crowds = stage(_unsettled_crowds(members, roots).join(texts, "node"))
+        sizes, most_strays = stage_and_measure(
+            _block_counts(crowds, banding.block_texts), F.zeroifnull(F.max("stray_blocks"))
+        )
+        spent = [members, roots, crowds, sizes]
+
+        deeper = replace(banding, rows=depth * banding.rows)
+        affordable = max(deeper.rows * deeper.bands(similarity) // _VALUES_PER_TILE, _FEW_BLOCKS)
+        sized = join_by_group(crowds, sizes, ["core"])
+        is_tiled = F.col("stray_blocks") <= affordable
+        tiled = _alike_within_tiles(_tiles(sized.where(is_tiled)), similarity)
+        links = [tiled, roots.toDF(*tiled.columns)]
+        if most_strays <= affordable:
+            break
+        crowded = sized.where(~is_tiled).select("node", "text").distinct()
+        hashed = stage(with_buckets(crowded, similarity, deeper).drop("text"))
+        members = stage(band_neighbours(hashed))
+        release(hashed)
+
+    roots = find_roots(union_all(links))
+    release(texts, *spent)
     return roots
 
 
@@ -84,7 +164,8 @@ def _alike_partners(members: DataFrame, texts: DataFrame, similarity: Similarity
 
     return (
         members.select("node", F.explode("partners").alias("partner"))
-        .select(F.least("node", "partner").alias("one"), F.greatest("node", "partner").alias("other"))
+        .select(F.least("node", "partner"), F.greatest("node", "partner"))
+        .toDF("one", "other")
         .distinct()
         .join(texts.toDF("one", "one_text"), "one")
         .join(texts.toDF("other", "other_text"), "other")
@@ -97,8 +178,10 @@ def _unsettled_crowds(members: DataFrame, roots: DataFrame) -> DataFrame:
 
     The same near copies meet in many buckets. Pooling those compares them once.
     """
-    placed = members.join(roots, "node", "left").select(
-        "bucket", "node", F.coalesce("root", "node").alias("root"), F.size("partners").alias("tried")
+    placed = (
+        members.select("bucket", "node", F.size("partners").alias("tried"))
+        .join(roots, "node", "left")
+        .withColumn("root", F.coalesce("root", "node"))
     )
     components = placed.groupBy("bucket", "root").agg(
         F.count("*").alias("size"), F.sum("tried").alias("tried")
@@ -112,23 +195,25 @@ def _unsettled_crowds(members: DataFrame, roots: DataFrame) -> DataFrame:
     return unsettled.select("core", "node", "root").distinct()
 
 
-def _tiles(crowds: DataFrame, block_texts: int) -> DataFrame:
-    """Pair every block of a crowd's strays with each other block of that crowd."""
+def _block_counts(crowds: DataFrame, block_texts: int) -> DataFrame:
+    """How many blocks the strays and the core of each crowd fill."""
     is_stray = F.col("root") != F.col("core")
     load = F.greatest(F.octet_length("text") / _BLOCK_BYTES, F.lit(1 / block_texts))
+    return crowds.groupBy("core").agg(
+        F.ceil(F.sum(F.when(is_stray, load))).alias("stray_blocks"),
+        F.ceil(F.sum(F.when(~is_stray, load))).alias("core_blocks"),
+    )
 
-    def blocks_for(side: Column) -> Column:
-        return F.ceil(F.sum(F.when(side, load)))
 
-    sizes = crowds.groupBy("core").agg(
-        blocks_for(is_stray).alias("stray_blocks"), blocks_for(~is_stray).alias("core_blocks")
-    )
+def _tiles(crowds: DataFrame) -> DataFrame:
+    """Pair every block of a crowd's strays with each other block of that crowd."""
+    is_stray = F.col("root") != F.col("core")
     strays, cores, draw = F.col("stray_blocks"), F.col("core_blocks"), F.xxhash64("node")
     block = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, cores))
     opposite = F.sequence(F.lit(0), F.when(is_stray, strays + cores).otherwise(strays) - 1)
     return (
-        join_by_group(crowds, sizes, ["core"])
-        .select("core", "root", "text", block.alias("block"), F.explode(opposite).alias("opposite"))
+        crowds.withColumn("block", block)
+        .withColumn("opposite", F.explode(opposite))
         .where("block != opposite")
         .groupBy("core", F.least("block", "opposite"), F.greatest("block", "opposite"))
         .agg(

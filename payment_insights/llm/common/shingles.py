@@ -124,7 +124,7 @@ class Similarity:
         return self.unit.of(pc.ascii_lower(texts))
 
     def _lay_out(self, tokens: Tokens, values: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The values with short texts padded by zeros, each shingle's start, and each text's count."""
+        """The values with short texts zero-padded, the shingles' starts, and the texts' counts."""
         lengths = tokens.counts
         padding = np.where(lengths > 0, np.maximum(self.size - lengths, 0), 0)
         if padding.any():

@@ -35,7 +35,7 @@ from payment_insights.sources.scratch import release, stage
 _SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
 _NORMALIZED_BYTES = re.sub(_SEPARATOR.encode(), b" ", bytes(range(256)).lower())
 
-# The size of the Bloom filter that spares most corpus shingles the shuffle: 8 MB, for any benchmark.
+# The Bloom filter that spares most corpus shingles the shuffle takes 8 MB, for any benchmark.
 _FILTER_WORDS = 1 << 20
 
 

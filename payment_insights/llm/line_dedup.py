@@ -5,35 +5,16 @@ a band are compared on their full sets, and union-find joins the confirmed links
 The earliest line of each component stays.
 """
 
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payment_insights.llm.common.arrays import as_lists, differs_from_previous, in_chunks
 from payment_insights.llm.common.columns import WORD, is_repeated_row, place, restore, set_aside
-from payment_insights.llm.common.linking import group_alike, sorted_neighbours
-from payment_insights.llm.common.shingles import Similarity, bucket_keys
+from payment_insights.llm.common.linking import Banding, band_neighbours, group_alike, with_buckets
+from payment_insights.llm.common.shingles import Similarity
 from payment_insights.llm.common.tokens import Characters
 from payment_insights.sources.scratch import release, stage
 
 
-@dataclass(frozen=True)
-class Banding:
-    """The shape of the signatures.
-
-    A band holds `rows` MinHash values. There are enough bands to miss a pair at the threshold with
-    probability `miss_rate`, and a closer pair far more rarely. `block_texts` is the side of a tile
-    in which a crowded bucket is compared, and doesn't change the result.
-    """
-
-    rows: int = 4
-    miss_rate: float = 1e-3
-    block_texts: int = 512
-
-
 def remove_duplicate_lines(
     docs: DataFrame, shingle_chars: int = 8, threshold: float = 0.8, banding: Banding = Banding()
 ) -> DataFrame:
@@ -74,19 +55,17 @@ def remove_duplicate_lines(
 
 def _survivors(rows: DataFrame, similarity: Similarity, banding: Banding) -> DataFrame:
     """The numbers of the `surviving` lines at each `place`."""
-    lines = stage(
+    lines = (
         rows.select("place", F.posexplode(F.split("text", "\n")).alias("number", "text"))
         .where(F.col("text").rlike(WORD))
         .groupBy("text")
         .agg(F.min(F.struct("place", "number")).alias("first"))
-        .withColumn("bands", _bands(similarity, banding))
+        .transform(with_buckets, similarity, banding)
         .withColumn("node", F.monotonically_increasing_id())
+        .transform(stage)
     )
-    entries = lines.select(F.explode("bands").alias("bucket"), "node")
-    members = sorted_neighbours(entries, _previous_in_bucket)
-    roots = group_alike(
-        members, lambda nodes: lines.join(nodes, "node"), similarity, banding.block_texts
-    )
+    members = band_neighbours(lines)
+    roots = group_alike(members, lambda nodes: lines.join(nodes, "node"), similarity, banding)
     survivors = stage(
         lines.join(roots, "node", "left")
         .groupBy(F.coalesce("root", "node"))
@@ -96,22 +75,3 @@ def _survivors(rows: DataFrame, similarity: Similarity, banding: Banding) -> Dat
     )
     release(lines, roots)
     return survivors
-
-
-def _bands(similarity: Similarity, banding: Banding) -> Column:
-    count = similarity.trials(banding.rows, banding.miss_rate)
-
-    def bands_of_chunk(lines: pa.Array) -> pa.Array:
-        signatures = similarity.signatures(lines, count * banding.rows)
-        keys = bucket_keys(signatures.reshape(-1, count, banding.rows))
-        return as_lists(count * np.arange(len(lines) + 1), keys.ravel())
-
-    @F.arrow_udf("array<long>")
-    def bands(lines: pa.Array) -> pa.Array:
-        return in_chunks(bands_of_chunk, lines)
-
-    return bands("text")
-
-
-def _previous_in_bucket(entries: pa.RecordBatch) -> np.ndarray:
-    return np.where(differs_from_previous(entries["bucket"].to_numpy()), 0, 1)

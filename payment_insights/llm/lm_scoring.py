@@ -63,6 +63,7 @@ def score_documents(
     )
     n_tokens = F.col("n_words") + 1
     log_counts = F.col("common_sum") + F.coalesce("rare_sum", F.lit(0.0)) + F.log10(F.lit(ends + 1))
+    log_total = F.log10(F.lit(train_tokens + train_types + 1))
     n_known = F.col("common_known") + F.coalesce("rare_known", F.lit(0)) + int(ends > 0)
     return scored.join(rare, "row", "left").select(
         "doc_id",
@@ -70,7 +71,7 @@ def score_documents(
         n_tokens.alias("n_tokens"),
         n_known.alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (log_counts - n_tokens * F.log10(F.lit(train_tokens + train_types + 1))).alias("base_score"),
+        (log_counts - n_tokens * log_total).alias("base_score"),
         (-F.col("bits") * F.log10(F.lit(2))).alias("score"),
         (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
     )
@@ -90,7 +91,8 @@ def _score_texts(rows: DataFrame, model: ContextMixer, common: pa.Table) -> Data
         mixer, known = ContextMixer(design, *shared_model.value), shared_words.value
         words = _words(docs["text"])
         bits, n_bytes = mixer.code_lengths(words)
-        counts = known["count"].take(pc.index_in(words.flat, known["value"])).fill_null(0).to_numpy()
+        entries = pc.index_in(words.flat, known["value"])
+        counts = known["count"].take(entries).fill_null(0).to_numpy()
         owners = np.repeat(np.arange(len(docs)), words.counts)
         n_rare = np.bincount(owners[counts == 0], minlength=len(docs))
         return pa.record_batch(

@@ -15,7 +15,7 @@ from payment_insights.llm.common.columns import restore, set_aside, words
 from payment_insights.operators.joins import join_by_group
 from payment_insights.sources.scratch import release, stage
 
-# Expected copies are whole multiples of 1 / _ONE, so their sums don't depend on the order of adding.
+# Expected copies are whole multiples of 1 / _ONE, so that they add up alike in any order.
 _ONE = 10**15
 _EXACT = "decimal(38,0)"
 _FAN_OUT = 256
@@ -84,7 +84,7 @@ def source_targets(
 
     Sources reach their caps in the order of cap per weight. Assuming that the first few are capped
     gives the words per weight left for the others. A wrong assumption can only give too few, so
-    the highest such level is the true one.
+    the highest such level is the true one. The windows run over one row per source.
     """
     weights = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
     weight = F.when(F.col("weight") > 0, F.col("weight"))
@@ -125,7 +125,8 @@ def _lay_out_cells(counts: DataFrame, targets: DataFrame, seed: int) -> DataFram
     placed = cells.withColumn("start", offset + length_before("source", "size", "lane"))
     for path in (["source", "size_range", "size"], ["source", "size_range"]):
         totals = cells.groupBy(path).agg(F.sum("length").alias("length"))
-        placed = join_by_group(placed, totals.select(*path, length_before(*path).alias("gap")), path)
+        gaps = totals.select(*path, length_before(*path).alias("gap"))
+        placed = join_by_group(placed, gaps, path)
         placed = placed.withColumn("start", F.col("start") + F.col("gap")).drop("gap")
     cell = F.struct("source", "size", "lane").alias("cell")
     return placed.select(cell, "source_size", "target", "expected", "start")

@@ -22,7 +22,7 @@ from payment_insights.llm.common.arrays import (
     scramble,
 )
 from payment_insights.llm.common.columns import is_repeated_row, or_empty, restore, set_aside
-from payment_insights.llm.common.linking import group_alike, sorted_neighbours
+from payment_insights.llm.common.linking import Banding, group_alike, sorted_neighbours
 from payment_insights.llm.common.shingles import Similarity, bucket_keys
 from payment_insights.llm.common.tokens import Words
 from payment_insights.operators.joins import join_by_group
@@ -39,8 +39,8 @@ class Forest:
 
     Texts are candidates if their labels agree in the first `min_depth` values in any tree. There
     are enough trees to miss a pair at the threshold with probability `miss_rate`, and a closer
-    pair far more rarely. A region with more than `leaf_size` texts is split. Neither that nor
-    `block_texts`, the side of a tile of late comparisons, changes the result.
+    pair far more rarely. A region with more than `leaf_size` texts is split. `block_texts` is the
+    side of the tiles in which what is left of a crowded region is compared.
     """
 
     min_depth: int = 5
@@ -89,7 +89,8 @@ def drop_near_duplicates(
     blanks = rows.join(texts.where("n_shingles = 0"), "digest", "semi").select(key("doc_id"))
     kept = texts.where("is_leader").select(key("component_id")).union(blanks)
     rows = rows.select("*", key("doc_id")).join(kept, "key", "semi")
-    return restore(docs, rows.withColumn("is_repeat", is_repeated_row("key")).where("NOT is_repeat"))
+    rows = rows.withColumn("is_repeat", is_repeated_row("key"))
+    return restore(docs, rows.where(~F.col("is_repeat")))
 
 
 def _digest() -> Column:
@@ -117,7 +118,8 @@ def _distinct_texts(
 
     entries = texts.select(F.inline("labels"), "node")
     members = sorted_neighbours(entries, lambda batch: _leaf_reach(batch, forest.leaf_size))
-    roots = group_alike(members, texts_of, similarity, forest.block_texts)
+    banding = Banding(forest.min_depth, forest.miss_rate, forest.block_texts)
+    roots = group_alike(members, texts_of, similarity, banding)
 
     placed = texts.drop("labels").join(roots, "node", "left")
     placed = placed.withColumn("root", F.coalesce("root", "node"))

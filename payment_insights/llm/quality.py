@@ -172,7 +172,7 @@ def select_cutoffs(
 
 
 def binomial_cdf(successes: Column, trials: Column, rate: Column) -> Column:
-    """The exact probability of at most so many successes, summed as logarithms lest it underflow."""
+    """The exact probability of at most so many successes, added up as logarithms."""
 
     def add_term(sums: Column, count: Column) -> Column:
         term = sums.term + F.log((trials - count + 1) / count * rate / (1 - rate))
@@ -186,7 +186,7 @@ def binomial_cdf(successes: Column, trials: Column, rate: Column) -> Column:
 
 
 def _sorted_windows(tokens: Column) -> Column:
-    """Every window's words and then its position, in fields named 0, 1, ...; equal ones adjacent."""
+    """Every window's words and then its position, in fields named 0, 1 and so on, sorted."""
     count = F.greatest(F.size(tokens) - _REPEAT_WINDOW + 1, F.lit(0))
     shifted = [F.slice(tokens, 1 + shift, count) for shift in range(_REPEAT_WINDOW)]
     return F.sort_array(F.arrays_zip(*shifted, F.slice(F.sequence(F.lit(0), count), 1, count)))

@@ -50,7 +50,8 @@ def remove_repeated_phrases(
 
     stretches = suspect_stretches(rows, window)
     holders = stretches.select(stretch_id().alias("stretch"), shard).distinct()
-    passages = stage(_recurring_passages(stretches, window).join(holders, "stretch").drop("stretch"))
+    passages = _recurring_passages(stretches, window).join(holders, "stretch")
+    passages = stage(passages.select("shard", "passage"))
     release(stretches)
 
     rows = rows.select("*", shard).drop("place")

@@ -81,7 +81,8 @@ def write_archives(
     """
     date = f"{(captured or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     payload = or_empty("html").cast("binary")
-    page = F.struct(F.col("page_id").cast("long").alias("id"), F.make_valid_utf8("url").alias("url"))
+    url = F.make_valid_utf8("url").alias("url")
+    page = F.struct(F.col("page_id").cast("long").alias("id"), url)
     rows = pages.select(
         page.alias("page"), payload.alias("payload"), F.sha2(payload, 256).alias("content")
     )
@@ -285,7 +286,8 @@ def _resolve_revisits(captures: DataFrame) -> DataFrame:
     responses, revisits = captures.where(~is_revisit), captures.where(is_revisit).drop(*content)
     originals = (
         responses.where(F.col("problem").isNull())
-        .select(F.col("record_id").alias("original_id"), F.col("page_id").alias("refers_to"), *content)
+        .select("record_id", "page_id", *content)
+        .toDF("original_id", "refers_to", *content)
         .join(revisits.select("original_id").distinct(), "original_id")
         .dropDuplicates(["original_id"])
     )

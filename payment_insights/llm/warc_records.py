@@ -50,11 +50,11 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
 
 def whole_number(fields: Mapping[str, str], name: str) -> int | None:
     """A field's value as a 64-bit number, or None if the field is absent."""
-    if name not in fields:
+    if (value := fields.get(name)) is None:
         return None
-    if not re.fullmatch(r"-?[0-9]{1,19}", fields[name]) or not -(2**63) <= int(fields[name]) < 2**63:
+    if not re.fullmatch(r"-?[0-9]{1,19}", value) or not -(2**63) <= int(value) < 2**63:
         raise DamagedRecord(f"{name} is not a number")
-    return int(fields[name])
+    return int(value)
 
 
 def http_head() -> bytes:

@@ -59,7 +59,7 @@ def similar_groups(sets, percent=80):
 
 
 def repeated_positions(docs, length):
-    """For each document, the words in any repeated window, and those in one that isn't the first."""
+    """For each document, the words in any repeated window, and those in a later one."""
     counts = Counter(run for _, text in docs for run in runs(words(text), length))
     seen, result = set(), {}
     for doc_id, text in sorted(docs):

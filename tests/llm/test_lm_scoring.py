@@ -63,7 +63,7 @@ def test_texts_cost_the_same_side_by_side_as_bit_by_bit(model):
 
 def test_the_next_bytes_have_probability_one_together(model):
     for context in (b"balo", b"\n\n\n\n", b"????"):
-        events = np.array([int.from_bytes(context + bytes([byte]), "little") for byte in range(256)])
+        events = np.array([int.from_bytes(context + bytes([n]), "little") for n in range(256)])
         odds, gates = model.predict(events)
         mixed = (odds * model.weights[:, gates]).sum(axis=0)
         assert (1 / (1 + np.exp(-mixed))).prod(axis=1).sum() == pytest.approx(1, abs=1e-4)

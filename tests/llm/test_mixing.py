@@ -17,7 +17,8 @@ WEIGHTS = "source string, weight double"
 
 def corpus():
     chance = random.Random(0)
-    sources = chance.choices(["a", "B", "b", "é", "😀", "\uffff", None], [30, 3, 9, 9, 1, 5, 5], k=900)
+    names = ["a", "B", "b", "é", "😀", "\uffff", None]
+    sources = chance.choices(names, [30, 3, 9, 9, 1, 5, 5], k=900)
     sizes = [chance.choice([0, 7, 7, chance.randint(1, 700)]) for _ in sources]
     docs = [(n, "w " * size, source) for n, (size, source) in enumerate(zip(sizes, sources))]
     return [*docs, (-1, None, "only empty")]
@@ -49,7 +50,7 @@ def test_sources_reach_their_targets_however_the_rows_are_dealt(spark):
         surplus = Counter()
         for row in filter(lambda row: row.size, own):
             surplus[row.size] += row.copies - rate
-        assert all(abs(total) < 1 for total in accumulate(surplus[size] for size in sorted(surplus)))
+        assert all(abs(total) < 1 for total in accumulate(map(surplus.get, sorted(surplus))))
 
     emitted = sorted(emit_copies(plans[0]).select("doc_id", "copy").collect())
     assert emitted == [(row.doc_id, copy + 1) for row in rows for copy in range(row.copies)]

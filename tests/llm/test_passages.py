@@ -59,7 +59,8 @@ def test_what_stays_keeps_its_whitespace(spark):
 
 def test_a_crowded_anchor_is_split_into_small_buckets(spark):
     docs = frame(spark, crowded_anchor(12)).withColumn("place", place())
-    sizes = suspect_stretches(docs, 12).select("bucket", "text").distinct().groupBy("bucket").count()
+    variants = suspect_stretches(docs, 12).select("bucket", "text").distinct()
+    sizes = variants.groupBy("bucket").count()
     assert max(row["count"] for row in sizes.collect()) < 700
 
 

@@ -8,10 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from payment_insights.llm.common import linking
+from payment_insights.llm.common.linking import Banding
 from payment_insights.llm.common.shingles import Similarity
 from payment_insights.llm.common.tokens import Characters, Words
 from payment_insights.llm.common.union_find import find_roots
-from payment_insights.llm.line_dedup import Banding, remove_duplicate_lines
+from payment_insights.llm.line_dedup import remove_duplicate_lines
 from payment_insights.llm.near_duplicates import Forest, drop_near_duplicates, near_duplicate_groups
 from tests.llm import plain
 from tests.llm.corpora import Author, by_id, frame
@@ -52,9 +54,29 @@ def test_the_forest_loses_no_link(name, spark, side_by_side):
         assert result[doc_id] == (doc_id, text, len(own), leader, leader == doc_id)
 
 
+def test_a_crowd_that_only_shares_boilerplate_is_hashed_apart(spark, monkeypatch):
+    author = Author(4)
+    boilerplate = author.prose(30)
+    texts = [f"{boilerplate} {author.prose(12)}" for _ in range(400)]
+    texts += [author.edited(text, 2) for text in texts[:40]]
+    rounds, band_neighbours = [], linking.band_neighbours
+
+    def spy(rows):
+        rounds.append(rows.count())
+        return band_neighbours(rows)
+
+    monkeypatch.setattr(linking, "band_neighbours", spy)
+    docs = frame(spark.newSession(), list(enumerate(texts)))
+    result = by_id(near_duplicate_groups(docs, 2, forest=Forest(block_texts=4)))
+
+    sets = [plain.shingles(plain.words(plain.lower(text)), 2) for text in texts]
+    assert [result[n].component_id for n in range(len(texts))] == plain.similar_groups(sets)
+    assert len(rounds) == 1 and rounds[0] > 400
+
+
 def test_the_threshold_itself_links_and_one_of_each_group_stays(spark):
-    docs = [(3, "a b c d"), (2, "a b c d e"), (1, "a b c e f"), (4, None), (5, ""), (2, "a b c d e")]
-    kept = drop_near_duplicates(frame(spark, docs), shingle_words=1)
+    docs = [(3, "a b c d"), (2, "a b c d e"), (1, "a b c e f"), (4, None), (5, "")]
+    kept = drop_near_duplicates(frame(spark, docs * 2), shingle_words=1)
     assert sorted(kept.collect()) == [(1, "a b c e f"), (2, "a b c d e"), (4, None), (5, "")]
 
 
@@ -101,7 +123,8 @@ def test_shingle_sets_are_exact(texts, size):
         assert list(map(len, sets)) == list(map(len, expected))
         alike = similarity.matrix_alike(sets)[0]
         for other, is_alike in list(zip(expected, alike))[1:]:
-            assert is_alike == bool(other and 2 * len(other & expected[0]) >= len(other | expected[0]))
+            shared, either = len(other & expected[0]), len(other | expected[0])
+            assert is_alike == (0 < either <= 2 * shared)
 
 
 @pytest.mark.parametrize("unit, size", [(Words, 2), (Characters, 8)])

@@ -24,8 +24,8 @@ def test_the_longest_listed_rule_wins_over_others_and_over_mined_ones(spark):
         ("example.com/de/casino", "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    examples = [(f"http://h.test/{kind}/{n}", kind == "casino") for n in range(20) for kind in
-                ("casino", "news")]
+    ids = range(40)
+    examples = [(f"http://h.test/{'casino' if n % 2 else 'news'}/{n}", n % 2 > 0) for n in ids]
     mined = mine_url_rules(frame(spark, examples, EXAMPLES))
     pages = frame(spark, [(n, case[0]) for n, case in enumerate(cases)], PAGES)
     result = by_id(filter_urls(pages, mined, LISTED_URL_RULES))
@@ -51,8 +51,8 @@ def test_planted_combinations_are_mined_and_hold_on_unseen_urls(spark):
     pills = [unwanted for url, unwanted in noisy if "/pills/" in url]
     assert found[("path:pills",)][2:] == (sum(pills) / len(noisy), sum(pills) / len(pills))
 
-    pages = frame(spark, unseen, EXAMPLES)
-    assert all(row.unwanted == (row.verdict == "block") for row in filter_urls(pages, rules).collect())
+    judged = filter_urls(frame(spark, unseen, EXAMPLES), rules)
+    assert all(row.unwanted == (row.verdict == "block") for row in judged.collect())
 
 
 def test_long_frequent_urls_do_not_blow_up_the_search(spark):

@@ -19,7 +19,7 @@ CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
 
 def record(kind, record_id, block, *fields):
     head = [f"WARC-Type: {kind}", f"WARC-Record-ID: <{record_id}>", *fields]
-    head += ["Content-Type:\r\n application/http; msgtype=response", f"content-length: {len(block)}"]
+    head += ["Content-Type:\r\n application/http", f"content-length: {len(block)}"]
     return "\r\n".join(["WARC/1.0", *head, "", ""]).encode() + block + b"\r\n\r\n"
 
 
