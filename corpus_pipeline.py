@@ -41,7 +41,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near copies, and one of repeated rows."""
+    """Keep the lowest id of each group of near copies, and one of any repeated rows."""
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
