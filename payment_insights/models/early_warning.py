@@ -38,8 +38,8 @@ def predict_early_defaults(
 
     features = {name: F.col(name) for name in _features()}
     learner = RandomForestClassifier(numTrees=40, maxDepth=6, minInstancesPerNode=10, seed=0)
-    examples = running.where(horizon <= cut_off)
-    predictor = Predictor.fit(learner, examples, ["loan_id", "day"], features, F.col("defaults_soon"))
+    examples, key = running.where(horizon <= cut_off), ["loan_id", "day"]
+    predictor = Predictor.fit(learner, examples, key, features, F.col("defaults_soon"))
     scored = predictor.predict(running.where(day == cut_off), features, "default_probability")
     return scored.select("loan_id", "defaults_soon", "default_probability")
 

@@ -73,10 +73,10 @@ def _snapshots(payments: DataFrame, start: date, horizon: int) -> DataFrame:
             F.max(day).alias("last_day"),
         )
     )
-    earliest = F.col("first_month") + 1
-    usable = F.when(earliest <= -horizon, F.sequence(earliest, F.lit(-horizon))).otherwise(F.array())
-    paired = user_months.withColumn("first_month", F.min("month").over(Window.partitionBy("user_id")))
-    paired = paired.withColumn("cut_off", F.explode(F.array_append(usable, 0)))
+    earliest, latest = F.min("month").over(Window.partitionBy("user_id")) + 1, F.lit(-horizon)
+    usable = F.when(earliest <= latest, F.sequence(earliest, latest)).otherwise(F.array())
+    paired = user_months.withColumn("cut_offs", F.array_append(usable, 0))
+    paired = paired.withColumn("cut_off", F.explode("cut_offs"))
     return _at_cut_offs(paired, start.replace(day=1), horizon)
 
 

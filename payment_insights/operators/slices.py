@@ -91,7 +91,8 @@ class Slices:
 
         stride = min(_CANDIDATES_PER_CUT, slice_rows)
         # About `stride` candidates per slice. The limit makes their expected number a firm bound.
-        candidates = sample.where(F.col(_DRAW) <= stride / slice_rows).limit(2 * stride * _MAX_SLICES)
+        candidates = sample.where(F.col(_DRAW) <= stride / slice_rows)
+        candidates = candidates.limit(2 * stride * _MAX_SLICES)
         in_order = F.sort_array(F.collect_list(_POSITION))
         evenly_spaced = F.filter(in_order, lambda _, index: (index > 0) & (index % stride == 0))
         cuts = candidates.groupBy(*keys).agg(evenly_spaced.alias(_CUTS)).where(F.size(_CUTS) > 0)

@@ -29,9 +29,9 @@ def loan_arrears(
     counted = _usable(repayments).where(day_of("paid_at") <= as_of)
     paid = counted.groupBy("loan_id").agg(F.sum("amount").alias("paid"))
     book = _book(loans, defaults, as_of).join(paid, "loan_id", "left")
-    return _with_standing(book.withColumn("day", F.lit(as_of))).select(
-        "loan_id", "user_id", "total_due", "paid", "outstanding", "overdue", "days_past_due", "state"
-    )
+    standings = _with_standing(book.withColumn("day", F.lit(as_of)))
+    amounts = ["total_due", "paid", "outstanding", "overdue"]
+    return standings.select("loan_id", "user_id", *amounts, "days_past_due", "state")
 
 
 def month_end_standings(
@@ -65,7 +65,7 @@ def month_end_standings(
 def loan_roll_rates(
     loans: DataFrame, repayments: DataFrame, defaults: DataFrame, until: date
 ) -> DataFrame:
-    """Per month: how the loans and balances of each open state were spread over states at its end."""
+    """Per month: the states in which the loans and balances of each open state ended it."""
     over_time = Window.partitionBy("loan_id").orderBy("day")
     same_start = Window.partitionBy("month_end", "from_state")
     moves = (
@@ -113,6 +113,7 @@ def _with_standing(book: DataFrame) -> DataFrame:
     due_before = F.greatest(months - (F.add_months(approval, months) >= day).cast("int"), F.lit(0))
     days_past_due = F.datediff(day, F.add_months(approval, _oldest_unpaid_instalment()))
     closed = [(F.col("default_date") <= day, "defaulted"), (F.col("outstanding") == 0, "repaid")]
+    band = label_for(F.col("days_past_due"), _BANDS, "current")
 
     def unpaid(due: Column) -> Column:
         return F.greatest(to_cents(due - paid), to_cents(0))
@@ -126,7 +127,7 @@ def _with_standing(book: DataFrame) -> DataFrame:
                 "days_past_due": F.greatest(days_past_due, F.lit(0)),
             }
         )
-        .withColumn("state", first_match(closed, label_for(F.col("days_past_due"), _BANDS, "current")))
+        .withColumn("state", first_match(closed, band))
     )
 
 

@@ -80,7 +80,7 @@ def loan_book_exposure(scored: DataFrame, as_of: date) -> DataFrame:
     before recoveries.
 
     Statuses have no history, so `as_of` must be the day of the tables, or a later one to project
-    them to. An earlier day would miss the loans that have ended since; `loan_arrears` can look back.
+    them to. An earlier day would miss the loans that have ended since.
     """
     running = with_amount_owed(scored, as_of).where(F.col("owed") != 0)
     finished = scored.where(_has_status(REPAID, DEFAULTED))

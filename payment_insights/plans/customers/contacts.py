@@ -14,7 +14,7 @@ _LOAN_COUNTS = {"open_loans": DISBURSED, "defaulted_loans": DEFAULTED}
 
 
 def contact_details(users: DataFrame) -> DataFrame:
-    """One row per user and `kind` of contact, with the `contact` in the form in which it is compared.
+    """One row per user and `kind` of contact, with the `contact` as it is compared.
 
     An email loses the spaces at its ends and the case of A to Z. A phone number is its digits, less
     one leading 00. What is then empty is left out.
@@ -40,7 +40,8 @@ def linked_accounts(users: DataFrame, loans: DataFrame) -> DataFrame:
         .agg(F.min("user_id").alias("first_holder"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    groups = connected_components(join_by_group(contacts, shared, detail), "user_id", "first_holder")
+    links = join_by_group(contacts, shared, detail)
+    groups = connected_components(links, "user_id", "first_holder")
 
     status = F.col("loan_status")
     borrowing = loans.groupBy("user_id").agg(

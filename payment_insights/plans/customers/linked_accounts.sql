@@ -8,7 +8,8 @@ WITH RECURSIVE contacts AS (
     FROM users
 ), links AS MATERIALIZED (
     SELECT one.user_id, other.user_id AS other_id
-    FROM contacts AS one JOIN contacts AS other ON one.email = other.email OR one.phone = other.phone
+    FROM contacts AS one
+    JOIN contacts AS other ON one.email = other.email OR one.phone = other.phone
     WHERE one.user_id <> other.user_id
 ), reached AS (
     SELECT * FROM links

@@ -61,7 +61,7 @@ class DailyActivity:
 
     def _write(self, figures: DataFrame, overwrite: str) -> None:
         writers = figures.sparkSession.sparkContext.defaultParallelism
-        writer = figures.repartition(writers, _DAY).write.option("partitionOverwriteMode", overwrite)
+        writer = figures.repartition(writers, _DAY).write.options(partitionOverwriteMode=overwrite)
         writer.parquet(str(self._location), "overwrite", _DAY)
 
     def _touched_days(self, feed: DataFrame, changed: DataFrame) -> list[str]:

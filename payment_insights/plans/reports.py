@@ -100,7 +100,8 @@ def publish_catalog_reports(
 
     run_together(spark, (partial(publish_table, name) for name in tables))
     described = [_described(spark, sources, name, "source") for name in STORED_TABLES]
-    return union_all(described + [_described(spark, database, name, "report") for name in _CONTROLS])
+    described += [_described(spark, database, name, "report") for name in _CONTROLS]
+    return union_all(described)
 
 
 def _reports(spark: SparkSession, data_dir: str, as_of: date) -> dict[str, Callable[[], DataFrame]]:

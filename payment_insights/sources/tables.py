@@ -28,7 +28,8 @@ class Tables:
         """A table under its declared schema, which spares Spark a look at the files."""
         if name := self._name_in_catalog(spec):
             return conform_table(self.spark.table(name), spec)
-        return self.spark.read.schema(spec.schema).parquet(str(self.locate(spec))).select(spec.columns)
+        path = str(self.locate(spec))
+        return self.spark.read.schema(spec.schema).parquet(path).select(spec.columns)
 
     def read_as_stored(self, spec: TableSpec) -> DataFrame:
         """A table with the columns and types that it happens to have."""

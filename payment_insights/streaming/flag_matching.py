@@ -54,8 +54,9 @@ def flag_matching(job: StreamJob, within: timedelta = timedelta(hours=24)) -> Da
         new_payments = arrivals.where(~is_flag).select(payments.columns)
         open_flags = waiting.before(number).union(arrivals.where(is_flag).select(flags.columns))
         flagged = new_payments.join(open_flags.select(_KEY).distinct(), _KEY, "left_semi")
-        flagged = stage(_once_per_payment(seen.look_up(open_flags, number).union(flagged)))
-        paired = stage(open_flags.join(flagged.withColumn("has_arrived", F.lit(True)), _KEY, "left"))
+        flagged = _once_per_payment(seen.look_up(open_flags, number).union(flagged))
+        flagged = stage(flagged.withColumn("has_arrived", F.lit(True)))
+        paired = stage(open_flags.join(flagged, _KEY, "left"))
 
         judged = paired.where(~must_wait).withColumn("reason", first_match(reasons))
         seconds = (wait / MICROS_PER_SECOND).alias("seconds_to_flag")

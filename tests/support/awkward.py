@@ -169,7 +169,7 @@ def _fill_imports(business, pick):
 def _fill_contacts_and_logs(business, pick):
     for user in business.rows[USERS.name]:
         user["email"] = pick(["a@x.test", " A@x.test ", "é@x.test", "É@x.test", " ", None, None])
-        user["phone_number"] = pick(["+999123", "00999 1-23", "0000999123", "00", "n/a", None, None])
+        user["phone_number"] = pick(["+999123", "00999 1-23", "0000999123", "00", "n/a", None])
     for payment in business.rows[TRANSACTIONS.name][5:]:
         route = pick(["North", "North", "South", "south", "", None])
         business.add(ROUTES, transaction_id=payment["transaction_id"], route=route)

@@ -58,7 +58,7 @@ def test_catalog_tables_give_the_totals_that_files_give(spark, awkward_dir, tmp_
     assert_same_rows(run_all_reports(spark, "catalog:theirs").collect(), expected)
 
     published = publish_catalog_reports(spark, "catalog:theirs").where("table_role = 'report'")
-    assert_same_rows(published.select("table_name", "row_count", "control_total").collect(), expected)
+    assert_same_rows(published.drop("table_role", "as_of").collect(), expected)
     with pytest.raises(Exception, match="users"):
         publish_catalog_reports(spark, "catalog:default")
 

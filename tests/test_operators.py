@@ -114,7 +114,8 @@ def test_a_third_of_all_rows_at_one_instant_is_cut_into_small_slices(spark):
 
 
 def test_evenly_spread_keys_are_not_cut(spark):
-    assert Slices.find(spark.range(200_000).selectExpr("id % 1000 AS k", "id"), ["k"], ["id"]) is None
+    rows = spark.range(200_000).selectExpr("id % 1000 AS k", "id")
+    assert Slices.find(rows, ["k"], ["id"]) is None
 
 
 def test_a_scan_reads_the_table_itself_even_with_a_busy_key(slicing_spark, sample_dir):

@@ -1,4 +1,4 @@
-"""Output tables are plain Parquet that a rerun replaces, and scratch space lives in the shared folder."""
+"""Output tables are plain Parquet that a rerun replaces, and scratch space is shared."""
 
 from pathlib import Path
 from types import SimpleNamespace

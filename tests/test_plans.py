@@ -71,7 +71,7 @@ def test_owners_beyond_the_size_limit_are_not_broadcast(name, spark, sample_dir)
 def test_ranking_sends_nothing_but_slice_totals_to_one_task(name, slicing_spark, sample_dir):
     steps = plan_of(JOBS[name](slicing_spark, sample_dir)).split("\n\n")
     (gathered,) = [before for before, step in pairwise(steps) if "SinglePartition" in step]
-    assert re.search(r"HashAggregate.*Keys \[1\]: \[_slice#", gathered, re.DOTALL)
+    assert re.search(r"HashAggregate\n.*\nKeys .*\[0#\d+, _slice#\d+\]", gathered)
 
 
 # The order of each report, as a key on the rows of its SQL definition.
@@ -100,7 +100,8 @@ STAGED_TABLES = {
 @pytest.mark.parametrize("name", ORDERS)
 def test_reports_keep_their_order_with_busy_keys(name, slicing_spark, awkward_dir, side_by_side):
     rows = side_by_side(lambda name: JOBS[name](slicing_spark, awkward_dir).collect())
-    assert list(map(ORDERS[name], rows)) == sorted(map(ORDERS[name], sql_records(name, awkward_dir)))
+    expected = sorted(map(ORDERS[name], sql_records(name, awkward_dir)))
+    assert list(map(ORDERS[name], rows)) == expected
 
 
 @pytest.mark.parametrize("name", STAGED_TABLES)
@@ -111,7 +112,8 @@ def test_busy_keys_are_cut_with_little_staging(name, spark, sample_dir, tmp_path
         session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
         session.conf.set("spark.checkpoint.dir", str(tmp_path / name))
         JOBS[name](session, sample_dir)
-        return [spark.read.parquet(str(path)).count() for path in tmp_path.glob(f"{name}/scratch-*")]
+        folders = tmp_path.glob(f"{name}/scratch-*")
+        return [spark.read.parquet(str(folder)).count() for folder in folders]
 
     sizes = side_by_side(staged_rows)
     assert len(sizes) == STAGED_TABLES[name]

@@ -128,7 +128,10 @@ def test_device_change_alerts(business):
     for time, device in [("10:00", "Web"), ("10:00", ""), ("10:15", None), ("10:30", "Web")]:
         business.pay(1, at(time), device_type=device)
     business.pay(1, None, device_type="API")
-    expected = [(2, 1, at("10:00"), "Web", "", 0.0, True), (4, 1, at("10:30"), "", "Web", 0.5, False)]
+    expected = [
+        (2, 1, at("10:00"), "Web", "", 0.0, True),
+        (4, 1, at("10:30"), "", "Web", 0.5, False),
+    ]
     assert_gives(business, "device_change_alerts", expected)
 
 
@@ -339,7 +342,12 @@ def test_retention_cohorts(business):
 
 def test_monthly_growth_accounting(business):
     add_monthly_activity(business)
-    expected = [(JAN, 2, 2, 0, 0, 0), (FEB, 2, 1, 1, 0, 1), (MAR, 0, 0, 0, 0, 2), (APR, 1, 0, 0, 1, 0)]
+    expected = [
+        (JAN, 2, 2, 0, 0, 0),
+        (FEB, 2, 1, 1, 0, 1),
+        (MAR, 0, 0, 0, 0, 2),
+        (APR, 1, 0, 0, 1, 0),
+    ]
     assert_gives(business, "monthly_growth_accounting", expected)
 
 
@@ -449,7 +457,8 @@ def test_loan_arrears(business, output_dir):
     assert_gives(business, "loan_arrears", expected, output_dir=output_dir)
 
     def reasons(name):
-        return sorted(listed(business.spark.read.parquet(f"{output_dir}/quarantine/{name}"), "reason"))
+        refused = business.spark.read.parquet(f"{output_dir}/quarantine/{name}")
+        return sorted(listed(refused, "reason"))
 
     assert reasons("unschedulable_funded_loans") == ["term_below_one"]
     assert reasons("unusable_repayments") == ["missing_amount", "missing_date", "unknown_loan"]
@@ -487,7 +496,8 @@ def test_linked_accounts(business):
         business.user(user_id, email=email, phone_number=phone, kyc_status=status)
     for user_id, status in [(1, "Defaulted"), (3, "Disbursed"), (3, "Disbursed"), (4, "Defaulted")]:
         business.loan(user_id, "1.00", "0.00", 1, status)
-    expected = [(*member, 1, 3, 1, 2, 1) for member in [(1, "Rejected"), (2, None), (3, "rejected")]]
+    members = [(1, "Rejected"), (2, None), (3, "rejected")]
+    expected = [(*member, 1, 3, 1, 2, 1) for member in members]
     assert_gives(business, "linked_accounts", expected)
 
 
