@@ -3,19 +3,19 @@
 import math
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 
 from payment_insights.sql_definitions import sql_definition
-from tests.support.business import ALL_TABLES
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def sql_result(name, data_dir):
     database = duckdb.connect()
-    for spec in ALL_TABLES:
-        database.read_parquet(f"{data_dir}/{spec.name}.parquet").create_view(spec.name)
+    for table in Path(data_dir).glob("*.parquet"):
+        database.read_parquet(str(table)).create_view(table.stem)
     return database.sql(sql_definition(name))
 
 
