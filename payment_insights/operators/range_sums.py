@@ -60,7 +60,8 @@ def range_sums(
     `row_id` tells rows apart, so that a busy key can be cut within one instant.
     """
     rows = rows.withColumn(_AT, at.cast("long"))
-    slices = Slices.find(_events(rows, keys, sums, row_id), keys, [_AT, _IS_READING, _ROW_ID])
+    order = [_AT, _IS_READING, _ROW_ID]
+    slices = Slices.find(_events(rows, keys, sums, row_id), keys, order, _ROW_ID)
     if slices is None:
         return _from_running_totals(rows, keys, sums).drop(_AT)
     quiet = _from_running_totals(slices.quiet(rows), keys, sums).drop(_AT)

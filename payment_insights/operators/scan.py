@@ -151,8 +151,8 @@ def scan(
     """Add measures that look along the rows of each key, in ascending `order` with nulls first.
 
     Each step maps new column names to measures, and may use the columns of the steps before it.
-    The last term of `order` must tell a key's rows apart. Without keys the whole table is one
-    sequence. The rows are computed more than once, so a costly aggregate is best staged first.
+    No two rows of a key may tie on `order`. Without keys the whole table is one sequence. The rows
+    are computed more than once, so a costly aggregate is best staged first.
     """
     names = [term if isinstance(term, str) else f"_order_{i}" for i, term in enumerate(order)]
     helpers = {name: term for name, term in zip(names, order) if not isinstance(term, str)}

@@ -62,23 +62,29 @@ class Slices:
     most_cuts: int
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Slices | None":
+    def find(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_id: str | None = None
+    ) -> "Slices | None":
         """Choose cut points for the keys that outgrow a slice; None if there are no such keys.
 
-        The last column of `order` must tell a key's rows apart. Rows are sampled by its hash, which
-        Spark works out at the source, so that a join on the way has only the sample to deal with.
+        Rows are sampled by a hash of their `row_id`, or else of their `order`. Spark works that out
+        at the source, so that a join on the way has only the sample to deal with.
         """
         spark, chain = rows.sparkSession, _chain.get()
         if chain.quiet_keys is not None and chain.quiet_keys.issubset(keys):
             return None
-        draw = (F.shiftrightunsigned(F.xxhash64(order[-1]), 1) / float(2**63)).alias(_DRAW)
+        hashed = F.xxhash64(row_id) if row_id else F.xxhash64(*order)
+        draw = (F.shiftrightunsigned(hashed, 1) / float(2**63)).alias(_DRAW)
         drawn = rows.select(*keys, F.struct(*order).alias(_POSITION), draw)
         if chain.busy_rows is not None:
             return cls._from_sample(drawn, chain.busy_rows, keys, order)
 
         share = min(1.0, _CANDIDATES_PER_CUT / min_slice_rows(spark))
-        sample = drawn.where(F.col(_DRAW) <= share)
-        return cls._from_sample(sample, sample.count() / share, keys, order)
+        sample = drawn.where(F.col(_DRAW) <= share).persist()
+        try:
+            return cls._from_sample(sample, sample.count() / share, keys, order)
+        finally:
+            sample.unpersist()
 
     @classmethod
     def _from_sample(

@@ -43,15 +43,10 @@ class Tables:
         if name := self._name_in_catalog(spec):
             return conform_table(reader.table(name), spec)
         # A stream accepts a single file only when its path is written as a pattern.
-        found = self.locate(spec)
-        path = f"{found.parent}/{{{found.name}}}" if found.is_file() else str(found)
+        file = self.single_file(spec)
+        path = f"{file.parent}/{{{file.name}}}" if file else str(self.locate(spec))
         return reader.schema(spec.schema).parquet(path).select(spec.columns)
 
-    def _name_in_catalog(self, spec: TableSpec) -> str | None:
-        if not self._source.startswith(CATALOG_PREFIX):
-            return None
-        return f"{self._source.removeprefix(CATALOG_PREFIX)}.{spec.name}"
-
     def locate(self, spec: TableSpec) -> Location:
         """The file or folder that holds a table of a data folder."""
         folder = Location(self.spark, self._source)
@@ -63,6 +58,17 @@ class Tables:
             raise FileNotFoundError(f"there is no table {spec.name} in {folder}")
         return written
 
+    def single_file(self, spec: TableSpec) -> Location | None:
+        """The table's file, if it is just one file rather than a folder or a name."""
+        if self._name_in_catalog(spec):
+            return None
+        return found if (found := self.locate(spec)).is_file() else None
+
+    def _name_in_catalog(self, spec: TableSpec) -> str | None:
+        if not self._source.startswith(CATALOG_PREFIX):
+            return None
+        return f"{self._source.removeprefix(CATALOG_PREFIX)}.{spec.name}"
+
     @cached_property
     def users(self) -> DataFrame:
         return self.read(schemas.USERS)

@@ -43,11 +43,8 @@ class StreamJob:
         self._side_tables: dict[str, DataFrame] = {}
 
         layout = f"{intake.shards=}, {intake.ids_per_range=}, {intake.state_partitions=}"
-        recorded = self.folder / "state/layout"
-        if not recorded.read_text():
-            recorded.write_text(layout)
-        if recorded.read_text() != layout:
-            raise ValueError(f"{self.folder} was started with {recorded.read_text()}")
+        if (first := self._as_first_recorded("layout", layout)) != layout:
+            raise ValueError(f"{self.folder} was started with {first}")
 
     @property
     def batches(self) -> int:
@@ -59,9 +56,13 @@ class StreamJob:
         return Tables(self.spark, self._data_dir)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """A table as a stream, under its declared schema."""
-        limit = self.intake.files_per_batch
-        return self.tables().stream(spec, **({"maxFilesPerTrigger": limit} if limit else {}))
+        """A table as a stream, under its declared schema. New rows must come as new files."""
+        tables, limit = self.tables(), self.intake.files_per_batch
+        if file := tables.single_file(spec):
+            size = str(file.size())
+            if self._as_first_recorded(f"size_of_{spec.name}", size) != size:
+                raise ValueError(f"{file} has changed, but a stream reads each file only once")
+        return tables.stream(spec, **({"maxFilesPerTrigger": limit} if limit else {}))
 
     def journal(self, name: str, schema: Schema) -> Journal:
         return Journal(self.folder / name, schema)
@@ -113,6 +114,12 @@ class StreamJob:
         finally:
             query.stop()
 
+    def _as_first_recorded(self, name: str, value: str) -> str:
+        record = self.folder / f"state/{name}"
+        if not record.read_text():
+            record.write_text(value)
+        return record.read_text()
+
     def _query_settings(self) -> dict[str, str]:
         conf = self.spark.conf
         partitions = self.intake.state_partitions or self.spark.sparkContext.defaultParallelism

@@ -105,9 +105,10 @@ def test_ranks_and_medians(spark, slicing_spark, sliced):
         assert (row.median, row.group_size) == (group[(len(group) - 1) // 2], len(group))
 
 
-def test_a_third_of_all_rows_at_one_instant_is_cut_into_small_slices(spark):
+@pytest.mark.parametrize("order", [["t", "id"], ["id", "t"]])
+def test_a_third_of_all_rows_at_one_instant_is_cut_into_small_slices(spark, order):
     rows = spark.range(900_000).selectExpr("if(id % 3 = 0, -1, id) AS k", "0 AS t", "id")
-    slices = Slices.find(rows, ["k"], ["t", "id"])
+    slices = Slices.find(rows, ["k"], order)
     sizes = slices.assign(rows).groupBy("k", SLICE).count()
     assert sizes.agg(F.max("count") < 20_000, F.sum("count")).first() == (True, 900_000)
     assert slices.cuts.count() == 1
