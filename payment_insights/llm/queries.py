@@ -1,14 +1,14 @@
 """The text operators with their production settings, each over a whole table of a data folder.
 
 The folder holds `documents`, `pages`, `labels` and `benchmark` as `<name>.parquet`. A query returns
-one row per input row. Rewritten texts are reported by their SHA-256; the operators return them.
+one row per input row.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payment_insights.llm import mixing, warc
-from payment_insights.llm.common.columns import or_empty, words
+from payment_insights.llm.common.columns import words
 from payment_insights.llm.decontamination import find_contamination
 from payment_insights.llm.line_dedup import remove_duplicate_lines
 from payment_insights.llm.lm_scoring import score_documents
@@ -53,7 +53,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_phrase_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without any passage of 35 words that occurs twice."""
     cleaned = remove_repeated_phrases(_texts(spark, data_dir), window=35)
-    return cleaned.select("doc_id", "n_words", "n_removed", _kept_words_digest())
+    digest = F.sha2(F.array_join(words("text"), " "), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +107,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document when one of each group of similar lines stays."""
-    cleaned = remove_duplicate_lines(_texts(spark, data_dir))
-    digest = F.sha2(or_empty("text"), 256).alias("kept_sha256")
-    return cleaned.select("doc_id", "n_lines", "n_removed", digest)
+    return remove_duplicate_lines(_texts(spark, data_dir))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,14 +118,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def later_occurrence_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document when passages of 50 words stay only where they first occur."""
-    cleaned = remove_later_occurrences(_texts(spark, data_dir), min_words=50)
-    counts = ["n_words", "n_repeated", "n_removed"]
-    return cleaned.select("doc_id", *counts, _kept_words_digest(), "removed")
+    return remove_later_occurrences(_texts(spark, data_dir), min_words=50)
 
 
 def _texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text", *more)
-
-
-def _kept_words_digest() -> Column:
-    return F.sha2(F.array_join(words("text"), " "), 256).alias("kept_sha256")
