@@ -23,6 +23,15 @@ def lower_ascii(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def computed_once(**columns: Column) -> Column:
+    """A struct of these columns, for `withColumn`, which no later filter is pushed through.
+
+    Spark would substitute their definitions into the filter. An array that a lambda function refers
+    to would then be built anew for each element. It doesn't look through a generator.
+    """
+    return F.explode(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+
+
 def place() -> Column:
     """A document's key, which is never null and also orders the corpus.
 

@@ -179,7 +179,7 @@ def train_context_mixer(docs: DataFrame, design: Design = Design()) -> ContextMi
 
 
 def _count_cells(events: DataFrame, design: Design) -> np.ndarray:
-    """Add up the events' bits by cell. What reaches the driver is the table, of a fixed size."""
+    """Add up the events' bits by cell. Only the finished table, of a fixed size, is collected."""
     page_cells = 2 * _PAGE_SLOTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

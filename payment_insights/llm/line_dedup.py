@@ -8,7 +8,14 @@ The earliest line of each component stays.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payment_insights.llm.common.columns import WORD, is_repeated_row, place, restore, set_aside
+from payment_insights.llm.common.columns import (
+    WORD,
+    computed_once,
+    is_repeated_row,
+    place,
+    restore,
+    set_aside,
+)
 from payment_insights.llm.common.linking import Banding, band_neighbours, group_alike, with_buckets
 from payment_insights.llm.common.shingles import Similarity
 from payment_insights.llm.common.tokens import Characters
@@ -44,13 +51,13 @@ def remove_duplicate_lines(
         .withColumn("removed", F.coalesce(F.array_except(filled, "surviving"), F.array()))
     )
     kept = F.transform(F.array_except(numbers, "removed"), lambda number: lines[number])
-    return restore(
-        docs,
-        rows,
+    cleaned = computed_once(
         text=F.array_join(kept, "\n"),
         n_lines=(F.size("surviving") + F.size("removed")).cast("long"),
         n_removed=F.size("removed").cast("long"),
     )
+    results = {name: F.col("cleaned")[name] for name in ("text", "n_lines", "n_removed")}
+    return restore(docs, rows.withColumn("cleaned", cleaned), **results)
 
 
 def _survivors(rows: DataFrame, similarity: Similarity, banding: Banding) -> DataFrame:

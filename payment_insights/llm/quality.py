@@ -15,7 +15,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payment_insights.llm.common.columns import WORD, or_empty, place, restore, set_aside, words
+from payment_insights.llm.common.columns import (
+    WORD,
+    computed_once,
+    or_empty,
+    place,
+    restore,
+    set_aside,
+    words,
+)
 from payment_insights.operators.joins import join_by_group
 from payment_insights.sources.scratch import release, stage, stage_and_measure
 
@@ -116,9 +124,10 @@ def measure(rows: DataFrame) -> DataFrame:
     return (
         rows.withColumns({"words": words("text"), "lines": lines})
         .withColumn("windows", _sorted_windows(F.col("words")))
-        .withColumns({name: count.cast("long") for name, count in counts.items()})
+        .withColumn("counts", computed_once(**counts))
+        .withColumns({name: F.col("counts")[name].cast("long") for name in counts})
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | is_repetitive)
-        .drop("words", "lines", "windows")
+        .drop("words", "lines", "windows", "counts")
     )
 
 

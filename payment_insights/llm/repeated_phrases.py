@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from payment_insights.llm.common import spans
 from payment_insights.llm.common.arrays import dense_ids, offsets_of
@@ -56,10 +57,13 @@ def remove_repeated_phrases(
 
     rows = rows.select("*", shard).drop("place")
     added = T.StructType.fromDDL(f"n_words long, n_removed long, removed {spans.SPANS_DDL}")
+    schema = T.StructType([*rows.schema, *added])
+    # Timestamps arrive labelled with the session's zone, but must be returned in UTC.
+    returned = to_arrow_schema(schema)
     cleaned = (
         rows.groupBy("shard")
         .cogroup(passages.groupBy("shard"))
-        .applyInArrow(_clean_shard, T.StructType([*rows.schema, *added]))
+        .applyInArrow(lambda own, found: _clean_shard(own, found).cast(returned), schema)
     )
     return restore(docs, cleaned, **{name: F.col(name) for name in added.names})
 

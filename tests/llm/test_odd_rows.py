@@ -11,7 +11,7 @@ from payment_insights.llm.decontamination import find_contamination
 from payment_insights.llm.line_dedup import remove_duplicate_lines
 from payment_insights.llm.lm_scoring import score_documents
 from payment_insights.llm.near_duplicates import near_duplicate_groups
-from payment_insights.llm.quality import judge_quality
+from payment_insights.llm.quality import judge_quality, measure
 from payment_insights.llm.queries import production_mix, read_table
 from payment_insights.llm.repeated_phrases import remove_repeated_phrases
 from payment_insights.llm.suffix_dedup import remove_later_occurrences
@@ -155,3 +155,25 @@ def test_invalid_utf8_is_carried_along(spark):
     docs = spark.range(2).select(F.col("id").alias("doc_id"), text.alias("text"))
     cleaned = remove_later_occurrences(docs, 2).select(F.hex("text"))
     assert sorted(row[0] for row in cleaned.collect()) == ["31", "61FF20C32030"]
+
+
+def test_a_filter_on_the_results_stays_linear_in_a_long_text(spark):
+    docs = frame(spark, [(1, "same line\n" * LONG_WORDS)])
+    assert measure(docs).where("base_failed").count() == 1
+    assert remove_duplicate_lines(docs).where(F.col("text") == "same line\n").count() == 1
+
+
+def test_columns_of_any_type_pass_through_the_automata(spark):
+    extras = ["NULL AS nothing", "map('k', array(1.5)) AS nested", "TIMESTAMP '2024-03-10' AS time"]
+    docs = frame(spark, [("first", "a b")], "doc_id string, text string").selectExpr("*", *extras)
+    assert remove_repeated_phrases(docs).select(docs.columns).collect() == docs.collect()
+
+
+@pytest.mark.parametrize("name", ["phrases", "mix", "lines", "scores"])
+def test_lost_shuffle_data_is_recomputed_to_the_same_result(name, spark):
+    result = OPERATORS[name](frame(spark, ROWS[:6], DOCS), None)
+    before = result.collect()
+    # This is what Spark does when it loses an executor, here the only one.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(map(str, result.collect())) == sorted(map(str, before))
