@@ -20,6 +20,9 @@ from payment_insights.sources.scratch import release, stage, stage_and_count
 # After the first "://": the host, the path and the query.
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
+# FP-growth lists every subset of a frequent basket, so no basket may be longer than this.
+_BASKET_TOKENS = 12
+
 
 @dataclass(frozen=True)
 class ListedRule:
@@ -42,18 +45,14 @@ class Mining:
     """Which token combinations become rules.
 
     A rule has up to `max_tokens` tokens. The unwanted URLs that it fits must number `min_count`,
-    make up `min_support` of all labelled URLs, and `min_confidence` of those that it fits.
-
-    FP-growth lists every subset of a frequent combination, which long URLs make intractable. So
-    each URL proposes combinations of its `basket_tokens` most telling frequent tokens. Support and
-    confidence are then counted, and rules matched, on all tokens of all URLs.
+    make up `min_support` of all labelled URLs, and `min_confidence` of those that it fits. Of
+    tokens that occur in just the same labelled URLs, the first in alphabetical order is used.
     """
 
     min_support: float = 0.0005
     min_count: int = 15
     min_confidence: float = 0.8
     max_tokens: int = 3
-    basket_tokens: int = 12
 
 
 def filter_urls(
@@ -108,14 +107,16 @@ def mine_url_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
     confidence = F.col("n_unwanted") / F.col("n_urls")
 
     postings = labelled.select("key", "unwanted", F.explode("tokens").alias("token"))
-    frequent = stage(postings.groupBy("token").agg(*tallies).where(F.col("n_unwanted") >= least))
-    telling = F.sort_array(F.collect_list(F.struct(confidence, "token")), asc=False)["token"]
-    baskets, basket_count = stage_and_count(
-        postings.where("unwanted")
-        .join(frequent, "token")
-        .groupBy("key")
-        .agg(F.slice(telling, 1, mining.basket_tokens).alias("items"))
+    frequent = stage(
+        postings.groupBy("token")
+        .agg(*tallies, F.bit_xor(F.xxhash64("key")).alias("urls"))
+        .where(F.col("n_unwanted") >= least)
+        .groupBy("urls", "n_urls")
+        .agg(F.min("token").alias("token"))
     )
+    unwanted = postings.where("unwanted").join(frequent, "token").groupBy("key")
+    unwanted = unwanted.agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    baskets, basket_count = stage_and_count(_baskets(unwanted, mining.max_tokens))
     growth = FPGrowth(minSupport=min((least - 0.5) / max(basket_count, 1), 1.0))
     candidates = stage(
         growth.fit(baskets)
@@ -130,7 +131,7 @@ def mine_url_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
         .groupBy("antecedent", "index_token")
         .agg(*tallies)
         .withColumns({"support": F.col("n_unwanted") / max(total, 1), "confidence": confidence})
-        .where(F.col("confidence") >= mining.min_confidence)
+        .where((F.col("n_unwanted") >= least) & (F.col("confidence") >= mining.min_confidence))
         .drop("n_urls", "n_unwanted")
     )
     own_tokens = confident.select("antecedent", F.explode("antecedent")).toDF("whole", "token")
@@ -163,6 +164,22 @@ def _url_key() -> Column:
     return F.unhex(F.sha2(or_empty("url"), 256))
 
 
+def _baskets(urls: DataFrame, max_tokens: int) -> DataFrame:
+    """Baskets of `items`, such that any `max_tokens` of a URL's `tokens` meet in at least one.
+
+    An ordinary URL is one basket. A longer one is cut into groups, and every choice of `max_tokens`
+    groups is a basket. That can only overcount a combination, which the exact count then corrects.
+    """
+    size = max(_BASKET_TOKENS // max_tokens, 1)
+    spare_groups = F.greatest(F.ceil(F.size("tokens") / size) - max_tokens, F.lit(0))
+    baskets = urls.select("tokens", F.lit(-1).alias("last"), F.array().alias("items"))
+    for chosen in range(max_tokens):
+        group = F.explode(F.sequence(F.col("last") + 1, spare_groups + chosen))
+        added = F.slice("tokens", (F.col("last") * size + 1).cast("int"), size)
+        baskets = baskets.withColumn("last", group).withColumn("items", F.concat("items", added))
+    return baskets.select("items")
+
+
 def _fitting(postings: DataFrame, rules: DataFrame) -> DataFrame:
     """Join the owners of postings to the rules for which they have every `token`.
 

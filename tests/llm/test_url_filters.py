@@ -1,6 +1,7 @@
 """Listed rules decide first; mined rules generalize to other URLs. All hosts are made up."""
 
 import random
+from itertools import combinations
 
 from payment_insights.llm.queries import LISTED_URL_RULES
 from payment_insights.llm.url_filters import Mining, filter_urls, mine_url_rules
@@ -59,5 +60,22 @@ def test_long_frequent_urls_do_not_blow_up_the_search(spark):
     path = Author().prose(300).replace(" ", "/")
     examples = [(f"http://spam.test/{path}/{number}", True) for number in range(30)]
     examples += [(f"http://fine.test/{path}/{number}", False) for number in range(30)]
-    rules = mine_url_rules(frame(spark, examples, EXAMPLES), Mining(basket_tokens=6))
+    rules = mine_url_rules(frame(spark, examples, EXAMPLES))
     assert [rule.antecedent for rule in rules.collect()] == [["host:spam"]]
+
+
+def test_urls_with_many_frequent_tokens_give_all_the_rules_that_counting_gives(spark):
+    chance, letters = random.Random(1), "abcdefghijklmnop"
+    tokens = [set(chance.sample(letters, chance.randint(5, 15))) for _ in range(120)]
+    labels = [{"a", "h", "p"} <= own or chance.random() < 0.3 for own in tokens]
+    expected = []
+    for rule in (set(chosen) for size in (1, 2, 3) for chosen in combinations(letters, size)):
+        fitted = [label for own, label in zip(tokens, labels) if rule <= own]
+        is_new = not any(shorter < rule for shorter in expected)
+        if is_new and sum(fitted) >= 30 and sum(fitted) / len(fitted) >= 0.8:
+            expected.append(rule)
+
+    urls = [f"x://{number}/{'/'.join(own)}" for number, own in enumerate(tokens)]
+    rules = mine_url_rules(frame(spark, zip(urls, labels), EXAMPLES), Mining(min_count=30))
+    found = [[token.removeprefix("path:") for token in rule.antecedent] for rule in rules.collect()]
+    assert expected and sorted(found) == sorted(map(sorted, expected))
