@@ -38,8 +38,6 @@ _BLOCK_BYTES = 1024**2
 
 # Sending a text to one more tile is taken to cost as much as so many MinHash values of it.
 _VALUES_PER_TILE = 100
-# So few blocks of strays are never worth another round.
-_FEW_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -135,7 +133,8 @@ def group_alike(
         spent = [members, roots, crowds, sizes]
 
         deeper = replace(banding, rows=depth * banding.rows)
-        affordable = max(deeper.rows * deeper.bands(similarity) // _VALUES_PER_TILE, _FEW_BLOCKS)
+        # A few blocks are never worth another round, and doubling their number ends the loop.
+        affordable = max(deeper.rows * deeper.bands(similarity) // _VALUES_PER_TILE, 2 << depth)
         sized = join_by_group(crowds, sizes, ["core"])
         is_tiled = F.col("stray_blocks") <= affordable
         tiled = _alike_within_tiles(_tiles(sized.where(is_tiled)), similarity)
