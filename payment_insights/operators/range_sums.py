@@ -60,12 +60,12 @@ def range_sums(
     `row_id` tells rows apart, so that a busy key can be cut within one instant.
     """
     rows = rows.withColumn(_AT, at.cast("long"))
-    order = [_AT, _IS_READING, _ROW_ID]
-    slices = Slices.find(_events(rows, keys, sums, row_id), keys, order, _ROW_ID)
+    events = _events(rows, keys, sums, row_id)
+    slices = Slices.find(events, keys, [_AT, _IS_READING, _ROW_ID], _ROW_ID)
     if slices is None:
         return _from_running_totals(rows, keys, sums).drop(_AT)
     quiet = _from_running_totals(slices.quiet(rows), keys, sums).drop(_AT)
-    busy = _from_events(_events(slices.busy(rows), keys, sums, row_id), slices, sums)
+    busy = _from_events(slices.busy(events), slices, sums)
     same_types = {name: F.col(name).cast(quiet.schema[name].dataType) for name in sums}
     return quiet.unionByName(busy.withColumns(same_types))
 

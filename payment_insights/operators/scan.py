@@ -177,7 +177,7 @@ def _scan_whole_keys(
 def scan_slices(rows: DataFrame, slices: Slices, steps: Sequence[Step]) -> DataFrame:
     """`scan` for rows whose cut points are already chosen."""
     rows = slices.assign(rows)
-    busy_rows = rows.where(IS_BUSY)
+    busy_rows = rows.where(slices.may_be_busy & F.col(IS_BUSY))
     for step in steps:
         carries = _carries(busy_rows, slices, step)
         rows = _apply_step(rows, slices, step, carries)

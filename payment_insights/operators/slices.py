@@ -15,6 +15,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,12 +55,16 @@ def min_slice_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Slices:
-    """The cut points of each busy key. They number at most twice `_MAX_SLICES` in all."""
+    """The cut points of each busy key. They number at most twice `_MAX_SLICES` in all.
+
+    All rows of busy keys meet `may_be_busy`. Unlike a join, Spark takes that down to the source.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     cuts: DataFrame
     most_cuts: int
+    may_be_busy: Column
 
     @classmethod
     def find(
@@ -106,7 +111,8 @@ class Slices:
         if not len(found):
             return None
         most_cuts = pc.max(pc.list_value_length(found[_CUTS])).as_py()
-        return cls(keys, order, spark.createDataFrame(found, cuts.schema), most_cuts)
+        cuts = spark.createDataFrame(found, cuts.schema)
+        return cls(keys, order, cuts, most_cuts, _among_ids(keys[0], found[keys[0]]))
 
     @property
     def position(self) -> Column:
@@ -115,7 +121,8 @@ class Slices:
 
     def busy(self, rows: DataFrame) -> DataFrame:
         """The rows of the keys that are cut."""
-        return join_by_group(rows, F.broadcast(self.cuts), self.keys, "left_semi")
+        narrowed = rows.where(self.may_be_busy)
+        return join_by_group(narrowed, F.broadcast(self.cuts), self.keys, "left_semi")
 
     def quiet(self, rows: DataFrame) -> DataFrame:
         """The rows of the keys that stay whole."""
@@ -158,6 +165,14 @@ def per_key(
         return quiet.unionByName(steps(busy))
 
 
+def _among_ids(column: str, values: pa.ChunkedArray) -> Column:
+    """Whether a column of ids holds one of these; always true for any other column."""
+    if not pa.types.is_int64(values.type):
+        return F.lit(True)
+    listed = F.col(column).isin(values.drop_null().unique().to_pylist())
+    return listed | F.col(column).isNull() if values.null_count else listed
+
+
 @contextmanager
 def _planning(chain: _Chain) -> Iterator[None]:
     token = _chain.set(chain)

@@ -120,6 +120,16 @@ def test_busy_keys_are_cut_with_little_staging(name, spark, sample_dir, tmp_path
     assert min(sizes, default=0) < Tables(spark, sample_dir).transactions.count() / 4
 
 
+@pytest.mark.parametrize(
+    "name, key", [("velocity_risk", "sender_wallet_id"), ("impossible_travel", "user_id")]
+)
+def test_a_busy_key_is_picked_out_at_the_source(name, key, spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set(MIN_SLICE_SETTING, "500")
+    plan = plan_of(JOBS[name](session, sample_dir))
+    assert re.search(rf"PushedFilters: .*(EqualTo|In)\({key},", plan)
+
+
 def test_engagement_looks_up_owners_for_wallet_days_only(spark, sample_dir):
     plan = plan_of(JOBS["engagement_metrics"](spark, sample_dir))
     assert re.search(r"Keys \[2\]: \[sender_wallet_id.*\) BroadcastHashJoin", plan, re.DOTALL)
