@@ -5,19 +5,23 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-WHITESPACE = r"[\x20\x09-\x0D]+"
-WORD = r"[^\x20\x09-\x0D]+"
+_WHITESPACE = r"[\x20\x09-\x0D]+"
 
 
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def words(text: Column | str, separator: str = WHITESPACE) -> Column:
+def words(text: Column | str, separator: str = _WHITESPACE) -> Column:
     """The words of a text, in order. A null text has none."""
     return F.array_remove(F.split(or_empty(text), separator), "")
 
 
+def has_word(line: Column) -> Column:
+    """Whether a line isn't blank. Its first character mostly tells, which spares decoding it."""
+    return (F.ascii(line) > 0x20) | line.rlike(r"[^\x20\x09-\x0D]")
+
+
 def lower_ascii(text: Column | str) -> Column:
     """Lower-case A to Z, and no other letter."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

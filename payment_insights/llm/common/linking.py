@@ -16,6 +16,7 @@ from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +28,7 @@ from payment_insights.llm.common.arrays import (
     differs_from_previous,
     offsets_of,
     ranges,
+    scramble,
 )
 from payment_insights.llm.common.shingles import Similarity, bucket_keys
 from payment_insights.llm.common.union_find import find_roots, local_roots
@@ -35,6 +37,7 @@ from payment_insights.sources.scratch import release, stage, stage_and_measure
 
 _LINKS = "one long, other long"
 _BLOCK_BYTES = 1024**2
+_ROUTE_ENTRIES = 250_000
 
 # Sending a text to one more tile is taken to cost as much as so many MinHash values of it.
 _VALUES_PER_TILE = 100
@@ -73,14 +76,16 @@ def with_buckets(texts: DataFrame, similarity: Similarity, banding: Banding) ->
     return texts.mapInArrow(hash_texts, T.StructType([*texts.schema, added]))
 
 
-def band_neighbours(texts: DataFrame) -> DataFrame:
+def band_neighbours(texts: DataFrame, bands: int) -> DataFrame:
     """`sorted_neighbours` for each `node` in its `buckets`, with one partner in each."""
 
     def previous_in_bucket(entries: pa.RecordBatch) -> np.ndarray:
         return np.where(differs_from_previous(entries["bucket"].to_numpy()), 0, 1)
 
-    entries = texts.select(F.explode("buckets").alias("bucket"), "node")
-    return sorted_neighbours(entries, previous_in_bucket)
+    entries = stage(_entries_with_company(texts, 1 + texts.count() * bands // _ROUTE_ENTRIES))
+    members = sorted_neighbours(entries, previous_in_bucket)
+    release(entries)
+    return members
 
 
 def sorted_neighbours(
@@ -91,7 +96,7 @@ def sorted_neighbours(
     The first column of `entries` is `bucket`, and the last one `node`. `reach` tells, for a batch
     of sorted entries, how many of its predecessors in the bucket each one takes; at least one if
     it has any. The sort is by ranges, so it spreads even one huge bucket over all tasks. Entries
-    known to be alone in their bucket are left out.
+    known to be alone in their bucket are left out. The result is staged.
     """
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,22 +111,18 @@ def sorted_neighbours(
             yield members.append_column("partners", as_lists(offsets_of(counts[rows]), partners))
 
     ordered = entries.repartitionByRange(*entries.columns).sortWithinPartitions(*entries.columns)
-    return ordered.mapInArrow(propose, "bucket long, node long, partners array<long>")
+    return stage(ordered.mapInArrow(propose, "bucket long, node long, partners array<long>"))
 
 
 def group_alike(
-    members: DataFrame,
-    texts_of: Callable[[DataFrame], DataFrame],
-    similarity: Similarity,
-    banding: Banding,
+    members: DataFrame, texts: DataFrame, similarity: Similarity, banding: Banding
 ) -> DataFrame:
     """The `root` of every `node` that is like another one in any of its buckets.
 
-    `members` comes from `sorted_neighbours`, on buckets as `banding` describes them. `texts_of`
-    adds the `text` to a table of distinct nodes.
+    `members` comes from `sorted_neighbours`, on buckets as `banding` describes them, and is used
+    up. `texts` has the `text` of each of their nodes.
     """
-    members = stage(members)
-    texts = stage(texts_of(members.select("node").distinct()).select("node", "text"))
+    texts = texts.select("node", "text")
     links, spent = [], []
     for depth in count(2):
         roots = find_roots(union_all([_alike_partners(members, texts, similarity), *links]))
@@ -143,14 +144,55 @@ def group_alike(
             break
         crowded = sized.where(~is_tiled).select("node", "text").distinct()
         hashed = stage(with_buckets(crowded, similarity, deeper).drop("text"))
-        members = stage(band_neighbours(hashed))
+        members = band_neighbours(hashed, deeper.bands(similarity))
         release(hashed)
 
     roots = find_roots(union_all(links))
-    release(texts, *spent)
+    release(*spent)
     return roots
 
 
+def _entries_with_company(texts: DataFrame, routes: int) -> DataFrame:
+    """Each `bucket` and `node`, except for the great majority that are alone in their bucket.
+
+    Entries travel in lists, one per batch and route, on the route that their bucket names. Those
+    that have company within their batch need no such meeting. They take any route, and send one
+    stand-in without a node, so that a huge bucket doesn't swamp its route.
+    """
+
+    def recurring(buckets: np.ndarray) -> pa.Array:
+        ordered = np.sort(buckets)
+        return pc.unique(ordered[~differs_from_previous(ordered)])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buckets = batch["buckets"].flatten()
+            nodes = batch["node"].take(pc.list_parent_indices(batch["buckets"]))
+            shared = recurring(buckets.to_numpy())
+            is_shared = pc.is_in(buckets, shared)
+            entries = {
+                "bucket": pa.concat_arrays([buckets, shared]),
+                "node": pa.concat_arrays([nodes, pa.nulls(len(shared), pa.int64())]),
+                "is_shared": np.append(is_shared, np.ones(len(shared), bool)),
+            }
+            addresses = np.append(pc.if_else(is_shared, nodes, buckets), shared).view(np.uint64)
+            route = (scramble(addresses) % routes).astype(np.min_scalar_type(routes))
+            order = np.argsort(route, kind="stable")
+            firsts = np.flatnonzero(differs_from_previous(route[order]))
+            offsets = np.append(firsts, len(order))
+            lists = {name: as_lists(offsets, own.take(order)) for name, own in entries.items()}
+            yield pa.record_batch({"route": route[order[firsts]].astype(np.int64), **lists})
+
+    def meet(lists: pa.Table) -> pa.Table:
+        buckets, nodes, is_shared = map(pc.list_flatten, lists.columns[1:])
+        has_company = pc.or_(is_shared, pc.is_in(buckets, recurring(buckets.to_numpy())))
+        return pa.table({"bucket": buckets, "node": nodes}).filter(has_company).drop_null()
+
+    schema = "route long, bucket array<long>, node array<long>, is_shared array<boolean>"
+    sent = texts.select("node", "buckets").mapInArrow(send, schema)
+    return sent.groupBy("route").applyInArrow(meet, "bucket long, node long")
+
+
 def _alike_partners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):

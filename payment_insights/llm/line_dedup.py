@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payment_insights.llm.common.columns import (
-    WORD,
     computed_once,
+    has_word,
     is_repeated_row,
     place,
     restore,
@@ -19,6 +19,7 @@ from payment_insights.llm.common.columns import (
 from payment_insights.llm.common.linking import Banding, band_neighbours, group_alike, with_buckets
 from payment_insights.llm.common.shingles import Similarity
 from payment_insights.llm.common.tokens import Characters
+from payment_insights.operators.joins import join_by_group, union_all
 from payment_insights.sources.scratch import release, stage
 
 
@@ -42,7 +43,7 @@ def remove_duplicate_lines(
 
     lines = F.col("lines")
     numbers = F.transform(lines, lambda _, number: number)
-    filled = F.array_compact(F.transform(lines, lambda line, n: F.when(line.rlike(WORD), n)))
+    filled = F.array_compact(F.transform(lines, lambda line, n: F.when(has_word(line), n)))
     surviving = F.coalesce(F.when(~is_repeated_row("place"), F.col("surviving")), F.array())
     rows = (
         rows.join(survivors, "place", "left")
@@ -64,21 +65,28 @@ def _survivors(rows: DataFrame, similarity: Similarity, banding: Banding) -> Dat
     """The numbers of the `surviving` lines at each `place`."""
     lines = (
         rows.select("place", F.posexplode(F.split("text", "\n")).alias("number", "text"))
-        .where(F.col("text").rlike(WORD))
+        .where(has_word(F.col("text")))
         .groupBy("text")
         .agg(F.min(F.struct("place", "number")).alias("first"))
         .transform(with_buckets, similarity, banding)
         .withColumn("node", F.monotonically_increasing_id())
         .transform(stage)
     )
-    members = band_neighbours(lines)
-    roots = group_alike(members, lambda nodes: lines.join(nodes, "node"), similarity, banding)
-    survivors = stage(
-        lines.join(roots, "node", "left")
-        .groupBy(F.coalesce("root", "node"))
-        .agg(F.min("first").alias("first"))
-        .groupBy("first.place")
-        .agg(F.collect_list("first.number").alias("surviving"))
-    )
-    release(lines, roots)
+    members = band_neighbours(lines, banding.bands(similarity))
+    wanted = members.select("node").distinct().hint("shuffle_hash")
+    candidates = stage(lines.drop("buckets").join(wanted, "node"))
+    roots = group_alike(members, candidates, similarity, banding)
+
+    linked = candidates.select("node", "first").join(roots, "node")
+    earliest = linked.groupBy("root").agg(F.min("first").alias("earliest"))
+    beaten = join_by_group(linked, earliest, ["root"]).where("first != earliest")
+    numbers = [
+        lines.select("first.place", "first.number"),
+        beaten.select("first.place", F.col("first.number").alias("beaten")),
+    ]
+    surviving = F.array_except(F.collect_list("number"), F.collect_list("beaten"))
+    # A document's lines are scattered over all tasks, so combining them beforehand gains nothing.
+    by_place = union_all(numbers).repartition("place").groupBy("place")
+    survivors = stage(by_place.agg(surviving.alias("surviving")))
+    release(lines, candidates, roots)
     return survivors

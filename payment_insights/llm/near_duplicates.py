@@ -111,15 +111,13 @@ def _distinct_texts(
         .agg(F.min("doc_id").alias("doc_id"), F.any_value("sketch").alias("sketch"))
         .select(F.monotonically_increasing_id().alias("node"), "digest", "doc_id", "sketch.*")
     )
-
-    def texts_of(nodes: DataFrame) -> DataFrame:
-        wanted = texts.select("node", "digest").join(nodes, "node")
-        return rows.select("digest", "text").join(wanted, "digest").dropDuplicates(["node"])
-
     entries = texts.select(F.inline("labels"), "node")
     members = sorted_neighbours(entries, lambda batch: _leaf_reach(batch, forest.leaf_size))
+    wanted = texts.select("node", "digest").join(members.select("node").distinct(), "node")
+    wanted = rows.select("digest", "text").join(wanted, "digest").select("node", "text")
+    candidates = stage(wanted.dropDuplicates(["node"]))
     banding = Banding(forest.min_depth, forest.miss_rate, forest.block_texts)
-    roots = group_alike(members, texts_of, similarity, banding)
+    roots = group_alike(members, candidates, similarity, banding)
 
     placed = texts.drop("labels").join(roots, "node", "left")
     placed = placed.withColumn("root", F.coalesce("root", "node"))
@@ -133,7 +131,7 @@ def _distinct_texts(
             (F.col("leader.digest") == F.col("digest")).alias("is_leader"),
         )
     )
-    release(texts, roots)
+    release(texts, candidates, roots)
     return result
 
 

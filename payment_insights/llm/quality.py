@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payment_insights.llm.common.columns import (
-    WORD,
     computed_once,
+    has_word,
     or_empty,
     place,
     restore,
@@ -111,7 +111,7 @@ def measure(rows: DataFrame) -> DataFrame:
     occurrence of a three-word window that the text has twice.
     """
     text = or_empty("text")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    lines = F.filter(F.split(text, "\n"), has_word)
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),

@@ -61,9 +61,9 @@ def test_a_crowd_that_only_shares_boilerplate_is_hashed_apart(spark, monkeypatch
     texts += [author.edited(text, 2) for text in texts[:40]]
     rounds, band_neighbours = [], linking.band_neighbours
 
-    def spy(rows):
+    def spy(rows, bands):
         rounds.append(rows.count())
-        return band_neighbours(rows)
+        return band_neighbours(rows, bands)
 
     monkeypatch.setattr(linking, "band_neighbours", spy)
     docs = frame(spark.newSession(), list(enumerate(texts)))
@@ -80,7 +80,8 @@ def test_the_threshold_itself_links_and_one_of_each_group_stays(spark):
     assert sorted(kept.collect()) == [(1, "a b c e f"), (2, "a b c d e"), (4, None), (5, "")]
 
 
-def test_similar_lines_are_kept_once(spark):
+def test_similar_lines_are_kept_once(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_ROUTE_ENTRIES", 1000)
     author = Author(2)
     chance = author.chance
     common = [author.prose(chance.randint(8, 40)) for _ in range(6)]
