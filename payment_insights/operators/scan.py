@@ -178,18 +178,24 @@ def scan_slices(rows: DataFrame, slices: Slices, steps: Sequence[Step]) -> DataF
     """`scan` for rows whose cut points are already chosen."""
     rows = slices.assign(rows)
     busy_rows = rows.where(slices.may_be_busy & F.col(IS_BUSY))
+    # After a join on the key, Spark would see no need to shuffle, and keep all its slices together.
+    rows = rows.repartition(*slices.keys, SLICE)
     for step in steps:
         carries = _carries(busy_rows, slices, step)
         rows = _apply_step(rows, slices, step, carries)
         if step is not steps[-1]:
+            busy_rows = busy_rows.repartition(*slices.keys, SLICE)
             busy_rows = _apply_step(busy_rows, slices, step, carries)
     return rows.drop(SLICE, IS_BUSY)
 
 
 def _carries(busy_rows: DataFrame, slices: Slices, step: Step) -> DataFrame:
     """What each slice takes over from the others. There are no more of them than cut points."""
-    summaries = busy_rows.groupBy(*slices.keys, SLICE).agg(
-        *(measure.summarize(slices.position).alias(name) for name, measure in step.items())
+    # Grouped by a struct, the aggregate can't rely on a join's partitions, so those may be split.
+    summaries = (
+        busy_rows.groupBy(F.struct(*slices.keys, SLICE).alias("_group"))
+        .agg(*(measure.summarize(slices.position).alias(name) for name, measure in step.items()))
+        .select("_group.*", *step)
     )
     across = Window.partitionBy(*slices.keys).orderBy(SLICE)
     return summaries.select(

@@ -35,7 +35,7 @@ def flag_matching(job: StreamJob, within: timedelta = timedelta(hours=24)) -> Da
     flags = job.read(FLAGS).select(*_FLAG, "flagged_date").dropDuplicates(["flag_id"])
     payments = job.read(TRANSACTIONS).select(_KEY, *_PAYMENT, "transaction_date")
     seen = job.history("state/payments", payments.schema, _KEY, _once_per_payment)
-    waiting = job.snapshot("state/waiting_flags", flags.schema)
+    waiting = job.history("state/early_flags", flags.schema, _KEY, lambda rows: rows)
     matches = job.journal("matches", _MATCH)
     untimely = job.journal("untimely_flags", flags.withColumn("reason", F.lit("")).schema)
 
@@ -51,18 +51,19 @@ def flag_matching(job: StreamJob, within: timedelta = timedelta(hours=24)) -> Da
 
     def match(arrivals: DataFrame, number: int) -> None:
         is_flag = F.col("flag_id").isNotNull()
-        new_payments = arrivals.where(~is_flag).select(payments.columns)
-        open_flags = waiting.before(number).union(arrivals.where(is_flag).select(flags.columns))
-        flagged = new_payments.join(open_flags.select(_KEY).distinct(), _KEY, "left_semi")
-        flagged = _once_per_payment(seen.look_up(open_flags, number).union(flagged))
-        flagged = stage(flagged.withColumn("has_arrived", F.lit(True)))
+        known = stage(seen.look_up(arrivals, number))
+        new_payments = arrivals.where(~is_flag).select(payments.columns).join(known, _KEY, "anti")
+        new_flags = arrivals.where(is_flag).select(flags.columns)
+        open_flags = stage(waiting.look_up(new_payments, number).unionByName(new_flags))
+        flagged = known.union(new_payments).join(open_flags.select(_KEY).distinct(), _KEY, "semi")
+        flagged = stage(_once_per_payment(flagged).withColumn("has_arrived", F.lit(True)))
         paired = stage(open_flags.join(flagged, _KEY, "left"))
 
         judged = paired.where(~must_wait).withColumn("reason", first_match(reasons))
         seconds = (wait / MICROS_PER_SECOND).alias("seconds_to_flag")
         matches.append(judged.where("reason IS NULL").select(*_FLAG, *_PAYMENT, seconds), number)
         untimely.append(judged.where("reason IS NOT NULL").select(*flags.columns, "reason"), number)
-        waiting.write(paired.where(must_wait).select(flags.columns), number)
+        waiting.append(paired.where(must_wait).select(flags.columns), number)
         seen.append(new_payments, number)
 
     job.run(union_all([flags, payments]), match)

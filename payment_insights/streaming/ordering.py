@@ -97,14 +97,12 @@ class OrderedRelease:
         oldest = start - micros(self._timing.context)
         waiting = self._waiting.before(number).where(F.col(AT) >= oldest)
         is_overdue = F.col("is_new") & (F.col(AT) < start)
-        current, (newest, any_overdue) = stage_and_measure(
-            self._merged(waiting, batch, start),
-            F.struct(epoch_micros(F.max("last_published_at")), F.bool_or(is_overdue)),
-        )
+        merged = self._merged(waiting, batch, start)
+        current, any_overdue = stage_and_measure(merged, F.bool_or(is_overdue))
         if any_overdue:
             self._overdue.append(current.where(is_overdue).select(waiting.columns).drop(AT), number)
 
-        clock = clock if newest is None else max(clock, newest)
+        (clock,) = batch.agg(F.greatest(epoch_micros(F.max("published_at")), F.lit(clock))).first()
         end = max(start, clock - micros(self._timing.wait + self._job.intake.disorder))
         times = [F.lit(time).cast("long") for time in (clock, end)]
         one_row = self._job.spark.range(1, numPartitions=1)
@@ -126,12 +124,11 @@ class OrderedRelease:
             .agg(
                 F.min_by(F.struct(*self._first), order).alias("first"),
                 *(F.min(name).alias(name) for name in self._least),
-                F.max("published_at").alias("last_published_at"),
                 F.bool_or(was_waiting).alias("was_waiting"),
                 is_new.alias("is_new"),
             )
             .where(F.col("is_new") | was_waiting)
-            .select("transaction_id", "first.*", *self._least, "last_published_at", "is_new")
+            .select("transaction_id", "first.*", *self._least, "is_new")
         )
 
     def _the_rest(self, number: int) -> Span:

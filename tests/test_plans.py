@@ -2,7 +2,6 @@
 
 import re
 from datetime import datetime
-from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,10 +67,8 @@ def test_owners_beyond_the_size_limit_are_not_broadcast(name, spark, sample_dir)
 
 
 @pytest.mark.parametrize("name", ["customer_lifetime_value", "fraud_review_queue"])
-def test_ranking_sends_nothing_but_slice_totals_to_one_task(name, slicing_spark, sample_dir):
-    steps = plan_of(JOBS[name](slicing_spark, sample_dir)).split("\n\n")
-    (gathered,) = [before for before, step in pairwise(steps) if "SinglePartition" in step]
-    assert re.search(r"HashAggregate\n.*\nKeys .*\[0#\d+, _slice#\d+\]", gathered)
+def test_large_tables_are_ranked_without_a_single_partition(name, slicing_spark, sample_dir):
+    assert "SinglePartition" not in plan_of(JOBS[name](slicing_spark, sample_dir))
 
 
 # The order of each report, as a key on the rows of its SQL definition.
@@ -130,6 +127,14 @@ def test_a_busy_key_is_picked_out_at_the_source(name, key, spark, sample_dir):
     assert re.search(rf"PushedFilters: .*(EqualTo|In)\({key},", plan)
 
 
+def test_slices_are_dealt_out_even_after_a_join_on_their_key(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set(MIN_SLICE_SETTING, "500")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(JOBS["wallet_statements"](session, sample_dir))
+    assert re.search(r"hashpartitioning\(wallet_id#\w+, _slice#", plan)
+
+
 def test_engagement_looks_up_owners_for_wallet_days_only(spark, sample_dir):
     plan = plan_of(JOBS["engagement_metrics"](spark, sample_dir))
     assert re.search(r"Keys \[2\]: \[sender_wallet_id.*\) BroadcastHashJoin", plan, re.DOTALL)
