@@ -12,6 +12,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
 
@@ -20,8 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from payment_insights.concurrency import run_together
 from payment_insights.llm import warc_records
 from payment_insights.llm.common.columns import or_empty
+from payment_insights.llm.common.raw_files import file_pieces, open_files
 from payment_insights.llm.warc_records import DamagedRecord, whole_number
 from payment_insights.operators.joins import join_by_group
 from payment_insights.sources.locations import Location
@@ -107,9 +110,7 @@ def write_archives(
     lines = rows.mapInArrow(serialize, "line binary").select(F.col("line").cast("string"))
     with discarding_shuffles(pages.sparkSession):
         lines.write.option("maxRecordsPerFile", layout.file_records).text(folder, lineSep="\0")
-    written = Location(pages.sparkSession, folder)
-    for name in written.names():
-        (written / name).move_to(written / f"{name.removesuffix('.txt')}.warc.gz")
+    _name_as_archives(Location(pages.sparkSession, folder))
 
 
 def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True) -> DataFrame:
@@ -118,8 +119,8 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True)
     The columns are `record_id`, `record_type`, `page_id`, `url`, `payload`, `payload_bytes`,
     `payload_digest`, `refers_to` and `problem`. Size and digest are those of the bytes read. A
     revisit has the payload of its response, and that one's page id in `refers_to`. Without
-    `with_payloads`, payloads are checked and measured but come back null. A task holds one
-    compressed file at a time.
+    `with_payloads`, payloads are checked and measured but come back null. Files are streamed, so
+    they may have any size. Only a single capture must fit in memory, and in 2 GB.
 
     Damage stops nothing. A capture with a missing segment, a wrong length or digest, broken framing
     or no response to revisit has a `problem` and no payload. So has one extra row for a file that
@@ -129,9 +130,8 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True)
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
             row
-            for batch in batches
-            for path, content in zip(batch["path"].to_pylist(), batch["content"])
-            for row in _rows_of_file(path, content.as_py(), with_payloads)
+            for path, stream in open_files(batches)
+            for row in _rows_of_file(path, stream, with_payloads)
         )
         return _batched(rows, _CAPTURE_OR_SEGMENT)
 
@@ -144,11 +144,8 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True)
         )
         return _batched(rows, _CAPTURE)
 
-    files = spark.read.load(
-        folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
-    )
-    records = files.select("path", "content")
-    records = stage(records.mapInArrow(parse, from_arrow_schema(_CAPTURE_OR_SEGMENT)))
+    pieces = file_pieces(spark, folder, ".warc.gz").union(file_pieces(spark, folder, ".warc"))
+    records = stage(pieces.mapInArrow(parse, from_arrow_schema(_CAPTURE_OR_SEGMENT)))
     in_order = F.sort_array(F.collect_set(F.struct("number", "segment")))["segment"]
     joined = stage(
         records.where(F.col("segment").isNotNull())
@@ -215,9 +212,17 @@ def _compressed_lines(record: bytes) -> Iterator[bytes]:
         yield gzip.compress(record[start : start + longest], compresslevel=1, mtime=0)[:-1]
 
 
-def _rows_of_file(path: str, content: bytes, with_payloads: bool) -> Iterator[dict]:
-    stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
+def _name_as_archives(written: Location) -> None:
+    """Rename the files of the text writer, several at once, as each waits for the file system."""
+
+    def rename(name: str) -> None:
+        (written / name).move_to(written / f"{name.removesuffix('.txt')}.warc.gz")
+
+    run_together(written.spark, (partial(rename, name) for name in written.names()))
+
+
+def _rows_of_file(path: str, stream: io.BufferedReader, with_payloads: bool) -> Iterator[dict]:
+    if stream.peek(2).startswith(b"\x1f\x8b"):
         stream = gzip.GzipFile(fileobj=stream)
     try:
         for fields, block in warc_records.parse_records(stream):

@@ -9,6 +9,9 @@ from typing import BinaryIO
 _CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _IS_CHUNKED = re.compile(rb"\r\ntransfer-encoding:[^\r\n]*\bchunked[ \t]*(\r\n|\Z)", re.IGNORECASE)
 
+# No value in Spark can be this long.
+_BLOCK_LIMIT = 2**31
+
 
 class DamagedRecord(ValueError):
     """Bytes that aren't what their framing says."""
@@ -43,7 +46,9 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
                 name = name.lower()
                 fields[name] = value.strip(" \t")
         length = whole_number(fields, "content-length")
-        if length is None or length < 0 or len(block := stream.read(length)) < length:
+        if length is None or not 0 <= length < _BLOCK_LIMIT:
+            raise DamagedRecord("a record has no usable length")
+        if len(block := stream.read(length)) < length:
             raise DamagedRecord("a record is cut short")
         yield fields, block
 

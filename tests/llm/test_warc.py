@@ -1,13 +1,17 @@
 """Archives round-trip exactly, and damage is reported record by record."""
 
 import gzip
+import hashlib
+import random
 import zlib
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from payment_insights.llm.common.raw_files import file_pieces, open_files
 from payment_insights.llm.warc import Layout, read_archives, write_archives
 from payment_insights.llm.warc_records import DamagedRecord, http_payload, http_response
 from tests.llm import plain
@@ -100,6 +104,44 @@ def test_segments_are_reassembled_across_files_and_damage_is_reported(spark, tmp
     }
 
 
+def test_a_damaged_file_spoils_neither_its_earlier_records_nor_other_files(spark, tmp_path):
+    # These files are made up, and all but the last are damaged on purpose.
+    def good(name):
+        return record("response", name, b"HTTP/1.0 200 OK\r\n\r\n" + name.encode())
+
+    endless = b"WARC/1.1\r\nContent-Length: %d\r\n\r\n" % 2**62
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(good("a") + endless + good("lost")))
+    (tmp_path / "b.warc").write_bytes(good("b") + b"junk\r\n" * 500 + good("lost"))
+    (tmp_path / "c.warc.gz").write_bytes(b"\x1f\x8b")
+    (tmp_path / "empty.warc").write_bytes(b"")
+    (tmp_path / "d.warc").write_bytes(gzip.compress(good("d")))
+
+    rows = read_archives(spark, str(tmp_path)).collect()
+    assert sorted(row.payload for row in rows if not row.problem) == [b"a", b"b", b"d"]
+    damaged = sorted(Path(row.problem.split()[0]).name for row in rows if row.problem)
+    assert damaged == ["a.warc.gz", "b.warc", "c.warc.gz"]
+
+
+@pytest.mark.parametrize("suffix", [".warc", ".warc.gz"])
+def test_files_larger_than_a_partition_are_streamed_exactly(suffix, spark, tmp_path):
+    draw = random.Random(3)
+    contents = [draw.randbytes(2_000_000), bytes(draw.choices(b"\r\r\nx", k=1_000_000))]
+    contents += [b"\r\n", b"\r", b"x", b"x\r\n", b"\r\n\r\nx\r\n\r\n"]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}{suffix}").write_bytes(content)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+
+    def digests(batches):
+        for _, stream in open_files(batches):
+            yield pa.record_batch({"digest": [hashlib.sha1(stream.read()).hexdigest()]})
+
+    pieces = file_pieces(session, str(tmp_path), suffix)
+    found = [row.digest for row in pieces.mapInArrow(digests, "digest string").collect()]
+    assert sorted(found) == sorted(hashlib.sha1(content).hexdigest() for content in contents)
+    assert pieces.where("length(piece) > 500000").isEmpty()
+
+
 @given(st.binary(), st.integers(1, 40))
 def test_chunked_framing_round_trips(payload, chunk_bytes):
     response = http_response(payload, chunk_bytes)
