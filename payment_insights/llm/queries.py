@@ -16,15 +16,16 @@ from payment_insights.llm.near_duplicates import near_duplicate_groups
 from payment_insights.llm.quality import judge_quality
 from payment_insights.llm.repeated_phrases import remove_repeated_phrases
 from payment_insights.llm.suffix_dedup import remove_later_occurrences
-from payment_insights.llm.url_filters import ListedRule, filter_urls, mine_url_rules
+from payment_insights.llm.url_filters import filter_urls, mine_url_rules
 from payment_insights.sources.scratch import unused_folder
 
+# Each rule's verdict, host and path.
 LISTED_URL_RULES = (
-    ListedRule("allow", "org", "/"),
-    ListedRule("block", "example.org", "/es/"),
-    ListedRule("block", "example.org", "/en/1"),
-    ListedRule("allow", "com", "/fr/"),
-    ListedRule("block", "com", "/de/"),
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
 )
 
 # The weights that the sources take in turn, and the size of the mix relative to the corpus.
@@ -36,6 +37,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def listed_url_rules(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(LISTED_URL_RULES, "verdict string, host string, path string")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL.
 
@@ -47,7 +52,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unwanted"),
     )
     rules = mine_url_rules(pages.join(labels, "page_id"))
-    return filter_urls(pages, rules, LISTED_URL_RULES).drop("url")
+    return filter_urls(pages, rules, listed_url_rules(spark)).drop("url")
 
 
 def repeated_phrase_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""URL filtering by a hand-written list, and by association rules mined from labelled URLs.
+"""URL filtering by a list of hosts and paths, and by association rules mined from labelled URLs.
 
 FP-growth finds the combinations of tokens that are frequent among unwanted URLs. Those with enough
 support and confidence become blocking rules. A rule is indexed under its rarest token, so a URL is
@@ -6,7 +6,6 @@ held only against the rules for which it has that token.
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
@@ -14,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payment_insights.llm.common.columns import lower_ascii, or_empty, restore, set_aside, words
-from payment_insights.operators.joins import join_by_group
-from payment_insights.sources.scratch import release, stage, stage_and_count
+from payment_insights.operators.joins import join_by_group, union_all
+from payment_insights.sources.scratch import release, stage, stage_and_count, stage_and_measure
 
 # After the first "://": the host, the path and the query.
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
@@ -24,22 +23,6 @@ _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _BASKET_TOKENS = 12
 
 
-@dataclass(frozen=True)
-class ListedRule:
-    """Allow or block the URLs of a host and its subdomains whose path starts with `path`."""
-
-    verdict: str
-    host: str
-    path: str = "/"
-
-    def __post_init__(self) -> None:
-        if self.verdict not in ("allow", "block"):
-            raise ValueError("a verdict is either allow or block")
-
-    def __str__(self) -> str:
-        return self.host + self.path
-
-
 @dataclass(frozen=True)
 class Mining:
     """Which token combinations become rules.
@@ -55,12 +38,12 @@ class Mining:
     max_tokens: int = 3
 
 
-def filter_urls(
-    pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule] = ()
-) -> DataFrame:
+def filter_urls(pages: DataFrame, mined: DataFrame, listed: DataFrame | None = None) -> DataFrame:
     """Add `host`, `path`, `rule`, `verdict`, `mined_rule` and `confidence` to all of `pages`.
 
-    The longest listed rule that fits the `url` decides, and of two as long the one that blocks.
+    `listed` holds any number of rules: a `verdict`, allow or block, for the URLs of a `host` and
+    its subdomains whose path starts with `path`. A null path fits all, and a null host nothing. The
+    longest rule that fits the `url` decides, and of two as long the one that blocks.
     Without one, the URL is blocked if a rule from `mine_url_rules` fits it. `mined_rule` holds the
     tokens of the most confident such rule, and the first in token order of equals.
 
@@ -70,13 +53,13 @@ def filter_urls(
     """
     rows = set_aside(pages, "url").withColumn("key", _url_key())
     postings = rows.select("key", F.explode(url_tokens("url")).alias("token"))
-    best = F.min(F.struct((-F.col("confidence")).alias("doubt"), "antecedent"))
-    fitting = _fitting(postings, mined).groupBy("key").agg(best.alias("mined"))
-    rows = (
-        join_by_group(rows, fitting, ["key"], "left")
-        .withColumns({"host": lower_ascii(_url_part("url", 1)), "path": _url_part("url", 2)})
-        .withColumn("listed", _longest_listed(F.col("host"), F.col("path"), listed))
-    )
+    learned_rule = F.struct((-F.col("confidence")).alias("doubt"), "antecedent").alias("mined")
+    fitting = [_fitting(postings, mined).select("key", learned_rule, _no_listed_rule())]
+    rows = rows.withColumns({"host": lower_ascii(_url_part("url", 1)), "path": _url_part("url", 2)})
+    if listed is not None:
+        fitting.append(_fitting_listed(rows, listed))
+    best = F.min("mined").alias("mined"), F.max("listed").alias("listed")
+    rows = join_by_group(rows, union_all(fitting).groupBy("key").agg(*best), ["key"], "left")
     learned = F.when(F.col("mined").isNull(), "allow").otherwise("block")
     return restore(
         pages,
@@ -196,12 +179,43 @@ def _fitting(postings: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _longest_listed(host: Column, path: Column, listed: Sequence[ListedRule]) -> Column:
-    def if_fitting(rule: ListedRule) -> Column:
-        fits_host = (host == rule.host) | host.endswith(f".{rule.host}")
-        found = F.struct(F.lit(str(rule)).alias("rule"), F.lit(rule.verdict).alias("verdict"))
-        return F.when(fits_host & path.startswith(rule.path), found)
+def _fitting_listed(urls: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each URL's `key` with every `listed` rule that fits, as a struct that sorts by precedence.
+
+    A URL is looked up under its parent domains, and then once for each length of path that such a
+    domain lists. It thus never meets the other rules of a host that has very many.
+    """
+    rules, most_labels = stage_and_measure(_distinct_rules(listed), F.max(_label_count("domain")))
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    labels = F.sequence(F.lit(1), F.least(_label_count("host"), F.lit(most_labels or 1)))
+    domains = urls.select("key", "host", "path", F.explode(labels).alias("labels")).select(
+        "key", "path", F.expr("substring_index(host, '.', -labels)").alias("domain")
+    )
+    prefixes = (
+        join_by_group(domains, lengths, ["domain"])
+        .withColumn("length", F.explode("lengths"))
+        .select("key", "domain", F.left("path", "length").alias("prefix"))
+    )
+    return prefixes.join(rules, ["domain", "prefix"]).select("key", "listed")
+
+
+def _distinct_rules(listed: DataFrame) -> DataFrame:
+    verdict = F.when(F.col("verdict").isin("allow", "block"), F.col("verdict")).otherwise(
+        F.raise_error("a verdict is either allow or block")
+    )
+    rule = F.concat("domain", "prefix")
+    ranked = F.struct(F.length(rule).alias("length"), verdict.alias("verdict"), rule.alias("rule"))
+    return (
+        listed.where(F.col("host").isNotNull())
+        .select("verdict", lower_ascii("host").alias("domain"), or_empty("path").alias("prefix"))
+        .groupBy("domain", "prefix")
+        .agg(F.max(ranked).alias("listed"))
+    )
+
+
+def _no_listed_rule() -> Column:
+    return F.lit(None).cast("struct<length: int, verdict: string, rule: string>").alias("listed")
+
 
-    ordered = sorted(listed, key=lambda rule: (-len(str(rule)), rule.verdict != "block"))
-    nothing = F.lit(None).cast("struct<rule: string, verdict: string>")
-    return F.coalesce(*map(if_fitting, ordered), nothing)
+def _label_count(host: str) -> Column:
+    return F.size(F.split(host, r"\."))

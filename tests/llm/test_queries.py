@@ -12,6 +12,14 @@ from tests.llm import plain
 from tests.llm.corpora import by_id
 from tests.support.comparing import assert_same_rows
 
+# Queries that learn or sample, by the SQL that states those of their columns that don't.
+EXACT_PARTS = {
+    "longest_listed_rules": queries.url_verdicts,
+    "quality_measures": queries.quality_verdicts,
+    "source_targets": queries.source_mix,
+    "unigram_scores": queries.language_model_scores,
+}
+
 
 @pytest.fixture(scope="module")
 def spark(spark):
@@ -33,6 +41,13 @@ def test_against_sql(name, spark, sample_dir, sample, side_by_side):
     assert_same_rows(rows, expected.fetchall())
 
 
+@pytest.mark.parametrize("name", EXACT_PARTS)
+def test_exact_columns_against_sql(name, spark, sample_dir, sample, side_by_side):
+    rows = side_by_side(lambda name: EXACT_PARTS[name](spark, sample_dir).collect())
+    expected = sample(sql_definition(name))
+    assert_same_rows([[row[key] for key in expected.columns] for row in rows], expected.fetchall())
+
+
 def test_later_occurrences(spark, sample_dir, docs):
     result = by_id(queries.later_occurrence_removal(spark, sample_dir))
     for doc_id, (repeated, later) in plain.repeated_positions(docs, 50).items():
@@ -48,7 +63,7 @@ def test_archive_round_trip(spark, sample_dir, sample):
 def test_url_verdicts_follow_the_list(spark, sample_dir, sample):
     rows = by_id(queries.url_verdicts(spark, sample_dir)).values()
     assert [(len(rows),)] == sample("SELECT count(*) FROM pages").fetchall()
-    listed = {(str(rule), rule.verdict) for rule in queries.LISTED_URL_RULES}
+    listed = {(host + path, verdict) for verdict, host, path in queries.LISTED_URL_RULES}
     assert {(row.rule, row.verdict) for row in rows if row.rule} == listed
 
 

@@ -3,12 +3,17 @@
 import random
 from itertools import combinations
 
-from payment_insights.llm.queries import LISTED_URL_RULES
+import pytest
+from pyspark.sql import functions as F
+
+from payment_insights.llm.queries import listed_url_rules
 from payment_insights.llm.url_filters import Mining, filter_urls, mine_url_rules
 from tests.llm.corpora import Author, by_id, frame
 
 EXAMPLES = "url string, unwanted boolean"
 PAGES = "page_id long, url string"
+LISTED = "verdict string, host string, path string"
+MINED = "antecedent array<string>, index_token string, confidence double"
 
 
 def test_the_longest_listed_rule_wins_over_others_and_over_mined_ones(spark):
@@ -29,11 +34,36 @@ def test_the_longest_listed_rule_wins_over_others_and_over_mined_ones(spark):
     examples = [(f"http://h.test/{'casino' if n % 2 else 'news'}/{n}", n % 2 > 0) for n in ids]
     mined = mine_url_rules(frame(spark, examples, EXAMPLES))
     pages = frame(spark, [(n, case[0]) for n, case in enumerate(cases)], PAGES)
-    result = by_id(filter_urls(pages, mined, LISTED_URL_RULES))
+    result = by_id(filter_urls(pages, mined, listed_url_rules(spark)))
     assert [tuple(result[n][1:6]) for n in range(len(cases))] == cases
     assert result[8][6:] == (["path:casino"], 1.0)
 
 
+def test_a_list_may_be_long_and_have_ties_repeats_and_nulls(spark):
+    ids = spark.range(100_000).withColumn("verdict", F.lit("block"))
+    hosts = ids.selectExpr("verdict", "'h' || id || '.test'", "NULL")
+    paths = ids.selectExpr("verdict", "'videos.test'", "'/v/' || id || '/'")
+    odd = [("allow", "A.B.test", "/"), ("block", "b.test", "/xy"), ("block", None, "/")] * 2
+    listed = frame(spark, odd, LISTED).union(hosts).union(paths)
+    cases = {
+        "http://www.h99999.test": ("h99999.test", "block"),
+        "http://xh1.test/": (None, "allow"),
+        f"http://{'a.' * 50_000}h7.test/": ("h7.test", "block"),
+        "http://videos.test/v/123/x": ("videos.test/v/123/", "block"),
+        "http://videos.test/v/123": (None, "allow"),
+        "http://a.b.test/x": ("a.b.test/", "allow"),
+        "http://a.b.test/xy": ("b.test/xy", "block"),
+    }
+    pages, mined = frame(spark, list(enumerate(cases)), PAGES), frame(spark, [], MINED)
+    judged = by_id(filter_urls(pages, mined, listed)).values()
+    assert {row.url: (row.rule, row.verdict) for row in judged} == cases
+
+    unlisted = filter_urls(pages, mined, frame(spark, [], LISTED)).collect()
+    assert [row.verdict for row in unlisted] == ["allow"] * len(cases)
+    with pytest.raises(Exception, match="either allow or block"):
+        filter_urls(pages, mined, frame(spark, [("deny", "a.test", "/")], LISTED))
+
+
 def test_planted_combinations_are_mined_and_hold_on_unseen_urls(spark):
     chance = random.Random(0)
 
