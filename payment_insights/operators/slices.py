@@ -9,7 +9,6 @@ A row's slice follows from its own values, so rows needn't be stored to be slice
 is repeated slices them alike.
 """
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -17,11 +16,11 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payment_insights.operators.joins import join_by_group
-from payment_insights.sources.scratch import stage_and_count
+from payment_insights.sources.scratch import stage
 
 MIN_SLICE_SETTING = "spark.paymentInsights.minSliceRows"
 
@@ -35,6 +34,7 @@ IS_BUSY = "_is_busy"
 _CUTS = "_cuts"
 _DRAW = "_draw"
 _POSITION = "_position"
+_TURN = "_turn"
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ class _Chain:
     """What `per_key` knows of the rows for which it is planning steps."""
 
     quiet_keys: frozenset[str] | None = None
-    busy_rows: int | None = None
+    all_busy: bool = False
 
 
 _chain: ContextVar[_Chain] = ContextVar("chain", default=_Chain())
@@ -55,7 +55,7 @@ def min_slice_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Slices:
-    """The cut points of each busy key. They number at most twice `_MAX_SLICES` in all.
+    """The cut points of each busy key. They number at most `_MAX_SLICES` in all.
 
     All rows of busy keys meet `may_be_busy`. Unlike a join, Spark takes that down to the source.
     """
@@ -75,35 +75,13 @@ class Slices:
         Rows are sampled by a hash of their `row_id`, or else of their `order`. Spark works that out
         at the source, so that a join on the way has only the sample to deal with.
         """
-        spark, chain = rows.sparkSession, _chain.get()
-        if chain.quiet_keys is not None and chain.quiet_keys.issubset(keys):
+        spark, quiet_keys = rows.sparkSession, _chain.get().quiet_keys
+        if quiet_keys is not None and quiet_keys.issubset(keys):
             return None
         hashed = F.xxhash64(row_id) if row_id else F.xxhash64(*order)
         draw = (F.shiftrightunsigned(hashed, 1) / float(2**63)).alias(_DRAW)
-        drawn = rows.select(*keys, F.struct(*order).alias(_POSITION), draw)
-        if chain.busy_rows is not None:
-            return cls._from_sample(drawn, chain.busy_rows, keys, order)
-
-        share = min(1.0, _CANDIDATES_PER_CUT / min_slice_rows(spark))
-        sample = drawn.where(F.col(_DRAW) <= share).persist()
-        try:
-            return cls._from_sample(sample, sample.count() / share, keys, order)
-        finally:
-            sample.unpersist()
-
-    @classmethod
-    def _from_sample(
-        cls, sample: DataFrame, row_count: float, keys: Sequence[str], order: Sequence[str]
-    ) -> "Slices | None":
-        spark = sample.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        most_slices = min(_MAX_SLICES, _SLICES_PER_PARTITION * partitions)
-        slice_rows = max(min_slice_rows(spark), math.ceil(row_count / most_slices))
-
-        stride = min(_CANDIDATES_PER_CUT, slice_rows)
-        # About `stride` candidates per slice. The limit makes their expected number a firm bound.
-        candidates = sample.where(F.col(_DRAW) <= stride / slice_rows)
-        candidates = candidates.limit(2 * stride * _MAX_SLICES)
+        stride = min(_CANDIDATES_PER_CUT, min_slice_rows(spark))
+        candidates = _sample(rows.select(*keys, F.struct(*order).alias(_POSITION), draw), stride)
         in_order = F.sort_array(F.collect_list(_POSITION))
         evenly_spaced = F.filter(in_order, lambda _, index: (index > 0) & (index % stride == 0))
         cuts = candidates.groupBy(*keys).agg(evenly_spaced.alias(_CUTS)).where(F.size(_CUTS) > 0)
@@ -138,7 +116,7 @@ class Slices:
 
     def attach(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
         """Join assigned rows to a table with one row per slice, which the cuts bound in size."""
-        if _chain.get().busy_rows is not None:
+        if _chain.get().all_busy:
             # Otherwise the plan would hold all earlier steps of a chain twice for each later one.
             per_slice = rows.sparkSession.createDataFrame(per_slice.toArrow(), per_slice.schema)
         return join_by_group(rows, F.broadcast(per_slice), [*self.keys, SLICE], "left")
@@ -160,11 +138,28 @@ def per_key(
         quiet = steps((slices.quiet(rows) if slices else rows).repartition(*keys))
     if slices is None:
         return quiet
-    busy, row_count = stage_and_count(slices.busy(rows))
-    with _planning(_Chain(busy_rows=row_count)):
+    busy = stage(slices.busy(rows))
+    with _planning(_Chain(all_busy=True)):
         return quiet.unionByName(steps(busy))
 
 
+def _sample(drawn: DataFrame, per_slice: int) -> DataFrame:
+    """About so many rows for each slice, in one pass that needn't know the table's size.
+
+    The sample would do for the smallest slices. It is dealt into lanes, each of which keeps only
+    its lowest draws. That thins it evenly as the table grows, so slices get larger but not more.
+    """
+    spark = drawn.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lanes = min(partitions, _MAX_SLICES // _SLICES_PER_PARTITION)
+    lane = Window.partitionBy(F.pmod(F.hash(*drawn.columns), F.lit(lanes))).orderBy(_DRAW)
+    return (
+        drawn.where(F.col(_DRAW) <= per_slice / min_slice_rows(spark))
+        .withColumn(_TURN, F.row_number().over(lane))
+        .where(F.col(_TURN) <= per_slice * _SLICES_PER_PARTITION)
+    )
+
+
 def _among_ids(column: str, values: pa.ChunkedArray) -> Column:
     """Whether a column of ids holds one of these; always true for any other column."""
     if not pa.types.is_int64(values.type):

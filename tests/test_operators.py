@@ -17,7 +17,7 @@ from payment_insights.functions.times import micros_between, whole_months_betwee
 from payment_insights.operators import scan as scans
 from payment_insights.operators.range_sums import RangeSum, range_sums
 from payment_insights.operators.ranking import rank_descending, with_median
-from payment_insights.operators.slices import SLICE, Slices
+from payment_insights.operators.slices import MIN_SLICE_SETTING, SLICE, Slices
 from payment_insights.sources.tables import Tables
 
 few_examples = settings(
@@ -158,3 +158,15 @@ def test_a_month_is_complete_on_reaching_the_earlier_day_number(spark):
     table = frame(spark, [*pairs, (february_end, january_end)], "a date, b date")
     months = table.select(whole_months_between(F.col("a"), F.col("b"))).collect()
     assert months == [(0,), (2,), (-1,), (0,)]
+
+
+@pytest.mark.parametrize("size", [50_000, 1_000_000])
+def test_slices_grow_with_the_table_and_stay_even(size, spark):
+    session = spark.newSession()
+    session.conf.set(MIN_SLICE_SETTING, "100")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    rows = session.range(size).withColumn("key", F.lit(1))
+    counts = Slices.find(rows, ["key"], ["id"]).assign(rows).groupBy(SLICE).count()
+    slices, largest = counts.agg(F.count("*"), F.max("count")).first()
+    assert slices == 64
+    assert largest < 2.5 * size / slices
