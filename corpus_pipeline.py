@@ -9,6 +9,7 @@ A stage returns the columns that it was given, with their values, whatever their
 `text` and `n_chars` may be rewritten, and the last stage sets `copy`.
 """
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,8 @@ from payment_insights.llm.mixing import emit_copies
 from payment_insights.llm.near_duplicates import drop_near_duplicates
 from payment_insights.llm.quality import judge_quality
 from payment_insights.llm.queries import production_mix, read_table
-from payment_insights.sources.scratch import stage_in_turn
+from payment_insights.sources.locations import Location
+from payment_insights.sources.scratch import scratch_scope, stage_in_turn
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +73,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`, and return the mix."""
     steps = [lambda docs, apply=apply: apply(spark, docs, sf_dir) for _, apply in STAGES]
     return stage_in_turn(read_table(spark, sf_dir, "documents"), steps)
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Like `run`, but the stages' results outlive the application, in `output_dir`.
+
+    Calling this again goes on after the last stage that was finished. Every attempt at a stage has
+    a folder of its own, `<stage>/attempt-<number>`, so nothing is ever overwritten or removed. The
+    input must not change meanwhile. If the documents lie in other files, `output_dir` is refused.
+    """
+    docs, output = read_table(spark, sf_dir, "documents"), Location(spark, output_dir)
+    _tie_to_input(output, docs)
+    for name, apply in STAGES:
+        attempts = len((output / name).names())
+        result = output / name / f"attempt-{attempts}"
+        if not (result / "_SUCCESS").exists():
+            result = output / name / f"attempt-{attempts + 1}"
+            with scratch_scope():
+                apply(spark, docs, sf_dir).write.parquet(str(result))
+        docs = spark.read.parquet(str(result))
+    return docs
+
+
+def _tie_to_input(output: Location, docs: DataFrame) -> None:
+    files = hashlib.sha256("\n".join(sorted(docs.inputFiles())).encode()).hexdigest()
+    record = output / "_input"
+    if output.is_empty():
+        record.write_text(files)
+    if record.read_text() != files:
+        raise ValueError(f"{output} was not started on these documents")
