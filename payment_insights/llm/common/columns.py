@@ -45,9 +45,14 @@ def place() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def repeats_before(key: str) -> Column:
+    """Numbers the rows with one key from 0. After a join on the key it needs no shuffle."""
+    return F.row_number().over(Window.partitionBy(key).orderBy(F.lit(0))) - 1
+
+
 def is_repeated_row(key: str) -> Column:
-    """True for all but one of the rows with a key. After a join on the key it needs no shuffle."""
-    return F.row_number().over(Window.partitionBy(key).orderBy(F.lit(0))) > 1
+    """True for all but one of the rows with a key."""
+    return repeats_before(key) > 0
 
 
 def set_aside(table: DataFrame, *needed: str) -> DataFrame:

@@ -4,21 +4,27 @@ A source's documents are laid along a line, each as long as its expected number
 is shifted by one random offset, and a document is taken once for every whole number that it covers.
 Each document then gets its expectation rounded up or down. The line is ordered by size, so the
 rounding errors cancel: a source misses its target by less than its longest document.
+
+A source may be most of the corpus, or one of millions: a long line is summed in slices, and the
+targets follow from aggregates over the sources.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payment_insights.llm.common.columns import restore, set_aside, words
+from payment_insights.llm.common.columns import place, repeats_before, restore, set_aside, words
 from payment_insights.operators.joins import join_by_group
+from payment_insights.operators.scan import RowNumber, RunningSum, scan
 from payment_insights.sources.scratch import release, stage
 
-# Expected copies are whole multiples of 1 / _ONE, so that they add up alike in any order.
+# Expected copies are whole multiples of 1 / _ONE, and weights are decimals, so that both add up
+# alike in any order.
 _ONE = 10**15
 _EXACT = "decimal(38,0)"
-_FAN_OUT = 256
+_WEIGHT = "decimal(38,18)"
 
 
 def plan_mix(
@@ -36,31 +42,25 @@ def plan_mix(
     Ids may be null or tied, and repeated rows are sampled as separate documents. Other columns pass
     through unless a result has their name, and an empty table gives an empty one.
     """
-    if budget < 0 or max_epochs < 0:
-        raise ValueError("the budget and the number of epochs cannot be negative")
-    lane = F.pmod(F.col("draw"), F.lit(_FAN_OUT)).alias("lane")
+    if not (0 <= budget < math.inf and 0 <= max_epochs < math.inf):
+        raise ValueError("the budget and the number of epochs must be finite and not negative")
+    rows = set_aside(docs, "doc_id", "text", "source")
+    rows = rows.withColumn("key", F.struct("source", place().alias("place")))
     size = F.size(words("text")).cast("long").alias("size")
-    rows = (
-        set_aside(docs, "doc_id", "text", "source")
-        .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
-        .withColumn("cell", F.struct("source", size, lane))
-    )
-    counts = stage(rows.groupBy("cell").count().select("cell.*", "count"))
-    sizes = counts.groupBy("source").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
-    targets = stage(source_targets(sizes, weights, budget, max_epochs))
-    cells = stage(_lay_out_cells(counts, targets, seed))
-    release(counts, targets)
-
-    in_cell = Window.partitionBy("cell").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.join(cells, "cell")
-    rows = rows.withColumn("reached", F.col("start") + F.sum("expected").over(in_cell))
+    sized = stage(rows.groupBy("key", size).count().select("key.*", "size", "count"))
+    sizes = sized.groupBy("source").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
+    targets = source_targets(sizes, weights, budget, max_epochs)
+    lines = stage(_lay_out(sized, targets, seed))
+    release(sized, targets)
+
+    own_start = F.col("start") + repeats_before("key") * F.col("expected")
     return restore(
         docs,
-        rows,
-        size=F.col("cell.size"),
+        rows.join(lines, "key").withColumn("start", own_start),
+        size=F.col("size"),
         source_size=F.col("source_size"),
         target=F.col("target"),
-        copies=F.expr(f"reached div {_ONE} - (reached - expected) div {_ONE}"),
+        copies=F.expr(f"(start + expected) div {_ONE} - start div {_ONE}"),
     )
 
 
@@ -72,9 +72,10 @@ def emit_copies(plan: DataFrame) -> DataFrame:
 
 def cycled_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """Weights that repeat a pattern over the sources in code point order, null last."""
-    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(weight) for weight in pattern])[rank % len(pattern)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    sources = stage(docs.select("source").distinct())
+    ranked = scan(sources, [], [F.isnull("source"), "source"], {"rank": RowNumber()})
+    weight = F.lit([float(weight) for weight in pattern])[(F.col("rank") - 1) % len(pattern)]
+    return ranked.select("source", weight.alias("weight"))
 
 
 def source_targets(
@@ -82,51 +83,53 @@ def source_targets(
 ) -> DataFrame:
     """Add the `target` to each `source` with a `source_size`, by water-filling.
 
-    Sources reach their caps in the order of cap per weight. Assuming that the first few are capped
-    gives the words per weight left for the others. A wrong assumption can only give too few, so
-    the highest such level is the true one. The windows run over one row per source.
+    Weights count to 18 decimal places. The result is staged.
     """
-    weights = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
-    weight = F.when(F.col("weight") > 0, F.col("weight"))
-    cap = F.when(weight.isNotNull(), F.col("source_size") * float(max_epochs)).otherwise(0.0)
-
-    filling = Window.orderBy(cap / weight, "source")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = filling.rowsBetween(Window.unboundedPreceding, 0)
-    from_here = Window.orderBy((cap / weight).desc(), F.desc("source"))
-    left = budget * F.sum("source_size").over(everything) - (F.sum(cap).over(so_far) - cap)
-    return (
-        join_by_group(sizes, weights, ["source"], "left")
-        .withColumn("level", left / F.sum(weight).over(from_here))
-        .withColumn("target", F.least(cap, weight * F.max("level").over(everything)))
-        .select("source", "source_size", "target")
-    )
+    weights = weights.groupBy("source").agg(F.sum(F.col("weight").cast(_WEIGHT)).alias("weight"))
+    sources = stage(join_by_group(sizes, weights.where("weight > 0"), ["source"], "left"))
+    share = F.zeroifnull(F.col("weight") * _water_level(sources, budget, max_epochs))
+    target = F.least(share, F.col("source_size") * float(max_epochs))
+    targets = stage(sources.select("source", "source_size", target.alias("target")))
+    release(sources)
+    return targets
 
 
-def _lay_out_cells(counts: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
-    """Where on its source's line each cell of documents has its `start`.
+def _water_level(sources: DataFrame, budget: float, max_epochs: float) -> float:
+    """The words per unit of weight for the sources that stay below their caps.
 
-    The prefix sum is taken level by level: over ranges of sizes, over the sizes of a range, and
-    over the lanes of a size. No task sees more of a source than the totals of one such level.
+    Each pass gives the sources that are full at the present level their caps, and shares the rest
+    among the others. That is Newton's method on a concave function, so the level only rises, and
+    settles after a few passes.
     """
+    level = 0.0
+    while True:
+        is_full = F.col("weight") * level >= F.col("source_size") * float(max_epochs)
+        all_words, full_words, open_weight = sources.agg(
+            F.sum("source_size"),
+            F.sum(F.when(is_full, F.col("source_size")).otherwise(0)),
+            F.sum(F.when(~is_full, F.col("weight"))),
+        ).first()
+        if open_weight is None:
+            return level
+        raised = (budget * all_words - max_epochs * full_words) / float(open_weight)
+        if raised <= level:
+            return level
+        level = raised
+
+
+def _lay_out(sized: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """Each `key` with its `expected` copies, and the `start` of its rows on their source's line."""
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0)
-    cells = (
-        join_by_group(counts, targets, ["source"])
-        .withColumn("expected", (rate * _ONE).cast(_EXACT))
-        .withColumn("length", F.col("expected") * F.col("count"))
-        .withColumn("size_range", F.floor(F.col("size") / _FAN_OUT))
-    )
-
-    def length_before(*path: str) -> Column:
-        siblings = Window.partitionBy(*path[:-1]).orderBy(path[-1])
-        return F.sum("length").over(siblings) - F.col("length")
-
+    length = F.col("expected") * F.col("count")
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(_ONE))
-    placed = cells.withColumn("start", offset + length_before("source", "size", "lane"))
-    for path in (["source", "size_range", "size"], ["source", "size_range"]):
-        totals = cells.groupBy(path).agg(F.sum("length").alias("length"))
-        gaps = totals.select(*path, length_before(*path).alias("gap"))
-        placed = join_by_group(placed, gaps, path)
-        placed = placed.withColumn("start", F.col("start") + F.col("gap")).drop("gap")
-    cell = F.struct("source", "size", "lane").alias("cell")
-    return placed.select(cell, "source_size", "target", "expected", "start")
+    rated = join_by_group(sized, targets, ["source"])
+    rated = rated.withColumn("expected", (rate * _ONE).cast(_EXACT))
+    order = ["size", F.xxhash64(F.lit(seed), "place"), "place"]
+    return scan(rated, ["source"], order, {"reached": RunningSum(length)}).select(
+        F.struct("source", "place").alias("key"),
+        "size",
+        "source_size",
+        "target",
+        "expected",
+        (offset + F.col("reached") - length).alias("start"),
+    )

@@ -69,3 +69,33 @@ def test_what_capped_and_unweighted_sources_cannot_take_is_left(spark):
     for budget, expected in ((0.05, (9, 1)), (0.5, (20, 80)), (5.0, (20, 200))):
         targets = source_targets(sizes, frame(spark, weights, WEIGHTS), budget, 2).collect()
         assert [row.target for row in sorted(targets)] == pytest.approx([*expected, 0, 0])
+
+
+def test_slicing_the_sources_and_their_lines_changes_nothing(spark, slicing_spark):
+    many_sources = [(1000 + n, "w " * (n % 9), f"site {n}") for n in range(200)]
+    copies = [(2000 + n // 2, "the same text", "a") for n in range(600)]
+    plans = []
+    for session in (spark, slicing_spark):
+        docs = frame(session, corpus() + many_sources + copies, DOCS)
+        plans.append(sorted(plan_mix(docs, cycled_weights(docs, (5, 2, 1)), 1.5).collect()))
+    assert plans[0] == plans[1]
+
+
+def test_targets_of_many_sources_with_very_unequal_weights(spark):
+    chance = random.Random(1)
+    sizes = {f"site {n}": int(chance.paretovariate(0.8)) - 1 for n in range(500)}
+    weights = {source: 10 ** chance.uniform(-6, 6) for source in sizes}
+    targets = source_targets(
+        frame(spark, list(sizes.items()), "source string, source_size long"),
+        frame(spark, list(weights.items()), WEIGHTS),
+        budget=1.9,
+        max_epochs=2,
+    )
+    found = {row.source: row.target for row in targets.collect()}
+    assert found == pytest.approx(plain.water_filled(sizes, weights, 1.9, 2))
+
+
+@pytest.mark.parametrize("budget", [-1, math.inf, math.nan])
+def test_a_meaningless_budget_is_refused(spark, budget):
+    with pytest.raises(ValueError, match="budget"):
+        plan_mix(frame(spark, [], DOCS), frame(spark, [], WEIGHTS), budget)
