@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -25,8 +26,7 @@ def count_values(
         tallies: list[pa.RecordBatch] = []
         for batch in batches:
             for chunk in chunks(byte_lengths(batch["text"]), _CHUNK_BYTES):
-                counts = pc.value_counts(values_of(batch["text"][chunk]))
-                tallies.append(pa.record_batch(counts.flatten(), names=["value", "count"]))
+                tallies.append(_counted(values_of(batch["text"][chunk])))
                 if sum(tally.nbytes for tally in tallies) > _TALLY_BYTES:
                     yield from _added_up(tallies)
                     tallies = []
@@ -37,6 +37,15 @@ def count_values(
     return partial.groupBy("value").agg(F.sum("count_sum").alias("count"))
 
 
+def _counted(values: pa.Array) -> pa.RecordBatch:
+    """Integers are sorted, which beats a hash table that outgrows the processor's cache."""
+    if pa.types.is_integer(values.type) and not values.null_count:
+        columns = list(np.unique(values.to_numpy(), return_counts=True))
+    else:
+        columns = pc.value_counts(values).flatten()
+    return pa.record_batch(columns, names=["value", "count"])
+
+
 def _added_up(tallies: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
     by_value = pa.Table.from_batches(tallies).group_by("value", use_threads=False)
     return by_value.aggregate([("count", "sum")]).select(["value", "count_sum"]).to_batches()

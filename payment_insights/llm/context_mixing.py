@@ -7,7 +7,7 @@ the predictors have. They are learned online, in one pass, and go on adapting to
 it is scored. No document affects the score of another one.
 
 A byte with its longest context is called an event. Text repeats its events so often that training
-on their counts, and looking each up once per batch, saves most of the work.
+on their counts, and remembering their predictions from batch to batch, saves most of the work.
 """
 
 import math
@@ -35,6 +35,11 @@ _LANE_EVENTS = 200_000
 _STEP_EVENTS = 128
 _LOOKUP_EVENTS = 4096
 _SIDE_BY_SIDE = 48
+_RECALL_EVENTS = 32_768
+_REMEMBERED_EVENTS = 400_000
+_ALIGNMENT_BYTES = 128
+_HASH_BITS = 21
+_HASH_FACTOR = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
@@ -105,23 +110,7 @@ class ContextMixer:
 
     def code_lengths(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The bits that the model needs for each text, and the bytes that they stand for."""
-        events, offsets = self.design.events(words)
-        encoded = pc.dictionary_encode(events)
-        distinct, ids = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-        # The extra last event has no votes. It fills up the last block of a text.
-        votes = np.zeros((len(distinct) + 1, 8, len(self.weights)), np.float32)
-        for start in range(0, len(distinct), _LOOKUP_EVENTS):
-            odds, gates = self.predict(distinct[start : start + _LOOKUP_EVENTS])
-            weighted = odds * self.weights.take(gates, axis=1)
-            votes[start : start + len(gates)] = weighted.transpose(1, 2, 0)
-
-        lengths = np.diff(offsets)
-        bits = np.zeros(len(lengths))
-        longest_first = np.argsort(-lengths)
-        for start in range(0, len(lengths), _SIDE_BY_SIDE):
-            texts = longest_first[start : start + _SIDE_BY_SIDE]
-            bits[texts] = self._adaptive_bits(votes, ids, offsets[texts], lengths[texts])
-        return bits, lengths
+        return Coder(self).code_lengths(words)
 
     def predict(self, events: np.ndarray, own_count: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Each predictor's log odds for the bits that the events have, and each bit's gate.
@@ -135,30 +124,104 @@ class ContextMixer:
         odds = np.log((same + _PRIOR_COUNT) / (other + _PRIOR_COUNT))
         return odds, 8 * evidence + np.arange(8)
 
+
+class Coder:
+    """Codes batch after batch with one model, and remembers the predictors' votes on each event.
+
+    An event is found by its hash. One that another has displaced is just predicted again, and so
+    are all once the memory is full, so what is remembered never changes a result.
+    """
+
+    def __init__(self, model: ContextMixer):
+        self._model = model
+        self._forget(0)
+
+    def code_lengths(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The bits that the model needs for each text, and the bytes that they stand for."""
+        events, offsets = self._model.design.events(words)
+        ids, lengths = self._ids(events), np.diff(offsets)
+        bits = np.zeros(len(lengths))
+        longest_first = np.argsort(-lengths)
+        for start in range(0, len(lengths), _SIDE_BY_SIDE):
+            texts = longest_first[start : start + _SIDE_BY_SIDE]
+            bits[texts] = self._adaptive_bits(ids, offsets[texts], lengths[texts])
+        return bits, lengths
+
+    def _forget(self, room: int) -> None:
+        """Start anew. Id 0 is no event and has no votes; it fills up the last block of a text."""
+        size = max(room, _REMEMBERED_EVENTS) + 1
+        self._id_by_hash = np.zeros(1 << _HASH_BITS, np.int32)
+        self._events = np.full(size, -1)
+        self._votes = _aligned_zeros((size, 8, len(self._model.weights)))
+        self._used = 1
+
+    def _ids(self, events: np.ndarray) -> np.ndarray:
+        """Where each event's votes lie."""
+        ids, is_new = np.empty(len(events), np.int32), np.empty(len(events), bool)
+        for start in range(0, len(events), _RECALL_EVENTS):
+            part = slice(start, start + _RECALL_EVENTS)
+            ids[part] = found = self._id_by_hash.take(_short_hashes(events[part]))
+            is_new[part] = (found == 0) | (self._events.take(found) != events[part])
+        new = pc.dictionary_encode(events[is_new])
+        if self._used + len(new.dictionary) > len(self._events):
+            is_new[:] = True
+            new = pc.dictionary_encode(events)
+            self._forget(len(new.dictionary))
+        ids[is_new] = self._used + new.indices.to_numpy()
+        self._remember(new.dictionary.to_numpy())
+        return ids
+
+    def _remember(self, events: np.ndarray) -> None:
+        for start in range(0, len(events), _LOOKUP_EVENTS):
+            part = events[start : start + _LOOKUP_EVENTS]
+            odds, gates = self._model.predict(part)
+            ids = slice(self._used, self._used + len(part))
+            self._votes[ids] = (odds * self._model.weights.take(gates, axis=1)).transpose(1, 2, 0)
+            self._events[ids] = part
+            self._id_by_hash[_short_hashes(part)] = np.arange(ids.start, ids.stop)
+            self._used = ids.stop
+
     def _adaptive_bits(
-        self, votes: np.ndarray, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+        self, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> np.ndarray:
         """Code texts of falling length side by side; a block is coded before it is learned from."""
-        block, predictors = self.design.block_bytes, len(self.weights)
+        design, predictors = self._model.design, len(self._model.weights)
+        block = design.block_bytes
         gains = np.ones((len(starts), predictors, 1), np.float32)
         bits = -8.0 * (-lengths % block)
         for done in range(0, lengths[0], block):
-            active = slice(np.count_nonzero(lengths > done))
+            active = np.count_nonzero(lengths > done)
             positions = np.arange(done, done + block)
-            events = ids.take(starts[active, None] + positions, mode="clip")
-            events[positions >= lengths[active, None]] = -1
-            inputs = votes.take(events, axis=0).reshape(len(events), -1, predictors)
-
-            odds = (inputs @ gains[active]).reshape(len(events), 1, -1)
-            surprise = 1 + np.exp(-odds.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS))
+            events = ids.take(starts[:active, None] + positions, mode="clip")
+            if lengths[active - 1] < done + block:
+                events[positions >= lengths[:active, None]] = 0
+            inputs = self._votes.take(events, axis=0).reshape(active, -1, predictors)
+
+            # Working in place keeps a step's arrays in the processor's cache.
+            surprise = (inputs @ -gains[:active]).reshape(active, 1, -1)
+            np.exp(surprise.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS, out=surprise), out=surprise)
+            surprise += 1
             # Four factors can't overflow, and multiplying them spares three logarithms.
-            products = surprise.reshape(len(events), 4, -1).prod(axis=1)
-            bits[active] += np.log2(products).sum(axis=1)
-            gradient = ((1 - 1 / surprise) @ inputs).transpose(0, 2, 1)
-            gains[active] = (gains[active] + self.design.adaptation_rate * gradient).clip(0, 4)
+            products = surprise.reshape(active, 4, -1).prod(axis=1)
+            bits[:active] += np.log2(products, out=products).sum(axis=1)
+            errors = np.subtract(1, np.divide(1, surprise, out=surprise), out=surprise)
+            gradient = (errors @ inputs).transpose(0, 2, 1)
+            gains[:active] = (gains[:active] + design.adaptation_rate * gradient).clip(0, 4)
         return bits
 
 
+def _short_hashes(events: np.ndarray) -> np.ndarray:
+    return ((events.view(np.uint64) * _HASH_FACTOR) >> (64 - _HASH_BITS)).view(np.int64)
+
+
+def _aligned_zeros(shape: tuple[int, ...]) -> np.ndarray:
+    """Floats that begin with a cache line, so that fetching a row touches as few as possible."""
+    size = 4 * math.prod(shape)
+    memory = np.zeros(size + _ALIGNMENT_BYTES, np.uint8)
+    start = -memory.ctypes.data % _ALIGNMENT_BYTES
+    return memory[start : start + size].view(np.float32).reshape(shape)
+
+
 def train_context_mixer(docs: DataFrame, design: Design = Design()) -> ContextMixer:
     """Learn from every byte of every `text`, with A to Z lower-cased.
 

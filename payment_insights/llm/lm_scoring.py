@@ -5,6 +5,7 @@ vocabulary grows with the corpus, so only the most frequent words are broadcast.
 joined, and no key of that join can be hot.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,12 +17,16 @@ from pyspark.sql import functions as F
 from payment_insights.llm.common.arrays import as_lists, byte_lengths, chunks, offsets_of
 from payment_insights.llm.common.counting import count_values
 from payment_insights.llm.common.tokens import Words
-from payment_insights.llm.context_mixing import ContextMixer, Design, train_context_mixer
+from payment_insights.llm.context_mixing import Coder, ContextMixer, Design, train_context_mixer
 from payment_insights.sources.scratch import stage
 
 _CHUNK_BYTES = 2 * 1024**2
 _MAX_COMMON_WORD_BYTES = 64
 
+# What a word takes in a join's hash table beside its letters, and the size of one task's table.
+_ENTRY_BYTES = 100
+_JOIN_TABLE_BYTES = 64 * 1024**2
+
 
 def score_documents(
     docs: DataFrame, held_out: Column, design: Design = Design(), common_words: int = 100_000
@@ -43,7 +48,11 @@ def score_documents(
     model = train_context_mixer(training, design)
 
     vocabulary = stage(count_values(training, lambda texts: _words(texts).flat, "string"))
-    distinct, total = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+    distinct, total, table_bytes = vocabulary.agg(
+        F.count("*"),
+        F.zeroifnull(F.sum("count")),
+        F.zeroifnull(F.sum(F.octet_length("value") + _ENTRY_BYTES)),
+    ).first()
     ends = training.count()
     train_tokens, train_types = total + ends, distinct + (ends > 0)
     common = (
@@ -55,12 +64,7 @@ def score_documents(
 
     scored = _score_texts(rows, model, common).withColumn("row", F.monotonically_increasing_id())
     scored = stage(scored)
-    rare = (
-        scored.select("row", F.explode("rare_words").alias("value"))
-        .join(vocabulary, "value")
-        .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_sum"))
-    )
+    rare = _rare_word_totals(scored, vocabulary, table_bytes)
     n_tokens = F.col("n_words") + 1
     log_counts = F.col("common_sum") + F.coalesce("rare_sum", F.lit(0.0)) + F.log10(F.lit(ends + 1))
     log_total = F.log10(F.lit(train_tokens + train_types + 1))
@@ -81,16 +85,28 @@ def _words(texts: pa.Array) -> Words:
     return Words.of(pc.ascii_lower(texts))
 
 
+def _rare_word_totals(scored: DataFrame, vocabulary: DataFrame, table_bytes: int) -> DataFrame:
+    """Each row's known rare words. They stream past bounded parts of the vocabulary, unsorted."""
+    partitions = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(partitions, math.ceil(table_bytes / _JOIN_TABLE_BYTES))
+    return (
+        scored.select("row", F.explode("rare_words").alias("value"))
+        .repartition(parts, "value")
+        .join(vocabulary.repartition(parts, "value").hint("shuffle_hash"), "value")
+        .groupBy("row")
+        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_sum"))
+    )
+
+
 def _score_texts(rows: DataFrame, model: ContextMixer, common: pa.Table) -> DataFrame:
     """One pass for the mixer's bits and the common words' counts; it lists the `rare_words`."""
     context, design = rows.sparkSession.sparkContext, model.design
     shared_model = context.broadcast((model.counts, model.weights))
     shared_words = context.broadcast(common.combine_chunks())
 
-    def score_chunk(docs: pa.RecordBatch) -> pa.RecordBatch:
-        mixer, known = ContextMixer(design, *shared_model.value), shared_words.value
-        words = _words(docs["text"])
-        bits, n_bytes = mixer.code_lengths(words)
+    def score_chunk(docs: pa.RecordBatch, coder: Coder) -> pa.RecordBatch:
+        words, known = _words(docs["text"]), shared_words.value
+        bits, n_bytes = coder.code_lengths(words)
         entries = pc.index_in(words.flat, known["value"])
         counts = known["count"].take(entries).fill_null(0).to_numpy()
         owners = np.repeat(np.arange(len(docs)), words.counts)
@@ -109,9 +125,13 @@ def _score_texts(rows: DataFrame, model: ContextMixer, common: pa.Table) -> Data
         )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = Coder(ContextMixer(design, *shared_model.value))
         for batch in filter(len, batches):
-            for chunk in chunks(byte_lengths(batch["text"]), _CHUNK_BYTES):
-                yield score_chunk(batch[chunk])
+            # Texts of like length go together, so that a long one is rarely coded on its own.
+            sizes = byte_lengths(batch["text"])
+            by_size = np.argsort(sizes, kind="stable")
+            for chunk in chunks(sizes[by_size], _CHUNK_BYTES):
+                yield score_chunk(batch.take(by_size[chunk]), coder)
 
     return rows.mapInArrow(
         score,

@@ -1,6 +1,7 @@
 """The context mixer is a true probability model that learns, and the baseline is exact."""
 
 import math
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -8,8 +9,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from payment_insights.llm import context_mixing, lm_scoring
 from payment_insights.llm.common.tokens import Words
-from payment_insights.llm.context_mixing import Design, train_context_mixer
+from payment_insights.llm.context_mixing import Coder, ContextMixer, Design, train_context_mixer
 from payment_insights.llm.lm_scoring import score_documents
 from tests.llm import plain
 from tests.llm.corpora import Author, by_id, frame
@@ -96,3 +98,46 @@ def test_with_nothing_to_learn_from_a_byte_takes_eight_bits(spark):
     (row,) = score_documents(frame(spark, [(1, "a b")]), F.lit(True), SMALL).collect()
     assert row[2:6] == (3, 0, 0, 0.0)
     assert row.bits_per_byte == 8
+
+
+def test_events_of_earlier_batches_are_not_predicted_again(model, monkeypatch):
+    predicted, predict = [], ContextMixer.predict
+
+    def counting(self, events):
+        predicted.append(len(events))
+        return predict(self, events)
+
+    monkeypatch.setattr(ContextMixer, "predict", counting)
+    coder, words = Coder(model), Words.of(pa.array(["one two three"]))
+    for _ in range(3):
+        coder.code_lengths(words)
+    assert predicted == [len("one two three\n")]
+
+
+@pytest.mark.parametrize("remembered, hash_bits", [(100_000, 21), (100_000, 3), (900, 21), (5, 3)])
+def test_what_a_coder_remembers_changes_no_result(model, monkeypatch, remembered, hash_bits):
+    author = Author(9)
+    batches = [[plain.lower(author.prose(n)), "", "\0" * 9] for n in (80, 5, 200, 80, 1, 90)]
+    expected = [bits_of(model, *texts).tolist() for texts in batches]
+    monkeypatch.setattr(context_mixing, "_REMEMBERED_EVENTS", remembered)
+    monkeypatch.setattr(context_mixing, "_HASH_BITS", hash_bits)
+    coder = Coder(model)
+    coded = [coder.code_lengths(Words.of(pa.array(texts)))[0].tolist() for texts in batches]
+    assert coded == expected
+
+
+def test_rare_words_meet_a_large_vocabulary_in_parts_unsorted(spark, training, monkeypatch, capsys):
+    monkeypatch.setattr(lm_scoring, "_JOIN_TABLE_BYTES", 2_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    scores = score_documents(frame(session, training), F.lit(False), SMALL, common_words=5)
+    scores.explain()
+    plan = capsys.readouterr().out
+    distinct = {word for _, text in training for word in plain.words(plain.lower(text))}
+    (parts,) = set(re.findall(r"hashpartitioning\(value#\d+, (\d+)\)", plan))
+    assert int(parts) >= len(distinct) / 20
+    assert "Sort [value" not in plan
+    expected = plain.unigram_scores(training, lambda doc_id: False)
+    for doc_id, row in by_id(scores).items():
+        assert row[2:6] == pytest.approx(expected.pop(doc_id), rel=1e-12)
+    assert not expected
