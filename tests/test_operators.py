@@ -17,7 +17,7 @@ from payment_insights.functions.times import micros_between, whole_months_betwee
 from payment_insights.operators import scan as scans
 from payment_insights.operators.range_sums import RangeSum, range_sums
 from payment_insights.operators.ranking import rank_descending, with_median
-from payment_insights.operators.slices import MIN_SLICE_SETTING, SLICE, Slices
+from payment_insights.operators.slices import MIN_SLICE_SETTING, SLICE, Slices, per_key
 from payment_insights.sources.tables import Tables
 
 few_examples = settings(
@@ -170,3 +170,16 @@ def test_slices_grow_with_the_table_and_stay_even(size, spark):
     slices, largest = counts.agg(F.count("*"), F.max("count")).first()
     assert slices == 64
     assert largest < 2.5 * size / slices
+
+
+@pytest.mark.parametrize("size", [600_000, 3_000_000])
+def test_a_chain_gets_more_tasks_not_larger_ones(size, spark):
+    def numbered(rows):
+        return scans.scan(rows, ["k"], ["id"], {"number": scans.RowNumber()})
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    result = per_key(session.range(size).selectExpr("id div 3 AS k", "id"), ["k"], numbered, "id")
+    tasks = result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("number")).collect()
+    assert max(rows for _, rows, _ in tasks) < 200_000
+    assert sum(numbers for _, _, numbers in tasks) == size // 3 * (1 + 2 + 3)
