@@ -5,9 +5,12 @@ from datetime import date, datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from payment_insights.models import jobs
+from payment_insights.models.anomalies import payment_anomalies
 from payment_insights.models.predictors import Predictor
+from payment_insights.operators import slices
 from payment_insights.sources.locations import Location
 from payment_insights.sources.schemas import DEFAULTS, FLAGS, LOANS, REPAYMENTS, TRANSACTIONS
 from tests.support.comparing import assert_same_rows, listed, sql_records
@@ -131,6 +134,24 @@ def test_anomaly_scores_do_not_depend_on_slicing(spark, slicing_spark, awkward_d
     assert_same_rows(jobs.payment_anomaly_model(slicing_spark, awkward_dir).collect(), whole)
 
 
+def test_many_payments_get_the_same_anomaly_scores_in_bounded_tasks(spark, monkeypatch):
+    payments = spark.range(20_000).selectExpr(
+        "id AS transaction_id",
+        "make_timestamp_ntz(2024, 1, 1 + id % 28, id % 24, 0, 0) AS transaction_date",
+        "id div 5 AS user_id",
+        "cast(id % 97 AS decimal(15,2)) AS amount",
+        "if(id % 7 = 0, 'XA', 'XB') AS country_code",
+        "'Web' AS device_type",
+        "id % 3 AS receiver_wallet_id",
+    )
+    expected = sorted(payment_anomalies(payments).collect())
+    monkeypatch.setattr(slices, "_CHAIN_TASK_ROWS", 1_000)
+    scores = payment_anomalies(payments)
+    assert sorted(scores.collect()) == expected
+    tasks = scores.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("anomaly_score"))
+    assert max(rows for _, rows, _ in tasks.collect()) < 1_500
+
+
 def rewrite_loan_outcomes(rows):
     for loan in rows[LOANS.name]:
         if (loan["application_date"] or "") >= "2024-01-01":
