@@ -31,7 +31,7 @@ def describe_transactions(
     The status is left out, since fraud is often reversed only once it has been found.
     """
     own_fields = [*PAYMENT_ORDER, *HABITS.values(), "transaction_type", "amount"]
-    sent = with_sender(dated(transactions), wallets, users, how="left").select(
+    sent = with_sender(dated(transactions), wallets, users, "left", "transaction_id").select(
         *own_fields, "user_id", "registration_date"
     )
     has_sender = F.col("user_id").isNotNull()

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from payment_insights.operators.slices import IS_BUSY, SLICE, Slices
+from payment_insights.operators.task_sizes import TASK_ROWS, deal_out
 
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE_HERE = (Window.unboundedPreceding, -1)
@@ -178,13 +179,16 @@ def scan_slices(rows: DataFrame, slices: Slices, steps: Sequence[Step]) -> DataF
     """`scan` for rows whose cut points are already chosen."""
     rows = slices.assign(rows)
     busy_rows = rows.where(slices.may_be_busy & F.col(IS_BUSY))
+    # A window drops a constant key, and would shuffle again if the rows were dealt out by it.
+    by_slice = [name for name in (*slices.keys, SLICE) if name != _WHOLE_TABLE]
+    tasks = slices.estimated_rows / TASK_ROWS
     # After a join on the key, Spark would see no need to shuffle, and keep all its slices together.
-    rows = rows.repartition(*slices.keys, SLICE)
+    rows = deal_out(rows, by_slice, tasks)
     for step in steps:
         carries = _carries(busy_rows, slices, step)
         rows = _apply_step(rows, slices, step, carries)
         if step is not steps[-1]:
-            busy_rows = busy_rows.repartition(*slices.keys, SLICE)
+            busy_rows = deal_out(busy_rows, by_slice, tasks)
             busy_rows = _apply_step(busy_rows, slices, step, carries)
     return rows.drop(SLICE, IS_BUSY)
 

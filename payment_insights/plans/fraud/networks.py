@@ -30,7 +30,8 @@ def shared_ip_accounts(
     transactions: DataFrame, wallets: DataFrame, flags: DataFrame, min_users: int = 3
 ) -> DataFrame:
     """Addresses from which several users tried to pay on one day, and the fraud confirmed there."""
-    attempts = with_sender(dated(transactions).dropna(subset=["ip_address"]), owned(wallets))
+    addressed = dated(transactions).dropna(subset=["ip_address"])
+    attempts = with_sender(addressed, owned(wallets), row_id="transaction_id")
     return (
         mark_confirmed_fraud(attempts, flags)
         .groupBy("ip_address", day_of("transaction_date").alias("activity_date"))
